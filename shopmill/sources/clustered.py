@@ -1,0 +1,65 @@
+"""Copies of a table sorted across their files, so that a lookup can skip all but a few."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from shopmill.schema import ORDER_LINES, ORDERS, PRODUCTS, USERS
+
+# The columns by which rows are commonly looked up.
+LOOKUP_COLUMNS = (
+    (USERS, "email"),
+    (PRODUCTS, "category_id"),
+    (ORDERS, "user_id"),
+    (ORDERS, "ordered_at"),
+    (ORDER_LINES, "product_id"),
+)
+
+
+def clustered(rows: DataFrame, by: str, key: str, file_count: int | None = None) -> DataFrame:
+    """Rows arranged so that each task writes one sorted range of ``by``.
+
+    The unique ``key`` breaks ties, which lets a hot value spread over several files of even size.
+    """
+    partitions = [file_count] if file_count else []
+    return rows.repartitionByRange(*partitions, by, key).sortWithinPartitions(by, key)
+
+
+def layout_stats(copy: DataFrame, by: str) -> DataFrame:
+    """One row on how well a table read straight from files is laid out by a column.
+
+    It has ``row_count, distinct_values, null_values, file_count`` and ``overlapping_pairs``, the
+    pairs of files in which each one's lowest value is strictly below the other's highest.
+    """
+    value = F.col(by)
+    spans = copy.groupBy("_metadata.file_path").agg(
+        F.min(value).alias("lowest"),
+        F.max(value).alias("highest"),
+        F.count("*").alias("row_count"),
+        F.count_if(value.isNull()).alias("null_values"),
+        F.lit(1).alias("file_count"),
+    )
+    values = copy.select(value).dropna().distinct().select(F.lit(1).alias("distinct_values"))
+    parts = spans.unionByName(values, True).unionByName(_overlaps(spans), True)
+    measures = ("row_count", "distinct_values", "null_values", "file_count", "overlapping_pairs")
+    return parts.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in measures))
+
+
+def _overlaps(spans: DataFrame) -> DataFrame:
+    """Sweep over the files' bounds; a file overlaps those that are open when it begins.
+
+    At one value, files that end come first, then files with that value alone, then those that begin.
+    The sweep is one window over two rows per file.
+    """
+    lowest, highest = F.col("lowest"), F.col("highest")
+
+    def event(place, opens: int):
+        return F.struct(place.alias("place"), F.lit(opens).alias("opens"))
+
+    events = F.when(lowest < highest, F.array(event(lowest, 1), event(highest, -1))).when(
+        lowest == highest, F.array(event(lowest, 0))
+    )
+    before = Window.orderBy("place", "opens").rowsBetween(Window.unboundedPreceding, -1)
+    open_files = F.when(F.col("opens") >= 0, F.sum("opens").over(before))
+    return spans.select(F.inline(events)).select(open_files.alias("overlapping_pairs"))
