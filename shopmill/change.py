@@ -63,6 +63,7 @@ def update(table: Table, rows: DataFrame, column: str, value: Column, where: Col
 
 def refuse_if_any(offenders: DataFrame, reason: str) -> None:
     """Raise ``ChangeRefused``, with an example, unless ``offenders`` is empty."""
-    example = offenders.first()
+    # Sorting makes this one parallel pass; a plain first() would try a few partitions at a time.
+    example = offenders.orderBy(offenders.columns).first()
     if example is not None:
         raise ChangeRefused(f"{reason}, for example {example.asDict()}")

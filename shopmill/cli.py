@@ -36,7 +36,8 @@ def find_jobs() -> dict[str, Job]:
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
-                if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                leading = list(inspect.signature(function).parameters)[:2]
+                if function.__module__ == found.name and leading == ["spark", "data_dir"]:
                     jobs[name] = function
     return dict(sorted(jobs.items()))
 

@@ -38,14 +38,17 @@ def field_text(fields: Column, index: int) -> Column:
     return F.nullif(F.get(fields, index), F.lit(NULL_FIELD))
 
 
-def breaks_type(text: Column, field: Field) -> Column:
-    """Whether a field is no value of its column's type. A decimal that is too wide still is one."""
+def breaks_type(text: Column, typed: Column, field: Field) -> Column:
+    """Whether a field, which casts to ``typed``, is no value of its column's type.
+
+    A decimal that is merely too wide still is one.
+    """
     kind = field.type.partition("(")[0]
     if kind == "string":
         return F.lit(False)
     misspelt = ~text.rlike(rf"\A *{_SPELLINGS[kind]} *\z")
     if kind != "decimal":
-        misspelt |= text.try_cast(field.type).isNull()
+        misspelt |= typed.isNull()
     return text.isNotNull() & misspelt
 
 

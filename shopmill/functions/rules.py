@@ -28,10 +28,11 @@ def fitted(value: Column, field: Field) -> Column:
     return value.try_cast(field.type)
 
 
-def breaks_fits(value: Column, field: Field) -> Column:
+def breaks_fits(value: Column, fit: Column, field: Field) -> Column:
+    """``fit`` is the fitted value."""
     if field.max_length:
-        return F.length(F.rtrim(value)) > field.max_length
-    return value.isNotNull() & fitted(value, field).isNull()
+        return F.length(fit) > field.max_length
+    return value.isNotNull() & fit.isNull()
 
 
 def breaks_range(value: Column, field: Field) -> Column:
@@ -60,7 +61,7 @@ def row_rules(value: Column, fit: Column, field: Field) -> dict[str, Column]:
     if field.required:
         rules["required"] = value.isNull()
     if has_size_limit(field) or field.type == "int":
-        rules["fits"] = breaks_fits(value, field)
+        rules["fits"] = breaks_fits(value, fit, field)
     if has_range(field):
         rules["range"] = breaks_range(fit, field)
     if field.allowed:
@@ -88,6 +89,11 @@ def fault_list(*faults: Column) -> Column:
     return F.nullif(F.concat_ws(",", *faults), F.lit(""))
 
 
+def has_fault(faults: str, column: str) -> Column:
+    """Whether a fault list names a column."""
+    return F.col(faults).isNotNull() & F.map_contains_key(F.str_to_map(faults), column)
+
+
 def explode_faults(faults: Column | str) -> Column:
     """One ``column_name, rule`` row for each entry of a fault list."""
     return F.explode(F.str_to_map(faults)).alias("column_name", "rule")

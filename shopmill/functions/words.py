@@ -26,8 +26,8 @@ _QUALITIES = """
     reversible rustic silent smooth stackable vintage waterproof
 """.split()
 _ARTICLES = """
-    apron backpack bench bottle brush cabinet charger compass cushion desk flask funnel grill hammock
-    headset jar lantern mat pan radio saddle shelf stool teapot torch tray umbrella vase whisk wrench
+    apron backpack bench bottle brush cabinet charger compass cushion desk flask funnel grill
+    hammock headset jar lantern mat pan radio saddle shelf stool teapot torch tray umbrella vase
 """.split()
 
 # Reserved for examples, so no generated address can reach a real person.
@@ -35,7 +35,8 @@ _MAIL_HOSTS = ("example.com", "example.net", "example.org")
 
 
 def person_name(draws: Draws) -> Column:
-    return F.concat_ws(" ", draws.one_of("given", _GIVEN_NAMES), draws.one_of("family", _FAMILY_NAMES))
+    given, family = draws.one_of("given", _GIVEN_NAMES), draws.one_of("family", _FAMILY_NAMES)
+    return F.concat_ws(" ", given, family)
 
 
 def email_address(draws: Draws, serial: Column) -> Column:

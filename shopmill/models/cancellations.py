@@ -1,4 +1,4 @@
-"""The risk that an order is cancelled, by logistic regression on what is known when it is placed."""
+"""The risk that an order is cancelled, by logistic regression on what is known at the time."""
 
 from __future__ import annotations
 
@@ -40,7 +40,7 @@ def score_orders(shop: Shop, train_before: datetime) -> DataFrame:
     if not 0 < overall < 1:
         return scored.select("order_id", "cancelled", F.lit(overall).alias("risk"))
     records = materialize(_track_records(shop["users"], training))
-    # A training order is taken out of its user's and country's record, as a scored one is not in it.
+    # A training order is left out of its own track records, just as a scored order is not in them.
     examples = training.join(records, "user_id", "left").select(
         label.alias("label"), _features(overall, own_orders=F.lit(1), own_cancelled=label)
     )
@@ -53,11 +53,12 @@ def score_orders(shop: Shop, train_before: datetime) -> DataFrame:
 
 
 def _track_records(users: DataFrame, training: DataFrame) -> DataFrame:
-    """Each user's registration time, and the orders placed and cancelled by them and their country."""
+    """Per user: registration time, and orders and cancellations of theirs and of their country."""
     by_user = training.groupBy("user_id").agg(
         F.count("*").alias("user_orders"), F.count_if("cancelled").alias("user_cancelled")
     )
-    users = materialize(users.select("user_id", "registered_at", "country").join(by_user, "user_id", "left"))
+    users = users.select("user_id", "registered_at", "country")
+    users = materialize(users.join(by_user, "user_id", "left"))
     by_country = users.groupBy("country").agg(
         F.sum("user_orders").alias("country_orders"),
         F.sum("user_cancelled").alias("country_cancelled"),

@@ -40,13 +40,15 @@ def predict_categories(products: DataFrame, held_out: Column) -> DataFrame:
     split = first_true({"unlabelled": F.col("category_id").isNull(), "test": held_out}, "train")
     products = products.withColumn("data_split", split)
     training = products.filter(F.col("data_split") == "train")
-    commonest = training.groupBy("category_id").count().orderBy(F.desc("count"), "category_id").first()
-    fallback = F.lit(commonest and commonest.category_id)
-    rules = learn_word_rules(training).select("word", F.struct("confidence", "category_id").alias("rule"))
+    sizes = training.groupBy("category_id").count()
+    commonest = sizes.orderBy(F.desc("count"), "category_id").first()
+    fallback = F.lit(commonest.category_id if commonest else None)
+    rule = F.struct("confidence", "category_id").alias("rule")
+    rules = materialize(learn_word_rules(training).select("word", rule))
     described = ["product_id", "category_id", "data_split"]
     return (
         products.select(*described, F.explode_outer(_words()).alias("word"))
-        .join(materialize(rules), "word", "left")
+        .join(rules, "word", "left")
         .groupBy(*described)
         .agg(F.coalesce(F.max("rule")["category_id"], fallback).alias("predicted_category_id"))
     )

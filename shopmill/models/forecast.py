@@ -25,10 +25,13 @@ _YEARS_OF_HISTORY = 3
 _PRIOR_ORDERS = 100
 
 
-def forecast_category_orders(shop: Shop, start: date, days: int = 28) -> DataFrame:
-    """``category_id, order_day, actual, forecast`` for ``days`` days, learned from before ``start``.
+def forecast_category_orders(
+    shop: Shop, start: date, days: int = 28, median: bool = True
+) -> DataFrame:
+    """``category_id, order_day, actual, forecast`` from ``start`` on, learned from earlier days.
 
-    The forecast is the median of the expected demand, which has the least absolute error.
+    The median has the least error on single days, but is zero for a category that sells on few of
+    them. Turn it off to get the mean, which can be added up over days.
     """
     demand = materialize(_daily_demand(shop, start, -_YEARS_OF_HISTORY * _YEAR - _RECENT, days))
     day, orders = F.col("day"), F.col("orders")
@@ -41,6 +44,7 @@ def forecast_category_orders(shop: Shop, start: date, days: int = 28) -> DataFra
         .agg(_share(F.sum(orders), F.sum(F.when(day >= -_RECENT, orders).otherwise(0)), totals))
     )
     expected = F.lit(_expected_totals(totals, days))
+    mean = F.col("total") * F.zeroifnull("share")
     return (
         shop["categories"]
         .join(shares, "category_id", "left")
@@ -50,7 +54,7 @@ def forecast_category_orders(shop: Shop, start: date, days: int = 28) -> DataFra
             "category_id",
             F.date_add(F.lit(start), day).alias("order_day"),
             F.zeroifnull(orders).alias("actual"),
-            _poisson_median(F.col("total") * F.zeroifnull("share")).alias("forecast"),
+            (_poisson_median(mean) if median else mean).alias("forecast"),
         )
     )
 
@@ -81,8 +85,8 @@ def _expected_totals(totals: Mapping[int, int], days: int) -> list[float]:
     after = sum(_sum(totals, range(it, it + days)) for it in then) * _RECENT / days
     before = sum(_sum(totals, range(it - _RECENT, it)) for it in then)
     weekdays = [_sum(totals, range(it - _YEAR, 0, 7)) for it in range(7)]
-    season = _damped_ratio(after, before)
-    return [level * season * _damped_ratio(weekdays[it % 7], sum(weekdays) / 7) for it in range(days)]
+    factors = [_damped_ratio(orders, sum(weekdays) / 7) for orders in weekdays]
+    return [level * _damped_ratio(after, before) * factors[day % 7] for day in range(days)]
 
 
 def _share(in_year: Column, recently: Column, totals: Mapping[int, int]) -> Column:

@@ -102,7 +102,7 @@ def _ranked_lists(purchases: DataFrame, products: DataFrame, tastes: DataFrame)
 
 
 def _places_to_try(users: DataFrame, count: int) -> DataFrame:
-    """``user_id, taste, place`` down both lists of a user, far enough to pass all they have bought."""
+    """``user_id, taste, place`` down both of a user's lists, past all that they may have bought."""
     depth, first = F.col("bought") + count, F.col("first_place")
     return (
         users.withColumn("taste", F.explode(F.array("taste", F.lit(None))))

@@ -14,7 +14,7 @@ from shopmill.functions.money import money_sum
 from shopmill.functions.times import day_of
 from shopmill.operators.reports import SPENDING_STATUSES
 from shopmill.schema import Shop
-from shopmill.session import run_together
+from shopmill.session import map_side_by_side
 from shopmill.sources.scratch import materialize
 
 # k-means can end in a poor local optimum, so the best of several starts is kept.
@@ -45,8 +45,10 @@ def segment_customers(shop: Shop, as_of: datetime, segments: int = 5, seed: int
     points = scaler.fit(points).transform(points)
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed + start, maxIter=40, tol=1e-2, predictionCol="segment").fit(points)
+        # The default solver fails when there are fewer different points than segments.
+        kmeans = KMeans(k=segments, seed=seed + start, maxIter=40, tol=1e-2, solver="row")
+        return kmeans.setPredictionCol("segment").fit(points)
 
-    models = run_together(buyers.sparkSession, fit, range(_STARTS))
+    models = map_side_by_side(buyers.sparkSession, fit, range(_STARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*buyers.columns, "segment")

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.functions.rules import first_true
-from shopmill.operators.conform import is_sound, with_missing_parents
+from shopmill.operators.conform import FAULTS, is_sound, with_missing_parents
 from shopmill.operators.first_come import losing_batches
-from shopmill.operators.joins import flag_matches, join_summary
+from shopmill.operators.joins import flag_matches
+from shopmill.operators.key_entries import held_values, suspect_entries
 from shopmill.schema import Shop, Table
 from shopmill.sources.scratch import materialize
 
 LOADED = "loaded"
 
 
-def judge_batches(rows: DataFrame, table: Table, shop: Shop) -> DataFrame:
+def decide_batches(rows: DataFrame, table: Table, shop: Shop) -> DataFrame:
     """``batch, row_count, outcome`` for conformed rows with a ``batch`` column.
 
     Batches are taken in rising order and load whole or not at all. The outcome is the first of:
@@ -28,32 +27,28 @@ def judge_batches(rows: DataFrame, table: Table, shop: Shop) -> DataFrame:
     - ``clash``: such a value is in an earlier batch that loads;
     - ``loaded``.
     """
-    disputed = materialize(_disputed_claims(rows, table, shop))
-    duplicates = disputed.filter("duplicate").select("batch").distinct()
     batches = (
         with_missing_parents(rows, table, shop, "missing_parents")
         .groupBy("batch")
         .agg(
             F.count("*").alias("row_count"),
-            F.bool_or(~is_sound()).alias("bad_row"),
-            F.bool_or(F.col("missing_parents").isNotNull()).alias("orphan"),
-        )
-    )
-    rejection = first_true({name: F.col(name) for name in ("bad_row", "orphan", "duplicate")}, LOADED)
-    verdicts = materialize(
-        flag_matches(batches, duplicates, "batch", "duplicate").select(
-            "batch", "row_count", rejection.alias("outcome")
+            first_true(
+                {"bad_row": F.count(FAULTS) > 0, "orphan": F.count("missing_parents") > 0}, LOADED
+            ).alias("outcome"),
         )
     )
-    if disputed.isEmpty():
-        return verdicts
-    contenders = disputed.join(verdicts.filter(F.col("outcome") == LOADED), "batch", "left_semi")
-    settled = flag_matches(verdicts, losing_batches(contenders), "batch", "lost")
-    outcome = F.when(F.col("lost"), "clash").otherwise(F.col("outcome"))
-    return materialize(settled.select("batch", "row_count", outcome.alias("outcome")))
-
-
-def judge_rows(rows: DataFrame, table: Table, shop: Shop) -> DataFrame:
+    new = held_values(rows.filter(is_sound()), table, "batch")
+    stored = held_values(shop[table.name], table, F.lit(None).alias("batch"))
+    suspects = suspect_entries(new.unionByName(stored))
+    if suspects is None:
+        return materialize(batches)
+    claims = materialize(suspects.groupBy("batch", "claim").agg(F.count("*").alias("copies")))
+    batches = _reject(batches, _batches_with_duplicates(claims), "duplicate")
+    contenders = claims.join(batches.filter(F.col("outcome") == LOADED), "batch", "left_semi")
+    return _reject(batches, losing_batches(contenders.drop("copies")), "clash")
+
+
+def decide_rows(rows: DataFrame, table: Table, shop: Shop) -> DataFrame:
     """Add an ``outcome`` to conformed, keyed rows with a unique ``arrival``, for an empty table.
 
     The outcome is the first of ``bad_row``, ``orphan``, ``duplicate_key``, ``duplicate_value`` and
@@ -62,8 +57,8 @@ def judge_rows(rows: DataFrame, table: Table, shop: Shop) -> DataFrame:
     rejection = first_true({"bad_row": ~is_sound(), "orphan": F.col("missing").isNotNull()})
     rows = with_missing_parents(rows, table, shop, "missing").withColumn("outcome", rejection)
     rows = materialize(rows.drop("missing"))
-    tests = {table.key: "duplicate_key"} | dict.fromkeys(table.unique_columns, "duplicate_value")
-    for column, label in tests.items():
+    for column in (field.name for field in table.unique_fields):
+        label = "duplicate_key" if column == table.key else "duplicate_value"
         repeated = materialize(
             rows.filter(F.col("outcome").isNull() & F.col(column).isNotNull())
             .groupBy(column)
@@ -80,28 +75,20 @@ def judge_rows(rows: DataFrame, table: Table, shop: Shop) -> DataFrame:
     return rows.fillna({"outcome": LOADED})
 
 
-def _disputed_claims(rows: DataFrame, table: Table, shop: Shop) -> DataFrame:
-    """``batch, claim, duplicate`` for the unique values that more than one row holds.
-
-    These are few in a healthy load, so everything after this step is cheap.
-    """
-    columns = [name for name in (table.key, *table.unique_columns) if name in rows.columns]
-    new = _claims(rows.filter(is_sound()), columns)
-    stored = _claims(shop[table.name].withColumn("batch", F.lit(None).cast("bigint")), columns)
-    disputed = (
-        new.unionByName(stored)
-        .groupBy("claim")
-        .agg(F.count("*").alias("holders"), F.bool_or(F.col("batch").isNull()).alias("stored"))
-        .filter(F.col("holders") > 1)
-    )
+def _batches_with_duplicates(claims: DataFrame) -> DataFrame:
+    """Batches that make a claim twice, or one that a stored row, which has no batch, makes too."""
+    is_stored = F.col("batch").isNull()
     return (
-        join_summary(new, disputed, ["claim"])
-        .groupBy("batch", "claim")
-        .agg((F.bool_or("stored") | (F.count("*") > 1)).alias("duplicate"))
+        flag_matches(claims.filter(~is_stored), claims.filter(is_stored), "claim", "stored")
+        .filter(F.col("stored") | (F.col("copies") > 1))
+        .select("batch")
+        .distinct()
     )
 
 
-def _claims(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    claims = [F.concat(F.lit(f"{index}:"), F.col(name)) for index, name in enumerate(columns)]
-    exploded = F.explode(F.array(*claims).cast("array<string>")).alias("claim")
-    return rows.select("batch", exploded).filter(F.col("claim").isNotNull())
+def _reject(batches: DataFrame, offenders: DataFrame, reason: str) -> DataFrame:
+    """Give offenders the reason as their outcome, unless they are rejected already."""
+    outcome = F.col("outcome")
+    revised = F.when(F.col("offends") & (outcome == LOADED), reason).otherwise(outcome)
+    flagged = flag_matches(batches, offenders, "batch", "offends")
+    return materialize(flagged.withColumn("outcome", revised).drop("offends"))

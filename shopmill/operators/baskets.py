@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmill.operators.components import connected_components
-from shopmill.operators.joins import join_summary
 from shopmill.schema import Shop
 from shopmill.sources.scratch import materialize
 
@@ -102,7 +101,7 @@ def _count_pairs(items: DataFrame, block_size: int) -> DataFrame:
         .groupBy("order_id", "blocks", block)
         .agg(F.collect_list("product_id").alias("products"))
     )
-    whole = blocks.filter(F.col("blocks") == 1).select("products", F.col("products").alias("others"))
+    whole = blocks.filter(F.col("blocks") == 1).selectExpr("products", "products AS others")
     # Spark underestimates the size of exploded rows; the hint keeps it from broadcasting them.
     cut = blocks.filter(F.col("blocks") > 1).select(
         "order_id", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "products"

@@ -191,7 +191,6 @@ def compare_products(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _narrow_stock_if_it_fits(products: DataFrame) -> DataFrame:
-    field = PRODUCTS.field("stock")
-    if products.filter(rules.breaks_fits(F.col("stock"), field)).isEmpty():
-        return products.withColumn("stock", F.col("stock").cast(field.type))
-    return products
+    narrow = rules.fitted(F.col("stock"), PRODUCTS.field("stock"))
+    all_fit = products.filter(narrow.isNull()).isEmpty()
+    return products.withColumn("stock", narrow) if all_fit else products

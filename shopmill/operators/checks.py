@@ -35,7 +35,7 @@ def check_fits(shop: Shop, tables: Sequence[Table]) -> DataFrame:
     def test(value: Column, field: Field):
         fit = rules.fitted(value, field)
         verdict = rules.first_true(
-            {"rejected": rules.breaks_fits(value, field), "adjusted": fit != value}
+            {"rejected": rules.breaks_fits(value, fit, field), "adjusted": fit != value}
         )
         adjusted = F.when(verdict == "adjusted", fit)
         return verdict.isNotNull(), {

@@ -7,8 +7,9 @@ sound row and otherwise a list such as ``email:required,country:fits``.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from shopmill.schema import NOW, Field, Shop, Table
 FAULTS = "faults"
 FORMAT_FAULT = "*:format"
 
+_WELL_FORMATTED = "well_formatted"
+
 
 def is_sound() -> Column:
     return F.col(FAULTS).isNull()
@@ -53,56 +56,58 @@ def as_table(rows: DataFrame, table: Table, as_of: datetime) -> DataFrame:
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Fit those of the table's columns that ``rows`` has and check their row rules.
 
-    Other columns pass through. An explicit null stays null; supplying a derived column is an error.
+    Other columns pass through. An explicit null stays null. A derived column cannot be supplied.
     """
     supplied = _supplied_fields(table, [name for name in rows.columns if name in table.columns])
-    values, faults = _fit_and_check(table, {field: F.col(field.name) for field in supplied})
-    return _with_faults(rows, faults).withColumns(values)
+    return _fit_and_check(rows, supplied, _row_faults(table, supplied))
+
 
+def check_stored(rows: DataFrame, table: Table) -> DataFrame:
+    """``conform`` for whole stored rows. A subtotal that is off breaks the rule ``derived``."""
+    return _fit_and_check(rows, table.fields, _row_faults(table, table.fields))
 
-def conform_lines(lines: DataFrame, table: Table, fields: Sequence[str] | None = None) -> DataFrame:
+
+def conform_lines(lines: DataFrame, table: Table, fields: Sequence[str] = ()) -> DataFrame:
     """Read, fit and check load lines for one table; ``row_no`` becomes the key.
 
     The result has the key, the typed ``fields`` (by default the table's load fields), ``faults``
     and ``line``, a struct with all columns of the line as it came.
     """
     supplied = _supplied_fields(table, fields or table.load_fields)
+    faults = _row_faults(table, supplied, from_text=True)
+    faults = F.when(F.col(_WELL_FORMATTED), faults).otherwise(FORMAT_FAULT)
     texts = _split_fields(lines, table, supplied)
-    given = {field: F.col(field.name) for field in supplied}
-    values, faults = _fit_and_check(table, given, from_text=True)
-    faults = F.when(F.col("well_formatted"), faults).otherwise(FORMAT_FAULT)
-    return _with_faults(texts, faults).withColumns(values).drop("well_formatted")
+    return _fit_and_check(texts, supplied, faults).drop(_WELL_FORMATTED)
 
 
-def parse_lines(lines: DataFrame, table: Table, fields: Sequence[str] | None = None) -> DataFrame:
+def parse_lines(lines: DataFrame, table: Table, fields: Sequence[str] = ()) -> DataFrame:
     """Like ``conform_lines``, but only format and types are checked and text is not cut.
 
     All values of a faulty line are null.
     """
     supplied = _supplied_fields(table, fields or table.load_fields)
-
-    def fault(field: Field) -> Column:
+    faults, values = [], {}
+    for field in supplied:
         text = F.col(field.name)
-        unreadable = text.isNotNull() & text.try_cast(field.type).isNull()
-        return rules.first_fault(field.name, {"type": breaks_type(text, field), "fits": unreadable})
-
-    faults = F.when(F.col("well_formatted"), rules.fault_list(*map(fault, supplied)))
-    values = {it.name: F.when(is_sound(), F.col(it.name).try_cast(it.type)) for it in supplied}
-    checked = _with_faults(_split_fields(lines, table, supplied), faults.otherwise(FORMAT_FAULT))
-    return checked.withColumns(values).drop("well_formatted")
+        typed = text.try_cast(field.type)
+        too_wide = text.isNotNull() & typed.isNull()
+        checks = {"type": breaks_type(text, typed, field), "fits": too_wide}
+        faults.append(rules.first_fault(field.name, checks))
+        values[field.name] = F.when(is_sound(), typed)
+    listed = F.when(F.col(_WELL_FORMATTED), F.concat_ws(",", *faults)).otherwise(FORMAT_FAULT)
+    texts = _split_fields(lines, table, supplied)
+    return _with_faults(texts, listed).withColumns(values).drop(_WELL_FORMATTED)
 
 
 def with_missing_parents(rows: DataFrame, table: Table, shop: Shop, name: str) -> DataFrame:
     """Add a fault list of the row's non-null references that have no parent in ``shop``."""
-    references = [field for field in table.references if field.name in rows.columns]
+    flags = {it: f"known_{it.name}" for it in table.references if it.name in rows.columns}
     faults = []
-    for field in references:
-        known = f"known_{field.name}"
+    for field, known in flags.items():
         rows = flag_matches(rows, shop[field.parent], field.name, known)
         dangling = F.col(field.name).isNotNull() & ~F.col(known)
         faults.append(rules.first_fault(field.name, {"reference": dangling}))
-    flags = [f"known_{field.name}" for field in references]
-    return rows.withColumn(name, rules.fault_list(*faults)).drop(*flags)
+    return rows.withColumn(name, rules.fault_list(*faults)).drop(*flags.values())
 
 
 def screen(rows: DataFrame, table: Table, shop: Shop) -> DataFrame:
@@ -120,8 +125,8 @@ def rejects_of(screened: DataFrame) -> DataFrame:
     return screened.filter(~is_sound()).select("given.*", FAULTS)
 
 
-def _supplied_fields(table: Table, names: Sequence[str]) -> list[Field]:
-    fields = [table.field(name) for name in names]
+def _supplied_fields(table: Table, names: Sequence[str]) -> tuple[Field, ...]:
+    fields = tuple(map(table.field, names))
     for field in fields:
         if field.product_of:
             raise ValueError(f"{table.name}.{field.name} is derived and cannot be supplied")
@@ -133,38 +138,61 @@ def _supplied_fields(table: Table, names: Sequence[str]) -> list[Field]:
 def _split_fields(lines: DataFrame, table: Table, fields: Sequence[Field]) -> DataFrame:
     if table.fields[0] in fields:
         raise ValueError(f"{table.key} is taken from row_no and cannot be a load field")
-    parts = F.col("parts")
+    parts, key = F.col("parts"), F.col("line.row_no")
     return lines.select(
         F.struct(*lines.columns).alias("line"), split_line("raw_text").alias("parts")
     ).select(
         "line",
-        F.col("line.row_no").alias(table.key),
+        key.alias(table.key),
         *(field_text(parts, index).alias(field.name) for index, field in enumerate(fields)),
-        ((F.size(parts) == len(fields)) & F.col("line.row_no").isNotNull()).alias("well_formatted"),
+        ((F.size(parts) == len(fields)) & key.isNotNull()).alias(_WELL_FORMATTED),
     )
 
 
-def _fit_and_check(
-    table: Table, given: dict[Field, Column], from_text: bool = False
-) -> tuple[dict[str, Column], Column]:
-    """The fitted value of each given field, and the row's fault list."""
-    values, faults = {}, {}
-    for field, value in given.items():
-        values[field.name] = rules.fitted(value, field)
-        checks = {"type": breaks_type(value, field)} if from_text else {}
-        checks |= rules.row_rules(value, values[field.name], field)
-        faults[field.name] = rules.first_fault(field.name, checks)
-    for field in table.fields[1:]:
-        if field.required and field.default is None and field not in given:
-            faults[field.name] = rules.first_fault(field.name, {"required": F.lit(True)})
-        if field.product_of and all(name in values for name in field.product_of):
+def _fit_and_check(rows: DataFrame, fields: tuple[Field, ...], faults: Column) -> DataFrame:
+    """Put the fitted values in place of the given ones, after ``faults`` has seen both."""
+    checked = _with_faults(rows.withColumns(_fitted_values(fields)), faults)
+    fits = {field.name: _fit(field.name).alias(field.name) for field in fields}
+    return checked.select(*(fits.get(name, name) for name in rows.columns), FAULTS)
+
+
+def _fit(name: str) -> Column:
+    return F.col(f"fitted_{name}")
+
+
+# Building these expressions takes hundreds of calls into the JVM, and streams need them per batch.
+@cache
+def _fitted_values(fields: tuple[Field, ...]) -> Mapping[str, Column]:
+    return {f"fitted_{field.name}": rules.fitted(F.col(field.name), field) for field in fields}
+
+
+@cache
+def _row_faults(table: Table, given: tuple[Field, ...], from_text: bool = False) -> Column:
+    """The row's faults joined by commas, which is empty text for a sound row."""
+    faults = {}
+    for field in table.fields:
+        value, fit, checks = F.col(field.name), _fit(field.name), {}
+        if field.product_of and all(table.field(name) in given for name in field.product_of):
             factors_pass = F.coalesce(*(faults[name] for name in field.product_of)).isNull()
-            too_wide = rules.breaks_fits(math.prod(values[it] for it in field.product_of), field)
-            faults[field.name] = rules.first_fault(field.name, {"fits": too_wide & factors_pass})
-    return values, rules.fault_list(*faults.values())
+            derived = rules.fitted(math.prod(map(_fit, field.product_of)), field)
+            checks["fits"] = factors_pass & derived.isNull()
+            if field in given:
+                checks["derived"] = factors_pass & ~derived.eqNullSafe(value)
+        elif field in given:
+            if from_text:
+                checks["type"] = breaks_type(value, fit, field)
+            checks |= rules.row_rules(value, fit, field)
+        elif field.required and field.default is None and field.name != table.key:
+            checks["required"] = F.lit(True)
+        faults[field.name] = rules.first_fault(field.name, checks)
+    return F.concat_ws(",", *faults.values())
 
 
-def _with_faults(rows: DataFrame, faults: Column) -> DataFrame:
+def _with_faults(rows: DataFrame, listed: Column) -> DataFrame:
     # Spark would copy the whole expression into every later filter on the column and evaluate it
     # again there. It does not move filters below a generator, so this computes it once.
-    return rows.withColumn(FAULTS, F.array(faults)).withColumn(FAULTS, F.explode_outer(FAULTS))
+    return (
+        rows.withColumn(FAULTS, F.array(listed))
+        .withColumn(FAULTS, F.explode_outer(FAULTS))
+        .withColumn(FAULTS, rules.fault_list(F.col(FAULTS)))
+    )

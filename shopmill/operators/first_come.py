@@ -4,7 +4,7 @@ A batch wins if no earlier *winning* batch claims one of its values: of [A], [A,
 first and the third win. Each decision can so depend on a chain of any length, and a plain loop of
 joins would need one pass per link.
 
-Instead, the claims are sorted by batch into ranges of even size, and a task follows the chains
+Instead, the claims are sorted by batch into ranges of fixed size, and a task follows the chains
 inside its range in one sweep. What depends on an earlier range is left for the next pass. Every
 pass settles at least the first range, so the number of passes is limited by the number of ranges,
 not by the length of a chain; resent and repeated batches take one or two.
@@ -27,26 +27,31 @@ from shopmill.sources.scratch import materialize
 # What a batch can expect from one claim. Its fate is the highest over all its claims.
 _WINS, _WAITS, _LOSES = range(3)
 
+# A task keeps the claims of its range in memory.
+CLAIMS_PER_RANGE = 500_000
 
-def losing_batches(claims: DataFrame) -> DataFrame:
+
+def losing_batches(claims: DataFrame, claims_per_range: int = CLAIMS_PER_RANGE) -> DataFrame:
     """The ``batch`` of each loser, given distinct, non-null ``batch, claim`` rows."""
     losers = []
     while True:
-        fates = materialize(_sweep_ranges(claims))
+        claims = materialize(claims)
+        ranges = claims.count() // claims_per_range + 1
+        fates = materialize(_sweep_ranges(claims, ranges))
         winning, waiting, losing = (
             fates.filter(F.col("fate") == fate).select("batch") for fate in (_WINS, _WAITS, _LOSES)
         )
         losers.append(losing)
-        if waiting.isEmpty():
+        if ranges == 1 or waiting.isEmpty():
             return union_all(losers)
         taken = claims.join(winning, "batch", "left_semi").select("claim")
         claims = claims.join(waiting, "batch", "left_semi")
         beaten = materialize(claims.join(taken, "claim", "left_semi").select("batch").distinct())
         losers.append(beaten)
-        claims = materialize(claims.join(beaten, "batch", "left_anti"))
+        claims = claims.join(beaten, "batch", "left_anti")
 
 
-def _sweep_ranges(claims: DataFrame) -> DataFrame:
+def _sweep_ranges(claims: DataFrame, ranges: int) -> DataFrame:
     """``batch, fate`` as far as each range can tell. A large batch may span several ranges."""
 
     def sweep(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +76,7 @@ def _sweep_ranges(claims: DataFrame) -> DataFrame:
     return (
         join_summary(claims, first_batches, ["claim"])
         .select("batch", "claim", "first_batch")
-        .repartitionByRange("batch", "claim")
+        .repartitionByRange(ranges, "batch", "claim")
         .sortWithinPartitions("batch")
         .mapInArrow(sweep, "batch bigint, fate int")
         .groupBy("batch")

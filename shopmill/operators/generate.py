@@ -11,8 +11,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.functions import words
@@ -37,7 +38,7 @@ from shopmill.schema import (
 )
 from shopmill.sources.scratch import materialize
 
-# A task makes at least the first number of rows, so that it is worth starting, and at most the second.
+# The fewest rows for which a task is worth starting, and the most that one task should make.
 _ROWS_PER_TASK = (50_000, 2_000_000)
 
 _CENT = Decimal("0.01")
@@ -63,8 +64,12 @@ PRODUCT_STYLES = {
 
 @dataclass(frozen=True)
 class Generator:
-    """Makes rows that fit into ``shop`` as it is when a method is called."""
+    """Makes rows that fit into ``shop`` as it is when a method is called.
 
+    The shop needs the parents of the rows to be made; any other table may be missing.
+    """
+
+    spark: SparkSession
     shop: Shop
     as_of: datetime
     seed: int = 0
@@ -72,7 +77,7 @@ class Generator:
     def users(self, count: int) -> DataFrame:
         """Active accounts registered now."""
         draws = self._draws(USERS)
-        rows = self._new_rows_with_unused(USERS, count, lambda it: words.email_address(draws, it))
+        rows = self._new_rows_with_unused(USERS, count, partial(words.email_address, draws))
         values = {
             "name": words.person_name(draws),
             "password_hash": draws.hex_digits("password", 64),
@@ -83,7 +88,7 @@ class Generator:
     def categories(self, count: int) -> DataFrame:
         """Categories named by a word and a number."""
         draws = self._draws(CATEGORIES)
-        rows = self._new_rows_with_unused(CATEGORIES, count, lambda it: words.category_name(draws, it))
+        rows = self._new_rows_with_unused(CATEGORIES, count, partial(words.category_name, draws))
         described = rows.withColumn("description", words.category_description(draws))
         return as_table(described, CATEGORIES, self.as_of)
 
@@ -117,7 +122,8 @@ class Generator:
         The lines have no key yet; ``order_id, line_no`` identifies them.
         """
         line_count = self._draws(ORDERS).between("lines", 1, 3).cast("int")
-        slots = orders.select("order_id", F.explode(F.sequence(F.lit(1), line_count)).alias("line_no"))
+        line_no = F.explode(F.sequence(F.lit(1), line_count))
+        slots = orders.select("order_id", line_no.alias("line_no"))
         draws = Draws(self.seed, "order_id", "line_no")
         lines = assign_random_parent(slots, _price_list(products), draws)
         return self._with_quantity(lines, draws.between("quantity", 1, 3))
@@ -155,15 +161,15 @@ class Generator:
         return self.shop[table.name].select(table.key)
 
     def _with_quantity(self, lines: DataFrame, quantity: Column) -> DataFrame:
-        lines = fill_omitted(lines.withColumn("quantity", quantity.cast("int")), ORDER_LINES, self.as_of)
-        return lines.select("order_id", "line_no", "product_id", "quantity", "unit_price", "subtotal")
+        quantity = quantity.cast("int").alias("quantity")
+        lines = lines.select("order_id", "line_no", "product_id", quantity, "unit_price")
+        return fill_omitted(lines, ORDER_LINES, self.as_of)
 
     def _new_rows(self, table: Table, count: int) -> DataFrame:
-        spark = self.shop[table.name].sparkSession
         most, fewest = (math.ceil(count / rows) for rows in _ROWS_PER_TASK)
-        tasks = max(1, fewest, min(most, spark.sparkContext.defaultParallelism))
+        tasks = max(1, fewest, min(most, self.spark.sparkContext.defaultParallelism))
         start = next_key(self.shop, table)
-        return spark.range(start, start + count, numPartitions=tasks).toDF(table.key)
+        return self.spark.range(start, start + count, numPartitions=tasks).toDF(table.key)
 
     def _new_rows_with_unused(
         self,
@@ -177,20 +183,19 @@ class Generator:
         ``value_of`` must differ for any ``capacity`` serials in a row. A row starts with its key as
         serial and adds ``count`` for as long as its value is taken, so no two rows ever meet.
         """
-        (column,) = table.unique_columns
-        key = F.col(table.key)
-        taken = distinct_keys(self.shop[table.name], column)
+        key, column = F.col(table.key), table.unique_fields[1].name
         rows = trying = self._new_rows(table, count)
         failed_tries = []
-        while True:
-            if (len(failed_tries) + 1) * count > capacity:
-                raise ValueError(f"no {count} unused values of {table.name}.{column} were found")
+        while table.name in self.shop and len(failed_tries) * count < capacity:
+            taken = distinct_keys(self.shop[table.name], column)
             proposed = trying.withColumn(column, value_of(key + len(failed_tries) * count))
             clashing = proposed.join(taken, column, "left_semi").select(key)
             if clashing.isEmpty():
                 break
             trying = materialize(clashing)
             failed_tries.append(trying)
+        if (len(failed_tries) + 1) * count > capacity:
+            raise ValueError(f"{table.name}.{column} has run out of unused values")
         if not failed_tries:
             return rows.withColumn(column, value_of(key))
         failures = union_all(failed_tries).groupBy(key).agg(F.count("*").alias("failures"))

@@ -9,19 +9,11 @@ from pyspark.sql import functions as F
 
 from shopmill.change import Change
 from shopmill.functions.rules import first_true
-from shopmill.operators.admission import LOADED, judge_batches
-from shopmill.operators.conform import (
-    FAULTS,
-    as_table,
-    conform,
-    fill_omitted,
-    is_sound,
-    rejects_of,
-    screen,
-)
+from shopmill.operators.admission import LOADED, decide_batches
+from shopmill.operators.conform import FAULTS, conform, fill_omitted, is_sound, rejects_of, screen
 from shopmill.operators.joins import distinct_keys
 from shopmill.operators.ordering import with_new_keys
-from shopmill.schema import Shop, Table
+from shopmill.schema import Field, Shop, Table
 
 
 def insert_rows(
@@ -39,11 +31,12 @@ def insert_rows(
     The report has ``arrival``, ``outcome`` and, for ``inserted`` rows, all columns as stored.
     """
     screened = screen(rows, table, shop)
-    fresh = screened.filter(is_sound()).select(arrival, *_supplied_columns(rows, table))
-    for column in table.unique_columns:
-        fresh = _first_with_each_value(fresh, table, column, arrival)
-        fresh = fresh.join(distinct_keys(shop[table.name], column), column, "left_anti")
-    inserted = fill_omitted(with_new_keys(fresh, [arrival], shop, table), table, as_of)
+    sound = fill_omitted(screened.filter(is_sound()), table, as_of)
+    fresh = sound.select(arrival, *table.columns[1:])
+    for field in table.unique_fields[1:]:
+        taken = distinct_keys(shop[table.name], field.name)
+        fresh = _first_with_each_value(fresh, field, arrival).join(taken, field.name, "left_anti")
+    inserted = with_new_keys(fresh, [arrival], shop, table)
     outcome = first_true(
         {"invalid": ~is_sound(), "duplicate": F.col(table.key).isNull()}, otherwise="inserted"
     )
@@ -68,33 +61,27 @@ def insert_batches(
     """Insert batches in rising order, each whole or not at all, as savepoints would.
 
     A rejected batch blocks nothing; its rows go to the ``quarantine`` table with the reason. The
-    report has ``batch``, ``row_count``, the ``outcome`` of ``judge_batches`` and ``first_key``.
+    report has ``batch``, ``row_count``, the ``outcome`` of ``decide_batches`` and ``first_key``.
     """
     given = rows.withColumns({"given": F.struct(*rows.columns), "batch": F.col(batch)})
     conformed = conform(given, table)
-    verdicts = judge_batches(conformed, table, shop)
+    verdicts = decide_batches(conformed, table, shop)
     refusals = verdicts.filter(F.col("outcome") != LOADED).select("batch", "outcome")
-    admitted = conformed.join(refusals, "batch", "left_anti").select(
-        "batch", arrival, *_supplied_columns(rows, table)
-    )
-    inserted = with_new_keys(admitted, ["batch", arrival], shop, table)
+    admitted = fill_omitted(conformed.join(refusals, "batch", "left_anti"), table, as_of)
+    in_order = ["batch", arrival]
+    inserted = with_new_keys(admitted.select(*in_order, *table.columns[1:]), in_order, shop, table)
     rejected = conformed.join(refusals, "batch").select("given.*", "outcome", FAULTS)
     first_keys = inserted.groupBy("batch").agg(F.min(table.key).alias("first_key"))
     return Change(
-        append={table.name: as_table(inserted, table, as_of), quarantine: rejected},
+        append={table.name: inserted.select(table.columns), quarantine: rejected},
         report=verdicts.join(first_keys, "batch", "left").withColumnRenamed("batch", batch),
     )
 
 
-def _supplied_columns(rows: DataFrame, table: Table) -> list[str]:
-    return [name for name in table.columns[1:] if name in rows.columns]
-
-
-def _first_with_each_value(rows: DataFrame, table: Table, column: str, arrival: str) -> DataFrame:
-    group = [F.col(column)]
-    if not table.field(column).required:
-        # Nulls never clash, so each is a group of its own.
-        group.append(F.when(F.col(column).isNull(), F.col(arrival)))
+def _first_with_each_value(rows: DataFrame, field: Field, arrival: str) -> DataFrame:
+    value = F.col(field.name)
+    # Nulls never clash, so each is a group of its own.
+    group = [value] if field.required else [value, F.when(value.isNull(), F.col(arrival))]
     # Spark applies a filter on row_number before the shuffle too, which thins out a hot value.
     turn = F.row_number().over(Window.partitionBy(*group).orderBy(arrival))
     return rows.withColumn("turn", turn).filter(F.col("turn") == 1).drop("turn")

@@ -85,12 +85,12 @@ def running_totals(
 
 
 def with_previous(ranged: DataFrame, group_by: Sequence[str], column: str, name: str) -> DataFrame:
-    """Add a non-null column's value in the group's previous row. Takes ``sort_into_ranges`` rows."""
+    """To ``sort_into_ranges`` rows, add a non-null column's value in the group's previous row."""
     return _with_neighbour(ranged, group_by, column, name, F.lag, F.max_by)
 
 
 def with_next(ranged: DataFrame, group_by: Sequence[str], column: str, name: str) -> DataFrame:
-    """Add a non-null column's value in the group's next row. Takes ``sort_into_ranges`` rows."""
+    """To ``sort_into_ranges`` rows, add a non-null column's value in the group's next row."""
     return _with_neighbour(ranged, group_by, column, name, F.lead, F.min_by)
 
 
@@ -118,11 +118,12 @@ def _with_values_from_other_ranges(
 def _sums_of_earlier_ranges(ranged: DataFrame, totals: Mapping[str, Column]) -> dict[str, Column]:
     """For each value, an expression for its sum over all ranges before the row's own."""
     sums = ranged.groupBy(_RANGE).agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-    # One row per shuffle partition.
-    by_range = {row[_RANGE]: row for row in sums.collect()}
+    # One row per shuffle partition. A single file is a single range, with nothing before it.
+    by_range = {row[_RANGE]: row for row in sums.collect()} if ranged.inputFiles()[1:] else {}
     earlier = {}
     for name, data_type in sums.dtypes[1:]:
-        amounts = [by_range[i][name] if i in by_range else 0 for i in range(max(by_range, default=0))]
+        amounts = [by_range[it][name] if it in by_range else 0 for it in range(max([0, *by_range]))]
         listed = ",".join(map(str, accumulate(amounts, initial=0)))
-        earlier[name] = F.split(F.lit(listed), ",").cast(f"array<{data_type}>")[F.col(_RANGE)]
+        table = F.split(F.lit(listed), ",").cast(f"array<{data_type}>")
+        earlier[name] = table[F.col(_RANGE) if by_range else 0]
     return earlier

@@ -63,7 +63,7 @@ def approx_best_sellers(shop: Shop, share: float = 0.005, tolerance: float = 0.0
     below ``share - tolerance`` is listed.
     """
     # Within a group, a product that is not listed has at most 1/listed of the lines, and a listed
-    # count is off by at most 3.5/tracked of them. Each error stays under a quarter of the tolerance.
+    # count is off by at most 3.5/tracked of them. Each error is within a quarter of the tolerance.
     listed, tracked = math.ceil(4 / tolerance), math.ceil(14 / tolerance)
     frequent = F.call_function("approx_top_k", "product_id", F.lit(listed), F.lit(tracked))
     lines = shop["order_lines"].filter(F.col("product_id").isNotNull())

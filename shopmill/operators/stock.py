@@ -108,9 +108,9 @@ def stock_history(shop: Shop, edits: DataFrame) -> DataFrame:
     counts = (
         _flag_undone(edits, _edit_violations(shop, edits))
         .filter(~F.col("undone") & F.col("edited_at").isNotNull())
-        .join(shop["products"], "product_id", "left_semi")
         .groupBy("product_id", F.col("edited_at").alias("valid_from"))
         .agg(F.max_by("new_stock", "edit_id").alias("stock"))
+        .join(shop["products"], "product_id", "left_semi")
     )
     product = ["product_id"]
     in_time_order = ordering.sort_into_ranges(counts, [*product, "valid_from"])
@@ -148,8 +148,9 @@ def stock_cover(shop: Shop, as_of: datetime, days: int = 100) -> DataFrame:
 def _edit_violations(shop: Shop, edits: DataFrame) -> DataFrame:
     """Edits with the ``rule`` they break. An edit of no known product does nothing, so is fine."""
     level = F.col("new_stock")
+    broken_rule = first_true(row_rules(level, level, STOCK_EDITS.field("new_stock")))
     return (
-        edits.withColumn("rule", first_true(row_rules(level, level, STOCK_EDITS.field("new_stock"))))
+        edits.withColumn("rule", broken_rule)
         .filter(F.col("rule").isNotNull())
         .join(shop["products"], "product_id", "left_semi")
         .select(*edits.columns, "rule")

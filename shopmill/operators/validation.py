@@ -1,50 +1,55 @@
 """All integrity rules at once, for typed tables and for load text.
 
-Row rules need one scan. For the key rules of all tables together, every key, unique value and
-reference becomes an entry in a pool, such as ``users.user_id``. A single aggregation then finds the
-values held twice or referred to in vain, and only those are traced back to their rows.
+Row rules take one scan, and the key rules of all tables share one aggregation. Each value is
+reported with the first rule that it breaks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.change import refuse_if_any
-from shopmill.functions.rules import explode_faults
-from shopmill.operators.conform import FAULTS, FORMAT_FAULT, conform, conform_lines, lines_for
+from shopmill.functions.rules import explode_faults, has_fault
+from shopmill.operators.conform import FAULTS, FORMAT_FAULT, check_stored, conform_lines, lines_for
 from shopmill.operators.joins import join_summary, union_all
-from shopmill.schema import STORED, Field, Shop, Table, children_of
+from shopmill.operators.key_entries import (
+    PARENT,
+    REFERENCE,
+    UNIQUE,
+    entry,
+    explode_entries,
+    held_values,
+    suspect_entries,
+)
+from shopmill.schema import STORED, Field, Shop, Table
+from shopmill.session import map_side_by_side
 from shopmill.sources.scratch import materialize
 
 _ROW = ["table_name", "row_key"]
 
 
 def validate(shop: Shop) -> DataFrame:
-    """``table_name, row_key, column_name, rule`` for the first broken rule of each stored value."""
-    return validate_additions({}, {table.name: shop[table.name] for table in STORED})
+    """``table_name, row_key, column_name, rule`` for each stored value that breaks a rule."""
+    return validate_additions({}, shop)
 
 
-def validate_additions(shop: Shop, additions: Mapping[str, DataFrame]) -> DataFrame:
+def validate_additions(shop: Shop, additions: Shop) -> DataFrame:
     """``validate`` for rows about to be added. Faults that the shop already has are not listed."""
-    row_faults, entries, stored_entries = [], [], []
-    for table in STORED:
-        if table.name in additions:
-            derived = [field.name for field in table.fields if field.product_of]
-            rows = _identified(conform(additions[table.name].drop(*derived), table), table, table.key)
-            row_faults.append(rows.select(*_ROW, explode_faults(FAULTS)))
-            entries.append(_entries(rows, table, table.key, F.lit(True)))
-        if table.name in shop:
-            stored_entries.append(_stored_entries(shop[table.name], table))
-    key_faults = _key_faults(union_all(entries), stored_entries)
-    return union_all(row_faults).unionByName(key_faults)
-
-
-def require_valid(shop: Shop, additions: Mapping[str, DataFrame]) -> None:
+    checked = {
+        table: _identified(check_stored(additions[table.name], table), table, table.key)
+        for table in STORED
+        if table.name in additions
+    }
+    held = [held_values(shop[table.name], table) for table in STORED if table.name in shop]
+    return _violations(checked, held)
+
+
+def require_valid(shop: Shop, additions: Shop) -> None:
     """Raise ``ChangeRefused`` if a row about to be added breaks a rule."""
-    refuse_if_any(materialize(validate_additions(shop, additions)), "new rows break a rule")
+    refuse_if_any(validate_additions(shop, additions), "new rows break a rule")
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
@@ -54,39 +59,43 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     reported again by all its children. A line with the wrong number of fields has only that fault.
     """
 
-    def examined(table: Table) -> DataFrame:
-        rows = _identified(conform_lines(lines_for(lines, table), table), table, "line.line_id")
-        well_formatted = ~F.col(FAULTS).eqNullSafe(FORMAT_FAULT)
-        return rows.select(*_ROW, FAULTS, _entry_list(table, "row_no", well_formatted))
-
-    rows = materialize(union_all(map(examined, STORED)))
-    return (
-        rows.select(*_ROW, explode_faults(FAULTS))
-        .unionByName(_key_faults(_exploded(rows)))
-        .select(F.col("row_key").alias("line_id"), "table_name", "column_name", "rule")
+    def check(table: Table) -> DataFrame:
+        rows = conform_lines(lines_for(lines, table), table)
+        keys = dict.fromkeys(field.name for field in (*table.unique_fields, *table.references))
+        return materialize(_identified(rows, table, "line.line_id").select(*_ROW, FAULTS, *keys))
+
+    checked = dict(zip(STORED, map_side_by_side(lines.sparkSession, check, STORED), strict=True))
+    keys = [f"{table.name}.{table.key}" for table in STORED]
+    is_key = F.concat_ws(".", "table_name", "column_name").isin(keys)
+    return _violations(checked).select(
+        F.col("row_key").alias("line_id"),
+        "table_name",
+        F.when(is_key, "row_no").otherwise(F.col("column_name")).alias("column_name"),
+        "rule",
     )
 
 
-def _key_faults(entries: DataFrame, stored_entries: Sequence[DataFrame] = ()) -> DataFrame:
-    def count(role: str) -> Column:
-        return F.count_if(F.col("role") == role)
+def _violations(checked: dict[Table, DataFrame], held: Sequence[DataFrame] = ()) -> DataFrame:
+    """The faults that conformed rows have already, and those they have among each other."""
+    row_faults = union_all(rows.select(*_ROW, explode_faults(FAULTS)) for rows in checked.values())
+    entries = union_all(_entries(rows, table) for table, rows in checked.items())
+    if held:
+        entries = entries.unionByName(union_all(held), allowMissingColumns=True)
+    suspects = suspect_entries(entries)
+    return row_faults if suspects is None else row_faults.unionByName(_key_faults(suspects))
 
-    broken_rule = F.when(count("unique") > 1, "unique").when(
-        (count("reference") > 0) & (count("parent") == 0), "reference"
-    )
-    broken = materialize(
-        union_all(it.select("pool", "value", "role") for it in (entries, *stored_entries))
-        .groupBy("pool", "value")
-        .agg(broken_rule.alias("role"))
-        .filter(F.col("role").isNotNull())
+
+def _key_faults(suspects: DataFrame) -> DataFrame:
+    suspects, role = materialize(suspects), F.col("role")
+    broken_rule = F.when(F.count_if(role == UNIQUE) > 1, UNIQUE).when(
+        F.bool_and(role == REFERENCE), REFERENCE
     )
-    if broken.isEmpty():
-        entries = entries.limit(0)
-    # A missing parent is reported before a repeated value, which is also their alphabetical order.
+    broken = suspects.groupBy("claim").agg(broken_rule.alias("role")).dropna()
+    # A missing parent goes before a repeated value, which is also their alphabetical order.
     return (
-        join_summary(entries, broken, ["pool", "value", "role"], "left_semi")
+        join_summary(suspects.dropna(subset="table_name"), broken, ["claim", "role"], "left_semi")
         .groupBy(*_ROW, "column_name")
-        .agg(F.min("role").alias("rule"))
+        .agg(F.min(role).alias("rule"))
     )
 
 
@@ -94,42 +103,17 @@ def _identified(rows: DataFrame, table: Table, row_key: str) -> DataFrame:
     return rows.withColumns({"table_name": F.lit(table.name), "row_key": F.col(row_key)})
 
 
-def _entries(rows: DataFrame, table: Table, key_name: str, readable: Column) -> DataFrame:
-    return _exploded(rows.select(*_ROW, _entry_list(table, key_name, readable)))
-
-
-def _exploded(rows: DataFrame) -> DataFrame:
-    return rows.select(*_ROW, F.inline_outer("entries")).filter(F.col("value").isNotNull())
-
-
-def _entry_list(table: Table, key_name: str, readable: Column) -> Column:
-    """The entries of a conformed row. A value that breaks a row rule makes none."""
+def _entries(rows: DataFrame, table: Table) -> DataFrame:
+    """The entries of conformed rows. A value that breaks a row rule makes none."""
+    readable = ~F.col(FAULTS).eqNullSafe(FORMAT_FAULT)
 
     def sound(field: Field) -> Column:
-        broken_rule = F.try_element_at(F.str_to_map(FAULTS), F.lit(field.name))
-        return F.when(readable & broken_rule.isNull(), F.col(field.name))
-
-    key = F.col(table.key)
-    entries = [_entry("unique", table.name, table.key, F.when(readable, key), key_name)]
-    if children_of(table.name):
-        entries.append(_entry("parent", table.name, table.key, key))
-    entries += [_entry("unique", table.name, it.name, sound(it)) for it in table.fields if it.unique]
-    entries += [_entry("reference", it.parent, it.name, sound(it)) for it in table.references]
-    return F.array(*entries).alias("entries")
-
-
-def _stored_entries(rows: DataFrame, table: Table) -> DataFrame:
-    held = [table.key, *table.unique_columns]
-    entries = [_entry("unique", table.name, column, F.col(column)) for column in held]
-    if children_of(table.name):
-        entries.append(_entry("parent", table.name, table.key, F.col(table.key)))
-    return rows.select(F.inline(F.array(*entries))).filter(F.col("value").isNotNull())
-
-
-def _entry(role: str, owner: str, column: str, value: Column, shown_as: str = "") -> Column:
-    return F.struct(
-        F.lit(role).alias("role"),
-        F.lit(f"{owner}.{column}").alias("pool"),
-        value.cast("string").alias("value"),
-        F.lit(shown_as or column).alias("column_name"),
-    )
+        return F.when(readable & ~has_fault(FAULTS, field.name), F.col(field.name))
+
+    key, *others = table.unique_fields
+    entries = [
+        entry(table.name, key, F.col(key.name), F.when(readable, UNIQUE).otherwise(PARENT)),
+        *(entry(table.name, field, sound(field)) for field in others),
+        *(entry(field.parent, field, sound(field), REFERENCE) for field in table.references),
+    ]
+    return explode_entries(rows, entries, *_ROW)

@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.change import Change
-from shopmill.operators.admission import LOADED, judge_batches, judge_rows
+from shopmill.operators.admission import LOADED, decide_batches, decide_rows
 from shopmill.operators.conform import FAULTS, as_table, conform_lines, is_sound, lines_for
 from shopmill.operators.joins import union_all
 from shopmill.operators.statistics import table_stats
 from shopmill.plans import AS_OF
 from shopmill.plans.load_report import report_load
 from shopmill.schema import LEVELS, STORED, Field, Shop, Table
-from shopmill.session import run_together
+from shopmill.session import map_side_by_side
 from shopmill.sources.load_files import read_load_lines
 from shopmill.sources.scratch import materialize, new_output_folder, scratch_scope
 from shopmill.sources.store import Draft, Store, output_store
@@ -39,7 +39,6 @@ LEDGER = Table(
     ),
 )
 
-_CHUNK = ["table_name", "chunk_id"]
 _CURRENT_LOAD = "bulk load"
 
 
@@ -98,15 +97,15 @@ def bulk_load_quarantine(
 
     def load(table: Table) -> DataFrame:
         rows = _typed_rows(lines_for(lines, table), table)
-        judged = materialize(judge_rows(rows, table, draft))
-        draft.replace(table.name, as_table(judged.filter(F.col("outcome") == LOADED), table, as_of))
-        return judged.select(
-            F.col("arrival").alias("line_id"), F.lit(table.name).alias("table_name"), "outcome", FAULTS
-        )
+        decided = materialize(decide_rows(rows, table, draft))
+        loaded = decided.filter(F.col("outcome") == LOADED)
+        draft.replace(table.name, as_table(loaded, table, as_of))
+        outcomes = decided.select("arrival", F.lit(table.name), "outcome", FAULTS)
+        return outcomes.toDF("line_id", "table_name", "outcome", FAULTS)
 
     with output_store(spark, out_dir).transaction("bulk_load_quarantine") as draft:
         _forget_earlier_load(draft)
-        outcomes = union_all(it for level in LEVELS for it in run_together(spark, load, level))
+        outcomes = union_all(it for level in LEVELS for it in map_side_by_side(spark, load, level))
         rejected = outcomes.filter(F.col("outcome") != LOADED)
         draft.replace(QUARANTINE, lines.join(rejected, ["line_id", "table_name"]))
     return outcomes.drop(FAULTS)
@@ -122,21 +121,22 @@ def load_chunks(
 ) -> DataFrame:
     """Load chunks in rising order, each whole or not at all, and return the ledger.
 
-    Each commit holds the rows of some chunks together with their entries in ``load_ledger`` and, for
-    rejected ones, their lines in ``load_quarantine``. A call with the ``load_id`` of the store's last
-    load resumes it with the chunks that are not in the ledger; any other call first empties the shop.
+    Each commit holds the rows of some chunks together with their entries in ``load_ledger`` and,
+    for rejected ones, their lines in ``load_quarantine``. A call with the lines and ``load_id`` of
+    the store's last load resumes it; any other call first empties the shop.
 
     Args:
         commits_per_table: more commits mean less work to repeat after a failure.
         stop_after: the number of commits after which to pause the load.
     """
-    if load_id is None or store.current.marks.get(_CURRENT_LOAD) != load_id:
+    if load_id is not None and store.current.marks.get(_CURRENT_LOAD) == load_id:
+        lines = _not_yet_decided(lines, store.current[LEDGER.name])
+    else:
         with store.transaction("start a bulk load") as draft:
             _forget_earlier_load(draft)
             draft.create(LEDGER)
             draft.marks[_CURRENT_LOAD] = load_id
-    pending = lines.join(store.current[LEDGER.name], _CHUNK, "left_anti").select(lines.columns)
-    for portion in islice(_portions(pending, commits_per_table), stop_after):
+    for portion in islice(_portions(lines, commits_per_table), stop_after):
         with scratch_scope(store.spark):
             store.commit("load chunks", _load_portion(store.spark, store.current, portion, as_of))
     return store.current[LEDGER.name]
@@ -149,6 +149,14 @@ def _forget_earlier_load(draft: Draft) -> None:
     draft.marks.pop(_CURRENT_LOAD, None)
 
 
+def _not_yet_decided(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Chunks are decided in rising order, so a filter finds the rest and can skip whole files."""
+    # One row per stored table.
+    for name, last_chunk in ledger.groupBy("table_name").agg(F.max("chunk_id")).collect():
+        lines = lines.filter((F.col("table_name") != name) | (F.col("chunk_id") > last_chunk))
+    return lines
+
+
 def _portions(lines: DataFrame, parts: int) -> Iterator[dict[Table, DataFrame]]:
     """The lines of each commit, by table: a run of chunks from each table of one level."""
     chunk = F.col("chunk_id")
@@ -172,9 +180,9 @@ def _portions(lines: DataFrame, parts: int) -> Iterator[dict[Table, DataFrame]]:
 def _load_portion(
     spark: SparkSession, shop: Shop, portion: dict[Table, DataFrame], as_of: datetime
 ) -> Change:
-    def judge(table: Table) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def decide(table: Table) -> tuple[DataFrame, DataFrame, DataFrame]:
         rows = materialize(_typed_rows(portion[table], table))
-        verdicts = judge_batches(rows, table, shop).replace("clash", "duplicate", "outcome")
+        verdicts = decide_batches(rows, table, shop).replace("clash", "duplicate", "outcome")
         refusals = verdicts.filter(F.col("outcome") != LOADED).select("batch", "outcome")
         loaded = as_table(rows.join(refusals, "batch", "left_anti"), table, as_of)
         faults = rows.filter(~is_sound()).select(F.col("arrival").alias("line_id"), FAULTS)
@@ -187,9 +195,10 @@ def _load_portion(
         entries = verdicts.select(F.lit(table.name), "batch", "row_count", "outcome")
         return loaded, entries.toDF(*LEDGER.columns), rejected
 
-    loaded, entries, rejected = zip(*run_together(spark, judge, portion), strict=True)
+    loaded, entries, rejected = zip(*map_side_by_side(spark, decide, portion), strict=True)
     tables = {table.name: rows for table, rows in zip(portion, loaded, strict=True)}
-    return Change(append={**tables, LEDGER.name: union_all(entries), QUARANTINE: union_all(rejected)})
+    records = {LEDGER.name: union_all(entries), QUARANTINE: union_all(rejected)}
+    return Change(append=tables | records)
 
 
 def _typed_rows(lines: DataFrame, table: Table) -> DataFrame:

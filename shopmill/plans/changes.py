@@ -84,7 +84,9 @@ def upsert_stock(
     return products.withColumn("stock", F.col("stock").cast("bigint"))
 
 
-def reprice_by_category(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def reprice_by_category(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Put 10% on the prices of luxury categories; returns all products."""
     store = open_store(spark, data_dir, out_dir)
     change = catalogue.reprice_by_category(store.current)
@@ -184,7 +186,7 @@ def truncate_tables(
     out_dir: str | None = None,
     tables: Sequence[str] = ("shop_orders",),
 ) -> DataFrame:
-    """Empty tables and all that refer to them, by default the sales; returns the new table stats."""
+    """Empty tables and all that refer to them, by default the sales; returns the table stats."""
     store = open_store(spark, data_dir, out_dir)
     with store.transaction("truncate_tables") as draft:
         draft.truncate(*(TABLES[name] for name in tables))
@@ -198,7 +200,7 @@ def pay_pending_orders(
     as_of: datetime = AS_OF,
     seed: int = 0,
 ) -> DataFrame:
-    """Charge pending orders to their card, never twice; returns each order's outcome and payment."""
+    """Charge pending orders by card, never twice; returns each order's outcome and payment."""
     store = open_store(spark, data_dir, out_dir)
     change = billing.pay_pending_orders(store.current, as_of, seed)
     store.commit("pay_pending_orders", change)

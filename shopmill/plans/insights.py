@@ -33,8 +33,8 @@ def refresh_category_revenue(
 ) -> DataFrame:
     """Cancel stale orders, delete cancelled lines and take just those off the stored summary.
 
-    The first run stores ``revenue_summary``. Orders, lines and summary then change in one commit, so
-    a rerun finds nothing left to subtract. Returns each category's revenue before and after.
+    The first run stores ``revenue_summary``. Orders, lines and summary then change in one commit,
+    so a rerun finds nothing left to subtract. Returns each category's revenue before and after.
     """
     store = open_store(spark, data_dir, out_dir)
     if REVENUE_SUMMARY not in store.current:

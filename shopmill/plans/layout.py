@@ -27,7 +27,7 @@ def start_store(store: Store, initial_rows: Shop | None = None) -> None:
 
 
 def init_shop_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Set up a store with its own copy of the shop; returns its columns as a second start finds them."""
+    """Set up a store with a copy of the shop; returns its columns as a second start finds them."""
     shop, first = read_shop(spark, data_dir), output_store(spark, out_dir)
     start_store(first, shop)
     second = Store(spark, first.root)
@@ -71,7 +71,7 @@ def sample_shop_subset(
     fraction: float = 0.1,
     seed: int = 0,
 ) -> DataFrame:
-    """Write a development copy with a share of the users; returns what it holds for each of them."""
+    """Write a development copy with a share of the users; returns what it holds for each."""
     shop = read_shop(spark, data_dir)
     with output_store(spark, out_dir).transaction("sample_shop_subset") as sample:
         sampling.copy_sample(shop, sample.replace, fraction, seed)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from shopmill.change import Change, refuse_if_any
 from shopmill.operators import conform
+from shopmill.operators.joins import union_all
 from shopmill.operators.statistics import table_stats
 from shopmill.plans import AS_OF
 from shopmill.plans.bulk_load import load_chunks
-from shopmill.schema import ORDER_LINES, PRODUCTS, USERS, Table
+from shopmill.schema import ORDER_LINES, PRODUCTS, STORED, USERS, Table
 from shopmill.sources import load_files
 from shopmill.sources.scratch import new_output_folder, scratch_path
 from shopmill.sources.store import Store, output_store, read_shop
@@ -72,10 +73,13 @@ def export_tsv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Export the shop as keyed load files, a folder per table; returns the lines as written."""
     folder = out_dir or new_output_folder(spark)
     load_files.write_load_files(read_shop(spark, data_dir), folder)
-    return load_files.read_text_lines(spark, folder).select(
-        "table_name",
-        F.substring_index("text", "\t", 1).cast("bigint").alias("row_key"),
-        F.col("text").alias("line_text"),
+    return union_all(
+        spark.read.text(f"{folder}/{table.name}").select(
+            F.lit(table.name).alias("table_name"),
+            F.substring_index("value", "\t", 1).cast("bigint").alias("row_key"),
+            F.col("value").alias("line_text"),
+        )
+        for table in STORED
     )
 
 
@@ -87,13 +91,16 @@ def restore_from_export(
     folder = scratch_path(spark)
     load_files.write_load_files(shop, folder)
     load_chunks(store, load_files.read_load_files(spark, folder, keyed=True), as_of)
-    exported, restored = (
-        table_stats(side, ("row_count", "money_sum")).toDF("table_name", f"rows_{it}", f"money_{it}")
-        for it, side in (("exported", shop), ("restored", store.current))
+    measures = ("row_count", "money_sum")
+    exported = table_stats(shop, measures).toDF("table_name", "rows_exported", "money_exported")
+    restored = table_stats(store.current, measures)
+    return exported.join(restored, "table_name").withColumnsRenamed(
+        {"row_count": "rows_restored", "money_sum": "money_restored"}
     )
-    return exported.join(restored, "table_name")
 
 
-def _sound_rows(lines: DataFrame, table: Table, fields: Sequence[str], as_of: datetime) -> DataFrame:
+def _sound_rows(
+    lines: DataFrame, table: Table, fields: Sequence[str], as_of: datetime
+) -> DataFrame:
     rows = conform.conform_lines(conform.lines_for(lines, table), table, fields)
     return conform.fill_omitted(rows.filter(conform.is_sound()), table, as_of)

@@ -1,4 +1,4 @@
-"""The routine maintenance: twelve changes in a fixed order, each on the result of the one before."""
+"""Routine maintenance: twelve changes in a fixed order, each on the result of the one before."""
 
 from __future__ import annotations
 

@@ -29,7 +29,7 @@ from shopmill.plans import AS_OF
 from shopmill.plans.bulk_load import load_chunks
 from shopmill.plans.load_report import LoadReport, report_load
 from shopmill.schema import CARD, DELIVERED, ORDER_LINES, ORDERS, PAID, STORED, Shop
-from shopmill.session import literal_rows, run_together
+from shopmill.session import literal_rows, map_side_by_side, run_side_by_side
 from shopmill.sources.load_files import read_load_files, write_load_files
 from shopmill.sources.scratch import materialize, new_output_folder, scratch_path
 from shopmill.sources.store import Draft, Store, open_store, output_store, read_shop
@@ -151,51 +151,61 @@ def populate_by_profile(
 
     counts = ("user", "category", "product", "order", "line", "payment", "total")
     ddl = "requested string, profile string, " + ", ".join(f"{it}_rows bigint" for it in counts)
-    return literal_rows(spark, run_together(spark, fill, range(len(profiles))), ddl)
+    return literal_rows(spark, map_side_by_side(spark, fill, range(len(profiles))), ddl)
 
 
 def _add_small(store: Store, users: int, as_of: datetime, seed: int) -> Shop:
-    with store.transaction("populate small") as draft:
-        new = _Additions(draft)
-        make = Generator(draft, as_of, seed)
-        departments = {name: f"All our {name.lower()} in one place." for name in DEPARTMENTS}
+    departments = {name: f"All our {name.lower()} in one place." for name in DEPARTMENTS}
+
+    def make_orders() -> DataFrame:
         new.add("users", make.users(users))
+        return materialize(make.orders(users, PAID))
+
+    def make_products() -> DataFrame:
         new.add("categories", add_categories(draft, departments, as_of).append["categories"])
-        new.add("products", make.products(2 * users, PRODUCT_STYLES["small"]))
-        orders = materialize(make.orders(users, PAID))
-        new.add_lines(make.basket_lines(orders, new["products"]))
-        totalled = billing.with_lines_total(orders, new["order_lines"])
-        new.add("shop_orders", totalled.withColumn("total", F.col("lines_total")))
-        new.add("payments", make.payments(new["shop_orders"], CARD))
-        require_valid(store.current, new)
-    return new
+        return new.add("products", make.products(2 * users, PRODUCT_STYLES["small"]))
+
+    with store.transaction("populate small") as draft:
+        new, make = _Additions(draft), Generator(store.spark, draft, as_of, seed)
+        orders, products = run_side_by_side(store.spark, [make_orders, make_products])
+        lines = new.add_lines(make.basket_lines(orders, products))
+        totalled = billing.with_lines_total(orders, lines)
+        orders = new.add("shop_orders", totalled.withColumn("total", F.col("lines_total")))
+        new.add("payments", make.payments(orders, CARD))
+        require_valid(store.current, new.rows)
+    return new.rows
 
 
 def _add_medium(store: Store, users: int, as_of: datetime, seed: int) -> Shop:
-    with store.transaction("populate medium") as draft:
-        new = _Additions(draft)
-        make = Generator(draft, as_of, seed)
+    def add_orders() -> None:
         new.add("users", make.users(users))
+        new.add("shop_orders", make.orders(users * 3 // 2, DELIVERED, days=100))
+
+    def add_products() -> None:
         new.add("categories", make.categories(20))
         new.add("products", make.products(users * 5 // 2, PRODUCT_STYLES["medium"]))
-        new.add("shop_orders", make.orders(users * 3 // 2, DELIVERED, days=100))
+
+    with store.transaction("populate medium") as draft:
+        new, make = _Additions(draft), Generator(store.spark, draft, as_of, seed)
+        run_side_by_side(store.spark, [add_orders, add_products])
         new.add_lines(make.two_product_lines(draft["shop_orders"].filter(F.col("total") == 0)))
         settlement = billing.settle_orders(draft, as_of)
         draft.replace("shop_orders", settlement.replace["shop_orders"])
         new.add("payments", settlement.append["payments"])
-        require_valid(store.current, new)
-    return new
+        require_valid(store.current, new.rows)
+    return new.rows
 
 
 def _replace_with_large(store: Store, users: int, as_of: datetime, seed: int) -> Shop:
-    shop = {table.name: literal_rows(store.spark, [], table.ddl) for table in STORED}
-    make = Generator(shop, as_of, seed)
+    shop = {}
+    make = Generator(store.spark, shop, as_of, seed)
     shop["users"] = make.users(users)
     shop["categories"] = make.categories(50)
     shop["products"] = make.products(users, PRODUCT_STYLES["large"])
     shop["shop_orders"] = make.orders(10 * users, DELIVERED, total=100)
     shop["order_lines"] = make.scattered_lines(5 * users, unit_price=50)
-    shop["payments"] = make.payments(shop["shop_orders"].filter(F.col("order_id") <= 5 * users), CARD)
+    first_half = shop["shop_orders"].filter(F.col("order_id") <= 5 * users)
+    shop["payments"] = make.payments(first_half, CARD)
     folder = scratch_path(store.spark)
     write_load_files(shop, folder)
     ledger = load_chunks(store, read_load_files(store.spark, folder, keyed=True), as_of)
@@ -203,19 +213,21 @@ def _replace_with_large(store: Store, users: int, as_of: datetime, seed: int) ->
     return store.current
 
 
-class _Additions(dict):
-    """Appends new rows to a draft and remembers them, as written, by table."""
+class _Additions:
+    """Appends new rows to a draft and remembers them in ``rows``, as written and by table."""
 
     def __init__(self, draft: Draft):
         draft.create(*STORED)
         self._draft = draft
+        self.rows: dict[str, DataFrame] = {}
 
-    def add(self, name: str, rows: DataFrame) -> None:
-        self[name] = self._draft.append(name, rows)
+    def add(self, name: str, rows: DataFrame) -> DataFrame:
+        self.rows[name] = self._draft.append(name, rows)
+        return self.rows[name]
 
-    def add_lines(self, unkeyed: DataFrame) -> None:
+    def add_lines(self, unkeyed: DataFrame) -> DataFrame:
         keyed = with_new_keys(unkeyed, ["order_id", "line_no"], self._draft, ORDER_LINES)
-        self.add(ORDER_LINES.name, keyed)
+        return self.add(ORDER_LINES.name, keyed)
 
 
 # Each profile's loader and usual number of users.

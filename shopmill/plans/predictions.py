@@ -15,7 +15,7 @@ from shopmill.sources.store import read_shop
 def predict_product_category(spark: SparkSession, data_dir: str, test_every: int = 5) -> DataFrame:
     """Propose a category for every product from its name.
 
-    Products whose id is a multiple of ``test_every`` are not learned from, so they show the accuracy.
+    Products whose id is a multiple of ``test_every`` are not learned from and show the accuracy.
     """
     held_out = F.col("product_id") % test_every == 0
     return categories.predict_categories(read_shop(spark, data_dir)["products"], held_out)

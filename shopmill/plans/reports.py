@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ _PACK = {
     "vip_customers": (reports.vip_customers, None),
     "price_tiers": (reports.price_tiers, "price"),
     "orders_by_weekday": (reports.orders_by_weekday, None),
-    "users_by_email_domain": (partial(reports.users_by_email_domain, domains=WATCHED_DOMAINS), None),
+    "users_by_email_domain": (lambda it: reports.users_by_email_domain(it, WATCHED_DOMAINS), None),
     "top_priced_per_category": (reports.top_priced_per_category, "price"),
 }
 
@@ -94,7 +93,9 @@ def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.table_stats(read_shop(spark, data_dir))
 
 
-def publish_report_pack(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_report_pack(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish the ten standard reports at once, all from the same state of the shop.
 
     Returns the row count and control total of each report as it was written.

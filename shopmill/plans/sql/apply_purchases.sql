@@ -5,7 +5,7 @@ WITH queued AS (
     FROM (SELECT DISTINCT * FROM purchase_requests) r
     LEFT JOIN users u USING (user_id) LEFT JOIN products USING (product_id)
 ),
-judged AS (
+decided AS (
     SELECT *, CASE
         WHEN NOT known_user THEN 'unknown_user'
         WHEN stock IS NULL THEN 'unknown_product'
@@ -19,4 +19,4 @@ SELECT request_id, total, outcome,
            + row_number() OVER (PARTITION BY outcome ORDER BY requested_at NULLS LAST, request_id)
        END AS order_id,
        if(outcome = 'accepted', stock - turn, NULL)::INT AS stock_after
-FROM judged
+FROM decided

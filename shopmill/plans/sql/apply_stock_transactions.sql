@@ -1,4 +1,4 @@
-WITH edits AS (${judged_edits}),
+WITH edits AS (${decided_edits}),
 winners AS (
     SELECT DISTINCT ON (product_id) * FROM edits WHERE NOT undone ORDER BY txn_id DESC, edit_id DESC
 )

@@ -1,6 +1,7 @@
 WITH loaded AS (
     SELECT table_name, row_no, CASE table_name
-        WHEN 'order_lines' THEN try_cast(fitted['quantity'] AS INT) * try_cast(fitted['unit_price'] AS DECIMAL(20, 2))
+        WHEN 'order_lines'
+            THEN try_cast(fitted['quantity'] AS INT) * try_cast(fitted['unit_price'] AS DECIMAL(20, 2))
         ELSE try_cast(coalesce(fitted['price'], fitted['total'], fitted['amount']) AS DECIMAL(20, 2))
     END AS money
     FROM (${load_rows}) JOIN (${bulk_load_shop}) USING (table_name, chunk_id)

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH decided AS (
     SELECT *, CASE
         WHEN NOT sound THEN 'invalid'
         WHEN email IN (SELECT email FROM users)
@@ -7,10 +7,10 @@ WITH judged AS (
     END AS outcome
     FROM (${fitted_signups})
 )
-SELECT * FROM (SELECT signup_id, outcome FROM judged) LEFT JOIN (
+SELECT * FROM (SELECT signup_id, outcome FROM decided) LEFT JOIN (
     SELECT signup_id,
            (SELECT coalesce(max(user_id), 0) FROM users) + row_number() OVER (ORDER BY signup_id) AS user_id,
            name, email, country, TIMESTAMP '2025-01-01' AS registered_at, true AS is_active
-    FROM judged
+    FROM decided
     WHERE outcome = 'inserted'
 ) USING (signup_id)

@@ -40,5 +40,6 @@ UNION ALL SELECT 10, 'order_lines', (SELECT count(*) FROM order_lines) - count(*
 FROM lines_10
 UNION ALL SELECT 11, 'shop_orders', count(*), (SELECT count(*) FROM orders_11)
 FROM (FROM orders_11 EXCEPT FROM orders_7)
-UNION ALL SELECT 12, 'products', count(*) FILTER (location <> 'products'), count(*) FILTER (location = 'products')
+UNION ALL SELECT 12, 'products', count(*) FILTER (location <> 'products'),
+                 count(*) FILTER (location = 'products')
 FROM products_12

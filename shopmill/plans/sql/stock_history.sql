@@ -1,6 +1,6 @@
 WITH counts AS (
     SELECT product_id, edited_at AS valid_from, arg_max(new_stock, edit_id) AS stock
-    FROM (${judged_edits})
+    FROM (${decided_edits})
     WHERE NOT undone AND edited_at IS NOT NULL
     GROUP BY ALL
 ),

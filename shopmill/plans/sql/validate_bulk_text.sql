@@ -1,5 +1,5 @@
 WITH fields AS (${load_fields}),
-judged AS (
+decided AS (
     SELECT line_id, table_name, column_name, CASE
         WHEN f.rule IS NOT NULL OR fitted IS NULL THEN f.rule
         WHEN parent IS NOT NULL AND NOT EXISTS (
@@ -9,7 +9,7 @@ judged AS (
     END AS rule
     FROM fields f
 )
-SELECT * FROM judged WHERE rule IS NOT NULL
+SELECT * FROM decided WHERE rule IS NOT NULL
 UNION ALL
 SELECT line_id, table_name, 'row_no', 'unique'
 FROM (SELECT DISTINCT line_id, table_name, row_no FROM fields WHERE column_name <> '*')

@@ -15,6 +15,10 @@ WITH texts(table_name, row_key, column_name, given, most) AS (
 breaches AS (
     SELECT table_name, row_key, column_name, 'fits' AS rule, 1 AS precedence
     FROM texts WHERE length(rtrim(given, ' ')) > most
+    UNION ALL
+    SELECT 'order_lines', line_id, 'subtotal', if(abs(product) >= 10000000000, 'fits', 'derived'), 1
+    FROM (SELECT *, quantity * unit_price::DECIMAL(20, 2) AS product FROM order_lines)
+    WHERE quantity > 0 AND subtotal <> product
     UNION ALL SELECT table_name, row_key, column_name, 'range', 2 FROM (${check_ranges})
     UNION ALL SELECT table_name, row_key, column_name, 'allowed', 3 FROM (${check_allowed})
     UNION ALL SELECT table_name, row_key, 'email', 'email', 4 FROM (${check_email})

@@ -19,7 +19,7 @@ def generate_users(
 ) -> DataFrame:
     """As many test accounts as the shop has users, with emails that nobody has yet."""
     shop = read_shop(spark, data_dir)
-    return Generator(shop, as_of, seed).users(shop["users"].count())
+    return Generator(spark, shop, as_of, seed).users(shop["users"].count())
 
 
 def generate_categories(
@@ -27,7 +27,7 @@ def generate_categories(
 ) -> DataFrame:
     """Test categories with unused names, one for every ``products_each`` products of the shop."""
     shop = read_shop(spark, data_dir)
-    return Generator(shop, AS_OF, seed).categories(shop["products"].count() // products_each)
+    return Generator(spark, shop, AS_OF, seed).categories(shop["products"].count() // products_each)
 
 
 def generate_products(
@@ -36,8 +36,7 @@ def generate_products(
     """For each load profile, a stand-in catalogue of the same size over the shop's categories."""
     shop = read_shop(spark, data_dir)
     count = shop["products"].count()
-    unstocked = {"categories": shop["categories"], "products": shop["products"].limit(0)}
-    make = Generator(unstocked, as_of, seed)
+    make = Generator(spark, {"categories": shop["categories"]}, as_of, seed)
     return union_all(
         make.products(count, style).select(F.lit(profile).alias("profile"), "*")
         for profile, style in PRODUCT_STYLES.items()
@@ -47,16 +46,17 @@ def generate_products(
 def generate_orders(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, seed: int = 0
 ) -> DataFrame:
-    """As many delivered test orders as the shop has orders, by its users, over the last 100 days."""
+    """As many test orders as the shop has orders, delivered to its users in the last 100 days."""
     shop = read_shop(spark, data_dir)
-    return Generator(shop, as_of, seed).orders(shop["shop_orders"].count(), DELIVERED, days=100)
+    count = shop["shop_orders"].count()
+    return Generator(spark, shop, as_of, seed).orders(count, DELIVERED, days=100)
 
 
 def generate_order_lines(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Two test lines with different products for every order whose total is zero."""
     shop = read_shop(spark, data_dir)
     empty_orders = shop["shop_orders"].filter(F.col("total") == 0)
-    return Generator(shop, AS_OF, seed).two_product_lines(empty_orders)
+    return Generator(spark, shop, AS_OF, seed).two_product_lines(empty_orders)
 
 
 def generate_payments(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -64,4 +64,4 @@ def generate_payments(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     shop = read_shop(spark, data_dir)
     paid = distinct_keys(shop["payments"], "order_id")
     unpaid = shop["shop_orders"].dropna(subset="total").join(paid, "order_id", "left_anti")
-    return Generator(shop, as_of).payments(unpaid, CARD)
+    return Generator(spark, shop, as_of).payments(unpaid, CARD)

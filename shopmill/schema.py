@@ -75,9 +75,9 @@ class Table:
         return [field.name for field in self.fields]
 
     @property
-    def unique_columns(self) -> list[str]:
-        """The columns besides the key in which no value may occur twice."""
-        return [field.name for field in self.fields if field.unique]
+    def unique_fields(self) -> list[Field]:
+        """The key, then the other fields in which no value may occur twice."""
+        return [self.fields[0], *(field for field in self.fields if field.unique)]
 
     @property
     def references(self) -> list[Field]:

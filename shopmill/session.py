@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextvars
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 import pyarrow as pa
@@ -21,6 +22,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loads and streams run the same plans again and again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python line of every expression costs more than planning most jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -44,18 +48,20 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def run_together(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Call ``work`` on a handful of items at once, so that their Spark jobs share the cluster."""
-    items = list(items)
-    if len(items) < 2:
-        return [work(item) for item in items]
-    with ThreadPoolExecutor(len(items)) as pool:
+def run_side_by_side(spark: SparkSession, tasks: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Call a handful of functions at once, so that their Spark jobs share the cluster."""
+    if len(tasks) < 2:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(len(tasks)) as pool:
         futures = [
-            pool.submit(
-                inheritable_thread_target(spark)(contextvars.copy_context().run), work, item
-            )
-            for item in items
+            pool.submit(inheritable_thread_target(spark)(contextvars.copy_context().run), task)
+            for task in tasks
         ]
         return [future.result() for future in futures]
+
+
+def map_side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """``run_side_by_side`` for one function and a handful of arguments."""
+    return run_side_by_side(spark, [partial(work, item) for item in items])

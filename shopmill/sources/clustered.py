@@ -49,8 +49,8 @@ def layout_stats(copy: DataFrame, by: str) -> DataFrame:
 def _overlaps(spans: DataFrame) -> DataFrame:
     """Sweep over the files' bounds; a file overlaps those that are open when it begins.
 
-    At one value, files that end come first, then files with that value alone, then those that begin.
-    The sweep is one window over two rows per file.
+    At one value, files that end come first, then files with that value alone, then those that
+    begin. The sweep is one window over two rows per file.
     """
     lowest, highest = F.col("lowest"), F.col("highest")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopmill.functions.load_text import render_line
 from shopmill.schema import BULK_LINES, STORED, Shop, Table
-from shopmill.session import run_together
+from shopmill.session import map_side_by_side
 from shopmill.sources import files
 from shopmill.sources.scratch import materialize
 from shopmill.sources.store import read_shop
@@ -33,25 +33,7 @@ def write_load_files(
         lines = shop[table.name].select(render_line(table, columns))
         lines.write.option("maxRecordsPerFile", chunk_lines).text(f"{folder}/{table.name}")
 
-    run_together(shop[tables[0].name].sparkSession, write, tables)
-
-
-def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``table_name, source_file, split_start, text`` for each line in the tables' folders."""
-    present = files.list_names(spark, folder)
-    texts = [
-        spark.read.text(f"{folder}/{table.name}").select(
-            F.lit(table.name).alias("table_name"),
-            F.col("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").alias("text"),
-        )
-        for table in STORED
-        if table.name in present
-    ]
-    if not texts:
-        raise FileNotFoundError(f"{folder} has no folder that is named after a stored table")
-    return reduce(DataFrame.union, texts)
+    map_side_by_side(shop[tables[0].name].sparkSession, write, tables)
 
 
 def read_load_files(spark: SparkSession, folder: str, keyed: bool = False) -> DataFrame:
@@ -60,20 +42,26 @@ def read_load_files(spark: SparkSession, folder: str, keyed: bool = False) -> Da
     A table's files are its chunks, in the order of their names. ``row_no`` is the first field of a
     ``keyed`` line, and otherwise counts the table's lines from 1.
     """
-    lines = _with_line_numbers(read_text_lines(spark, folder))
-    names = [table.name for table in STORED]
-    table_no = F.array_position(F.lit(names), F.col("table_name"))
-    key_and_rest = F.split("text", "\t", 2)
-    values = {
+    names = files.list_names(spark, folder)
+    tables = [table for table in STORED if table.name in names]
+    if not tables:
+        raise FileNotFoundError(f"{folder} has no folder that is named after a stored table")
+
+    def read(table: Table) -> DataFrame:
+        lines = _numbered_lines(spark, f"{folder}/{table.name}")
+        row_no, raw_text = F.col("line_no"), F.col("value")
+        if keyed:
+            lines = lines.withColumn("key_and_rest", F.split(raw_text, "\t", 2))
+            row_no = F.get("key_and_rest", 0).try_cast("bigint")
+            # A line without a readable key stays whole, and will be rejected for its format.
+            raw_text = F.coalesce(F.when(row_no.isNotNull(), F.get("key_and_rest", 1)), raw_text)
         # Unique over all tables, and rising within each.
-        "line_id": (F.col("line_no") - 1) * len(names) + table_no,
-        "row_no": key_and_rest[0].try_cast("bigint") if keyed else F.col("line_no"),
-        "raw_text": F.col("text"),
-    }
-    if keyed:
-        rest = F.when(values["row_no"].isNotNull(), F.get(key_and_rest, 1))
-        values["raw_text"] = F.coalesce(rest, "text")
-    return lines.withColumns(values).select(*BULK_LINES.columns, "source_file")
+        line_id = F.col("line_no") * len(STORED) + STORED.index(table)
+        return lines.select(
+            line_id, F.lit(table.name), "chunk_id", row_no, raw_text, "source_file"
+        ).toDF(*BULK_LINES.columns, "source_file")
+
+    return reduce(DataFrame.union, map_side_by_side(spark, read, tables))
 
 
 def read_load_lines(spark: SparkSession, folder: str, keyed: bool = False) -> DataFrame:
@@ -84,19 +72,25 @@ def read_load_lines(spark: SparkSession, folder: str, keyed: bool = False) -> Da
     return read_load_files(spark, folder, keyed)
 
 
-def _with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Add ``chunk_id`` and ``line_no`` without sorting the text.
+def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a folder with ``source_file``, ``chunk_id`` and ``line_no``.
 
-    A task reads the lines of a file split in order, so only the splits need to be put in order.
+    A task reads the lines of a file split in order, so the text needs no sorting. Only the splits
+    are put in order, in one window with a row for each.
     """
-    lines = materialize(lines.withColumn("read_as", F.monotonically_increasing_id()))
-    split = ["table_name", "source_file", "split_start"]
-    in_table = Window.partitionBy("table_name")
-    lines_before = F.sum(F.count("*")).over(in_table.orderBy(*split)) - F.count("*")
+    lines = materialize(
+        spark.read.text(folder).select(
+            "value",
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("read_as"),
+        )
+    )
+    split = ["source_file", "split_start"]
+    lines_before = F.sum(F.count("*")).over(Window.orderBy(*split)) - F.count("*")
     splits = lines.groupBy(*split).agg(
-        F.dense_rank().over(in_table.orderBy("source_file")).cast("bigint").alias("chunk_id"),
+        F.dense_rank().over(Window.orderBy("source_file")).cast("bigint").alias("chunk_id"),
         (lines_before + 1 - F.min("read_as")).alias("shift"),
     )
-    return lines.join(materialize(splits), split).withColumn(
-        "line_no", F.col("read_as") + F.col("shift")
-    )
+    line_no = F.col("read_as") + F.col("shift")
+    return lines.join(materialize(splits), split).withColumn("line_no", line_no)

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from shopmill.change import Change, overlay
 from shopmill.schema import INCOMING, TABLES, Table, with_descendants
-from shopmill.session import literal_rows, run_together
+from shopmill.session import literal_rows, run_side_by_side
 from shopmill.sources import files
 from shopmill.sources.scratch import new_output_folder
 
@@ -152,7 +152,7 @@ class Draft(Snapshot):
             *(partial(self.append, name, rows) for name, rows in change.append.items()),
             *(partial(merge, name, rows, rows.columns[:1]) for name, rows in change.merge.items()),
         ]
-        run_together(self.spark, lambda write: write(), writes)
+        run_side_by_side(self.spark, writes)
 
     def _write(self, name: str, rows: DataFrame, folders_by: Sequence[str] = ()) -> str:
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"

@@ -38,7 +38,8 @@ def replay(store: Store, table: Table, batches: int = 3) -> DataFrame:
             folder = source.paths[0]
         else:
             folder = f"{store.root}/_replays/{uuid.uuid4().hex}"
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+            rows_per_file = math.ceil(rows.count() / batches)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
             rows = store.spark.read.schema(table.ddl).parquet(folder)
         files_per_batch = min(math.ceil(len(rows.inputFiles()) / batches), MAX_FILES_PER_BATCH)
         with store.transaction(mark) as draft:

@@ -101,7 +101,8 @@ def stream_bulk_staging(
         )
         for table in STORED
     )
-    held = store.current[consumers.STAGING_QUARANTINE].select("table_name", "chunk_id", F.lit(False))
+    quarantine = store.current[consumers.STAGING_QUARANTINE]
+    held = quarantine.select("table_name", "chunk_id", F.lit(False).alias("sound"))
     return (
         staged.union(held)
         .groupBy("table_name", "chunk_id")

@@ -50,9 +50,10 @@ class Consumer:
                         draft.marks[mark] = number
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(commit)
+        progress = f"{store.root}/_streams/{self.name}"
         with _state_defaults(self.stream.sparkSession):
-            return writer.start(checkpointLocation=f"{store.root}/_streams/{self.name}")
+            return writer.trigger(**trigger).start(checkpointLocation=progress)
 
     def catch_up(self, store: Store) -> None:
         """Process all input that is there, then stop."""
