@@ -45,7 +45,7 @@ def upsert_stock(shop: Shop, feed: DataFrame, as_of: datetime) -> Change:
 
     The first valid delivery of a new sku sets its name, price and category. Every delivered product
     is dated ``as_of``. Rather than lose a delivery, stock is widened to 64 bits if it outgrows 32.
-    The report has ``sku, deliveries``, the number of accepted feed rows.
+    The report has ``sku, is_new, deliveries``, which counts the accepted feed rows.
     """
     screened = materialize(screen(feed.distinct(), PRODUCTS, shop))
     per_sku = materialize(
@@ -61,21 +61,20 @@ def upsert_stock(shop: Shop, feed: DataFrame, as_of: datetime) -> Change:
     seniority = F.row_number().over(Window.partitionBy("sku").orderBy("product_id"))
     known = materialize(
         shop["products"]
-        .join(per_sku.select("sku", "units"), "sku")
+        .join(per_sku.drop("first"), "sku")
         .withColumns({"seniority": seniority, "stock": F.col("stock") + F.col("units")})
         .filter(F.col("seniority") == 1)
-        .drop("seniority", "units", "created_at")
     )
     unknown = per_sku.join(known, "sku", "left_anti").select(
-        "sku", "first.*", F.col("units").alias("stock")
+        "sku", "first.*", "deliveries", F.col("units").alias("stock")
     )
-    new = with_new_keys(unknown, ["feed_id"], shop, PRODUCTS).drop("feed_id")
-    delivered = known.unionByName(new).withColumn("created_at", at(as_of)).select(PRODUCTS.columns)
+    new = with_new_keys(unknown, ["feed_id"], shop, PRODUCTS)
+    delivered = known.unionByName(new, allowMissingColumns=True).withColumn("created_at", at(as_of))
     return Change(
-        merge={"products": _narrow_stock_if_it_fits(delivered)},
+        merge={"products": _narrow_stock_if_it_fits(delivered.select(PRODUCTS.columns))},
         append={REJECTED_DELIVERIES: rejects_of(screened)},
-        report=per_sku.select("sku", "deliveries"),
-        updated=compare_products(shop["products"], delivered).filter("change_kind = 'updated'"),
+        report=delivered.select("sku", F.col("feed_id").isNotNull().alias("is_new"), "deliveries"),
+        updated=known.filter((F.col("units") > 0) | ~F.col("created_at").eqNullSafe(at(as_of))),
     )
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmill.operators.ordering import running_totals
 from shopmill.schema import ORDER_LINES, ORDERS, PRODUCTS, USERS
 
 # The columns by which rows are commonly looked up.
@@ -47,19 +48,15 @@ def layout_stats(copy: DataFrame, by: str) -> DataFrame:
 
 
 def _overlaps(spans: DataFrame) -> DataFrame:
-    """Sweep over the files' bounds; a file overlaps those that are open when it begins.
+    """Sweep over the files' bounds; a file overlaps those that are open when it begins."""
+    lowest, highest, opens = F.col("lowest"), F.col("highest"), F.col("opens")
 
-    At one value, files that end come first, then files with that value alone, then those that
-    begin. The sweep is one window over two rows per file.
-    """
-    lowest, highest = F.col("lowest"), F.col("highest")
-
-    def event(place, opens: int):
-        return F.struct(place.alias("place"), F.lit(opens).alias("opens"))
+    def event(place: Column, change: int) -> Column:
+        return F.struct(place.alias("place"), F.lit(change).alias("opens"))
 
     events = F.when(lowest < highest, F.array(event(lowest, 1), event(highest, -1))).when(
         lowest == highest, F.array(event(lowest, 0))
     )
-    before = Window.orderBy("place", "opens").rowsBetween(Window.unboundedPreceding, -1)
-    open_files = F.when(F.col("opens") >= 0, F.sum("opens").over(before))
-    return spans.select(F.inline(events)).select(open_files.alias("overlapping_pairs"))
+    # At one place, files that end go first, then those with a single value, then those that begin.
+    swept = running_totals(spans.select(F.inline(events)), ["place", opens], {"open_files": opens})
+    return swept.filter(opens >= 0).select((F.col("open_files") - opens).alias("overlapping_pairs"))

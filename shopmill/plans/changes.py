@@ -44,13 +44,13 @@ def log_inactive_users(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    as_of: datetime = AS_OF,
+    as_of: datetime = AS_OF + timedelta(days=1),
     days: int = 2,
 ) -> DataFrame:
-    """Run the daily audit of inactive users for ``days`` days from ``as_of``; returns the log."""
+    """Run the daily audit of inactive users for ``days`` days up to ``as_of``; returns the log."""
     store = open_store(spark, data_dir, out_dir)
-    for day in range(days):
-        entries = accounts.log_inactive_users(store.current, as_of + timedelta(days=day))
+    for days_ago in reversed(range(days)):
+        entries = accounts.log_inactive_users(store.current, as_of - timedelta(days=days_ago))
         store.commit("log_inactive_users", entries)
     return store.current["inactive_user_log"].select("user_id", "reported_at", "log_id")
 

@@ -14,6 +14,7 @@ from shopmill.schema import MONEY_SUM
 from shopmill.sources.store import open_store, output_store, read_shop
 
 REVENUE_SUMMARY = "revenue_summary"
+_SUMMARISED = ("order_lines", "products", "categories")
 
 
 def build_sales_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -33,19 +34,22 @@ def refresh_category_revenue(
 ) -> DataFrame:
     """Cancel stale orders, delete cancelled lines and take just those off the stored summary.
 
-    The first run stores ``revenue_summary``. Orders, lines and summary then change in one commit,
-    so a rerun finds nothing left to subtract. Returns each category's revenue before and after.
+    ``revenue_summary`` is made afresh only if it is missing or other jobs have outdated it. Orders,
+    lines and summary change in one commit, so a rerun finds nothing left to subtract. Returns each
+    category's revenue before and after.
     """
     store = open_store(spark, data_dir, out_dir)
-    if REVENUE_SUMMARY not in store.current:
-        first = Change(replace={REVENUE_SUMMARY: sales.revenue_summary(store.current)})
-        store.commit("summarise revenue", first)
+    if store.current.marks.get(REVENUE_SUMMARY) != store.current.folders(*_SUMMARISED):
+        with store.transaction("summarise revenue") as draft:
+            draft.replace(REVENUE_SUMMARY, sales.revenue_summary(draft))
+            draft.marks[REVENUE_SUMMARY] = draft.folders(*_SUMMARISED)
     before = store.current[REVENUE_SUMMARY]
     with store.transaction("refresh_category_revenue") as draft:
         draft.apply(orders.cancel_stale_orders(draft, as_of))
         deletion = orders.delete_cancelled_lines(draft)
         summary = sales.subtract_from_summary(before, deletion.report, draft)
         draft.apply(Change(replace={**deletion.replace, REVENUE_SUMMARY: summary}))
+        draft.marks[REVENUE_SUMMARY] = draft.folders(*_SUMMARISED)
     return (
         before.select("category_id", F.col("revenue").alias("revenue_before"))
         .join(store.current[REVENUE_SUMMARY], "category_id")

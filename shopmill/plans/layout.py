@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from shopmill.change import Change, refuse_if_any
 from shopmill.operators import sampling
+from shopmill.operators.clustering import LOOKUP_COLUMNS, clustered, layout_stats
 from shopmill.operators.joins import union_all
 from shopmill.operators.ordering import number_rows
 from shopmill.operators.statistics import column_stats
 from shopmill.schema import HISTORY, STORED, Shop
-from shopmill.sources.clustered import LOOKUP_COLUMNS, clustered, layout_stats
+from shopmill.session import map_side_by_side
 from shopmill.sources.store import Store, output_store, read_shop
 
 
@@ -56,12 +57,13 @@ def write_clustered(
         for name, (table, column) in lookups.items()
     }
     written = output_store(spark, out_dir).commit("write_clustered", Change(replace=copies))
-    return union_all(
-        layout_stats(written[name], column).select(
-            F.lit(table.name).alias("table_name"), F.lit(column).alias("sort_column"), "*"
-        )
-        for name, (table, column) in lookups.items()
-    )
+
+    def inspect(name: str) -> DataFrame:
+        table, column = lookups[name]
+        labels = [F.lit(table.name).alias("table_name"), F.lit(column).alias("sort_column")]
+        return layout_stats(written[name], column).select(*labels, "*")
+
+    return union_all(map_side_by_side(spark, inspect, lookups))
 
 
 def sample_shop_subset(

@@ -44,7 +44,7 @@ def report_load(store: Store, load: str, added: Shop, started: float) -> LoadRep
     ``started`` is the ``time.monotonic()`` at which the load began.
     """
     seconds = time.monotonic() - started
-    size = sum(store.current.size_in_bytes(table.name) for table in STORED)
+    size = store.current.size_in_bytes(*(table.name for table in STORED))
     report = LoadReport(load, row_counts(added), seconds, size / 2**20)
     with store.transaction(f"report on the {load} load") as draft:
         draft.marks["last load"] = {**vars(report), "rows_per_second": report.rows_per_second}

@@ -1 +1 @@
-"""Reading and writing: the versioned store, load text, sorted copies and scratch tables."""
+"""Reading and writing: the versioned store, load files and scratch tables."""

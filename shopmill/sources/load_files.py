@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.functions.load_text import render_line
+from shopmill.operators.joins import union_all
+from shopmill.operators.ordering import running_totals
 from shopmill.schema import BULK_LINES, STORED, Shop, Table
 from shopmill.session import map_side_by_side
 from shopmill.sources import files
@@ -61,7 +62,7 @@ def read_load_files(spark: SparkSession, folder: str, keyed: bool = False) -> Da
             line_id, F.lit(table.name), "chunk_id", row_no, raw_text, "source_file"
         ).toDF(*BULK_LINES.columns, "source_file")
 
-    return reduce(DataFrame.union, map_side_by_side(spark, read, tables))
+    return union_all(map_side_by_side(spark, read, tables))
 
 
 def read_load_lines(spark: SparkSession, folder: str, keyed: bool = False) -> DataFrame:
@@ -75,8 +76,7 @@ def read_load_lines(spark: SparkSession, folder: str, keyed: bool = False) -> Da
 def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a folder with ``source_file``, ``chunk_id`` and ``line_no``.
 
-    A task reads the lines of a file split in order, so the text needs no sorting. Only the splits
-    are put in order, in one window with a row for each.
+    A task reads the lines of a file split in order, so only the splits need sorting, not the text.
     """
     lines = materialize(
         spark.read.text(folder).select(
@@ -87,10 +87,8 @@ def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     split = ["source_file", "split_start"]
-    lines_before = F.sum(F.count("*")).over(Window.orderBy(*split)) - F.count("*")
-    splits = lines.groupBy(*split).agg(
-        F.dense_rank().over(Window.orderBy("source_file")).cast("bigint").alias("chunk_id"),
-        (lines_before + 1 - F.min("read_as")).alias("shift"),
-    )
-    line_no = F.col("read_as") + F.col("shift")
-    return lines.join(materialize(splits), split).withColumn("line_no", line_no)
+    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("read_as").alias("last"))
+    counters = {"chunk_id": (F.col("split_start") == 0).cast("int"), "last_no": F.col("lines")}
+    line_no = F.col("last_no") - (F.col("last") - F.col("read_as"))
+    numbered_splits = materialize(running_totals(splits, split, counters))
+    return lines.join(numbered_splits, split).withColumn("line_no", line_no)

@@ -79,8 +79,13 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.tables)
 
-    def size_in_bytes(self, name: str) -> int:
-        return self._size([*self.tables[name].paths, *self.tables[name].patch])
+    def folders(self, *names: str) -> list[str]:
+        """Where the tables' rows are. The list is a different one after any change to them."""
+        tables = [self.tables[name] for name in names]
+        return [path for table in tables for path in (*table.paths, *table.patch)]
+
+    def size_in_bytes(self, *names: str) -> int:
+        return self._size(self.folders(*names))
 
     def _size(self, paths: Iterable[str]) -> int:
         return sum(files.size_in_bytes(self.spark, path) for path in paths)

@@ -70,15 +70,13 @@ def stream_stock_upserts(
     """Book deliveries into stock as they arrive; returns the stock and deliveries of every sku."""
     store = open_store(spark, data_dir, out_dir)
     consumers.book_deliveries(replay(store, PRODUCT_FEED, batches), as_of).catch_up(store)
-    opening = store.at_version(0)["products"].select("sku", F.lit(True).alias("was_stored"))
     return (
         store.current["products"]
         .select("sku", "stock")
-        .unionByName(opening, allowMissingColumns=True)
         .unionByName(store.current[consumers.DELIVERY_COUNTS], allowMissingColumns=True)
         .groupBy("sku")
         .agg(
-            (F.count("was_stored") == 0).alias("is_new"),
+            (F.count_if("is_new") > 0).alias("is_new"),
             F.sum("stock").alias("stock"),
             F.zeroifnull(F.sum("deliveries")).alias("deliveries"),
         )

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shopmill.session import is_local
 from shopmill.sources.scratch import materialize, scratch_scope
 from shopmill.sources.store import Draft, Store
 
@@ -19,7 +22,10 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_one_start_at_a_time = Lock()
 
+
+@dataclass(frozen=True)
 class Consumer:
     """A stream, and what to do to the store with each of its batches.
 
@@ -28,12 +34,9 @@ class Consumer:
     The ``name`` identifies the saved progress, which lies in ``<store>/_streams/<name>``.
     """
 
-    def __init__(
-        self, name: str, stream: DataFrame, apply_batch: Callable[[DataFrame, Draft], None]
-    ):
-        self.name = name
-        self.stream = stream
-        self.apply_batch = apply_batch
+    name: str
+    stream: DataFrame
+    apply_batch: Callable[[DataFrame, Draft], None]
 
     def start(self, store: Store, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress. Runs for good if given an interval such as "1 minute"."""
@@ -52,7 +55,7 @@ class Consumer:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.stream.writeStream.outputMode("update").foreachBatch(commit)
         progress = f"{store.root}/_streams/{self.name}"
-        with _state_defaults(self.stream.sparkSession):
+        with _one_start_at_a_time, _state_defaults(self.stream.sparkSession):
             return writer.trigger(**trigger).start(checkpointLocation=progress)
 
     def catch_up(self, store: Store) -> None:
@@ -63,9 +66,13 @@ class Consumer:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open; a stream copies them as it starts."""
-    missing = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Adaptive execution cannot merge the partitions of state, and 200 swamp a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    missing = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in missing:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

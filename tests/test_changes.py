@@ -219,3 +219,9 @@ def test_refreshing_the_summary_again_removes_nothing(spark, small_dir, out_dir)
     assert any(values(first, "revenue_removed"))
     assert not any(values(second, "revenue_removed"))
     assert values(second, "revenue_after") == values(first, "revenue_after")
+
+
+def test_a_summary_that_another_job_outdated_is_made_afresh(spark, small_dir, out_dir):
+    insights.refresh_category_revenue(spark, small_dir, out_dir)
+    changes.truncate_tables(spark, small_dir, out_dir)
+    assert insights.refresh_category_revenue(spark, small_dir, out_dir).isEmpty()

@@ -6,8 +6,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from shopmill.operators import sampling
+from shopmill.operators.clustering import LOOKUP_COLUMNS, layout_stats
 from shopmill.plans import changes, insights, layout, reports
-from shopmill.sources.clustered import LOOKUP_COLUMNS, layout_stats
 from shopmill.sources.store import Store, read_shop
 from tests.support import ask, make_shop, tuples, values
 
