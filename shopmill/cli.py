@@ -1,4 +1,4 @@
-"""The command line: ``populate``, and one command for each ready-made job.
+"""The command line: ``populate``, ``append``, ``sql`` and one command for each ready-made job.
 
 A job's options are its keyword parameters, so the commands cannot drift apart from the library.
 """
@@ -14,13 +14,16 @@ import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmill import plans, streaming
+from shopmill.plans.load_text import append_text
 from shopmill.plans.populate import populate
+from shopmill.schema import STORED, TABLES
 from shopmill.session import build_session
-from shopmill.sources.store import Store
+from shopmill.sources.store import Store, read_shop
 
 log = logging.getLogger(__name__)
 
@@ -46,27 +49,36 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shopmill", description="Data jobs for an online shop.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    summary = "Fill a store with generated data."
-    command = commands.add_parser("populate", help=summary, description=summary)
+    def add_command(name: str, run: Callable, described_by: Callable) -> argparse.ArgumentParser:
+        description = inspect.getdoc(described_by)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
+        command.set_defaults(run=run)
+        return command
+
+    command = add_command("populate", _populate, _populate)
     command.add_argument("store_dir", help="the store; it is created if need be")
     command.add_argument(
         "--profile",
         default=os.environ.get(PROFILE_VARIABLE),
         help=f"small, medium or large (default: ${PROFILE_VARIABLE}, or else small)",
     )
-    command.add_argument("--users", type=int, help="users to make; the other tables follow suit")
-    command.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now())
-    command.add_argument("--seed", type=int, default=0)
-    command.set_defaults(run=_populate)
+    _add_options(command, populate, after="profile")
+
+    command = add_command("append", _append, append_text)
+    command.add_argument("store_dir", help="the store; it is created if need be")
+    command.add_argument("table", choices=[table.name for table in STORED])
+    command.add_argument("path", help="a file or folder of tab-separated text")
+    _add_options(command, append_text, after="path")
+
+    command = add_command("sql", _sql, _sql)
+    _add_input_and_result(command)
+    command.add_argument("query")
 
     for name, job in find_jobs().items():
-        description = inspect.getdoc(job)
-        summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("data_dir", help="the folder with the input tables")
-        command.add_argument("--save", help="write the whole result to this new Parquet folder")
-        _add_job_options(command, job)
-        command.set_defaults(run=_run_job, job=job)
+        command = add_command(name, partial(_run_job, job), job)
+        _add_input_and_result(command)
+        _add_options(command, job, after="data_dir")
     return parser
 
 
@@ -87,23 +99,44 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _populate(spark: SparkSession, store_dir: str, **options) -> None:
+    """Fill a store with generated data; all tables grow with the number of users."""
     report = populate(Store(spark, store_dir), **options).report
     for table, rows in report.rows.items():
         print(f"{table:<12}{rows:>16,}")
     print(report)
 
 
-def _run_job(spark: SparkSession, job: Job, data_dir: str, save: str | None, **options) -> None:
-    result = job(spark, data_dir, **options)
+def _append(spark: SparkSession, store_dir: str, table: str, **options) -> None:
+    added = append_text(Store(spark, store_dir), TABLES[table], **options)
+    print(f"added {added.count():,} rows to {table}")
+
+
+def _sql(spark: SparkSession, data_dir: str, query: str, save: str | None) -> None:
+    """Run a Spark SQL query on the tables of a folder or store."""
+    read_shop(spark, data_dir).create_views()
+    _deliver(spark.sql(query), save)
+
+
+def _run_job(job: Job, spark: SparkSession, data_dir: str, save: str | None, **options) -> None:
+    _deliver(job(spark, data_dir, **options), save)
+
+
+def _deliver(result: DataFrame, save: str | None) -> None:
     if save:
         result.write.parquet(save)
     else:
         result.show(truncate=False)
 
 
-def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
-    hints = typing.get_type_hints(job)
-    for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
+def _add_input_and_result(command: argparse.ArgumentParser) -> None:
+    command.add_argument("data_dir", help="the folder with the input tables")
+    command.add_argument("--save", help="write the whole result to this new Parquet folder")
+
+
+def _add_options(command: argparse.ArgumentParser, function: Callable, after: str) -> None:
+    """Add an option for each of a function's parameters that follow the one named ``after``."""
+    hints, parameters = typing.get_type_hints(function), inspect.signature(function).parameters
+    for name, parameter in list(parameters.items())[list(parameters).index(after) + 1 :]:
         flag, hint = f"--{name.replace('_', '-')}", hints[name]
         kind = (typing.get_args(hint) or [hint])[0]
         if name == "as_of":

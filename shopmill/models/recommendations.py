@@ -46,7 +46,8 @@ def recommend_products(shop: Shop, learn_before: datetime, count: int = 10) -> D
     tastes = _taste_groups(purchases, products)
     lists = materialize(_ranked_lists(purchases, products, tastes))
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
-    places = materialize(_places_to_try(users.join(tastes, "user_id"), count))
+    # Spark underestimates the size of exploded rows; the hint keeps it from broadcasting them.
+    places = _places_to_try(users.join(tastes, "user_id"), count).hint("merge")
     return (
         join_summary(places, lists, ["taste", "place"])
         .groupBy("user_id", "product_id")

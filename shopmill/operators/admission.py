@@ -37,9 +37,7 @@ def decide_batches(rows: DataFrame, table: Table, shop: Shop) -> DataFrame:
             ).alias("outcome"),
         )
     )
-    new = held_values(rows.filter(is_sound()), table, "batch")
-    stored = held_values(shop[table.name], table, F.lit(None).alias("batch"))
-    suspects = suspect_entries(new.unionByName(stored))
+    suspects = _suspect_values(rows, table, shop)
     if suspects is None:
         return materialize(batches)
     claims = materialize(suspects.groupBy("batch", "claim").agg(F.count("*").alias("copies")))
@@ -75,8 +73,18 @@ def decide_rows(rows: DataFrame, table: Table, shop: Shop) -> DataFrame:
     return rows.fillna({"outcome": LOADED})
 
 
+def _suspect_values(rows: DataFrame, table: Table, shop: Shop) -> DataFrame | None:
+    """Unique values of new and stored rows that may be held twice. Stored ones have no batch."""
+    columns = [field.name for field in table.unique_fields if field.name in rows.columns]
+    if not columns:
+        return None
+    new = rows.filter(is_sound()).select("batch", *columns)
+    both = new.unionByName(shop[table.name].select(columns), allowMissingColumns=True)
+    return suspect_entries(held_values(both, table, "batch"))
+
+
 def _batches_with_duplicates(claims: DataFrame) -> DataFrame:
-    """Batches that make a claim twice, or one that a stored row, which has no batch, makes too."""
+    """Batches that make a claim twice, or one that a stored row makes too."""
     is_stored = F.col("batch").isNull()
     return (
         flag_matches(claims.filter(~is_stored), claims.filter(is_stored), "claim", "stored")

@@ -20,12 +20,15 @@ PURCHASE_OUTCOMES = "purchase_outcomes"
 STOCK_EDIT_VIOLATIONS = "stock_edit_violations"
 
 
-def apply_purchases(shop: Shop, requests: DataFrame, as_of: datetime) -> Change:
+def apply_purchases(
+    shop: Shop, requests: DataFrame, as_of: datetime, first_order_id: int | None = None
+) -> Change:
     """Serve requests oldest first. Each takes one unit and adds a paid order, or does neither.
 
     As every request wants exactly one unit, serving them in turn is the same as accepting the first
     ``stock`` valid ones of each product. All requests are kept in ``purchase_outcomes``, which is
-    also the report, with ``outcome``, ``order_id`` and ``stock_after``.
+    also the report, with ``outcome``, ``order_id`` and ``stock_after``. A caller that knows the
+    next free ``first_order_id`` saves a scan of the orders.
     """
     oldest_first = [F.asc_nulls_last("requested_at"), F.col("request_id")]
     stock = F.col("stock")
@@ -49,7 +52,8 @@ def apply_purchases(shop: Shop, requests: DataFrame, as_of: datetime) -> Change:
     )
     served = F.col("outcome") == "accepted"
     stock_type = shop["products"].schema["stock"].dataType
-    accepted = ordering.with_new_keys(decided.filter(served), oldest_first, shop, ORDERS)
+    start = first_order_id or ordering.next_key(shop, ORDERS)
+    accepted = ordering.number_rows(decided.filter(served), oldest_first, "order_id", start)
     accepted = accepted.withColumn("stock_after", F.col("stock_after").cast(stock_type))
     refused = decided.filter(~served).drop("stock_after")
     outcomes = accepted.unionByName(refused, allowMissingColumns=True)

@@ -43,7 +43,9 @@ def validate_additions(shop: Shop, additions: Shop) -> DataFrame:
         for table in STORED
         if table.name in additions
     }
-    held = [held_values(shop[table.name], table) for table in STORED if table.name in shop]
+    parents = {field.parent for table in checked for field in table.references}
+    concerned = [table for table in STORED if table in checked or table.name in parents]
+    held = [held_values(shop[table.name], table) for table in concerned if table.name in shop]
     return _violations(checked, held)
 
 

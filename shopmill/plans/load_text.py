@@ -1,4 +1,4 @@
-"""Jobs between tables and load text: typing the lines of one table, exporting, and restoring."""
+"""Jobs between tables and load text: typing or appending one table, exporting and restoring."""
 
 from __future__ import annotations
 
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from shopmill.change import Change, refuse_if_any
 from shopmill.operators import conform
 from shopmill.operators.joins import union_all
+from shopmill.operators.ordering import next_key
 from shopmill.operators.statistics import table_stats
+from shopmill.operators.validation import require_valid
 from shopmill.plans import AS_OF
 from shopmill.plans.bulk_load import load_chunks
 from shopmill.schema import ORDER_LINES, PRODUCTS, STORED, USERS, Table
@@ -99,6 +101,26 @@ def restore_from_export(
     )
 
 
+def append_text(
+    store: Store, table: Table, path: str, fields: Sequence[str] = (), as_of: datetime = AS_OF
+) -> DataFrame:
+    """Add a file or folder of load text to one table, with its next keys; returns the new rows.
+
+    ``fields`` lists the columns that the text has, if not the usual ones; the others take their
+    defaults. One line that breaks any rule raises ``ChangeRefused``, and nothing is added.
+    """
+    lines = load_files.read_table_files(store.spark, path, table)
+    rows = conform.conform_lines(lines, table, fields)
+    faulty = rows.filter(~conform.is_sound())
+    refuse_if_any(faulty.select("line.row_no", "line.source_file", conform.FAULTS), "a line is bad")
+    with store.transaction(f"append text to {table.name}") as draft:
+        draft.create(*STORED)
+        keyed = rows.withColumn(table.key, F.col(table.key) + (next_key(draft, table) - 1))
+        added = draft.append(table.name, conform.as_table(keyed, table, as_of))
+        require_valid(store.current, {table.name: added})
+    return added
+
+
 def _sound_rows(
     lines: DataFrame, table: Table, fields: Sequence[str], as_of: datetime
 ) -> DataFrame:

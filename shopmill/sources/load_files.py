@@ -49,22 +49,28 @@ def read_load_files(spark: SparkSession, folder: str, keyed: bool = False) -> Da
         raise FileNotFoundError(f"{folder} has no folder that is named after a stored table")
 
     def read(table: Table) -> DataFrame:
-        lines = _numbered_lines(spark, f"{folder}/{table.name}")
-        row_no, raw_text = F.col("line_no"), F.col("value")
-        if keyed:
-            lines = lines.withColumn("key_and_rest", F.split(raw_text, "\t", 2))
-            row_no = F.get("key_and_rest", 0).try_cast("bigint")
-            # A line without a readable key stays whole, and will be rejected for its format.
-            raw_text = F.coalesce(F.when(row_no.isNotNull(), F.get("key_and_rest", 1)), raw_text)
-        # Unique over all tables, and rising within each.
-        line_id = F.col("line_no") * len(STORED) + STORED.index(table)
-        return lines.select(
-            line_id, F.lit(table.name), "chunk_id", row_no, raw_text, "source_file"
-        ).toDF(*BULK_LINES.columns, "source_file")
+        return read_table_files(spark, f"{folder}/{table.name}", table, keyed)
 
     return union_all(map_side_by_side(spark, read, tables))
 
 
+def read_table_files(
+    spark: SparkSession, path: str, table: Table, keyed: bool = False
+) -> DataFrame:
+    """``read_load_files`` for the file or folder of a single table."""
+    lines = _numbered_lines(spark, path)
+    row_no, raw_text = F.col("line_no"), F.col("value")
+    if keyed:
+        lines = lines.withColumn("key_and_rest", F.split(raw_text, "\t", 2))
+        row_no = F.get("key_and_rest", 0).try_cast("bigint")
+        # A line without a readable key stays whole, and will be rejected for its format.
+        raw_text = F.coalesce(F.when(row_no.isNotNull(), F.get("key_and_rest", 1)), raw_text)
+    # Unique over all tables, and rising within each.
+    line_id = F.col("line_no") * len(STORED) + STORED.index(table)
+    shaped = lines.select(line_id, F.lit(table.name), "chunk_id", row_no, raw_text, "source_file")
+    return shaped.toDF(*BULK_LINES.columns, "source_file")
+
+
 def read_load_lines(spark: SparkSession, folder: str, keyed: bool = False) -> DataFrame:
     """The load lines in a folder: its ``bulk_lines`` table if it has one, else its load files."""
     tables = read_shop(spark, folder)

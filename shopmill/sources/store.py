@@ -79,6 +79,11 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.tables)
 
+    def create_views(self) -> None:
+        """Make each table a temporary view of the session, for use in ``spark.sql``."""
+        for name, rows in self.items():
+            rows.createOrReplaceTempView(name)
+
     def folders(self, *names: str) -> list[str]:
         """Where the tables' rows are. The list is a different one after any change to them."""
         tables = [self.tables[name] for name in names]

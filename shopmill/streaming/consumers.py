@@ -13,9 +13,11 @@ from shopmill.functions.money import money_or_zero
 from shopmill.functions.times import at, hour_of, seconds_between
 from shopmill.operators import catalogue, stock
 from shopmill.operators.conform import FAULTS, conform_lines, fill_omitted, is_sound, lines_for
-from shopmill.operators.joins import union_all
+from shopmill.operators.joins import distinct_keys, union_all
+from shopmill.operators.ordering import next_key
 from shopmill.operators.reports import newest_order, revenue_by_category
-from shopmill.schema import STORED, Table
+from shopmill.schema import ORDERS, STORED, Table
+from shopmill.sources.scratch import materialize
 from shopmill.sources.store import Draft
 from shopmill.streaming.inputs import first_deliveries
 from shopmill.streaming.runner import Consumer
@@ -39,7 +41,18 @@ def serve_purchases(requests: DataFrame, as_of: datetime | None = None) -> Consu
     """
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
-        draft.apply(stock.apply_purchases(draft, batch, as_of or datetime.now()), small=True)
+        # The next order id is carried from batch to batch for as long as nobody else adds orders.
+        folders, order_id = draft.marks.get("next order id", (None, None))
+        if folders != draft.folders(ORDERS.name):
+            order_id = next_key(draft, ORDERS)
+        shop = {
+            "users": _named_in(batch, draft["users"].select("user_id"), "user_id"),
+            "products": _named_in(batch, draft["products"], "product_id"),
+        }
+        change = stock.apply_purchases(shop, batch, as_of or datetime.now(), order_id)
+        draft.apply(change, small=True)
+        order_id += change.append[ORDERS.name].count()
+        draft.marks["next order id"] = [draft.folders(ORDERS.name), order_id]
 
     return Consumer("purchases", first_deliveries(requests, "request_id"), apply_batch)
 
@@ -103,6 +116,7 @@ def track_hourly_demand(requests: DataFrame) -> Consumer:
     """Keep the number and value of requests per clock hour and category in ``hourly_demand``."""
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
+        categories = draft["products"].select("product_id", "category_id")
         gains = (
             batch.dropna(subset="requested_at")
             .groupBy(hour_of("requested_at").alias("hour_start"), "product_id")
@@ -110,7 +124,7 @@ def track_hourly_demand(requests: DataFrame) -> Consumer:
                 F.count("*").alias("request_count"),
                 money_or_zero(F.sum("total")).alias("requested_total"),
             )
-            .join(draft["products"], "product_id", "left")
+            .join(_named_in(batch, categories, "product_id"), "product_id", "left")
             .select("hour_start", "category_id", "request_count", "requested_total")
         )
         _add_to_totals(draft, HOURLY_DEMAND, gains, ["hour_start", "category_id"])
@@ -166,6 +180,15 @@ def match_payments(
     return Consumer(PAYMENT_MATCHES, both, apply_batch)
 
 
+def _named_in(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The stored rows that a batch refers to.
+
+    An outer join with the whole table would shuffle all of it for every batch. This join can
+    broadcast the batch's keys instead, if Spark finds them small enough.
+    """
+    return materialize(stored.join(distinct_keys(batch, key), key, "left_semi"))
+
+
 def _add_to_totals(draft: Draft, name: str, gains: DataFrame, key: Sequence[str]) -> None:
     """Add a batch's sums to a summary whose size does not depend on the number of input rows."""
     rows = gains.unionByName(draft[name]) if name in draft else gains

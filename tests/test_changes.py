@@ -7,7 +7,7 @@ from shopmill.change import ChangeRefused
 from shopmill.operators import accounts, billing, catalogue, inserts, orders, stock
 from shopmill.operators.validation import validate
 from shopmill.plans import AS_OF, changes, insights
-from shopmill.schema import ORDER_LINES, PAYMENTS, STORED, USERS
+from shopmill.schema import ORDER_LINES, ORDERS, PAYMENTS, STORED, USERS
 from shopmill.session import literal_rows
 from shopmill.sources.store import Store, read_shop
 from tests.support import columns, make_shop, tuples, values, write_shop
@@ -193,6 +193,14 @@ def test_a_rejected_batch_blocks_no_later_one(spark):
     assert rejected == [(2, "clash"), (3, "clash")]
 
 
+def test_batches_for_a_table_without_unique_columns_need_only_their_parents(spark):
+    shop = make_shop(spark, users=[{}])
+    given = [(1, 1, 1), (2, 2, 1), (3, 2, 9), (4, 3, None)]
+    rows = literal_rows(spark, given, "arrival int, upload bigint, user_id bigint")
+    report = inserts.insert_batches(shop, ORDERS, rows, "upload", "arrival", AS_OF, "bad").report
+    assert tuples(report) == [(1, 1, "loaded", 1), (2, 2, "orphan", None), (3, 1, "loaded", 2)]
+
+
 def test_changes_build_on_each_other_keep_the_rules_and_can_be_rerun(spark, small_dir, out_dir):
     def state():
         shop = read_shop(spark, out_dir)

@@ -1,3 +1,4 @@
+import re
 from datetime import date, datetime
 
 import pytest
@@ -46,6 +47,15 @@ def test_a_job_takes_its_folders_and_business_time(spark, tmp_path, out_dir):
         assert values(orders, "status") == ["CANCELLED", "PENDING"]
 
 
+def test_appended_text_continues_the_keys_and_shows_in_sql(tmp_path, capsys):
+    folder = write_shop(tmp_path, categories=[{"category_id": 7}])
+    (tmp_path / "new.tsv").write_text("Fans\nMugs\n")
+    assert cli.main(["append", folder, "categories", f"{folder}/new.tsv", "--fields", "name"]) == 0
+    query = "SELECT concat(category_id, name) FROM categories WHERE is_active ORDER BY 1"
+    assert cli.main(["sql", folder, query]) == 0
+    assert re.findall(r"\d[A-Z]\w+", capsys.readouterr().out) == ["8Fans", "9Mugs"]
+
+
 def test_a_failure_gives_status_one(tmp_path, caplog):
     assert cli.main(["price_tiers", str(tmp_path)]) == 1
     assert "there is no table products" in caplog.text

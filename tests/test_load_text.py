@@ -9,8 +9,9 @@ import pytest
 from shopmill.change import ChangeRefused
 from shopmill.operators.conform import conform_lines, fill_omitted
 from shopmill.plans import AS_OF, load_text
-from shopmill.schema import ORDER_LINES, ORDERS, USERS
+from shopmill.schema import CATEGORIES, ORDER_LINES, ORDERS, USERS
 from shopmill.sources.load_files import read_load_files, write_load_files
+from shopmill.sources.store import Store, read_shop
 from tests.support import load_lines, make_shop, settings, tuples, values, write_shop
 
 
@@ -93,6 +94,15 @@ def test_a_keyed_line_without_a_readable_key_breaks_the_format(spark, tmp_path):
     assert tuples(rows, "line_id", "faults") == [(7, None), (None, "*:format"), (None, "*:format")]
 
 
+@pytest.mark.parametrize(("text", "fault"), [("\\N", "required"), ("Mugs", "unique")])
+def test_one_bad_line_fails_an_append(spark, tmp_path, text, fault):
+    store = Store(spark, write_shop(tmp_path, categories=[{"name": "Mugs"}]))
+    write_files(tmp_path / "new", part=f"Fans\n{text}\n")
+    with pytest.raises(ChangeRefused, match=fault):
+        load_text.append_text(store, CATEGORIES, f"{tmp_path}/new", ["name"])
+    assert values(read_shop(spark, store.root)["categories"], "name") == ["Mugs"]
+
+
 def test_export_cleans_delimiters_out_of_values(spark, tmp_path):
     folder = write_shop(tmp_path, categories=[{"name": "a\tb\nc\\d\r"}])
     assert values(load_text.export_tsv(spark, folder), "line_text") == ["1\ta b cd \t\\N"]
