@@ -10,6 +10,7 @@ import time
 import uuid
 from collections.abc import Iterator
 from datetime import datetime
+from functools import partial
 from itertools import islice, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +18,13 @@ from pyspark.sql import functions as F
 
 from shopmill.change import Change
 from shopmill.operators.admission import LOADED, decide_batches, decide_rows
-from shopmill.operators.conform import FAULTS, as_table, conform_lines, is_sound, lines_for
+from shopmill.operators.conform import FAULTS, as_table, conform_lines, lines_for
 from shopmill.operators.joins import union_all
 from shopmill.operators.statistics import table_stats
 from shopmill.plans import AS_OF
 from shopmill.plans.load_report import report_load
 from shopmill.schema import LEVELS, STORED, Field, Shop, Table
-from shopmill.session import map_side_by_side
+from shopmill.session import map_side_by_side, run_side_by_side
 from shopmill.sources.load_files import read_load_lines
 from shopmill.sources.scratch import materialize, new_output_folder, scratch_scope
 from shopmill.sources.store import Draft, Store, output_store
@@ -56,7 +57,8 @@ def bulk_load_shop(
     """
     started = time.monotonic()
     store = output_store(spark, out_dir)
-    ledger = load_chunks(store, read_load_lines(spark, data_dir, keyed), as_of, load_id)
+    lines = read_load_lines(spark, data_dir, keyed, line_ids=False)
+    ledger = load_chunks(store, lines, as_of, load_id)
     report_load(store, "bulk", store.current, started)
     return ledger
 
@@ -72,7 +74,7 @@ def bulk_load_restart(
 
     Returns control totals of the loaded tables, which equal those of an unbroken load.
     """
-    lines = read_load_lines(spark, data_dir, keyed)
+    lines = read_load_lines(spark, data_dir, keyed, line_ids=False)
     root, load_id = out_dir or new_output_folder(spark), uuid.uuid4().hex
     load_chunks(Store(spark, root), lines, as_of, load_id, commits_per_table=2, stop_after=1)
     for _ in range(2):
@@ -96,7 +98,8 @@ def bulk_load_quarantine(
     lines = read_load_lines(spark, data_dir, keyed)
 
     def load(table: Table) -> DataFrame:
-        rows = _typed_rows(lines_for(lines, table), table)
+        rows = conform_lines(lines_for(lines, table), table)
+        rows = rows.withColumn("arrival", F.col("line.line_id")).drop("line")
         decided = materialize(decide_rows(rows, table, draft))
         loaded = decided.filter(F.col("outcome") == LOADED)
         draft.replace(table.name, as_table(loaded, table, as_of))
@@ -138,7 +141,8 @@ def load_chunks(
             draft.marks[_CURRENT_LOAD] = load_id
     for portion in islice(_portions(lines, commits_per_table), stop_after):
         with scratch_scope(store.spark):
-            store.commit("load chunks", _load_portion(store.spark, store.current, portion, as_of))
+            runs = [partial(_load_run, store.current, *run, as_of) for run in portion]
+            store.commit("load chunks", _gathered(run_side_by_side(store.spark, runs)))
     return store.current[LEDGER.name]
 
 
@@ -150,57 +154,52 @@ def _forget_earlier_load(draft: Draft) -> None:
 
 
 def _not_yet_decided(lines: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Chunks are decided in rising order, so a filter finds the rest and can skip whole files."""
+    """Chunks are decided in rising order, so a filter finds the rest without a join."""
     # One row per stored table.
     for name, last_chunk in ledger.groupBy("table_name").agg(F.max("chunk_id")).collect():
         lines = lines.filter((F.col("table_name") != name) | (F.col("chunk_id") > last_chunk))
     return lines
 
 
-def _portions(lines: DataFrame, parts: int) -> Iterator[dict[Table, DataFrame]]:
-    """The lines of each commit, by table: a run of chunks from each table of one level."""
-    chunk = F.col("chunk_id")
-    cuts = F.percentile_approx(chunk, [part / parts for part in range(1, parts + 1)])
-    known = lines.filter(F.col("table_name").isin(*(table.name for table in STORED)))
-    # One row per stored table.
-    cuts_by_table = dict(known.groupBy("table_name").agg(cuts).collect())
-
-    def runs_of(table: Table) -> Iterator[tuple[Table, DataFrame]]:
-        rest = lines_for(lines, table)
-        for last_chunk in sorted(set(cuts_by_table[table.name]))[:-1]:
-            yield table, rest.filter(chunk <= last_chunk)
-            rest = rest.filter(chunk > last_chunk)
-        yield table, rest
-
+def _portions(lines: DataFrame, parts: int) -> Iterator[list[tuple[Table, DataFrame]]]:
+    """The lines of each commit: a run of chunks from each table of one level."""
     for level in LEVELS:
-        for runs in zip_longest(*(runs_of(it) for it in level if it.name in cuts_by_table)):
-            yield dict(run for run in runs if run is not None)
-
-
-def _load_portion(
-    spark: SparkSession, shop: Shop, portion: dict[Table, DataFrame], as_of: datetime
-) -> Change:
-    def decide(table: Table) -> tuple[DataFrame, DataFrame, DataFrame]:
-        rows = materialize(_typed_rows(portion[table], table))
-        verdicts = decide_batches(rows, table, shop).replace("clash", "duplicate", "outcome")
-        refusals = verdicts.filter(F.col("outcome") != LOADED).select("batch", "outcome")
-        loaded = as_table(rows.join(refusals, "batch", "left_anti"), table, as_of)
-        faults = rows.filter(~is_sound()).select(F.col("arrival").alias("line_id"), FAULTS)
-        rejected = (
-            portion[table]
-            .join(refusals.withColumnRenamed("batch", "chunk_id"), "chunk_id")
-            .join(faults, "line_id", "left")
-            .select(*portion[table].columns, "outcome", FAULTS)
-        )
-        entries = verdicts.select(F.lit(table.name), "batch", "row_count", "outcome")
-        return loaded, entries.toDF(*LEDGER.columns), rejected
-
-    loaded, entries, rejected = zip(*map_side_by_side(spark, decide, portion), strict=True)
-    tables = {table.name: rows for table, rows in zip(portion, loaded, strict=True)}
-    records = {LEDGER.name: union_all(entries), QUARANTINE: union_all(rejected)}
-    return Change(append=tables | records)
-
-
-def _typed_rows(lines: DataFrame, table: Table) -> DataFrame:
-    origin = {"arrival": F.col("line.line_id"), "batch": F.col("line.chunk_id")}
-    return conform_lines(lines, table).withColumns(origin).drop("line")
+        for runs in zip_longest(*(_runs_of_chunks(lines, table, parts) for table in level)):
+            yield [run for run in runs if run is not None]
+
+
+def _runs_of_chunks(
+    lines: DataFrame, table: Table, parts: int
+) -> Iterator[tuple[Table, DataFrame]]:
+    """A table's lines in up to ``parts`` runs of whole chunks and similar size, lowest first."""
+    rest, chunk = lines_for(lines, table), F.col("chunk_id")
+    for parts_left in range(parts, 0, -1):
+        if rest.isEmpty():
+            return
+        run = rest
+        if parts_left > 1:
+            last_chunk = rest.agg(F.percentile_approx(chunk, 1 / parts_left)).first()[0]
+            run, rest = rest.filter(chunk <= last_chunk), rest.filter(chunk > last_chunk)
+        yield table, run
+
+
+def _load_run(shop: Shop, table: Table, lines: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
+    """What a run of chunks adds to its table, to the ledger and to the quarantine."""
+    rows = conform_lines(lines, table).withColumn("batch", F.col("line.chunk_id"))
+    rows = materialize(rows.drop("line"))
+    verdicts = decide_batches(rows, table, shop).replace("clash", "duplicate", "outcome")
+    refusals = verdicts.filter(F.col("outcome") != LOADED).select("batch", "outcome")
+    rejected = lines.join(refusals.withColumnRenamed("batch", "chunk_id"), "chunk_id")
+    rejected = conform_lines(rejected.select(*lines.columns, "outcome"), table)
+    entries = verdicts.select(F.lit(table.name), "batch", "row_count", "outcome")
+    return {
+        table.name: as_table(rows.join(refusals, "batch", "left_anti"), table, as_of),
+        LEDGER.name: entries.toDF(*LEDGER.columns),
+        QUARANTINE: rejected.select("line.*", FAULTS),
+    }
+
+
+def _gathered(additions: list[dict[str, DataFrame]]) -> Change:
+    names = {name for added in additions for name in added}
+    rows = {name: union_all(it[name] for it in additions if name in it) for name in names}
+    return Change(append=rows)

@@ -92,7 +92,7 @@ def restore_from_export(
     shop, store = read_shop(spark, data_dir), output_store(spark, out_dir)
     folder = scratch_path(spark)
     load_files.write_load_files(shop, folder)
-    load_chunks(store, load_files.read_load_files(spark, folder, keyed=True), as_of)
+    load_chunks(store, load_files.read_load_files(spark, folder, keyed=True, line_ids=False), as_of)
     measures = ("row_count", "money_sum")
     exported = table_stats(shop, measures).toDF("table_name", "rows_exported", "money_exported")
     restored = table_stats(store.current, measures)

@@ -208,7 +208,8 @@ def _replace_with_large(store: Store, users: int, as_of: datetime, seed: int) ->
     shop["payments"] = make.payments(first_half, CARD)
     folder = scratch_path(store.spark)
     write_load_files(shop, folder)
-    ledger = load_chunks(store, read_load_files(store.spark, folder, keyed=True), as_of)
+    lines = read_load_files(store.spark, folder, keyed=True, line_ids=False)
+    ledger = load_chunks(store, lines, as_of)
     refuse_if_any(ledger.filter(F.col("outcome") != LOADED), "a generated chunk was rejected")
     return store.current
 

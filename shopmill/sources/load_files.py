@@ -1,4 +1,8 @@
-"""Folders of load text: ``<folder>/<table>/`` holds headerless, tab-separated UTF-8 files."""
+"""Folders of load text: ``<folder>/<table>/`` holds headerless, tab-separated UTF-8 files.
+
+Each line of a *keyed* file starts with its row's key. In other files a row's key is its place among
+the table's lines, with files taken in the order of their names.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopmill.functions.load_text import render_line
 from shopmill.operators.joins import union_all
-from shopmill.operators.ordering import running_totals
+from shopmill.operators.ordering import number_rows, running_totals
 from shopmill.schema import BULK_LINES, STORED, Shop, Table
 from shopmill.session import map_side_by_side
 from shopmill.sources import files
@@ -27,7 +31,7 @@ def write_load_files(
     keyed: bool = True,
     chunk_lines: int = CHUNK_LINES,
 ) -> None:
-    """Write each row as its load fields, after its key if ``keyed``. The folders must be new."""
+    """Write each row as its table's load fields. The tables' folders must be new."""
 
     def write(table: Table) -> None:
         columns = [table.key, *table.load_fields] if keyed else table.load_fields
@@ -37,28 +41,45 @@ def write_load_files(
     map_side_by_side(shop[tables[0].name].sparkSession, write, tables)
 
 
-def read_load_files(spark: SparkSession, folder: str, keyed: bool = False) -> DataFrame:
-    """Load files in the shape of ``bulk_lines``, plus each line's ``source_file``.
+def read_load_lines(
+    spark: SparkSession, folder: str, keyed: bool = False, line_ids: bool = True
+) -> DataFrame:
+    """The load lines in a folder: its ``bulk_lines`` table if it has one, else its load files."""
+    tables = read_shop(spark, folder)
+    if BULK_LINES.name in tables:
+        return tables[BULK_LINES.name]
+    return read_load_files(spark, folder, keyed, line_ids)
 
-    A table's files are its chunks, in the order of their names. ``row_no`` is the first field of a
-    ``keyed`` line, and otherwise counts the table's lines from 1.
-    """
+
+def read_load_files(
+    spark: SparkSession, folder: str, keyed: bool = False, line_ids: bool = True
+) -> DataFrame:
+    """``read_table_files`` for each stored table that has a folder."""
     names = files.list_names(spark, folder)
     tables = [table for table in STORED if table.name in names]
     if not tables:
         raise FileNotFoundError(f"{folder} has no folder that is named after a stored table")
 
     def read(table: Table) -> DataFrame:
-        return read_table_files(spark, f"{folder}/{table.name}", table, keyed)
+        return read_table_files(spark, f"{folder}/{table.name}", table, keyed, line_ids)
 
     return union_all(map_side_by_side(spark, read, tables))
 
 
 def read_table_files(
-    spark: SparkSession, path: str, table: Table, keyed: bool = False
+    spark: SparkSession, path: str, table: Table, keyed: bool = False, line_ids: bool = True
 ) -> DataFrame:
-    """``read_load_files`` for the file or folder of a single table."""
-    lines = _numbered_lines(spark, path)
+    """One table's file or folder in the shape of ``bulk_lines``, plus each line's ``source_file``.
+
+    Counting lines takes a scratch copy of the text. Keyed files that need no ``line_ids`` are read
+    where they lie, and ``line_id`` is null.
+    """
+    source_file = F.col("_metadata.file_path").alias("source_file")
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    listed = spark.read.format("binaryFile").load(path).select(source_file)
+    lines = spark.read.text(path).select("value", source_file, split_start)
+    if line_ids or not keyed:
+        lines = _with_line_numbers(lines)
     row_no, raw_text = F.col("line_no"), F.col("value")
     if keyed:
         lines = lines.withColumn("key_and_rest", F.split(raw_text, "\t", 2))
@@ -66,35 +87,22 @@ def read_table_files(
         # A line without a readable key stays whole, and will be rejected for its format.
         raw_text = F.coalesce(F.when(row_no.isNotNull(), F.get("key_and_rest", 1)), raw_text)
     # Unique over all tables, and rising within each.
-    line_id = F.col("line_no") * len(STORED) + STORED.index(table)
-    shaped = lines.select(line_id, F.lit(table.name), "chunk_id", row_no, raw_text, "source_file")
-    return shaped.toDF(*BULK_LINES.columns, "source_file")
-
-
-def read_load_lines(spark: SparkSession, folder: str, keyed: bool = False) -> DataFrame:
-    """The load lines in a folder: its ``bulk_lines`` table if it has one, else its load files."""
-    tables = read_shop(spark, folder)
-    if BULK_LINES.name in tables:
-        return tables[BULK_LINES.name]
-    return read_load_files(spark, folder, keyed)
-
+    line_id = F.col("line_no") * len(STORED) + STORED.index(table) if line_ids else F.lit(None)
+    return lines.join(number_rows(listed, ["source_file"], "chunk_id"), "source_file").select(
+        line_id.cast("bigint").alias("line_id"),
+        F.lit(table.name).alias("table_name"),
+        "chunk_id",
+        row_no.alias("row_no"),
+        raw_text.alias("raw_text"),
+        "source_file",
+    )
 
-def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder with ``source_file``, ``chunk_id`` and ``line_no``.
 
-    A task reads the lines of a file split in order, so only the splits need sorting, not the text.
-    """
-    lines = materialize(
-        spark.read.text(folder).select(
-            "value",
-            F.col("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("read_as"),
-        )
-    )
+def _with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Add ``line_no``. A task reads a file split in order, so only the splits need sorting."""
+    lines = materialize(lines.withColumn("read_as", F.monotonically_increasing_id()))
     split = ["source_file", "split_start"]
     splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("read_as").alias("last"))
-    counters = {"chunk_id": (F.col("split_start") == 0).cast("int"), "last_no": F.col("lines")}
+    splits = materialize(running_totals(splits, split, {"last_no": F.col("lines")}))
     line_no = F.col("last_no") - (F.col("last") - F.col("read_as"))
-    numbered_splits = materialize(running_totals(splits, split, counters))
-    return lines.join(numbered_splits, split).withColumn("line_no", line_no)
+    return lines.join(splits, split).withColumn("line_no", line_no)

@@ -77,7 +77,7 @@ def test_strict_loading_of_files_fails_on_one_bad_line_and_writes_nothing(spark,
 
 
 def test_lines_are_numbered_in_file_order_however_files_are_split(spark, tmp_path):
-    files = {"a": range(1, 4), "b": range(4, 900), "c": range(900, 1000)}
+    files = {"a": range(1, 4), "b (2) 100% é": range(4, 900), "c": range(900, 1000)}
     texts = {name: "".join(f"{it}\n" for it in numbers) for name, numbers in files.items()}
     write_files(tmp_path / "categories", **texts)
     write_files(tmp_path / "users", a="1\n")
