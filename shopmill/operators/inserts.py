@@ -24,7 +24,7 @@ def insert_rows(
     as_of: datetime,
     quarantine: str | None = None,
 ) -> Change:
-    """Insert rows as if one by one, in the order of their unique ``arrival`` column.
+    """Insert rows as if one by one, in the order of ``arrival``, an extra column that is unique.
 
     A row that breaks a row rule or lacks a parent is ``invalid`` and goes to the ``quarantine``
     table. A row whose unique value is stored, or came earlier, is a ``duplicate`` and is skipped.

@@ -52,7 +52,7 @@ def apply_purchases(
     )
     served = F.col("outcome") == "accepted"
     stock_type = shop["products"].schema["stock"].dataType
-    start = first_order_id or ordering.next_key(shop, ORDERS)
+    start = ordering.next_key(shop, ORDERS) if first_order_id is None else first_order_id
     accepted = ordering.number_rows(decided.filter(served), oldest_first, "order_id", start)
     accepted = accepted.withColumn("stock_after", F.col("stock_after").cast(stock_type))
     refused = decided.filter(~served).drop("stock_after")

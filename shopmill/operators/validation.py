@@ -6,7 +6,7 @@ reported with the first rule that it breaks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,16 +24,32 @@ from shopmill.operators.key_entries import (
     held_values,
     suspect_entries,
 )
-from shopmill.schema import STORED, Field, Shop, Table
+from shopmill.schema import STORED, Field, Shop, Table, children_of
 from shopmill.session import map_side_by_side
 from shopmill.sources.scratch import materialize
 
 _ROW = ["table_name", "row_key"]
 
 
-def validate(shop: Shop) -> DataFrame:
+def validate(shop: Shop, tables: Collection[Table] = STORED) -> DataFrame:
     """``table_name, row_key, column_name, rule`` for each stored value that breaks a rule."""
-    return validate_additions({}, shop)
+    others = {it.name: shop[it.name] for it in STORED if it not in tables and it.name in shop}
+    return validate_additions(others, {table.name: shop[table.name] for table in tables})
+
+
+def new_violations(before: Shop, after: Shop, changed: Collection[Table]) -> DataFrame:
+    """The violations that a change to some tables brings in.
+
+    The children of a changed table are looked at only if it has lost a key.
+    """
+    concerned = set(changed)
+    for table in changed:
+        children = {child for child, _ in children_of(table.name)}
+        lost = before[table.name].join(after[table.name], table.key, "left_anti")
+        if children - concerned and not lost.isEmpty():
+            concerned |= children
+    found = materialize(validate(after, concerned))
+    return found if found.isEmpty() else materialize(found.subtract(validate(before, concerned)))
 
 
 def validate_additions(shop: Shop, additions: Shop) -> DataFrame:

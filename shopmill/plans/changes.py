@@ -13,8 +13,7 @@ from shopmill.change import Change, ChangeRefused, refuse_if_any
 from shopmill.operators import accounts, billing, catalogue, orders, statistics, stock, validation
 from shopmill.operators.joins import distinct_keys, union_all
 from shopmill.plans import AS_OF
-from shopmill.schema import TABLES
-from shopmill.sources.scratch import materialize
+from shopmill.schema import STORED, TABLES
 from shopmill.sources.store import Store, open_store, output_store, read_shop
 
 
@@ -277,14 +276,16 @@ def apply_stock_count_if_valid(
 
 
 def commit_if_valid(store: Store, job: str, change: Change) -> DataFrame:
-    """Write any change, check the result against all rules, and publish it only if it is no worse.
+    """Write any change to stored tables, check the result, and publish it only if it is no worse.
 
     Returns the violations that the change would bring in. If there are any, the store is unchanged.
     """
+    written = {*change.replace, *change.append, *change.merge}
+    changed = [table for table in STORED if table.name in written]
+    if not changed:
+        raise ValueError(f"{job} changes no table that has rules")
     with suppress(ChangeRefused), store.transaction(job) as draft:
         draft.apply(change)
-        violations = materialize(validation.validate(draft))
-        if not violations.isEmpty():
-            violations = materialize(violations.subtract(validation.validate(store.current)))
+        violations = validation.new_violations(store.current, draft, changed)
         refuse_if_any(violations, "the change breaks a rule")
     return violations

@@ -111,9 +111,8 @@ class Draft(Snapshot):
 
     def truncate(self, *tables: Table) -> None:
         """Empty tables and all that refer to them. Their keys start at 1 again."""
-        declared = {**TABLES, **{table.name: table for table in tables}}
         for name in with_descendants(table.name for table in tables):
-            self.tables[name] = TableFiles(declared[name].ddl)
+            self.tables[name] = TableFiles(TABLES[name].ddl)
 
     def drop(self, name: str) -> None:
         """Leave a table out of this version, if it exists. Its files stay."""

@@ -3,7 +3,7 @@ from decimal import Decimal
 
 import pytest
 
-from shopmill.change import ChangeRefused
+from shopmill.change import Change, ChangeRefused
 from shopmill.operators import accounts, billing, catalogue, inserts, orders, stock
 from shopmill.operators.validation import validate
 from shopmill.plans import AS_OF, changes, insights
@@ -184,6 +184,13 @@ def test_the_gate_holds_back_only_new_violations(spark, tmp_path, level, stored,
     assert values(read_shop(spark, folder)["products"], "stock") == [stored]
 
 
+def test_the_gate_sees_children_that_lose_their_parent(spark, tmp_path):
+    store = Store(spark, write_shop(tmp_path, users=[{}, {}], shop_orders=[{"user_id": 2}]))
+    change = Change(replace={"users": store.current["users"].filter("user_id = 1")})
+    violations = changes.commit_if_valid(store, "remove a buyer", change)
+    assert (tuples(violations), store.version) == ([("shop_orders", 1, "user_id", "reference")], 0)
+
+
 def test_a_rejected_batch_blocks_no_later_one(spark):
     emails = [f"{it}@shop.example" for it in "aabb"]
     shop = make_shop(spark, signups=columns(batch_id=[1, 2, 2, 3], email=emails))

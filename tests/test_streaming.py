@@ -6,43 +6,48 @@ from pyspark.errors import StreamingQueryException
 from shopmill.definitions import sql_definition
 from shopmill.plans import AS_OF
 from shopmill.schema import ORDERS, PURCHASE_REQUESTS
+from shopmill.session import map_side_by_side
 from shopmill.sources import files
 from shopmill.sources.store import open_store, read_shop
 from shopmill.streaming import consumers, jobs
 from shopmill.streaming.inputs import read_stream, replay
 from tests.support import assert_matches_sql, make_shop, tuples, values, write_shop
 
+JOBS = [
+    jobs.stream_purchases,
+    jobs.stream_stock_upserts,
+    jobs.stream_bulk_staging,
+    jobs.stream_latest_orders,
+    jobs.stream_category_revenue,
+    jobs.stream_hourly_demand,
+    jobs.stream_payment_matching,
+]
+
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        jobs.stream_purchases,
-        jobs.stream_stock_upserts,
-        jobs.stream_bulk_staging,
-        jobs.stream_latest_orders,
-        jobs.stream_category_revenue,
-        jobs.stream_hourly_demand,
-        jobs.stream_payment_matching,
-    ],
-)
 def test_crashes_just_before_and_after_a_commit_change_nothing(
-    spark, small_dir, out_dir, monkeypatch, job
+    spark, small_dir, tmp_path, monkeypatch
 ):
-    publish, crashes = files.publish_text, ["before", "after"]
+    publish = files.publish_text
+    crashes = {job.__name__: ["before", "after"] for job in JOBS}
 
     def crashing(session, path, text):
-        moment = crashes.pop(0) if crashes and 'batch 1"' in text else None
+        due = crashes[Path(path).parents[1].name]
+        moment = due.pop(0) if due and 'batch 1"' in text else None
         if moment != "before":
             publish(session, path, text)
         if moment:
             raise OSError("power cut")
 
+    def run_with_crashes(job):
+        out_dir = str(tmp_path / job.__name__)
+        for _ in range(2):
+            with pytest.raises(StreamingQueryException, match="power cut"):
+                job(spark, small_dir, out_dir)
+        return job(spark, small_dir, out_dir).toArrow()
+
     monkeypatch.setattr(files, "publish_text", crashing)
-    for _ in range(2):
-        with pytest.raises(StreamingQueryException, match="power cut"):
-            job(spark, small_dir, out_dir)
-    result = job(spark, small_dir, out_dir)
-    assert_matches_sql(result.toArrow(), sql_definition(job.__name__), small_dir)
+    for job, result in zip(JOBS, map_side_by_side(spark, run_with_crashes, JOBS), strict=True):
+        assert_matches_sql(result, sql_definition(job.__name__), small_dir)
 
 
 def test_a_request_that_comes_again_after_a_restart_is_not_served_twice(spark, tmp_path, out_dir):
