@@ -46,6 +46,11 @@ def decide_batches(rows: DataFrame, table: Table, shop: Shop) -> DataFrame:
     return _reject(batches, losing_batches(contenders.drop("copies")), "clash")
 
 
+def refused_batches(verdicts: DataFrame) -> DataFrame:
+    """``batch, outcome`` of the batches that do not load."""
+    return materialize(verdicts.filter(F.col("outcome") != LOADED).select("batch", "outcome"))
+
+
 def decide_rows(rows: DataFrame, table: Table, shop: Shop) -> DataFrame:
     """Add an ``outcome`` to conformed, keyed rows with a unique ``arrival``, for an empty table.
 
@@ -85,13 +90,9 @@ def _suspect_values(rows: DataFrame, table: Table, shop: Shop) -> DataFrame | No
 
 def _batches_with_duplicates(claims: DataFrame) -> DataFrame:
     """Batches that make a claim twice, or one that a stored row makes too."""
-    is_stored = F.col("batch").isNull()
-    return (
-        flag_matches(claims.filter(~is_stored), claims.filter(is_stored), "claim", "stored")
-        .filter(F.col("stored") | (F.col("copies") > 1))
-        .select("batch")
-        .distinct()
-    )
+    new, stored = claims.dropna(subset="batch"), claims.filter(F.col("batch").isNull())
+    taken = new.join(stored, "claim", "left_semi")
+    return taken.unionByName(new.filter(F.col("copies") > 1)).select("batch").distinct()
 
 
 def _reject(batches: DataFrame, offenders: DataFrame, reason: str) -> DataFrame:

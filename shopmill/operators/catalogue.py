@@ -16,7 +16,7 @@ from shopmill.functions import rules
 from shopmill.functions.times import at, years_before
 from shopmill.operators.conform import is_sound, rejects_of, screen
 from shopmill.operators.inserts import insert_rows
-from shopmill.operators.joins import distinct_keys, flag_matches, flag_unreferenced
+from shopmill.operators.joins import distinct_keys, flag_matches, flag_unreferenced, join_summary
 from shopmill.operators.ordering import with_new_keys
 from shopmill.schema import ARCHIVED_PRODUCTS, CATEGORIES, PRODUCTS, Shop
 from shopmill.session import literal_rows
@@ -60,8 +60,7 @@ def upsert_stock(shop: Shop, feed: DataFrame, as_of: datetime) -> Change:
     # Should the catalogue list a sku twice, the older entry gets the units, so none count double.
     seniority = F.row_number().over(Window.partitionBy("sku").orderBy("product_id"))
     known = materialize(
-        shop["products"]
-        .join(per_sku.drop("first"), "sku")
+        join_summary(shop["products"], per_sku.drop("first"), ["sku"])
         .withColumns({"seniority": seniority, "stock": F.col("stock") + F.col("units")})
         .filter(F.col("seniority") == 1)
     )

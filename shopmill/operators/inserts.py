@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopmill.change import Change
 from shopmill.functions.rules import first_true
-from shopmill.operators.admission import LOADED, decide_batches
+from shopmill.operators.admission import decide_batches, refused_batches
 from shopmill.operators.conform import FAULTS, conform, fill_omitted, is_sound, rejects_of, screen
 from shopmill.operators.joins import distinct_keys
 from shopmill.operators.ordering import with_new_keys
@@ -66,7 +66,7 @@ def insert_batches(
     given = rows.withColumns({"given": F.struct(*rows.columns), "batch": F.col(batch)})
     conformed = conform(given, table)
     verdicts = decide_batches(conformed, table, shop)
-    refusals = verdicts.filter(F.col("outcome") != LOADED).select("batch", "outcome")
+    refusals = refused_batches(verdicts)
     admitted = fill_omitted(conformed.join(refusals, "batch", "left_anti"), table, as_of)
     in_order = ["batch", arrival]
     inserted = with_new_keys(admitted.select(*in_order, *table.columns[1:]), in_order, shop, table)

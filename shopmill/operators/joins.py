@@ -2,6 +2,9 @@
 
 A single key may hold a large share of a table. Adaptive execution splits such a key's partition
 among tasks, provided that the hot side is on the left and both sides come straight from a shuffle.
+
+It does not if the right side turns out to be empty. A right side that is often small, such as the
+rejected batches, is therefore materialized first: Spark then knows its size before it shuffles.
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ from shopmill.functions.rules import first_true, row_rules
 from shopmill.functions.times import at
 from shopmill.operators import ordering
 from shopmill.operators.conform import as_table
-from shopmill.operators.joins import flag_matches, join_summary
+from shopmill.operators.joins import distinct_keys, flag_matches
 from shopmill.schema import CANCELLED, ORDERS, PAID, PRODUCTS, PURCHASE_REQUESTS, STOCK_EDITS, Shop
 from shopmill.sources.scratch import materialize
 
@@ -82,7 +82,7 @@ def apply_stock_transactions(shop: Shop, edits: DataFrame) -> Change:
     The bad edits go to ``stock_edit_violations``. The report has ``product_id, old_stock, stock,
     last_txn_id, undone_edits``.
     """
-    violations = materialize(_edit_violations(shop, edits))
+    violations = _edit_violations(shop, edits)
     committed_edit = F.when(~F.col("undone"), F.struct("txn_id", "edit_id", "new_stock"))
     per_product = materialize(
         _flag_undone(edits, violations)
@@ -162,5 +162,5 @@ def _edit_violations(shop: Shop, edits: DataFrame) -> DataFrame:
 
 
 def _flag_undone(edits: DataFrame, violations: DataFrame) -> DataFrame:
-    undone = violations.select("txn_id").distinct().withColumn("undone", F.lit(True))
-    return join_summary(edits, undone, ["txn_id"], "left").fillna({"undone": False})
+    undone = materialize(distinct_keys(violations, "txn_id"))
+    return flag_matches(edits, undone, "txn_id", "undone")

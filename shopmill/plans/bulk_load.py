@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.change import Change
-from shopmill.operators.admission import LOADED, decide_batches, decide_rows
+from shopmill.operators.admission import LOADED, decide_batches, decide_rows, refused_batches
 from shopmill.operators.conform import FAULTS, as_table, conform_lines, lines_for
 from shopmill.operators.joins import union_all
 from shopmill.operators.statistics import table_stats
@@ -188,7 +188,7 @@ def _load_run(shop: Shop, table: Table, lines: DataFrame, as_of: datetime) -> di
     rows = conform_lines(lines, table).withColumn("batch", F.col("line.chunk_id"))
     rows = materialize(rows.drop("line"))
     verdicts = decide_batches(rows, table, shop).replace("clash", "duplicate", "outcome")
-    refusals = verdicts.filter(F.col("outcome") != LOADED).select("batch", "outcome")
+    refusals = refused_batches(verdicts)
     rejected = lines.join(refusals.withColumnRenamed("batch", "chunk_id"), "chunk_id")
     rejected = conform_lines(rejected.select(*lines.columns, "outcome"), table)
     entries = verdicts.select(F.lit(table.name), "batch", "row_count", "outcome")
