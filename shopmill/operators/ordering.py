@@ -7,10 +7,10 @@ it, which is a single value per range.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shopmill.operators.joins import join_summary
@@ -94,7 +94,14 @@ def with_next(ranged: DataFrame, group_by: Sequence[str], column: str, name: str
     return _with_neighbour(ranged, group_by, column, name, F.lead, F.min_by)
 
 
-def _with_neighbour(ranged, group_by, column, name, shift, value_at_edge) -> DataFrame:
+def _with_neighbour(
+    ranged: DataFrame,
+    group_by: Sequence[str],
+    column: str,
+    name: str,
+    shift: Callable[..., Column],
+    value_at_edge: Callable[..., Column],
+) -> DataFrame:
     piece = [_RANGE, *group_by]
     across = shift(value_at_edge(column, _OFFSET)).over(_across_ranges(group_by))
     within = shift(column).over(Window.partitionBy(*piece).orderBy(_OFFSET))
@@ -102,7 +109,7 @@ def _with_neighbour(ranged, group_by, column, name, shift, value_at_edge) -> Dat
     return with_edges.withColumn(name, F.coalesce(within, name))
 
 
-def _across_ranges(group_by: Sequence[str]):
+def _across_ranges(group_by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*group_by).orderBy(_RANGE)
 
 
@@ -117,13 +124,16 @@ def _with_values_from_other_ranges(
 
 def _sums_of_earlier_ranges(ranged: DataFrame, totals: Mapping[str, Column]) -> dict[str, Column]:
     """For each value, an expression for its sum over all ranges before the row's own."""
+    if len(ranged.inputFiles()) < 2:
+        return dict.fromkeys(totals, F.lit(0))
     sums = ranged.groupBy(_RANGE).agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-    # One row per shuffle partition. A single file is a single range, with nothing before it.
-    by_range = {row[_RANGE]: row for row in sums.collect()} if ranged.inputFiles()[1:] else {}
+    # One row per shuffle partition.
+    rows = sums.collect()
     earlier = {}
     for name, data_type in sums.dtypes[1:]:
-        amounts = [by_range[it][name] if it in by_range else 0 for it in range(max([0, *by_range]))]
-        listed = ",".join(map(str, accumulate(amounts, initial=0)))
-        table = F.split(F.lit(listed), ",").cast(f"array<{data_type}>")
-        earlier[name] = table[F.col(_RANGE) if by_range else 0]
+        amounts = {row[_RANGE]: row[name] for row in rows}
+        in_order = (amounts.get(number, 0) for number in range(max(amounts, default=0)))
+        # A single literal, which Spark turns into an array while it plans the query.
+        listed = F.lit(",".join(map(str, accumulate(in_order, initial=0))))
+        earlier[name] = F.split(listed, ",").cast(f"array<{data_type}>")[F.col(_RANGE)]
     return earlier

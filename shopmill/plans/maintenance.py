@@ -15,7 +15,7 @@ from shopmill.plans import AS_OF
 from shopmill.schema import HISTORY, STORED, Shop
 from shopmill.session import literal_rows
 from shopmill.sources.scratch import scratch_scope
-from shopmill.sources.store import Draft, open_store
+from shopmill.sources.store import Draft, Snapshot, open_store
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +27,8 @@ STANDING_CATEGORIES = {
 
 Step = Callable[[Shop], Change]
 
+_LAST_RUN = "maintenance"
+
 
 def routine_steps(as_of: datetime) -> list[tuple[str, Step]]:
     """The steps in order, each with the table whose changes are counted."""
@@ -60,28 +62,38 @@ def run_maintenance_script(
 ) -> DataFrame:
     """Run the routine maintenance, optionally only up to a step, and count what each step changed.
 
-    Each step is one version of the store, saved with the record of the steps so far. Starting again
-    with the same ``out_dir`` and ``as_of`` therefore goes on after the last finished step. A step
-    that is refused changes nothing, and the later ones still run.
+    Each step is one version of the store, saved with the record of the steps so far. A start that
+    finds an unfinished run in ``out_dir`` completes it, at that run's own ``as_of``, and one that
+    finds the same run finished does nothing. A refused step changes nothing; later ones still run.
     """
     store = open_store(spark, data_dir, out_dir)
-    run = f"maintenance as of {as_of}"
-    done = list(store.current.marks.get(run, []))
+    as_of, done = _run_to_continue(store.current, as_of)
     existing = [table for table in (*STORED, *HISTORY) if table.name in store.current]
     sizes = row_counts(store.current, existing)
     for table, step in routine_steps(as_of)[len(done) : last_step]:
         number = len(done) + 1
-        with scratch_scope(spark), store.transaction(f"{run}, step {number}") as draft:
+        with scratch_scope(spark), store.transaction(f"maintenance step {number}") as draft:
             draft.create(*HISTORY)
             updated = _apply_unless_refused(draft, step, number)
             # No step both adds and removes rows of the table it is counted on.
             before, sizes[table] = sizes.get(table, 0), draft[table].count()
             done.append([number, table, updated + abs(sizes[table] - before), sizes[table]])
-            draft.marks[run] = list(done)
+            draft.marks[_LAST_RUN] = {"as_of": as_of.isoformat(), "done": list(done)}
     columns = "step int, table_name string, rows_changed bigint, rows_after bigint"
     return literal_rows(spark, done, columns)
 
 
+def _run_to_continue(shop: Snapshot, as_of: datetime) -> tuple[datetime, list]:
+    """The business time of the run to work on, and the records of its finished steps."""
+    if _LAST_RUN in shop.marks:
+        last_run = shop.marks[_LAST_RUN]
+        its_time, done = datetime.fromisoformat(last_run["as_of"]), list(last_run["done"])
+        if its_time == as_of or len(done) < len(routine_steps(its_time)):
+            log.info("the maintenance as of %s has %d finished steps", its_time, len(done))
+            return its_time, done
+    return as_of, []
+
+
 def _apply_unless_refused(draft: Draft, step: Step, number: int) -> int:
     """Apply a step and return the number of stored rows whose values it changed."""
     try:

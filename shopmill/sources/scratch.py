@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shopmill.session import is_local
 from shopmill.sources.files import OwnFolder
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scoped_folder: ContextVar[OwnFolder | None] = ContextVar("scoped_folder", default=None)
@@ -36,7 +39,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_output_folder(spark: SparkSession) -> str:
     """An unused path for the output of a job whose caller named none."""
-    return f"{shared_folder(spark)}/output/{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/output/{uuid.uuid4().hex}"
+    log.info("no output folder was given, so the output goes to %s", folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession) -> str:

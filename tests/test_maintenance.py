@@ -1,3 +1,5 @@
+from datetime import datetime
+
 from shopmill.definitions import sql_definition
 from shopmill.plans.maintenance import run_maintenance_script
 from shopmill.schema import HISTORY, STORED
@@ -7,12 +9,15 @@ from tests.support import assert_matches_sql, tuples, values, write_shop
 
 def test_a_restart_repeats_no_finished_step(spark, small_dir, out_dir):
     assert run_maintenance_script(spark, small_dir, out_dir, last_step=5).count() == 5
-    run_maintenance_script(spark, small_dir, out_dir)
+    run_maintenance_script(spark, small_dir, out_dir, as_of=datetime(2030, 1, 1))
     steps = run_maintenance_script(spark, small_dir, out_dir)
     assert_matches_sql(steps.toArrow(), sql_definition("run_maintenance_script"), small_dir)
     store = Store(spark, out_dir)
     assert store.version == 12
     assert all(table.name in store.current for table in (*STORED, *HISTORY))
+    next_run = run_maintenance_script(spark, small_dir, out_dir, datetime(2030, 1, 1), last_step=1)
+    [logged] = next_run.collect()
+    assert logged.rows_after == 2 * logged.rows_changed > 0
 
 
 def test_a_refused_step_does_not_stop_later_ones(spark, tmp_path, out_dir):
