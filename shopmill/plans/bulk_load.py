@@ -50,15 +50,16 @@ def bulk_load_shop(
     as_of: datetime = AS_OF,
     keyed: bool = False,
     load_id: str | None = None,
+    commits_per_table: int = 1,
 ) -> DataFrame:
     """Replace the shop with all chunks that keep every rule; returns the outcome of each chunk.
 
-    Give a ``load_id`` to be able to resume the load after a stop.
+    With a ``load_id``, starting again after a stop resumes the load from its last commit.
     """
     started = time.monotonic()
     store = output_store(spark, out_dir)
     lines = read_load_lines(spark, data_dir, keyed, line_ids=False)
-    ledger = load_chunks(store, lines, as_of, load_id)
+    ledger = load_chunks(store, lines, as_of, load_id, commits_per_table)
     report_load(store, "bulk", store.current, started)
     return ledger
 

@@ -1,4 +1,7 @@
-"""What each stream does to the store. No row is dropped for being late."""
+"""What each stream does to the store. No row is dropped for being late.
+
+Where rows can be redelivered, ``remember_for`` limits how long their ids are kept in state.
+"""
 
 from __future__ import annotations
 
@@ -34,7 +37,9 @@ def staging_table(table: Table) -> str:
     return f"staged_{table.name}"
 
 
-def serve_purchases(requests: DataFrame, as_of: datetime | None = None) -> Consumer:
+def serve_purchases(
+    requests: DataFrame, as_of: datetime | None = None, remember_for: str | None = None
+) -> Consumer:
     """Serve each request once from the running stock; stock and orders change together.
 
     Orders are dated ``as_of``, or by the clock if it is left out.
@@ -54,10 +59,13 @@ def serve_purchases(requests: DataFrame, as_of: datetime | None = None) -> Consu
         order_id += change.append[ORDERS.name].count()
         draft.marks["next order id"] = [draft.folders(ORDERS.name), order_id]
 
-    return Consumer("purchases", first_deliveries(requests, "request_id"), apply_batch)
+    unseen = first_deliveries(requests, "request_id", remember_for)
+    return Consumer("purchases", unseen, apply_batch)
 
 
-def book_deliveries(feed: DataFrame, as_of: datetime | None = None) -> Consumer:
+def book_deliveries(
+    feed: DataFrame, as_of: datetime | None = None, remember_for: str | None = None
+) -> Consumer:
     """Merge each delivery once into ``products``, and count them by sku in ``delivery_counts``."""
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
@@ -65,7 +73,7 @@ def book_deliveries(feed: DataFrame, as_of: datetime | None = None) -> Consumer:
         logged = {**upsert.append, DELIVERY_COUNTS: upsert.report}
         draft.apply(Change(merge=upsert.merge, append=logged), small=True)
 
-    return Consumer("deliveries", first_deliveries(feed, "feed_id"), apply_batch)
+    return Consumer("deliveries", first_deliveries(feed, "feed_id", remember_for), apply_batch)
 
 
 def stage_load_lines(lines: DataFrame, as_of: datetime | None = None) -> Consumer:
@@ -75,7 +83,8 @@ def stage_load_lines(lines: DataFrame, as_of: datetime | None = None) -> Consume
     """
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
-        strays = batch.filter(~F.col("table_name").isin(*(table.name for table in STORED)))
+        has_table = F.col("table_name").isin(*(table.name for table in STORED))
+        strays = batch.filter(~has_table.eqNullSafe(True))
         staged, rejected = {}, [strays.withColumn(FAULTS, F.lit("table_name:allowed"))]
         for table in STORED:
             rows = conform_lines(lines_for(batch, table), table)
@@ -112,7 +121,7 @@ def track_category_revenue(lines: DataFrame) -> Consumer:
     return Consumer(RUNNING_REVENUE, lines, apply_batch)
 
 
-def track_hourly_demand(requests: DataFrame) -> Consumer:
+def track_hourly_demand(requests: DataFrame, remember_for: str | None = None) -> Consumer:
     """Keep the number and value of requests per clock hour and category in ``hourly_demand``."""
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
@@ -129,7 +138,8 @@ def track_hourly_demand(requests: DataFrame) -> Consumer:
         )
         _add_to_totals(draft, HOURLY_DEMAND, gains, ["hour_start", "category_id"])
 
-    return Consumer(HOURLY_DEMAND, first_deliveries(requests, "request_id"), apply_batch)
+    unseen = first_deliveries(requests, "request_id", remember_for)
+    return Consumer(HOURLY_DEMAND, unseen, apply_batch)
 
 
 def match_payments(

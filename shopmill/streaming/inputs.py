@@ -6,9 +6,10 @@ import math
 import uuid
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopmill.schema import Table
 from shopmill.sources.store import Store
@@ -48,15 +49,24 @@ def replay(store: Store, table: Table, batches: int = 3) -> DataFrame:
     return read_stream(store.spark, folder, table, files_per_batch)
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+def first_deliveries(stream: DataFrame, key: str, remember_for: str | None = None) -> DataFrame:
     """Each row once, however late it is delivered again.
 
-    That rules out a watermark, so the state holds every key. Spark sends all copies of a key to one
-    task, hence they are thinned out before the shuffle.
+    The state then holds every key. To bound it, give a time such as "30 days" for which a key is
+    remembered after it arrived; a late row still gets through, but so does a copy after that time.
     """
 
+    # Spark sends all copies of a key to one task, so they are thinned out before the shuffle.
     def thin_out(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks:
-            yield block.take(np.unique(block[key].to_numpy(), return_index=True)[1])
+            yield block.take(pc.index_in(pc.unique(block[key]), value_set=block[key]))
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    thinned = stream.mapInArrow(thin_out, stream.schema)
+    if remember_for is None:
+        return thinned.dropDuplicates([key])
+    return (
+        thinned.withColumn("arrived_at", F.current_timestamp())
+        .withWatermark("arrived_at", remember_for)
+        .dropDuplicatesWithinWatermark([key])
+        .drop("arrived_at")
+    )

@@ -65,6 +65,37 @@ def test_a_request_that_comes_again_after_a_restart_is_not_served_twice(spark, t
     assert values(shop["products"], "stock") == [0]
 
 
+@pytest.mark.parametrize(("remember_for", "counted"), [("1 day", 2), ("1 millisecond", 3)])
+def test_a_request_id_is_forgotten_after_the_given_time(
+    spark, empty_dir, tmp_path, out_dir, remember_for, counted
+):
+    landing = str(tmp_path / "landing")
+    for request_id in (1, 2, 1):
+        request = {"request_id": request_id, "requested_at": AS_OF}
+        requests = make_shop(spark, purchase_requests=[request])["purchase_requests"]
+        requests.write.mode("append").parquet(landing)
+        stream = read_stream(spark, landing, PURCHASE_REQUESTS)
+        store = open_store(spark, empty_dir, out_dir)
+        consumers.track_hourly_demand(stream, remember_for).catch_up(store)
+    assert values(store.current["hourly_demand"], "request_count") == [counted]
+
+
+def test_a_running_consumer_picks_up_files_as_they_land(spark, empty_dir, tmp_path, out_dir):
+    landing, store = tmp_path / "landing", open_store(spark, empty_dir, out_dir)
+    landing.mkdir()
+    consumer = consumers.track_latest_orders(read_stream(spark, str(landing), ORDERS))
+    query = consumer.start(store, every="100 milliseconds")
+    try:
+        for order_id, year in ((1, 2024), (2, 2020)):
+            order = {"order_id": order_id, "ordered_at": AS_OF.replace(year=year)}
+            orders = make_shop(spark, shop_orders=[order])["shop_orders"]
+            orders.write.mode("append").parquet(str(landing))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(read_shop(spark, out_dir)["latest_orders"], "order_count", "order_id") == [(2, 1)]
+
+
 def test_a_table_of_many_files_is_streamed_without_a_copy(spark, small_dir, tmp_path, out_dir):
     orders = read_shop(spark, small_dir)["shop_orders"]
     orders.repartition(8).write.parquet(str(tmp_path / "shop_orders.parquet"))
