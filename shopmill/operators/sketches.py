@@ -17,7 +17,7 @@ _HLL_BITS = 14
 _QUANTILE_ACCURACY = 10_000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# Frequent-item sketches are merged in this many groups, so that no task has to merge them all.
+# Sketches are merged in this many groups first, so that no task has to merge them all.
 _SKETCH_GROUPS = 256
 
 
@@ -47,9 +47,11 @@ def approx_order_total_quantiles(shop: Shop) -> DataFrame:
         (F.col("cents")[index].cast("decimal(12,0)") / 100).cast(AMOUNT).alias(name)
         for index, name in enumerate(_QUANTILES)
     ]
+    orders = shop["shop_orders"].filter(F.col("total").isNotNull())
+    # A single task merges all sketches of a status, so there is one per core, not per file split.
+    sketch_count = max(orders.sparkSession.sparkContext.defaultParallelism, _SKETCH_GROUPS)
     return (
-        shop["shop_orders"]
-        .filter(F.col("total").isNotNull())
+        orders.coalesce(sketch_count)
         .groupBy("status")
         .agg(F.count("*").alias("order_count"), found.alias("cents"))
         .select("status", "order_count", *quantiles)

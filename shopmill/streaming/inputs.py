@@ -34,17 +34,9 @@ def replay(store: Store, table: Table, batches: int = 3) -> DataFrame:
     """
     mark = f"replay of {table.name}"
     if mark not in store.current.marks:
-        rows, source = store.current[table.name], store.current.tables[table.name]
-        if len(source.paths) == 1 and not source.patch and len(rows.inputFiles()) > batches:
-            folder = source.paths[0]
-        else:
-            folder = f"{store.root}/_replays/{uuid.uuid4().hex}"
-            rows_per_file = math.ceil(rows.count() / batches)
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-            rows = store.spark.read.schema(table.ddl).parquet(folder)
-        files_per_batch = min(math.ceil(len(rows.inputFiles()) / batches), MAX_FILES_PER_BATCH)
+        folder, file_count = _folder_of_files(store, table, batches)
         with store.transaction(mark) as draft:
-            draft.marks[mark] = [folder, files_per_batch]
+            draft.marks[mark] = [folder, min(math.ceil(file_count / batches), MAX_FILES_PER_BATCH)]
     folder, files_per_batch = store.current.marks[mark]
     return read_stream(store.spark, folder, table, files_per_batch)
 
@@ -70,3 +62,14 @@ def first_deliveries(stream: DataFrame, key: str, remember_for: str | None = Non
         .dropDuplicatesWithinWatermark([key])
         .drop("arrived_at")
     )
+
+
+def _folder_of_files(store: Store, table: Table, wanted: int) -> tuple[str, int]:
+    """A folder that holds the table in about ``wanted`` files or more, and their number."""
+    rows, folders = store.current[table.name], store.current.folders(table.name)
+    file_count = len(rows.inputFiles())
+    if len(folders) == 1 and file_count > wanted:
+        return folders[0], file_count
+    folder = f"{store.root}/_replays/{uuid.uuid4().hex}"
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / wanted)).parquet(folder)
+    return folder, len(store.spark.read.schema(table.ddl).parquet(folder).inputFiles())

@@ -84,6 +84,7 @@ def test_many_appends_are_united(spark, out_dir, monkeypatch):
     store = Store(spark, out_dir)
     for number in range(7):
         store.commit("append", Change(append={"numbers": spark.range(number, number + 1)}))
+        assert Store(spark, out_dir).version == number + 1
     assert len(store.current.tables["numbers"].paths) <= 4
     assert values(store.current["numbers"], "id") == list(range(7))
 
