@@ -18,7 +18,7 @@ from shopmill.plans import AS_OF
 from shopmill.plans.bulk_load import load_chunks
 from shopmill.schema import ORDER_LINES, PRODUCTS, STORED, USERS, Table
 from shopmill.sources import load_files
-from shopmill.sources.scratch import new_output_folder, scratch_path
+from shopmill.sources.scratch import new_output_folder, scratch_path, scratch_scope
 from shopmill.sources.store import Store, output_store, read_shop
 
 
@@ -90,9 +90,11 @@ def restore_from_export(
 ) -> DataFrame:
     """Prove that an export can be restored: export, load it again and compare control totals."""
     shop, store = read_shop(spark, data_dir), output_store(spark, out_dir)
-    folder = scratch_path(spark)
-    load_files.write_load_files(shop, folder)
-    load_chunks(store, load_files.read_load_files(spark, folder, keyed=True, line_ids=False), as_of)
+    with scratch_scope(spark):
+        folder = scratch_path(spark)
+        load_files.write_load_files(shop, folder)
+        lines = load_files.read_load_files(spark, folder, keyed=True, line_ids=False)
+        load_chunks(store, lines, as_of)
     measures = ("row_count", "money_sum")
     exported = table_stats(shop, measures).toDF("table_name", "rows_exported", "money_exported")
     restored = table_stats(store.current, measures)

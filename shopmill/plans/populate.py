@@ -31,7 +31,7 @@ from shopmill.plans.load_report import LoadReport, report_load
 from shopmill.schema import CARD, DELIVERED, ORDER_LINES, ORDERS, PAID, STORED, Shop
 from shopmill.session import literal_rows, map_side_by_side, run_side_by_side
 from shopmill.sources.load_files import read_load_files, write_load_files
-from shopmill.sources.scratch import materialize, new_output_folder, scratch_path
+from shopmill.sources.scratch import materialize, new_output_folder, scratch_path, scratch_scope
 from shopmill.sources.store import Draft, Store, open_store, output_store, read_shop
 
 log = logging.getLogger(__name__)
@@ -70,7 +70,8 @@ def populate(
         profile = DEFAULT_PROFILE
     load, usual_users = _PROFILES[profile]
     started = time.monotonic()
-    added = load(store, usual_users if users is None else users, as_of, seed)
+    with scratch_scope(store.spark):
+        added = load(store, usual_users if users is None else users, as_of, seed)
     return Population(report_load(store, profile, added, started), added)
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmill.change import Change
 from shopmill.operators import checks, validation
 from shopmill.operators.joins import union_all
 from shopmill.schema import (
@@ -18,6 +17,7 @@ from shopmill.schema import (
     USERS,
 )
 from shopmill.sources.load_files import read_load_lines
+from shopmill.sources.scratch import scratch_scope
 from shopmill.sources.store import output_store, read_shop
 
 # Each unique column, with the tables whose rows would end up side by side in it.
@@ -76,6 +76,8 @@ def validate_bulk_text(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, keyed: bool = False
 ) -> DataFrame:
     """A dry run of a bulk load, which writes all that is wrong with it to ``load_violations``."""
-    violations = validation.validate_lines(read_load_lines(spark, data_dir, keyed))
-    change = Change(replace={"load_violations": violations})
-    return output_store(spark, out_dir).commit("validate_bulk_text", change)["load_violations"]
+    store = output_store(spark, out_dir)
+    with scratch_scope(spark), store.transaction("validate_bulk_text") as draft:
+        violations = validation.validate_lines(read_load_lines(spark, data_dir, keyed))
+        draft.replace("load_violations", violations)
+    return store.current["load_violations"]

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopmill.operators.joins import join_summary
+from shopmill.operators.orders import delete_cancelled_lines
 from shopmill.plans import insights, load_text, quality, reports, synthetic
+from shopmill.sources.store import read_shop
 from tests.support import settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -78,3 +80,11 @@ def test_a_hot_key_is_split_when_joined_to_its_aggregate(spark, capsys):
         total = joined.agg(F.max("count"), F.sum("load"))
         assert total.collect()[0][0] == 50_000
     assert "skew=true" in plan_of(total, capsys)
+
+
+def test_lines_are_not_shuffled_when_no_order_is_cancelled(spark, sample_dir, capsys):
+    shop = dict(read_shop(spark, sample_dir))
+    shop["shop_orders"] = shop["shop_orders"].withColumn("status", F.lower("status"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        plan = plan_of(delete_cancelled_lines(shop).replace["order_lines"], capsys)
+    assert "hashpartitioning" not in plan
