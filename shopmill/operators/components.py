@@ -16,6 +16,15 @@ from shopmill.sources.scratch import materialize
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """``node, component, size`` for each linked node; a component is named by its lowest node."""
+    leaves = star_edges(links, one_end, other_end).withColumnRenamed("peer", "component")
+    centres = leaves.groupBy("component").agg((F.count("*") + 1).alias("size"))
+    return join_summary(leaves, centres, ["component"]).unionByName(
+        centres.withColumn("node", F.col("component"))
+    )
+
+
+def star_edges(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
+    """``node, peer`` for each linked node but the lowest of its component, which is the peer."""
     edges = materialize(
         links.select(
             F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("peer")
@@ -25,11 +34,7 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     )
     while not _are_stars(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
-    leaves = edges.withColumnRenamed("peer", "component")
-    centres = leaves.groupBy("component").agg((F.count("*") + 1).alias("size"))
-    return join_summary(leaves, centres, ["component"]).unionByName(
-        centres.withColumn("node", F.col("component"))
-    )
+    return edges
 
 
 def _are_stars(edges: DataFrame) -> bool:

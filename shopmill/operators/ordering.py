@@ -94,6 +94,29 @@ def with_next(ranged: DataFrame, group_by: Sequence[str], column: str, name: str
     return _with_neighbour(ranged, group_by, column, name, F.lead, F.min_by)
 
 
+def with_place_in_group(ranged: DataFrame, group_by: Sequence[str], column: str) -> DataFrame:
+    """To ``sort_into_ranges`` rows, add where each stands in its group, in a single pass.
+
+    ``position`` counts from 0, ``is_last`` marks the group's last row, and ``previous`` is a
+    non-null column's value in the row before.
+    """
+    piece, across = [_RANGE, *group_by], _across_ranges(group_by)
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    from_other_ranges = {
+        "position": F.sum(F.count("*")).over(earlier),
+        "next_range": F.lead(_RANGE).over(across),
+        "previous": F.lag(F.max_by(column, _OFFSET)).over(across),
+    }
+    within = Window.partitionBy(*piece).orderBy(_OFFSET)
+    in_own_range = {
+        "position": F.zeroifnull("position") + F.row_number().over(within) - 1,
+        "is_last": F.lead(column).over(within).isNull() & F.col("next_range").isNull(),
+        "previous": F.coalesce(F.lag(column).over(within), "previous"),
+    }
+    with_edges = _with_values_from_other_ranges(ranged, piece, from_other_ranges)
+    return with_edges.withColumns(in_own_range).drop(_RANGE, _OFFSET, "next_range")
+
+
 def _with_neighbour(
     ranged: DataFrame,
     group_by: Sequence[str],
@@ -117,9 +140,10 @@ def _with_values_from_other_ranges(
     ranged: DataFrame, piece: Sequence[str], values: Mapping[str, Column]
 ) -> DataFrame:
     # Only a group that crosses a bound between two ranges has such values, and each bound is
-    # crossed by one group at most. The broadcast has fewer rows than there are shuffle partitions.
+    # crossed by one group at most. The broadcast has at most two rows per shuffle partition.
     crossing = ranged.groupBy(*piece).agg(*(value.alias(name) for name, value in values.items()))
-    return join_summary(ranged, F.broadcast(crossing.dropna(subset=list(values))), piece, "left")
+    crossing = crossing.dropna(how="all", subset=list(values))
+    return join_summary(ranged, F.broadcast(crossing), piece, "left")
 
 
 def _sums_of_earlier_ranges(ranged: DataFrame, totals: Mapping[str, Column]) -> dict[str, Column]:

@@ -54,10 +54,21 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(unfinished, location):
+    publish(spark, unfinished.toString(), path)
+
+
+def publish(spark: SparkSession, unfinished: str, path: str) -> None:
+    """Give a finished file or folder its name. Raises ``FileExistsError`` if that is taken."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, unfinished)[1], location):
         raise FileExistsError(path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 class OwnFolder:
     """A new folder under a random name. Only such a folder can be removed by this library."""
 
