@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ITERATIONS = 50
+_ITERATIONS = 500
 _TOLERANCE = 1e-6
 
 # How many documents' worth of belief pull a voter's conditional rates towards its overall rate.

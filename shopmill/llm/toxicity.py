@@ -3,8 +3,9 @@
 1. The general voters are joined by lexicons of the terms that mark the labelled toxic documents.
 2. Every document of the corpus is voted on. From the counts of vote patterns, a generative label
    model estimates how accurate the voters are and how they depend on each other.
-3. A logistic regression learns the model's posterior labels, from the votes and from all terms that
-   go with those labels. It can thus recognise abuse that no voter knows.
+3. A logistic regression learns the model's posterior labels from the votes, from all terms that go
+   with those labels, and from the text's length. It can thus recognise abuse that no voter knows,
+   and tell a tirade from a long text that holds one such word by chance.
 
 A score depends on the text alone, and on all of it. Null and empty texts get the score of a text
 with nothing toxic in it. Null labels are ignored; of conflicting ones, toxic wins. Copies and near
@@ -14,9 +15,8 @@ copies of a text are learned from once, and each is scored. No rows give no scor
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,28 +28,49 @@ from shopmill.llm.arrays import as_lists, mix
 from shopmill.llm.label_model import LabelModel, sigmoid
 from shopmill.llm.shingles import Similarity
 from shopmill.llm.tables import save_step, unwrap
-from shopmill.llm.voters import GENERAL_VOTERS, Lexicon, Terms, Voter, cast_votes
+from shopmill.llm.voters import (
+    GENERAL_VOTERS,
+    STEM_LENGTHS,
+    Lexicon,
+    Terms,
+    Voter,
+    all_terms,
+    cast_votes,
+)
 from shopmill.llm.words import in_slices, text_slices
 
 # The patterns of votes that reach the submitting machine number at most 2 to this power.
 MAX_VOTERS = 20
-_LEARNED_LEXICONS = 6
+_HANDS = 4
+_REPEATED_ABUSE = (2, 3)
+_MAX_GIVEN_VOTERS = MAX_VOTERS - _HANDS - len(_REPEATED_ABUSE)
 
-# A term marks toxicity if so large a share of its documents is toxic, and so many of them.
-_MIN_PRECISION = 0.85
+# A term may mark toxicity if this share of its uses is toxic, in about two documents or more.
+_MIN_PRECISION = 0.5
 _MIN_TOXIC_DOCS = 1.5
-# A term whose record is less likely than this to be luck is kept even if others explain it.
 _LUCK = 1e-6
 
 _COPY_HASHES = 4
 
-_DROPOUT_COPIES, _DROPOUT = 4, 0.6
-_SPARSITY, _STEPS, _STEP_SIZE = 0.1, 300, 1.0
+# After the voters and terms come three features: how many words match a term, how many of them
+# are a term themselves, and the text's length. That levels off, so padding cannot hide abuse.
+_SUMMARIES = 3
+_LONG_TEXT_WORDS = 500
+
+_LONE_WORD_WEIGHT = 0.05
+_PENALTY, _SLIGHT_PENALTY = 1.0, 0.01
+_STEPS, _STEP_SIZE = 600, 1.0
+
+# Text, feature and value of the entries of a sparse matrix.
+_Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """A linear classifier. ``weights`` are those of the voters, then those of the ``terms``."""
+    """A linear classifier, with the label model that taught it.
+
+    ``weights`` are those of the voters, the ``terms``, two counts of matches and the length.
+    """
 
     voters: tuple[Voter, ...]
     label_model: LabelModel
@@ -68,8 +89,8 @@ class ToxicityModel:
         return toxicity.asNondeterministic()(text)
 
     def _score(self, texts: pa.Array) -> np.ndarray:
-        text, feature, _ = _features(self.voters, self.terms, texts)
-        return sigmoid(self.bias + np.bincount(text, self.weights[feature], len(texts)))
+        text, feature, value = _features(self.voters, self.terms, Terms(texts))
+        return sigmoid(self.bias + np.bincount(text, self.weights[feature] * value, len(texts)))
 
 
 def fit_toxicity(
@@ -84,11 +105,11 @@ def fit_toxicity(
     The label model sees every document. Lexicons are learned from at most ``sample_docs`` labelled
     ones, and the classifier from those and about as many others. Each uses up to ``max_terms``.
     """
-    if not 0 < len(voters) <= MAX_VOTERS - _LEARNED_LEXICONS:
-        raise ValueError(f"there must be 1 to {MAX_VOTERS - _LEARNED_LEXICONS} voters")
+    if len(voters) > _MAX_GIVEN_VOTERS:
+        raise ValueError(f"at most {_MAX_GIVEN_VOTERS} voters can be given")
     sample = _training_sample(docs, labels, sample_docs)
     labelled = sample.filter(F.isnotnull("toxic"))
-    voters = (*voters, *_as_lexicons(_marking_terms(labelled, max_terms)))
+    voters = _with_learned_lexicons(voters, _marking_terms(labelled, max_terms))
     label_model = _fit_label_model(docs, labelled, voters)
 
     @F.arrow_udf("double")
@@ -98,7 +119,8 @@ def fit_toxicity(
 
     believed = save_step(sample.withColumn("toxic", F.coalesce("toxic", posterior("text"))))
     terms = _marking_terms(believed, max_terms)
-    weights, bias = _logistic_regression(*_examples(believed, voters, terms), len(voters + terms))
+    entries, belief = _examples(believed, lambda found: _features(voters, terms, found))
+    weights, bias = _logistic_regression(entries, belief, len(voters) + len(terms) + _SUMMARIES)
     return ToxicityModel(voters, label_model, terms, weights, bias)
 
 
@@ -114,7 +136,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame | None, sample_docs: int) -> DataFrame:
-    """``text, toxic``, drawn by hash. Of texts that share a MinHash value only the first is kept."""
+    """``text, toxic``, drawn by hash. Of texts that share a MinHash value only one is kept."""
     is_drawn = F.pmod(F.xxhash64("text"), F.lit(max(docs.count(), 1))) < sample_docs
     if labels is None:
         drawn = docs.filter(is_drawn).select("text", F.lit(None).cast("double").alias("toxic"))
@@ -157,50 +179,91 @@ def _min_hashes(text: str) -> Column:
 
 
 def _marking_terms(judged: DataFrame, max_terms: int) -> tuple[str, ...]:
-    """The terms that mark toxic texts in ``text, toxic``, most useful first.
+    """The terms that mark toxic texts in ``text, toxic``, the most used first.
 
-    Many rare terms occur only in toxic texts by luck. A term is therefore kept only if it explains
-    toxic texts that better terms leave unexplained, or if its record is beyond luck.
+    Many rare terms occur only in toxic texts by luck. A term is therefore kept only if its record
+    is beyond luck, or else if it explains toxic texts that no better term does.
     """
-    toxic, docs = F.col("toxic"), F.col("docs")
+    uses, toxic_uses = F.col("uses"), F.col("toxic_uses")
+    sums = ("docs", "uses", "toxic_docs", "toxic_uses")
+    # A stem says no more than a word unless some text has several words that it begins.
+    is_informative = ~F.col("term").endswith("*") | (uses > F.col("docs"))
     candidates = (
-        judged.mapInArrow(_count_terms, "term string, docs bigint, toxic double")
+        judged.mapInArrow(_count_terms, f"term string, {' double, '.join(sums)} double")
         .groupBy("term")
-        .agg(F.sum(docs).alias("docs"), F.round(F.sum(toxic), 6).alias("toxic"))
-        .filter((toxic >= _MIN_TOXIC_DOCS) & (toxic >= docs * _MIN_PRECISION))
-        .orderBy(toxic.desc(), docs, F.length(F.rtrim("term", F.lit("*"))).desc(), "term")
+        .agg(*(F.round(F.sum(name), 6).alias(name) for name in sums))
+        .filter((F.col("toxic_docs") >= _MIN_TOXIC_DOCS) & (toxic_uses >= uses * _MIN_PRECISION))
+        .filter(is_informative)
+        .orderBy(toxic_uses.desc(), uses, F.length("term").desc(), "term")
         .limit(max_terms)
     )
-    terms = tuple(row["term"] for row in candidates.collect())
+    terms = [row["term"] for row in candidates.collect()]
     if not terms:
         return ()
-    text, term, belief = _examples(judged, (), terms)
+    (text, term, words), belief = _examples(judged, lambda it: it.find(terms).words_per_term())
+    toxic, clean = (np.bincount(term, words * it[text], len(terms)) for it in (belief, 1 - belief))
+    is_kept = _surprise(toxic, clean, belief.mean()) > -math.log(_LUCK)
     mistakes = np.bincount(term, 1 - belief[text], len(terms))
-    unexplained, kept = belief.copy(), []
+    unexplained = belief.copy()
     while True:
-        gains = np.bincount(term, unexplained[text], len(terms)) - mistakes
-        best = int(gains.round(6).argmax())
-        if gains[best] < _MIN_TOXIC_DOCS:
+        unexplained[text[is_kept[term]]] = 0
+        gains = (np.bincount(term, unexplained[text], len(terms)) - mistakes).round(6)
+        if gains.max() < _MIN_TOXIC_DOCS:
             break
-        kept.append(best)
-        unexplained[text[term == best]] = 0
-    surplus = np.bincount(term, belief[text], len(terms)) - 2 * mistakes
-    is_beyond_luck = surplus * math.log(belief.mean()) < math.log(_LUCK)
-    return tuple(terms[number] for number in dict.fromkeys([*kept, *np.flatnonzero(is_beyond_luck)]))
+        is_kept[gains.argmax()] = True
+    records = np.column_stack([toxic, clean])
+    return _without_needless_stems({terms[it]: records[it] for it in np.flatnonzero(is_kept)})
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in in_slices(batches):
         belief = docs["toxic"].to_numpy()
-        for terms, text, term in Terms(docs["text"]).list_all():
-            toxic = np.bincount(term, belief[text]).astype(float)
-            yield pa.record_batch({"term": terms, "docs": np.bincount(term), "toxic": toxic})
+        for terms, matches in Terms(docs["text"]).list_all():
+            text, term, words = matches.words_per_term()
+            counted = {"docs": np.ones(len(text)), "uses": words}
+            counted |= {f"toxic_{name}": it * belief[text] for name, it in counted.items()}
+            sums = {name: np.bincount(term, it).astype(float) for name, it in counted.items()}
+            yield pa.record_batch({"term": terms, **sums})
+
+
+def _without_needless_stems(records: dict[str, np.ndarray]) -> tuple[str, ...]:
+    """Judge each stem by its toxic and clean uses beyond those of the longer terms that stay.
+
+    Each of those terms still counts as one use, since a stem with many such words will have more.
+    """
+    beyond = {term: record.copy() for term, record in records.items()}
+    for term in sorted(records, key=lambda it: (-len(it), it.endswith("*"))):
+        toxic, clean = beyond[term]
+        if toxic < max(_MIN_TOXIC_DOCS, (toxic + clean) * _MIN_PRECISION):
+            del beyond[term]
+            continue
+        for stem in {f"{term[:length]}*" for length in STEM_LENGTHS if length < len(term)} - {term}:
+            if stem in beyond:
+                beyond[stem] -= (toxic - 1, clean)
+    return tuple(beyond)
 
 
-def _as_lexicons(terms: Sequence[str]) -> list[Lexicon]:
-    """Deal the terms out in turn, so that each lexicon is a second opinion on the others."""
-    hands = range(min(_LEARNED_LEXICONS, len(terms)))
-    return [Lexicon(f"learned {hand + 1}", tuple(terms[hand::_LEARNED_LEXICONS])) for hand in hands]
+def _surprise(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndarray:
+    """The log-likelihood ratio of so many toxic and clean uses against the base rate."""
+    observed = np.stack([toxic, clean]) + _LUCK
+    expected = np.outer([base_rate, 1 - base_rate], toxic + clean) + _LUCK
+    return (observed * np.log(observed / expected)).sum(axis=0) * np.sign(observed - expected)[0]
+
+
+def _with_learned_lexicons(voters: Sequence[Voter], terms: Sequence[str]) -> tuple[Voter, ...]:
+    """Deal the terms out to a few lexicons, and add voters that want several words of any kind.
+
+    Terms that begin alike stay together, or a single word could win several votes.
+    """
+    families = list(dict.fromkeys(term[: min(STEM_LENGTHS)] for term in terms))
+    dealt = [tuple(families[hand::_HANDS]) for hand in range(_HANDS)]
+    hands = [
+        Lexicon(f"learned {number}", tuple(term for term in terms if term.startswith(own)))
+        for number, own in enumerate(dealt, start=1)
+    ]
+    known = all_terms([*voters, *hands])
+    repeated = [Lexicon(f"{words} abusive words", known, words) for words in _REPEATED_ABUSE]
+    return (*voters, *(hand for hand in hands if hand.terms), *repeated)
 
 
 def _fit_label_model(docs: DataFrame, labelled: DataFrame, voters: Sequence[Voter]) -> LabelModel:
@@ -222,63 +285,64 @@ def _fit_label_model(docs: DataFrame, labelled: DataFrame, voters: Sequence[Vote
     return LabelModel.fit(table[0][:, None] & bits > 0, table[1], table[2:])
 
 
-def _features(
-    voters: Sequence[Voter], terms: Sequence[str], texts: pa.Array
-) -> tuple[np.ndarray, ...]:
-    """Pairs of a text and a feature that it has, in order of text, and each text's first pair."""
-    found = Terms(texts)
-    text, feature = found.find(pa.array(terms, pa.string()))
-    if voters:
-        voted, voter = np.nonzero(cast_votes(voters, found))
-        text, feature = np.append(voted, text), np.append(voter, feature + len(voters))
-    order = np.argsort(text, kind="stable")
-    return text[order], feature[order], text[order].searchsorted(np.arange(len(texts) + 1))
+def _features(voters: Sequence[Voter], terms: Sequence[str], found: Terms) -> _Entries:
+    matches = found.find(terms)
+    voted, voter = np.nonzero(cast_votes(voters, found))
+    text, term, _ = matches.words_per_term()
+    every_text, summary = np.arange(matches.texts), len(voters) + len(terms)
+    is_word = np.array([not it.endswith("*") for it in terms], bool)
+    parts = [
+        (voted, voter, 1.0),
+        (text, len(voters) + term, 1.0),
+        (every_text, summary, np.log2(1 + matches.words_per_text())),
+        (every_text, summary + 1, np.log2(1 + matches.words_per_text(is_word))),
+        (every_text, summary + 2, found.lengths / (found.lengths + _LONG_TEXT_WORDS)),
+    ]
+    return tuple(map(np.concatenate, zip(*(np.broadcast_arrays(*it) for it in parts), strict=True)))
 
 
 def _examples(
-    judged: DataFrame, voters: Sequence[Voter], terms: Sequence[str]
-) -> tuple[np.ndarray, ...]:
-    """The sample as pairs of a text and a feature, and the belief that each text is toxic."""
-    listed = judged.withColumn("draw", F.xxhash64("text")).mapInArrow(
-        partial(_list_features, voters, terms), "draw bigint, toxic double, features array<bigint>"
-    )
-    table = listed.toArrow().sort_by("draw")
-    features = table["features"].combine_chunks()
-    text = pc.list_parent_indices(features).to_numpy()
-    return text, features.flatten().to_numpy(), table["toxic"].to_numpy()
-
-
-def _list_features(
-    voters: Sequence[Voter], terms: Sequence[str], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for docs in in_slices(batches):
-        _, features, offsets = _features(voters, terms, docs["text"])
-        yield docs.select(["draw", "toxic"]).append_column("features", as_lists(features, offsets))
+    judged: DataFrame, describe: Callable[[Terms], _Entries]
+) -> tuple[_Entries, np.ndarray]:
+    """The bounded sample as a sparse matrix, and the belief that each of its texts is toxic."""
+
+    def list_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs in in_slices(batches):
+            text, feature, value = describe(Terms(docs["text"]))
+            order = np.argsort(text, kind="stable")
+            offsets = text[order].searchsorted(np.arange(len(docs) + 1))
+            lists = [as_lists(feature[order], offsets), as_lists(value[order] * 1.0, offsets)]
+            yield pa.record_batch([docs["draw"], docs["toxic"], *lists], names)
+
+    names = ["draw", "toxic", "features", "values"]
+    schema = "draw bigint, toxic double, features array<bigint>, values array<double>"
+    listed = judged.withColumn("draw", F.xxhash64("text")).mapInArrow(list_entries, schema)
+    _, belief, features, values = listed.toArrow().sort_by("draw").columns
+    entries = pc.list_parent_indices(features), pc.list_flatten(features), pc.list_flatten(values)
+    return tuple(column.to_numpy() for column in entries), belief.to_numpy()
 
 
 def _logistic_regression(
-    text: np.ndarray, feature: np.ndarray, belief: np.ndarray, features: int
+    entries: _Entries, belief: np.ndarray, features: int
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias for soft labels, by AdaGrad.
+    """Weights and bias for soft labels, by AdaGrad with a ridge penalty.
 
-    Weights stay at or above 0, so that harmless words can never outweigh abuse. Each text is also
-    shown with features left out, so that every reliable feature learns to convict alone.
+    Two light examples settle what the sample leaves open: a text with nothing in it is clean, and
+    one with a single matching word is toxic.
     """
-    random = np.random.default_rng(0)
-    texts, all_features, beliefs = [text], [feature], [belief]
-    for _ in range(_DROPOUT_COPIES):
-        is_shown = random.random(len(text)) >= _DROPOUT
-        original, renumbered = np.unique(text[is_shown], return_inverse=True)
-        texts.append(renumbered + sum(map(len, beliefs)))
-        all_features.append(feature[is_shown])
-        beliefs.append(belief[original])
-    # One more example, clean and without features, keeps the bias sensible whatever the sample.
-    text, feature, belief = map(np.concatenate, (texts, all_features, [*beliefs, [0.0]]))
+    lone_word = np.broadcast_arrays(len(belief) + 1, features - _SUMMARIES + np.arange(2), 1.0)
+    text, feature, value = (np.append(*column) for column in zip(entries, lone_word, strict=True))
+    importance = np.append(np.ones(len(belief) + 1), _LONE_WORD_WEIGHT * belief.sum())
+    belief = np.append(belief, [0, 1])
+    # The number of matching words and the bias come cheap; all else must earn its weight.
+    penalty = np.full(features + 1, _PENALTY)
+    penalty[[features - _SUMMARIES, -1]] = _SLIGHT_PENALTY
     weights, squares = np.zeros(features + 1), np.full(features + 1, 1e-8)
     for _ in range(_STEPS):
-        error = sigmoid(weights[-1] + np.bincount(text, weights[feature], len(belief))) - belief
-        gradient = np.append(np.bincount(feature, error[text], features) + _SPARSITY, error.sum())
+        scores = sigmoid(weights[-1] + np.bincount(text, weights[feature] * value, len(belief)))
+        error = (scores - belief) * importance
+        gradient = np.append(np.bincount(feature, error[text] * value, features), error.sum())
+        gradient += penalty * weights
         squares += gradient**2
         weights -= _STEP_SIZE * gradient / np.sqrt(squares)
-        np.maximum(weights[:-1], 0, out=weights[:-1])
     return weights[:-1], float(weights[-1])

@@ -1,6 +1,6 @@
 """Cheap, fallible judges of toxicity: lists of terms, and patterns.
 
-A term is a lower-case word, or a stem followed by ``*``, which stands for every word it begins.
+A term is a lower-case word, or a stem and ``*``, which stands for all longer words that it begins.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from shopmill.llm.arrays import as_binaries, run_bounds
 from shopmill.llm.words import utf8_bytes
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 
 # Every ASCII character but letters and digits separates words; these are trimmed off their ends.
 _SEPARATED = np.array([it if it > 127 or chr(it).isalnum() else 32 for it in range(256)], np.uint8)
@@ -24,10 +24,11 @@ _OTHER_PUNCTUATION = "«»‹›„“”‚‘’¡¿…–— "
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Votes for a text that holds one of its terms."""
+    """Votes for a text in which ``at_least`` so many different words match its terms."""
 
     name: str
     terms: tuple[str, ...]
+    at_least: int = 1
 
     def __post_init__(self):
         if any(term.endswith("*") and len(term) - 1 not in STEM_LENGTHS for term in self.terms):
@@ -46,11 +47,11 @@ Voter = Lexicon | Pattern
 
 # Everyday English abuse, by kind. Other languages and a corpus's own slang are learned from labels.
 GENERAL_VOTERS: tuple[Voter, ...] = (
-    Lexicon("stupidity", ("cretin*", "dimwit*", "dumb", "idiot*", "imbecile", "moron*", "stupid*")),
+    Lexicon("stupidity", ("cretin", "dumb", "idiot", "idiot*", "imbecile", "moron", "stupid")),
     Lexicon("mockery", ("buffoon", "clown", "coward", "freak", "jerk", "loser", "pathetic")),
     Lexicon("contempt", ("garbage", "lowlife", "scum", "scumbag", "trash", "vermin", "worthless")),
     Lexicon("disgust", ("disgusting", "filthy", "hideous", "repulsive", "revolting", "vile")),
-    Lexicon("profanity", ("asshole", "bastard", "bitch*", "bullshit", "fuck*", "shit", "shitty")),
+    Lexicon("profanity", ("asshole", "bastard", "bitch", "bullshit", "fuck", "fuck*", "shit")),
     Pattern("name calling", r"(?i)\byou(?:'re| are) (?:such|nothing but|just) an? "),
     Pattern("threat", r"(?i)\bi(?:'ll| will|'m going to) (?:beat|destroy|hurt|kill) you\b"),
     Pattern("dismissal", r"(?i)\b(?:drop dead|go to hell|kill yourself|screw you|shut up)\b"),
@@ -58,59 +59,100 @@ GENERAL_VOTERS: tuple[Voter, ...] = (
 )
 
 
+@dataclass(frozen=True)
+class Matches:
+    """One entry for each distinct word of a text and each term that it matches, all by number."""
+
+    texts: int
+    text: np.ndarray
+    word: np.ndarray
+    term: np.ndarray
+
+    def words_per_text(self, is_counted: np.ndarray | None = None) -> np.ndarray:
+        """How many different words of each text match any term, or any of the counted ones."""
+        uses = self.text << 32 | self.word
+        uses = uses if is_counted is None else uses[is_counted[self.term]]
+        return np.bincount(_distinct_pairs(uses)[0], minlength=self.texts)
+
+    def words_per_term(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pairs of a text and a term in it, and how many different words match in each."""
+        return _distinct_pairs(self.text << 32 | self.term)
+
+
 class Terms:
-    """The terms of some texts. Each distinct spelling is worked on only once."""
+    """The terms of some texts. Each distinct word is worked on only once."""
 
     def __init__(self, texts: pa.Array):
-        self.texts = texts
         content, offsets = utf8_bytes(texts)
-        split = pc.ascii_split_whitespace(as_binaries(_SEPARATED[content], offsets).view(pa.string()))
+        separated = as_binaries(_SEPARATED[content], offsets).view(pa.string())
+        split = pc.ascii_split_whitespace(separated)
         spellings = split.flatten().dictionary_encode()
-        self._words = pc.utf8_lower(pc.utf8_trim(spellings.dictionary, _OTHER_PUNCTUATION))
-        self._word_at = spellings.indices.to_numpy()
+        trimmed = pc.utf8_trim(spellings.dictionary, _OTHER_PUNCTUATION)
+        words = pc.utf8_lower(trimmed).dictionary_encode()
+        self.texts, self.lengths = texts, split.value_lengths().to_numpy()
+        self._words = words.dictionary
+        self._word_at = words.indices.to_numpy()[spellings.indices.to_numpy()]
         self._text_at = pc.list_parent_indices(split).to_numpy()
 
-    def find(self, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Which texts hold which of some distinct terms, as pairs of numbers in order of text."""
-        numbers = [pc.index_in(form, terms).fill_null(-1).to_numpy() for form in self._forms()]
-        return _distinct_pairs(np.concatenate([self._pairs(it) for it in numbers]))
-
-    def list_all(self) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """For words and for each length of stem: the terms, and what ``find`` gives for them."""
-        for form in self._forms():
+    def find(self, terms: Sequence[str]) -> Matches:
+        """Where some distinct terms occur."""
+        terms = pa.array(terms, pa.string())
+        starts = [pc.utf8_slice_codeunits(it, 0, min(STEM_LENGTHS)) for it in (self._words, terms)]
+        is_candidate = pc.is_in(*starts).to_numpy(zero_copy_only=False)
+        text, word = self._uses(is_candidate)
+        forms = _forms(self._words.filter(is_candidate))
+        matched = np.stack([pc.index_in(form, terms).fill_null(-1).to_numpy() for form in forms])
+        matched = matched[:, np.cumsum(is_candidate)[word] - 1]
+        form, use = np.nonzero(matched >= 0)
+        return Matches(len(self.texts), text[use], word[use], matched[form, use])
+
+    def list_all(self) -> Iterator[tuple[pa.Array, Matches]]:
+        """For words and for each length of stem: all terms that occur, and where."""
+        text, word = self._uses(np.ones(len(self._words), bool))
+        for form in _forms(self._words):
             terms = form.dictionary_encode()
-            pairs = self._pairs(terms.indices.fill_null(-1).to_numpy())
-            yield terms.dictionary, *_distinct_pairs(pairs)
+            term = terms.indices.fill_null(-1).to_numpy()[word]
+            use = term >= 0
+            yield terms.dictionary, Matches(len(self.texts), text[use], word[use], term[use])
 
-    def _forms(self) -> Iterator[pa.Array]:
-        lengths = pc.utf8_length(self._words)
-        yield pc.if_else(pc.greater(lengths, 0), self._words, None)
-        for length in STEM_LENGTHS:
-            stems = pc.utf8_replace_slice(self._words, length, np.iinfo(np.int32).max, "*")
-            yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
-
-    def _pairs(self, term_of_word: np.ndarray) -> np.ndarray:
-        places = np.flatnonzero((term_of_word >= 0)[self._word_at])
-        return self._text_at[places] << 32 | term_of_word[self._word_at[places]]
+    def _uses(self, is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct pairs of a text and a wanted word in it."""
+        places = np.flatnonzero(is_wanted[self._word_at])
+        return _distinct_pairs(self._text_at[places] << 32 | self._word_at[places])[:2]
 
 
 def cast_votes(voters: Sequence[Voter], terms: Terms) -> np.ndarray:
     """``votes[text, voter]``."""
     votes = np.zeros((len(terms.texts), len(voters)), bool)
-    lexicons = [voter for voter in voters if isinstance(voter, Lexicon)]
-    listed = pa.array(sorted({term for voter in lexicons for term in voter.terms}), pa.string())
-    text, term = terms.find(listed)
+    listed = all_terms(voters)
+    matches = terms.find(listed)
     for column, voter in enumerate(voters):
         if isinstance(voter, Lexicon):
-            is_own = pc.is_in(listed, pa.array(voter.terms, pa.string()))
-            votes[text[is_own.to_numpy(zero_copy_only=False)[term]], column] = True
+            words = matches.words_per_text(np.isin(listed, voter.terms))
+            votes[:, column] = words >= voter.at_least
         else:
             found = pc.match_substring_regex(terms.texts, voter.expression).fill_null(False)
             votes[:, column] = found.to_numpy(zero_copy_only=False)
     return votes
 
 
-def _distinct_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(pairs)
-    pairs = pairs[run_bounds(pairs)[:-1]]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+def all_terms(voters: Sequence[Voter]) -> tuple[str, ...]:
+    lexicons = [voter for voter in voters if isinstance(voter, Lexicon)]
+    return tuple(sorted({term for lexicon in lexicons for term in lexicon.terms}))
+
+
+def _forms(words: pa.Array) -> Iterator[pa.Array]:
+    """The words, then their stems of each length; null where a word is too short."""
+    lengths = pc.utf8_length(words)
+    yield pc.if_else(pc.greater(lengths, 0), words, None)
+    for length in STEM_LENGTHS:
+        stems = pc.utf8_replace_slice(words, length, np.iinfo(np.int32).max, "*")
+        yield pc.if_else(pc.greater(lengths, length), stems, None)
+
+
+def _distinct_pairs(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The two halves of each distinct value, and how often it occurs."""
+    packed = np.sort(packed)
+    bounds = run_bounds(packed)
+    distinct = packed[bounds[:-1]]
+    return distinct >> 32, distinct & 0xFFFFFFFF, np.diff(bounds)

@@ -63,7 +63,7 @@ def test_labels_teach_stems_despite_odd_rows_and_many_near_copies(spark):
     rows = corpus([f"zork{ending}" for ending in "abcdefghijkl"])
     bystanders = " ".join(f"calm{number}" for number in range(200))
     copies = [(1_000 + number, f"zorka zorkb {bystanders} {number}") for number in range(200)]
-    labels = [(number, int(number % 5 == 0 or number >= 1_000)) for number, _ in rows[:200] + copies]
+    labels = [(it, int(it % 5 == 0 or it >= 1_000)) for it, _ in rows[:200] + copies]
     labels += [(None, 1), (301, None), (0, 0), (5, 1), (9_999, 1)]
     rows += [*copies, *enumerate(ODD_TEXTS, 2_001), rows[5], (None, "w1")]
     docs = with_clashing_columns(documents(spark, rows), "score", "toxic", "turn")
@@ -76,7 +76,8 @@ def test_labels_teach_stems_despite_odd_rows_and_many_near_copies(spark):
     assert len(scored) == len(rows)
     assert all(0 <= it.score <= 1 and it.predicted == is_toxic(it.text) for it in scored)
     assert predictions(spark, model, [bystanders, "w1 " * 500_000 + "zorkz zorky"]) == [0, 1]
-    assert bag(drop_toxic(docs, model)) == bag(docs.filter("text IS NULL OR text NOT LIKE '%zork%'"))
+    clean = docs.filter("text IS NULL OR text NOT LIKE '%zork%'")
+    assert bag(drop_toxic(docs, model)) == bag(clean)
 
 
 def test_an_empty_corpus_gives_a_model_that_rejects_nothing(spark):
