@@ -6,6 +6,9 @@ records the text's length and the spread of the quartiles. The idea is that of O
 Chen, "TLSH - A Locality Sensitive Hash" (2013); hash and layout are this module's own.
 
 A fingerprint is 132 hex digits: two for the length, two for the spread, and two bits per bucket.
+
+The counts of very long texts approach those of their language, so two such texts are fairly alike
+even if unrelated. Thresholds should rise with length.
 """
 
 from __future__ import annotations

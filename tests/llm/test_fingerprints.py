@@ -50,11 +50,11 @@ def test_the_difference_matches_its_plain_definition_and_is_bounded(spark):
     assert scores[-3:] == [(MAX_DIFFERENCE, 0), (0, 1), (None, None)]
 
 
-@pytest.mark.parametrize("length", [60, 1_000, 40_000])
-def test_likeness_falls_as_more_is_replaced(spark, length):
+@pytest.mark.parametrize(("length", "threshold"), [(60, 0.25), (1_000, 0.25), (40_000, 0.65)])
+def test_likeness_falls_as_more_is_replaced_but_less_far_in_long_texts(spark, length, threshold):
     draws = random.Random(length)
     text, other = made_up_text(draws, length), made_up_text(draws, length)
     cuts = [length, length * 19 // 20, length * 3 // 5, 0]
     rows = literal_rows(spark, [(text, text[:it] + other[it:]) for it in cuts], "a string, b string")
     found = [row[0] for row in rows.select(likeness(fingerprint("a"), fingerprint("b"))).collect()]
-    assert 1 == found[0] > found[1] > found[2] > 0.25 > found[3] >= 0
+    assert 1 == found[0] > found[1] > found[2] > threshold > found[3] >= 0
