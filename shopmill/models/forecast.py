@@ -19,7 +19,6 @@ from shopmill.sources.scratch import materialize
 # Whole weeks, so that a day a year ago has the same weekday.
 _YEAR = 364
 _RECENT = 28
-_YEARS_OF_HISTORY = 3
 
 # Orders added to both sides of a ratio, which pulls it towards 1 when there is little to go on.
 _PRIOR_ORDERS = 100
@@ -28,12 +27,12 @@ _PRIOR_ORDERS = 100
 def forecast_category_orders(
     shop: Shop, start: date, days: int = 28, median: bool = True
 ) -> DataFrame:
-    """``category_id, order_day, actual, forecast`` from ``start`` on, learned from earlier days.
+    """``category_id, order_day, actual, forecast`` from ``start`` on, learned from all earlier days.
 
     The median has the least error on single days, but is zero for a category that sells on few of
     them. Turn it off to get the mean, which can be added up over days.
     """
-    demand = materialize(_daily_demand(shop, start, -_YEARS_OF_HISTORY * _YEAR - _RECENT, days))
+    demand = materialize(_daily_demand(shop, start, days))
     day, orders = F.col("day"), F.col("orders")
     history = demand.filter(day < 0)
     # One row per day of history.
@@ -59,18 +58,20 @@ def forecast_category_orders(
     )
 
 
-def _daily_demand(shop: Shop, start: date, first_day: int, end_day: int) -> DataFrame:
-    """``category_id, day, orders``, with days counted from ``start``."""
-    since, until = (datetime.combine(start, time()) + timedelta(it) for it in (first_day, end_day))
-    ordered_at = F.col("ordered_at")
+def _daily_demand(shop: Shop, start: date, end_day: int) -> DataFrame:
+    """``category_id, day, orders`` before ``end_day``, with days counted from ``start``."""
+    until = datetime.combine(start, time()) + timedelta(end_day)
+    orders = shop["shop_orders"].filter(F.col("ordered_at") < at(until))
+    day = F.datediff(day_of("ordered_at"), F.lit(start)).alias("day")
     return (
         shop["order_lines"]
         .join(shop["products"].dropna(subset="category_id"), "product_id")
-        .select("order_id", "category_id")
-        .distinct()
-        .join(shop["shop_orders"], "order_id")
-        .filter((ordered_at >= at(since)) & (ordered_at < at(until)))
-        .groupBy("category_id", F.datediff(day_of("ordered_at"), F.lit(start)).alias("day"))
+        # An order's categories are gathered before the shuffle, which the next join then reuses.
+        .groupBy("order_id")
+        .agg(F.collect_set("category_id").alias("categories"))
+        .join(orders, "order_id")
+        .select(F.explode("categories").alias("category_id"), day)
+        .groupBy("category_id", "day")
         .agg(F.count("*").alias("orders"))
     )
 
@@ -80,8 +81,7 @@ def _expected_totals(totals: Mapping[int, int], days: int) -> list[float]:
     level = _sum(totals, range(-_RECENT, 0)) / _RECENT
     opening = min(totals, default=0)
     # The same date in earlier years, where the weeks before and after it are on record.
-    then = [-it * _YEAR for it in range(1, _YEARS_OF_HISTORY + 1)]
-    then = [it for it in then if it - _RECENT >= opening and it + days <= 0]
+    then = [it for it in range(-_YEAR, opening + _RECENT - 1, -_YEAR) if it + days <= 0]
     after = sum(_sum(totals, range(it, it + days)) for it in then) * _RECENT / days
     before = sum(_sum(totals, range(it - _RECENT, it)) for it in then)
     weekdays = [_sum(totals, range(it - _YEAR, 0, 7)) for it in range(7)]

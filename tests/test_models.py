@@ -142,3 +142,21 @@ def test_the_forecast_follows_weekdays_and_does_not_look_ahead(spark):
     assert sunday[2] == 0 and 55 <= sunday[3] <= 70
     assert monday[2] == 500 and monday[3] <= 2
     assert [row[2:] for row in unsold] == [(0, 0), (0, 0)]
+
+
+def test_a_fifth_year_of_history_changes_the_forecast(spark):
+    start = datetime(2024, 12, 1)
+
+    def total_forecast(days: list[int]) -> float:
+        shop = make_shop(
+            spark,
+            categories=[{}],
+            products=[{"category_id": 1}],
+            shop_orders=columns(ordered_at=[start + timedelta(day) for day in days]),
+            order_lines=[{"order_id": it + 1, "product_id": 1} for it in range(len(days))],
+        )
+        days_ahead = forecast.forecast_category_orders(shop, start.date(), median=False)
+        return sum(values(days_ahead, "forecast"))
+
+    steady, rush_five_years_ago = list(range(-1_900, 0)), [-5 * 364 + 3] * 200
+    assert total_forecast(steady + rush_five_years_ago) > 1.5 * total_forecast(steady)
