@@ -13,7 +13,7 @@ Pairing everything in an order would cost the square of its size. Three steps av
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmill.operators.components import connected_components
@@ -42,7 +42,7 @@ def products_bought_together(
 def product_families(shop: Shop, min_shared: int = 3, min_lift: int = 5) -> DataFrame:
     """``product_id, family_id, family_size``: groups connected by pairs with a high lift."""
     shared, own = (F.col(name).cast("decimal(19,0)") for name in ("shared_orders", "orders_a"))
-    links = _frequent_pairs(shop["order_lines"], min_shared, BLOCK_SIZE).filter(
+    links = _frequent_pairs(shop["order_lines"], min_shared, BLOCK_SIZE, min_lift).filter(
         shared * F.col("all_orders") >= own * F.col("orders_b") * min_lift
     )
     return connected_components(links, *_PAIR).select(
@@ -52,12 +52,17 @@ def product_families(shop: Shop, min_shared: int = 3, min_lift: int = 5) -> Data
     )
 
 
-def _frequent_pairs(lines: DataFrame, min_shared: int, block_size: int) -> DataFrame:
+def _frequent_pairs(
+    lines: DataFrame, min_shared: int, block_size: int, min_lift: int = 0
+) -> DataFrame:
     items = materialize(lines.select("order_id", "product_id").dropna().distinct())
     sizes = materialize(items.groupBy("order_id").agg(F.count("*").alias("size")))
     big_orders = materialize(sizes.filter(F.col("size") > block_size))
     big_items = materialize(items.join(big_orders, "order_id"))
-    products = materialize(_frequent_products(items, big_items, min_shared))
+    all_orders = sizes.count()
+    # A pair's lift is at most the number of all orders over that of either product's.
+    can_reach_lift = F.col("orders") * min_lift <= all_orders
+    products = materialize(_frequent_products(items, big_items, min_shared).filter(can_reach_lift))
     pairing = (
         items.join(products, "product_id")
         .filter(~F.array_contains("aside.order_id", F.col("order_id")))
@@ -70,7 +75,7 @@ def _frequent_pairs(lines: DataFrame, min_shared: int, block_size: int) -> DataF
     return (
         _add_orders_set_aside(candidates, big_items, min_shared)
         .filter(F.col("shared_orders") >= min_shared)
-        .withColumn("all_orders", F.lit(sizes.count()).cast("bigint"))
+        .withColumn("all_orders", F.lit(all_orders).cast("bigint"))
     )
 
 
@@ -95,28 +100,33 @@ def _frequent_products(items: DataFrame, big_items: DataFrame, min_shared: int)
 def _count_pairs(items: DataFrame, block_size: int) -> DataFrame:
     """``product_a, product_b, paired``. Items have their order's ``size`` if it is big."""
     block_count = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
-    block = F.pmod(F.xxhash64("product_id"), F.col("blocks")).alias("block")
+    block, against = F.col("block"), F.col("against")
     blocks = (
-        items.withColumn("blocks", block_count)
-        .groupBy("order_id", "blocks", block)
+        items.select("order_id", "product_id", block_count.alias("blocks"))
+        .withColumn("block", F.pmod(F.xxhash64("product_id"), F.col("blocks")))
+        # Without this, Spark would keep the join's partitioning and a whole order in one task.
+        .repartition("order_id", "block")
+        .groupBy("order_id", "blocks", "block")
         .agg(F.collect_list("product_id").alias("products"))
     )
-    whole = blocks.filter(F.col("blocks") == 1).selectExpr("products", "products AS others")
-    # Spark underestimates the size of exploded rows; the hint keeps it from broadcasting them.
-    cut = blocks.filter(F.col("blocks") > 1).select(
-        "order_id", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "products"
-    )
-    tiles = cut.toDF("order_id", "row", "column", "products").join(
-        cut.toDF("order_id", "column", "row", "others").hint("merge"), ["order_id", "row", "column"]
-    )
-    return (
-        whole.unionByName(tiles.select("products", "others"))
-        .select(F.explode("products").alias("product_a"), "others")
-        .select("product_a", F.explode("others").alias("product_b"))
-        .filter(F.col("product_a") < F.col("product_b"))
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("paired"))
+    # One tile for each two different blocks of an order. A side is missing if its block is empty.
+    tiles = (
+        blocks.filter(F.col("blocks") > 1)
+        .withColumn("against", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .filter(block != against)
+        .groupBy("order_id", F.least(block, against), F.greatest(block, against))
+        .agg(F.collect_list("products").alias("sides"))
     )
+    within = _combine(blocks, F.col("products"), F.col("products")).filter("one < other")
+    across = _combine(tiles, F.get("sides", 0), F.get("sides", 1))
+    ends = [F.least("one", "other").alias("product_a"), F.greatest("one", "other").alias("product_b")]
+    return within.union(across).groupBy(*ends).agg(F.count("*").alias("paired"))
+
+
+def _combine(rows: DataFrame, some: Column, others: Column) -> DataFrame:
+    """``one, other`` for each product of one bounded list with each of another."""
+    listed = rows.select(F.explode(some).alias("one"), others.alias("others"))
+    return listed.select("one", F.explode("others").alias("other"))
 
 
 def _add_orders_set_aside(

@@ -33,6 +33,16 @@ def test_two_huge_orders_count_without_being_paired(spark):
     assert tuples(counts) == [(3, 50_000)]
 
 
+def test_four_huge_overlapping_orders_are_paired_exactly(spark):
+    spans = [range(start, start + 600) for start in (0, 200, 400, 500)]
+    rows = [(order, product) for order, span in enumerate(spans) for product in span]
+    shop = {"order_lines": literal_rows(spark, rows, "order_id bigint, product_id bigint")}
+    shared = Counter(pair for span in spans for pair in combinations(span, 2))
+    expected = sorted((*pair, count) for pair, count in shared.items() if count >= 3)
+    pairs = products_bought_together(shop)
+    assert tuples(pairs, "product_a", "product_b", "shared_orders") == expected
+
+
 def test_components_span_long_paths_hubs_and_cycles(spark):
     path = random.Random(0).sample(range(300), 300)
     links = list(zip(path, path[1:], strict=False))

@@ -88,3 +88,11 @@ def test_lines_are_not_shuffled_when_no_order_is_cancelled(spark, sample_dir, ca
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
         plan = plan_of(delete_cancelled_lines(shop).replace["order_lines"], capsys)
     assert "hashpartitioning" not in plan
+
+
+def test_a_hot_order_is_split_into_blocks_whatever_the_session_says(spark, small_dir, capsys):
+    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.forceOptimizeSkewedJoin": False}):
+        plan = plan_of(insights.products_bought_together(spark, small_dir), capsys)
+    gathering = re.findall(r"partial_collect_list\(product_id.*\n.*?- (.*)", plan)
+    assert gathering
+    assert all(re.match(r"Exchange hashpartitioning\(order_id\S+ block#", it) for it in gathering)
