@@ -4,10 +4,13 @@ A batch wins if no earlier *winning* batch claims one of its values: of [A], [A,
 first and the third win. Each decision can so depend on a chain of any length, and a plain loop of
 joins would need one pass per link.
 
-Instead, the claims are sorted by batch into ranges of fixed size, and a task follows the chains
-inside its range in one sweep. What depends on an earlier range is left for the next pass. Every
-pass settles at least the first range, so the number of passes is limited by the number of ranges,
-not by the length of a chain; resent and repeated batches take one or two.
+1. Claims that only one batch makes are dropped, and claims made by the same batches become one.
+2. Joins settle every batch that is first on all its claims, and its rivals. That is all it takes
+   for batches that were sent again.
+3. What remains falls into components of batches that dispute with each other. A task follows the
+   chains of whole components in a single sweep.
+4. A component too large for a task is sorted into ranges. What depends on an earlier range is left
+   for the next pass, and every pass settles at least one range.
 """
 
 from __future__ import annotations
@@ -16,11 +19,14 @@ from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopmill.operators.components import star_edges
 from shopmill.operators.joins import join_summary, union_all
 from shopmill.sources.scratch import materialize
 
@@ -33,6 +39,75 @@ CLAIMS_PER_RANGE = 500_000
 
 def losing_batches(claims: DataFrame, claims_per_range: int = CLAIMS_PER_RANGE) -> DataFrame:
     """The ``batch`` of each loser, given distinct, non-null ``batch, claim`` rows."""
+    claims = _disputed(materialize(claims))
+    beaten = _rivals_of_sure_winners(claims)
+    rest = _disputed(claims.join(beaten, "batch", "left_anti"))
+    remaining = rest.count()
+    if not remaining:
+        return beaten
+    if remaining <= claims_per_range:
+        return beaten.union(_sweep_components(rest.withColumn("component", F.lit(0)), 1))
+    rest = _with_components(rest)
+    is_oversized = F.col("component_claims") > claims_per_range
+    swept = _sweep_components(rest.filter(~is_oversized), remaining // claims_per_range + 1)
+    oversized = rest.filter(is_oversized).select("batch", "claim")
+    in_passes = [] if oversized.isEmpty() else [_losers_in_passes(oversized, claims_per_range)]
+    return union_all([beaten, swept, *in_passes])
+
+
+def _disputed(claims: DataFrame) -> DataFrame:
+    """``batch, claim, first_batch`` for one claim of each set of two or more rival batches."""
+    claims = claims.select("batch", "claim")
+    # A set of batches is known by its size, its first batch and 128 bits of hash.
+    hashes = [F.bit_xor(F.xxhash64(F.lit(it), "batch")).alias(f"hash_{it}") for it in range(2)]
+    disputes = (
+        claims.groupBy("claim")
+        .agg(F.count("*").alias("rivals"), F.min("batch").alias("first_batch"), *hashes)
+        .filter(F.col("rivals") > 1)
+        .groupBy("rivals", "first_batch", "hash_0", "hash_1")
+        .agg(F.min("claim").alias("claim"))
+    )
+    return materialize(join_summary(claims, disputes.select("claim", "first_batch"), ["claim"]))
+
+
+def _rivals_of_sure_winners(claims: DataFrame) -> DataFrame:
+    """The batches that come after one which is first on all of its own claims."""
+    later = claims.filter(F.col("batch") > F.col("first_batch"))
+    unsure = later.select(F.col("batch").alias("first_batch")).distinct()
+    return materialize(
+        join_summary(later, unsure, ["first_batch"], "left_anti").select("batch").distinct()
+    )
+
+
+def _with_components(claims: DataFrame) -> DataFrame:
+    """Add each batch's ``component`` and the number of ``component_claims``."""
+    stars = star_edges(claims, "batch", "first_batch").toDF("batch", "component")
+    placed = claims.join(stars, "batch", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "batch"))
+    sizes = placed.groupBy("component").agg(F.count("*").alias("component_claims"))
+    return materialize(join_summary(placed, sizes, ["component"]))
+
+
+def _sweep_components(claims: DataFrame, tasks: int) -> DataFrame:
+    """The losers, where each task has whole components."""
+
+    def sweep(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (blocks := list(blocks)):
+            return
+        batches, names = pa.concat_batches(blocks).columns
+        numbered, runs = names.dictionary_encode(), pc.run_end_encode(batches)
+        is_taken, loses = np.zeros(len(numbered.dictionary), bool), []
+        for own in np.split(numbered.indices.to_numpy(), runs.run_ends.to_numpy()[:-1]):
+            loses.append(bool(is_taken[own].any()))
+            if not loses[-1]:
+                is_taken[own] = True
+        yield pa.record_batch({"batch": runs.values.filter(loses)})
+
+    dealt = claims.repartition(tasks, "component").sortWithinPartitions("batch")
+    return dealt.select(F.col("batch").cast("bigint"), "claim").mapInArrow(sweep, "batch bigint")
+
+
+def _losers_in_passes(claims: DataFrame, claims_per_range: int) -> DataFrame:
     losers = []
     while True:
         claims = materialize(claims)

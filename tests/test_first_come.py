@@ -44,3 +44,16 @@ def test_a_long_chain_takes_about_one_pass_per_range(spark, monkeypatch):
     batches = {it: {it, it + 1} for it in range(5000)}
     assert losers_on_spark(spark, batches) == list(range(1, 5000, 2))
     assert len(passes) <= 10
+
+
+def test_resent_batches_are_settled_without_python(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", None)
+    chunks = [set(range(start, start + 500)) for start in (0, 500, 1000)]
+    batches = dict(enumerate([*chunks, chunks[0], chunks[2] - {1000}, chunks[0] | {"new"}, {"new"}]))
+    assert losers_on_spark(spark, batches) == [3, 4, 5]
+
+
+def test_independent_chains_finish_in_one_sweep(spark, monkeypatch):
+    monkeypatch.setattr(first_come, "_sweep_ranges", None)
+    batches = {it: {it, it + 20} for it in range(400)}
+    assert losers_on_spark(spark, batches) == losers_one_by_one(batches)
