@@ -1,3 +1,3 @@
 """Order analytics, table changes, quality checks and data loading for an online shop, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

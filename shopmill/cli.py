@@ -19,7 +19,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmill import plans, streaming
-from shopmill.plans.load_text import append_text
+from shopmill.plans.load_text import append_file
 from shopmill.plans.populate import populate
 from shopmill.schema import STORED, TABLES
 from shopmill.session import build_session
@@ -65,11 +65,11 @@ def build_parser() -> argparse.ArgumentParser:
     )
     _add_options(command, populate, after="profile")
 
-    command = add_command("append", _append, append_text)
+    command = add_command("append", _append, append_file)
     command.add_argument("store_dir", help="the store; it is created if need be")
     command.add_argument("table", choices=[table.name for table in STORED])
     command.add_argument("path", help="a file or folder of tab-separated text")
-    _add_options(command, append_text, after="path")
+    _add_options(command, append_file, after="path")
 
     command = add_command("sql", _sql, _sql)
     _add_input_and_result(command)
@@ -107,7 +107,7 @@ def _populate(spark: SparkSession, store_dir: str, **options) -> None:
 
 
 def _append(spark: SparkSession, store_dir: str, table: str, **options) -> None:
-    added = append_text(Store(spark, store_dir), TABLES[table], **options)
+    added = append_file(Store(spark, store_dir), TABLES[table], **options)
     print(f"added {added.count():,} rows to {table}")
 
 

@@ -57,13 +57,20 @@ def clean_text(value: Column) -> Column:
     return F.translate(value, "\t\n\r\\", "   ")
 
 
-def render_line(table: Table, columns: Sequence[str]) -> Column:
-    """The given columns of a row as one line of load text."""
+def escape_text(value: Column) -> Column:
+    """Text that is safe in a field and can be had back exactly with ``url_decode``."""
+    for character in "%+\t\n\r\\":
+        value = F.replace(value, F.lit(character), F.lit(f"%{ord(character):02X}"))
+    return value
+
+
+def render_line(table: Table, columns: Sequence[str], escaped: bool = False) -> Column:
+    """The given columns of a row as one line of load text, with text cleaned or ``escaped``."""
 
     def render(field: Field) -> Column:
         value = F.col(field.name)
         if field.type == "string":
-            return clean_text(value)
+            return escape_text(value) if escaped else clean_text(value)
         return time_text(value) if field.type == TIME else value.cast("string")
 
     fields = [F.coalesce(render(table.field(name)), F.lit(NULL_FIELD)) for name in columns]

@@ -41,7 +41,7 @@ def deactivate_non_buyers(shop: Shop, strict: bool = True) -> Change:
     An order without a user could be anyone's, so in strict mode it protects everybody. The report
     shows both modes: ``user_id, was_active, is_active, is_active_lenient``.
     """
-    users = flag_unreferenced(shop["users"], shop["shop_orders"], "user_id")
+    users, can_be_sure = flag_unreferenced(shop["users"], shop["shop_orders"], "user_id")
     certain, likely = F.col("unreferenced_strict"), F.col("unreferenced")
     report = users.select(
         "user_id",
@@ -49,5 +49,7 @@ def deactivate_non_buyers(shop: Shop, strict: bool = True) -> Change:
         (F.col("is_active") & ~certain).alias("is_active"),
         (F.col("is_active") & ~likely).alias("is_active_lenient"),
     )
+    if strict and not can_be_sure:
+        return Change(report=report)
     change = update(USERS, users, "is_active", F.lit(False), certain if strict else likely)
     return replace(change, report=report)

@@ -47,8 +47,18 @@ def decide_batches(rows: DataFrame, table: Table, shop: Shop) -> DataFrame:
 
 
 def refused_batches(verdicts: DataFrame) -> DataFrame:
-    """``batch, outcome`` of the batches that do not load."""
-    return materialize(verdicts.filter(F.col("outcome") != LOADED).select("batch", "outcome"))
+    """``batch, outcome`` of the batches that do not load.
+
+    If there are none, the plan says so, and Spark leaves out every join with it.
+    """
+    refused = verdicts.filter(F.col("outcome") != LOADED).select("batch", "outcome")
+    return refused.limit(0) if refused.isEmpty() else materialize(refused)
+
+
+def decide_lines(conformed_lines: DataFrame, table: Table, shop: Shop) -> DataFrame:
+    """``decide_rows`` for load lines, whose ``line_id`` becomes their ``arrival``."""
+    rows = conformed_lines.withColumn("arrival", F.col("line.line_id")).drop("line")
+    return materialize(decide_rows(rows, table, shop))
 
 
 def decide_rows(rows: DataFrame, table: Table, shop: Shop) -> DataFrame:

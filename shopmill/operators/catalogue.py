@@ -8,15 +8,15 @@ from collections.abc import Mapping
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.change import Change, ChangeRefused, refuse_if_any, update
 from shopmill.functions import rules
 from shopmill.functions.times import at, years_before
-from shopmill.operators.conform import is_sound, rejects_of, screen
+from shopmill.operators.conform import as_table, is_sound, rejects_of, screen
 from shopmill.operators.inserts import insert_rows
-from shopmill.operators.joins import distinct_keys, flag_matches, flag_unreferenced, join_summary
+from shopmill.operators.joins import distinct_keys, flag_matches, flag_unreferenced, union_all
 from shopmill.operators.ordering import with_new_keys
 from shopmill.schema import ARCHIVED_PRODUCTS, CATEGORIES, PRODUCTS, Shop
 from shopmill.session import literal_rows
@@ -24,15 +24,34 @@ from shopmill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+REJECTED_CATEGORIES = "rejected_categories"
 REJECTED_DELIVERIES = "rejected_deliveries"
 
+# The categories that the shop must always offer.
+STANDING_CATEGORIES = {
+    "Gaming": "Video game accessories and consoles",
+    "Office": "Furniture and stationery",
+}
 
-def add_categories(shop: Shop, descriptions: Mapping[str, str], as_of: datetime) -> Change:
-    """Add categories, given as name to description, unless that exact name exists."""
-    listed = [(position, *entry) for position, entry in enumerate(descriptions.items())]
+
+def add_categories(
+    shop: Shop, descriptions: Mapping[str, str], as_of: datetime, more: DataFrame | None = None
+) -> Change:
+    """Add the first offer of each category name that does not exist yet, compared exactly.
+
+    The offers are those given as name to description, and then the rows of ``more`` in the order of
+    their own ``category_id``. With ``more``, unfit offers go to ``rejected_categories``.
+    """
     spark = shop["categories"].sparkSession
-    rows = literal_rows(spark, listed, "position int, name string, description string")
-    return insert_rows(shop, CATEGORIES, rows, "position", as_of)
+    listed = [(position, *entry) for position, entry in enumerate(descriptions.items())]
+    sources = [literal_rows(spark, listed, "category_id bigint, name string, description string")]
+    sources += [] if more is None else [more]
+    offers = union_all(
+        rows.select(F.struct(F.lit(number), "category_id").alias("offer"), "name", "description")
+        for number, rows in enumerate(sources)
+    )
+    quarantine = None if more is None else REJECTED_CATEGORIES
+    return insert_rows(shop, CATEGORIES, offers, "offer", as_of, quarantine)
 
 
 def insert_missing_products(shop: Shop, feed: DataFrame, as_of: datetime) -> Change:
@@ -44,36 +63,40 @@ def upsert_stock(shop: Shop, feed: DataFrame, as_of: datetime) -> Change:
     """Merge deliveries: a new sku becomes a product, and a known one gains the delivered units.
 
     The first valid delivery of a new sku sets its name, price and category. Every delivered product
-    is dated ``as_of``. Rather than lose a delivery, stock is widened to 64 bits if it outgrows 32.
-    The report has ``sku, is_new, deliveries``, which counts the accepted feed rows.
+    is dated ``as_of``. Sums of deliveries can outgrow 32 bits, so the new table's stock has 64. The
+    report has ``sku, is_new, deliveries``, which counts the accepted feed rows.
     """
-    screened = materialize(screen(feed.distinct(), PRODUCTS, shop))
-    per_sku = materialize(
-        screened.filter(is_sound())
+    products, screened = shop["products"], materialize(screen(feed.distinct(), PRODUCTS, shop))
+    accepted = screened.filter(is_sound())
+    # Should the catalogue list a sku twice, the older entry gets the units, so none count double.
+    known = (
+        products.join(distinct_keys(accepted, "sku"), "sku", "left_semi")
         .groupBy("sku")
+        .agg(F.min("product_id").alias("product_id"))
+    )
+    per_sku = materialize(
+        accepted.groupBy("sku")
         .agg(
             F.min(F.struct("feed_id", "category_id", "name", "price")).alias("first"),
             F.sum("stock").alias("units"),
             F.count("*").alias("deliveries"),
         )
+        .join(known, "sku", "left")
     )
-    # Should the catalogue list a sku twice, the older entry gets the units, so none count double.
-    seniority = F.row_number().over(Window.partitionBy("sku").orderBy("product_id"))
-    known = materialize(
-        join_summary(shop["products"], per_sku.drop("first"), ["sku"])
-        .withColumns({"seniority": seniority, "stock": F.col("stock") + F.col("units")})
-        .filter(F.col("seniority") == 1)
-    )
-    unknown = per_sku.join(known, "sku", "left_anti").select(
-        "sku", "first.*", "deliveries", F.col("units").alias("stock")
-    )
-    new = with_new_keys(unknown, ["feed_id"], shop, PRODUCTS)
-    delivered = known.unionByName(new, allowMissingColumns=True).withColumn("created_at", at(as_of))
+    is_new, units, now = F.isnull("product_id"), F.col("units"), at(as_of)
+    unknown = per_sku.filter(is_new).select("sku", "first.*", units.alias("stock"))
+    new = as_table(with_new_keys(unknown, ["feed_id"], shop, PRODUCTS), PRODUCTS, as_of)
+    delivered = products.join(per_sku.select("product_id", units), "product_id", "left")
+    booked = {
+        "stock": F.col("stock") + F.zeroifnull(units),
+        "created_at": F.when(units.isNull(), F.col("created_at")).otherwise(now),
+    }
+    is_redated = units.isNotNull() & ~F.col("created_at").eqNullSafe(now)
     return Change(
-        merge={"products": _narrow_stock_if_it_fits(delivered.select(PRODUCTS.columns))},
+        replace={"products": delivered.withColumns(booked).select(PRODUCTS.columns).union(new)},
         append={REJECTED_DELIVERIES: rejects_of(screened)},
-        report=delivered.select("sku", F.col("feed_id").isNotNull().alias("is_new"), "deliveries"),
-        updated=known.filter((F.col("units") > 0) | ~F.col("created_at").eqNullSafe(at(as_of))),
+        report=per_sku.select("sku", is_new.alias("is_new"), "deliveries"),
+        updated=delivered.filter((units > 0) | is_redated),
     )
 
 
@@ -108,14 +131,15 @@ def delete_empty_categories(shop: Shop, strict: bool = True) -> Change:
     A product without a category could belong to any, so in strict mode it protects them all. The
     report shows both modes: ``category_id, name, deleted, deleted_lenient``.
     """
-    categories = flag_unreferenced(
-        shop["categories"], shop["products"], "category_id"
-    ).withColumnsRenamed({"unreferenced_strict": "deleted", "unreferenced": "deleted_lenient"})
-    kept = categories.filter(~F.col("deleted" if strict else "deleted_lenient"))
-    return Change(
-        replace={"categories": kept.select(CATEGORIES.columns)},
-        report=categories.select("category_id", "name", "deleted", "deleted_lenient"),
+    categories, can_be_sure = flag_unreferenced(shop["categories"], shop["products"], "category_id")
+    categories = categories.withColumnsRenamed(
+        {"unreferenced_strict": "deleted", "unreferenced": "deleted_lenient"}
     )
+    report = categories.select("category_id", "name", "deleted", "deleted_lenient")
+    if strict and not can_be_sure:
+        return Change(report=report)
+    kept = categories.filter(~F.col("deleted" if strict else "deleted_lenient"))
+    return Change(replace={"categories": kept.select(CATEGORIES.columns)}, report=report)
 
 
 def archive_products(shop: Shop, as_of: datetime, years: int = 2, strict: bool = True) -> Change:
@@ -176,6 +200,7 @@ def compare_products(before: DataFrame, after: DataFrame) -> DataFrame:
     return (
         new.join(old, "product_id", "left")
         .select(
+            "product_id",
             "new.sku",
             F.when(existed, "updated").otherwise("inserted").alias("change_kind"),
             F.col("old.price").alias("old_price"),
@@ -186,9 +211,3 @@ def compare_products(before: DataFrame, after: DataFrame) -> DataFrame:
         )
         .filter(~F.col("changed_columns").eqNullSafe(""))
     )
-
-
-def _narrow_stock_if_it_fits(products: DataFrame) -> DataFrame:
-    narrow = rules.fitted(F.col("stock"), PRODUCTS.field("stock"))
-    all_fit = products.filter(narrow.isNull()).isEmpty()
-    return products.withColumn("stock", narrow) if all_fit else products

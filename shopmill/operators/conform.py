@@ -67,16 +67,21 @@ def check_stored(rows: DataFrame, table: Table) -> DataFrame:
     return _fit_and_check(rows, table.fields, _row_faults(table, table.fields))
 
 
-def conform_lines(lines: DataFrame, table: Table, fields: Sequence[str] = ()) -> DataFrame:
+def conform_lines(
+    lines: DataFrame, table: Table, fields: Sequence[str] = (), escaped: bool = False
+) -> DataFrame:
     """Read, fit and check load lines for one table; ``row_no`` becomes the key.
 
     The result has the key, the typed ``fields`` (by default the table's load fields), ``faults``
-    and ``line``, a struct with all columns of the line as it came.
+    and ``line``, a struct with all columns of the line as it came. ``escaped`` text is decoded.
     """
     supplied = _supplied_fields(table, fields or table.load_fields)
     faults = _row_faults(table, supplied, from_text=True)
     faults = F.when(F.col(_WELL_FORMATTED), faults).otherwise(FORMAT_FAULT)
     texts = _split_fields(lines, table, supplied)
+    if escaped:
+        names = [field.name for field in supplied if field.type == "string"]
+        texts = texts.withColumns({name: F.url_decode(name) for name in names})
     return _fit_and_check(texts, supplied, faults).drop(_WELL_FORMATTED)
 
 

@@ -14,6 +14,7 @@ from shopmill.operators.conform import FAULTS, conform, fill_omitted, is_sound,
 from shopmill.operators.joins import distinct_keys
 from shopmill.operators.ordering import with_new_keys
 from shopmill.schema import Field, Shop, Table
+from shopmill.sources.scratch import materialize
 
 
 def insert_rows(
@@ -30,7 +31,7 @@ def insert_rows(
     table. A row whose unique value is stored, or came earlier, is a ``duplicate`` and is skipped.
     The report has ``arrival``, ``outcome`` and, for ``inserted`` rows, all columns as stored.
     """
-    screened = screen(rows, table, shop)
+    screened = materialize(screen(rows, table, shop))
     sound = fill_omitted(screened.filter(is_sound()), table, as_of)
     fresh = sound.select(arrival, *table.columns[1:])
     for field in table.unique_fields[1:]:
@@ -64,7 +65,7 @@ def insert_batches(
     report has ``batch``, ``row_count``, the ``outcome`` of ``decide_batches`` and ``first_key``.
     """
     given = rows.withColumns({"given": F.struct(*rows.columns), "batch": F.col(batch)})
-    conformed = conform(given, table)
+    conformed = materialize(conform(given, table))
     verdicts = decide_batches(conformed, table, shop)
     refusals = refused_batches(verdicts)
     admitted = fill_omitted(conformed.join(refusals, "batch", "left_anti"), table, as_of)

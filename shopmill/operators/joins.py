@@ -44,16 +44,18 @@ def join_summary(
     return rows.join(summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def flag_unreferenced(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+def flag_unreferenced(parents: DataFrame, children: DataFrame, key: str) -> tuple[DataFrame, bool]:
     """Add ``unreferenced``, true if no child names the parent, and ``unreferenced_strict``.
 
     The strict flag follows SQL's ``NOT IN``: one child with a null key makes it false everywhere.
-    Spark's own ``NOT IN`` would broadcast all the children, however many there are.
+    Spark's own ``NOT IN`` would broadcast all the children, however many there are. Also returns
+    whether the strict flag can be true at all.
     """
     no_nulls = children.filter(F.col(key).isNull()).isEmpty()
     unreferenced = ~F.col("referenced")
-    return (
+    flagged = (
         flag_matches(parents, distinct_keys(children, key), key, "referenced")
         .withColumns({"unreferenced": unreferenced, "unreferenced_strict": unreferenced & no_nulls})
         .drop("referenced")
     )
+    return flagged, no_nulls

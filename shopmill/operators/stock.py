@@ -20,6 +20,21 @@ PURCHASE_OUTCOMES = "purchase_outcomes"
 STOCK_EDIT_VIOLATIONS = "stock_edit_violations"
 
 
+def with_declared_stock(rows: DataFrame, *columns: str) -> DataFrame:
+    """Stock levels in 32 bits, as jobs report them whether or not deliveries widened the table.
+
+    A level beyond that is reported as null; the stored table keeps it.
+    """
+    return rows.withColumns({name: F.col(name).try_cast("int") for name in columns or ["stock"]})
+
+
+def unanswered(shop: Shop, requests: DataFrame) -> DataFrame:
+    """The requests that are not yet in the shop's ``purchase_outcomes``."""
+    if PURCHASE_OUTCOMES not in shop:
+        return requests
+    return requests.join(shop[PURCHASE_OUTCOMES], "request_id", "left_anti")
+
+
 def apply_purchases(
     shop: Shop, requests: DataFrame, as_of: datetime, first_order_id: int | None = None
 ) -> Change:
@@ -32,36 +47,38 @@ def apply_purchases(
     """
     oldest_first = [F.asc_nulls_last("requested_at"), F.col("request_id")]
     stock = F.col("stock")
-    queue = flag_matches(requests.distinct(), shop["users"], "user_id", "known_user").join(
+    asked = flag_matches(requests.distinct(), shop["users"], "user_id", "known_user").join(
         shop["products"].select("product_id", "stock"), "product_id", "left"
     )
-    queue = ordering.running_totals(
-        queue, oldest_first, {"turn": F.col("known_user").cast("int")}, group_by=["product_id"]
-    )
     refusals = {
         "unknown_user": ~F.col("known_user"),
         "unknown_product": stock.isNull(),
-        "out_of_stock": F.col("turn") > stock,
+        "out_of_stock": stock < 1,
     }
-    decided = materialize(
-        queue.select(
-            *PURCHASE_REQUESTS.columns,
-            first_true(refusals, otherwise="accepted").alias("outcome"),
-            (stock - F.col("turn")).alias("stock_after"),
-        )
+    asked = materialize(
+        asked.select(*PURCHASE_REQUESTS.columns, stock, first_true(refusals).alias("outcome"))
     )
-    served = F.col("outcome") == "accepted"
-    stock_type = shop["products"].schema["stock"].dataType
+    hopeful, turn = F.isnull("outcome"), F.col("turn")
+    queue = ordering.running_totals(
+        asked.filter(hopeful), oldest_first, {"turn": F.lit(1)}, group_by=["product_id"]
+    )
+    decisions = {
+        "outcome": first_true({"out_of_stock": turn > stock}, otherwise="accepted"),
+        "stock_after": F.when(turn <= stock, stock - turn),
+    }
+    decided, served = materialize(queue.withColumns(decisions)), F.col("outcome") == "accepted"
     start = ordering.next_key(shop, ORDERS) if first_order_id is None else first_order_id
     accepted = ordering.number_rows(decided.filter(served), oldest_first, "order_id", start)
-    accepted = accepted.withColumn("stock_after", F.col("stock_after").cast(stock_type))
-    refused = decided.filter(~served).drop("stock_after")
-    outcomes = accepted.unionByName(refused, allowMissingColumns=True)
-    left = accepted.groupBy("product_id").agg(F.min("stock_after").alias("stock"))
-    sold = shop["products"].drop("stock").join(left, "product_id").select(PRODUCTS.columns)
+    outcomes = accepted.drop("stock")
+    for refused in (decided.filter(~served), asked.filter(~hopeful)):
+        outcomes = outcomes.unionByName(refused.drop("stock"), allowMissingColumns=True)
+    stock_type = shop["products"].schema["stock"].dataType
+    left = accepted.groupBy("product_id").agg(F.min("stock_after").cast(stock_type).alias("left"))
+    products = shop["products"].join(left, "product_id", "left")
+    products = products.withColumn("stock", F.coalesce("left", stock)).select(PRODUCTS.columns)
     orders = as_table(accepted.withColumn("status", F.lit(PAID)), ORDERS, as_of)
     return Change(
-        merge={"products": sold},
+        replace={"products": products},
         append={"shop_orders": orders, PURCHASE_OUTCOMES: outcomes},
         report=outcomes,
     )

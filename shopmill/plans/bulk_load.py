@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.change import Change
-from shopmill.operators.admission import LOADED, decide_batches, decide_rows, refused_batches
+from shopmill.operators.admission import LOADED, decide_batches, decide_lines, refused_batches
 from shopmill.operators.conform import FAULTS, as_table, conform_lines, lines_for
 from shopmill.operators.joins import union_all
 from shopmill.operators.statistics import table_stats
@@ -97,22 +97,26 @@ def bulk_load_quarantine(
     The other lines, children of rejected parents among them, go to ``load_quarantine``.
     """
     lines = read_load_lines(spark, data_dir, keyed)
+    return load_lines(output_store(spark, out_dir), lines, as_of)
+
+
+def load_lines(store: Store, lines: DataFrame, as_of: datetime, backup: bool = False) -> DataFrame:
+    """Replace the shop, in one commit, with the sound lines of load text or of a ``backup``."""
 
     def load(table: Table) -> DataFrame:
-        rows = conform_lines(lines_for(lines, table), table)
-        rows = rows.withColumn("arrival", F.col("line.line_id")).drop("line")
-        decided = materialize(decide_rows(rows, table, draft))
-        loaded = decided.filter(F.col("outcome") == LOADED)
-        draft.replace(table.name, as_table(loaded, table, as_of))
+        fields = table.backup_fields if backup else table.load_fields
+        rows = conform_lines(lines_for(lines, table), table, fields, escaped=backup)
+        decided = decide_lines(rows, table, draft)
+        draft.replace(table.name, as_table(decided.filter(F.col("outcome") == LOADED), table, as_of))
         outcomes = decided.select("arrival", F.lit(table.name), "outcome", FAULTS)
         return outcomes.toDF("line_id", "table_name", "outcome", FAULTS)
 
-    with output_store(spark, out_dir).transaction("bulk_load_quarantine") as draft:
+    with store.transaction("load line by line") as draft:
         _forget_earlier_load(draft)
-        outcomes = union_all(it for level in LEVELS for it in map_side_by_side(spark, load, level))
-        rejected = outcomes.filter(F.col("outcome") != LOADED)
+        decided = [it for level in LEVELS for it in map_side_by_side(store.spark, load, level)]
+        rejected = union_all(decided).filter(F.col("outcome") != LOADED)
         draft.replace(QUARANTINE, lines.join(rejected, ["line_id", "table_name"]))
-    return outcomes.drop(FAULTS)
+    return union_all(decided).drop(FAULTS)
 
 
 def load_chunks(
@@ -127,23 +131,25 @@ def load_chunks(
 
     Each commit holds the rows of some chunks together with their entries in ``load_ledger`` and,
     for rejected ones, their lines in ``load_quarantine``. A call with the lines and ``load_id`` of
-    the store's last load resumes it; any other call first empties the shop.
+    the store's last load resumes it; any other call empties the shop with its first commit.
 
     Args:
         commits_per_table: more commits mean less work to repeat after a failure.
         stop_after: the number of commits after which to pause the load.
     """
-    if load_id is not None and store.current.marks.get(_CURRENT_LOAD) == load_id:
+    is_new = load_id is None or store.current.marks.get(_CURRENT_LOAD) != load_id
+    if not is_new:
         lines = _not_yet_decided(lines, store.current[LEDGER.name])
-    else:
-        with store.transaction("start a bulk load") as draft:
-            _forget_earlier_load(draft)
-            draft.create(LEDGER)
-            draft.marks[_CURRENT_LOAD] = load_id
-    for portion in islice(_portions(lines, commits_per_table), stop_after):
-        with scratch_scope(store.spark):
-            runs = [partial(_load_run, store.current, *run, as_of) for run in portion]
-            store.commit("load chunks", _gathered(run_side_by_side(store.spark, runs)))
+    # A new load without any lines still needs one commit, to empty the shop.
+    portions = list(islice(_portions(lines, commits_per_table), stop_after)) or [[]] * is_new
+    for number, portion in enumerate(portions):
+        with scratch_scope(store.spark), store.transaction("load chunks") as draft:
+            if is_new and number == 0:
+                _forget_earlier_load(draft)
+                draft.create(LEDGER)
+                draft.marks[_CURRENT_LOAD] = load_id
+            runs = [partial(_load_run, draft, *run, as_of) for run in portion]
+            draft.apply(_gathered(run_side_by_side(store.spark, runs)))
     return store.current[LEDGER.name]
 
 
@@ -164,8 +170,11 @@ def _not_yet_decided(lines: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def _portions(lines: DataFrame, parts: int) -> Iterator[list[tuple[Table, DataFrame]]]:
     """The lines of each commit: a run of chunks from each table of one level."""
+    names = lines.filter(F.col("table_name").isin([it.name for it in STORED])).select("table_name")
+    present = {row[0] for row in names.distinct().collect()}
     for level in LEVELS:
-        for runs in zip_longest(*(_runs_of_chunks(lines, table, parts) for table in level)):
+        tables = [table for table in level if table.name in present]
+        for runs in zip_longest(*(_runs_of_chunks(lines, table, parts) for table in tables)):
             yield [run for run in runs if run is not None]
 
 
@@ -175,7 +184,7 @@ def _runs_of_chunks(
     """A table's lines in up to ``parts`` runs of whole chunks and similar size, lowest first."""
     rest, chunk = lines_for(lines, table), F.col("chunk_id")
     for parts_left in range(parts, 0, -1):
-        if rest.isEmpty():
+        if parts_left < parts and rest.isEmpty():
             return
         run = rest
         if parts_left > 1:

@@ -4,16 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import suppress
-from datetime import datetime, timedelta
+from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.change import Change, ChangeRefused, refuse_if_any
-from shopmill.operators import accounts, billing, catalogue, orders, statistics, stock, validation
-from shopmill.operators.joins import distinct_keys, union_all
+from shopmill.operators import (
+    accounts,
+    billing,
+    catalogue,
+    merging,
+    orders,
+    statistics,
+    stock,
+    validation,
+)
+from shopmill.operators.joins import union_all
+from shopmill.operators.stock import with_declared_stock
 from shopmill.plans import AS_OF
 from shopmill.schema import STORED, TABLES
+from shopmill.session import listed_keys
 from shopmill.sources.store import Store, open_store, output_store, read_shop
 
 
@@ -40,18 +52,27 @@ def load_signup_batches(
 
 
 def log_inactive_users(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    as_of: datetime = AS_OF + timedelta(days=1),
-    days: int = 2,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Append an audit entry for every inactive user; returns the whole log."""
+    store = open_store(spark, data_dir, out_dir)
+    shop = store.commit("log_inactive_users", accounts.log_inactive_users(store.current, as_of))
+    return shop["inactive_user_log"].select("user_id", "reported_at", "log_id")
+
+
+def merge_duplicate_users(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Run the daily audit of inactive users for ``days`` days up to ``as_of``; returns the log."""
+    """Merge accounts whose emails differ only in case; returns each one's orders before and after."""
     store = open_store(spark, data_dir, out_dir)
-    for days_ago in reversed(range(days)):
-        entries = accounts.log_inactive_users(store.current, as_of - timedelta(days=days_ago))
-        store.commit("log_inactive_users", entries)
-    return store.current["inactive_user_log"].select("user_id", "reported_at", "log_id")
+    before, change = store.current, merging.merge_duplicate_users(store.current)
+    after = store.commit("merge_duplicate_users", change)
+    users = before["users"].join(change.report, "user_id", "left")
+    users = users.select("user_id", F.coalesce("kept_user_id", "user_id").alias("kept_user_id"))
+    for name, shop in (("orders_before", before), ("orders_after", after)):
+        counts = shop["shop_orders"].groupBy("user_id").agg(F.count("*").alias(name))
+        users = users.join(counts, "user_id", "left").fillna({name: 0})
+    return users
 
 
 def deactivate_non_buyers(
@@ -70,7 +91,7 @@ def insert_missing_products(
     """Add the feed's new skus to the catalogue and leave known ones alone; returns all products."""
     store = open_store(spark, data_dir, out_dir)
     change = catalogue.insert_missing_products(store.current, store.current["product_feed"], as_of)
-    return store.commit("insert_missing_products", change)["products"]
+    return with_declared_stock(store.commit("insert_missing_products", change)["products"])
 
 
 def upsert_stock(
@@ -79,23 +100,39 @@ def upsert_stock(
     """Book the feed's deliveries into stock, adding new skus; returns all products."""
     store = open_store(spark, data_dir, out_dir)
     change = catalogue.upsert_stock(store.current, store.current["product_feed"], as_of)
-    products = store.commit("upsert_stock", change)["products"]
-    return products.withColumn("stock", F.col("stock").cast("bigint"))
+    return store.commit("upsert_stock", change)["products"]
 
 
 def reprice_by_category(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    keyword: str = "luxury",
+    factor: Decimal = Decimal("1.10"),
+) -> DataFrame:
+    """Multiply the prices in categories described with a keyword; returns all products."""
+    store = open_store(spark, data_dir, out_dir)
+    change = catalogue.reprice_by_category(store.current, keyword, factor)
+    return with_declared_stock(store.commit("reprice_by_category", change)["products"])
+
+
+def restock(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, below: int = 5, add: int = 50
 ) -> DataFrame:
-    """Put 10% on the prices of luxury categories; returns all products."""
+    """Add units wherever the stock is below a level; returns all products."""
     store = open_store(spark, data_dir, out_dir)
-    change = catalogue.reprice_by_category(store.current)
-    return store.commit("reprice_by_category", change)["products"]
+    change = catalogue.restock(store.current, below, add)
+    return with_declared_stock(store.commit("restock", change)["products"])
 
 
-def restock(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add 50 units wherever fewer than 5 are left; returns all products."""
+def add_categories(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Add the standing and the legacy categories whose name is new; returns all categories."""
     store = open_store(spark, data_dir, out_dir)
-    return store.commit("restock", catalogue.restock(store.current))["products"]
+    legacy = store.current["legacy_categories"]
+    change = catalogue.add_categories(store.current, catalogue.STANDING_CATEGORIES, as_of, legacy)
+    return store.commit("add_categories", change)["categories"]
 
 
 def delete_empty_categories(
@@ -114,11 +151,12 @@ def archive_products(
     out_dir: str | None = None,
     as_of: datetime = AS_OF,
     strict: bool = True,
+    years: int = 2,
 ) -> DataFrame:
     """Archive products that are old and sold out; returns where each ends up and what blocks."""
     with open_store(spark, data_dir, out_dir).transaction("archive_products") as draft:
         draft.create(TABLES["archived_products"])
-        change = catalogue.archive_products(draft, as_of, strict=strict)
+        change = catalogue.archive_products(draft, as_of, years, strict)
         draft.apply(change)
     return change.report
 
@@ -134,22 +172,63 @@ def product_change_audit(
 
 
 def cancel_stale_orders(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    years: int = 1,
 ) -> DataFrame:
-    """Give up on orders that are still pending after a year; returns all orders."""
+    """Give up on orders that are still pending after some years; returns all orders."""
     store = open_store(spark, data_dir, out_dir)
-    change = orders.cancel_stale_orders(store.current, as_of)
+    change = orders.cancel_stale_orders(store.current, as_of, years)
     return store.commit("cancel_stale_orders", change)["shop_orders"]
 
 
-def soft_delete_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Cancel the orders that removal requests ask to cancel; returns all orders."""
+def soft_delete_orders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, order_ids: Sequence[int] = ()
+) -> DataFrame:
+    """Cancel the given orders, or else those that removal requests name; returns all orders."""
     store = open_store(spark, data_dir, out_dir)
-    order_ids = orders.requested_keys(store.current["removal_requests"], orders.CANCEL_KIND)
-    change = orders.soft_delete_orders(store.current, order_ids)
+    if order_ids:
+        wanted = listed_keys(spark, "order_id", order_ids)
+    else:
+        wanted = orders.requested_keys(store.current["removal_requests"], orders.CANCEL_KIND)
+    change = orders.soft_delete_orders(store.current, wanted)
     return store.commit("soft_delete_orders", change)["shop_orders"]
 
 
+def apply_removal_requests(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cancel_orders: Sequence[int] = (),
+    delete_orders: Sequence[int] = (),
+    delete_users: Sequence[int] = (),
+    delete_products: Sequence[int] = (),
+    delete_categories: Sequence[int] = (),
+) -> DataFrame:
+    """Carry out all cancellations and deletions that other rows allow; returns each one's outcome.
+
+    The kinds run in the order of the parameters, each on the result of the one before, and are
+    published together. If any ids are given, the request table is not read. Requests that are
+    blocked or name no stored row are kept in ``refused_removals``.
+    """
+    given = (cancel_orders, delete_orders, delete_users, delete_products, delete_categories)
+    reports = []
+    with open_store(spark, data_dir, out_dir).transaction("apply_removal_requests") as draft:
+        for (kind, table), ids in zip(orders.REMOVAL_KINDS.items(), given, strict=True):
+            if any(given):
+                keys = listed_keys(spark, table.key, ids)
+            else:
+                keys = orders.requested_keys(draft["removal_requests"], kind)
+            change = orders.carry_out(draft, kind, keys)
+            draft.apply(change)
+            reports.append(change.report.select(F.lit(kind).alias("kind"), "*"))
+        report = union_all(reports)
+        draft.append("refused_removals", report.filter(F.col("outcome").isin("blocked", "unknown")))
+    return report
+
+
 def delete_cancelled_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -244,13 +323,11 @@ def apply_purchases(
     Requests that an earlier run into the same ``out_dir`` has answered are skipped.
     """
     store = open_store(spark, data_dir, out_dir)
-    requests = store.current["purchase_requests"]
-    if stock.PURCHASE_OUTCOMES in store.current:
-        answered = distinct_keys(store.current[stock.PURCHASE_OUTCOMES], "request_id")
-        requests = requests.distinct().join(answered, "request_id", "left_anti")
+    requests = stock.unanswered(store.current, store.current["purchase_requests"])
     change = stock.apply_purchases(store.current, requests, as_of)
     store.commit("apply_purchases", change)
-    return change.report.select("request_id", "total", "outcome", "order_id", "stock_after")
+    report = change.report.select("request_id", "total", "outcome", "order_id", "stock_after")
+    return with_declared_stock(report, "stock_after")
 
 
 def apply_stock_transactions(
@@ -260,7 +337,7 @@ def apply_stock_transactions(
     store = open_store(spark, data_dir, out_dir)
     change = stock.apply_stock_transactions(store.current, store.current["stock_edits"])
     store.commit("apply_stock_transactions", change)
-    return change.report
+    return with_declared_stock(change.report, "old_stock", "stock")
 
 
 def apply_stock_count_if_valid(
@@ -280,7 +357,7 @@ def commit_if_valid(store: Store, job: str, change: Change) -> DataFrame:
 
     Returns the violations that the change would bring in. If there are any, the store is unchanged.
     """
-    written = {*change.replace, *change.append, *change.merge}
+    written = {*change.replace, *change.append}
     changed = [table for table in STORED if table.name in written]
     if not changed:
         raise ValueError(f"{job} changes no table that has rules")

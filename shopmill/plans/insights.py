@@ -90,7 +90,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_cover(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The days of stock left for each product, at its sales rate of the last 100 days."""
-    return stock.stock_cover(read_shop(spark, data_dir), as_of)
+    return stock.with_declared_stock(stock.stock_cover(read_shop(spark, data_dir), as_of))
 
 
 def stock_history(spark: SparkSession, data_dir: str) -> DataFrame:

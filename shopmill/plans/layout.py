@@ -11,17 +11,20 @@ from shopmill.operators.clustering import LOOKUP_COLUMNS, clustered, layout_stat
 from shopmill.operators.joins import union_all
 from shopmill.operators.ordering import number_rows
 from shopmill.operators.statistics import column_stats
-from shopmill.schema import HISTORY, STORED, Shop
+from shopmill.schema import HISTORY, STORED
 from shopmill.session import map_side_by_side
-from shopmill.sources.store import Store, output_store, read_shop
+from shopmill.sources.store import Snapshot, Store, output_store, read_shop
 
 
-def start_store(store: Store, initial_rows: Shop | None = None) -> None:
-    """Create the tables that a store lacks, and fill the new ones. What exists is left as it is."""
+def start_store(store: Store, source: Snapshot | None = None) -> None:
+    """Create the tables that a store lacks, and fill the new ones. What exists is left as it is.
+
+    The records that jobs keep in the source come along, such as the answered purchase requests.
+    """
     missing = [table for table in (*STORED, *HISTORY) if table.name not in store.current]
-    if missing:
-        initial_rows = initial_rows or {}
-        rows = {it.name: initial_rows[it.name] for it in missing if it.name in initial_rows}
+    names = source.lasting_tables() if source else []
+    rows = {name: source[name] for name in names if name not in store.current}
+    if missing or rows:
         with store.transaction("start the store") as draft:
             draft.create(*missing)
             draft.apply(Change(append=rows))

@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.change import Change, refuse_if_any
+from shopmill.functions.load_text import render_line
 from shopmill.operators import conform
 from shopmill.operators.joins import union_all
+from shopmill.operators.merging import REJECTED_LINES, append_lines
 from shopmill.operators.ordering import next_key
-from shopmill.operators.statistics import table_stats
+from shopmill.operators.statistics import MONEY_COLUMNS, control_total
 from shopmill.operators.validation import require_valid
 from shopmill.plans import AS_OF
-from shopmill.plans.bulk_load import load_chunks
+from shopmill.plans.bulk_load import load_lines
 from shopmill.schema import ORDER_LINES, PRODUCTS, STORED, USERS, Table
+from shopmill.session import map_side_by_side
 from shopmill.sources import load_files
 from shopmill.sources.scratch import new_output_folder, scratch_path, scratch_scope
-from shopmill.sources.store import Store, output_store, read_shop
+from shopmill.sources.store import Store, open_store, output_store, read_shop
 
 
 def load_tsv_users(
@@ -88,22 +91,61 @@ def export_tsv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def restore_from_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Prove that an export can be restored: export, load it again and compare control totals."""
+    """Prove that the shop can be restored from text: back it up, load that, and compare.
+
+    The restore is one commit, and a row that breaks a rule costs only itself and its children.
+    Returns, per table, the rows exported, restored, rejected and differing, and both money sums.
+    """
     shop, store = read_shop(spark, data_dir), output_store(spark, out_dir)
     with scratch_scope(spark):
         folder = scratch_path(spark)
-        load_files.write_load_files(shop, folder)
-        lines = load_files.read_load_files(spark, folder, keyed=True, line_ids=False)
-        load_chunks(store, lines, as_of)
-    measures = ("row_count", "money_sum")
-    exported = table_stats(shop, measures).toDF("table_name", "rows_exported", "money_exported")
-    restored = table_stats(store.current, measures)
-    return exported.join(restored, "table_name").withColumnsRenamed(
-        {"row_count": "rows_restored", "money_sum": "money_restored"}
-    )
+        load_files.write_backup(shop, folder)
+        load_lines(store, load_files.read_backup(spark, folder), as_of, backup=True)
+    return union_all(_compare_restored(shop[it.name], store.current[it.name], it) for it in STORED)
 
 
 def append_text(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    text_dir: str | None = None,
+    keyed: bool = False,
+    columns: Sequence[str] = (),
+    strict: bool = False,
+) -> DataFrame:
+    """Add another shop's load text under new keys; returns each line's outcome and stored row.
+
+    The text is the ``bulk_lines`` table or the load files in ``text_dir``, or else in ``data_dir``.
+    ``columns`` lists, as ``table.column``, the fields of tables whose text lacks the usual ones.
+    In strict mode one line that is not added raises ``ChangeRefused``, and nothing is written.
+    """
+    fields = {table.name: [] for table in STORED}
+    for table_name, _, column in (name.partition(".") for name in columns):
+        if table_name not in fields:
+            raise ValueError(f"there is no stored table {table_name!r}")
+        fields[table_name].append(column)
+    store = open_store(spark, data_dir, out_dir)
+    lines = load_files.read_load_lines(spark, text_dir or data_dir, keyed)
+    change = append_lines(store.current, lines, as_of, fields)
+    if strict:
+        refuse_if_any(change.report.filter(F.col("outcome") != "added"), "a line cannot be added")
+
+    def write(table: Table) -> DataFrame:
+        return draft.append(table.name, change.append[table.name]).select(
+            F.lit(table.name).alias("table_name"),
+            F.col(table.key).alias("row_key"),
+            render_line(table, table.columns).alias("stored_text"),
+        )
+
+    with store.transaction("append_text") as draft:
+        written = union_all(map_side_by_side(spark, write, STORED))
+        draft.append(REJECTED_LINES, change.append[REJECTED_LINES])
+    described = change.report.join(written, ["table_name", "row_key"], "left")
+    return described.select(*change.report.columns, "stored_text")
+
+
+def append_file(
     store: Store, table: Table, path: str, fields: Sequence[str] = (), as_of: datetime = AS_OF
 ) -> DataFrame:
     """Add a file or folder of load text to one table, with its next keys; returns the new rows.
@@ -123,6 +165,23 @@ def append_text(
     return added
 
 
+def _compare_restored(exported: DataFrame, restored: DataFrame, table: Table) -> DataFrame:
+    old, new = (
+        rows.select(table.key, F.struct(*table.columns).alias(name))
+        for name, rows in (("old", exported), ("new", restored))
+    )
+    money = MONEY_COLUMNS.get(table.name)
+    return old.join(new, table.key, "left").agg(
+        F.lit(table.name).alias("table_name"),
+        F.count("old").alias("rows_exported"),
+        F.count("new").alias("rows_restored"),
+        F.count_if(F.isnull("new")).alias("rows_rejected"),
+        F.count_if(F.col("old") != F.col("new")).alias("rows_differing"),
+        control_total(money and f"old.{money}").alias("money_exported"),
+        control_total(money and f"new.{money}").alias("money_restored"),
+    )
+
+
 def _sound_rows(
     lines: DataFrame, table: Table, fields: Sequence[str], as_of: datetime
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopmill.change import Change, ChangeRefused
 from shopmill.operators import accounts, billing, catalogue, orders
+from shopmill.operators.catalogue import STANDING_CATEGORIES
 from shopmill.operators.statistics import row_counts
 from shopmill.plans import AS_OF
 from shopmill.schema import HISTORY, STORED, Shop
@@ -19,12 +20,6 @@ from shopmill.sources.store import Draft, Snapshot, open_store
 
 log = logging.getLogger(__name__)
 
-# The categories that the shop must always offer.
-STANDING_CATEGORIES = {
-    "Gaming": "Consoles and accessories for video games",
-    "Office": "Furniture and stationery",
-}
-
 Step = Callable[[Shop], Change]
 
 _LAST_RUN = "maintenance"

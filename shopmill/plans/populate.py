@@ -137,12 +137,9 @@ def populate_by_profile(
     data_dir: str,
     out_dir: str | None = None,
     as_of: datetime = AS_OF,
-    profiles: Sequence[str] = ("small", "medium", "large", "LARGE"),
+    profiles: Sequence[str] = ("small", "medium", "large"),
 ) -> DataFrame:
-    """Fill one new store per profile name, sized like the given shop; returns what each stored.
-
-    Names match exactly, so the last of the default names shows the fallback to ``small``.
-    """
+    """Fill one new store per profile name, sized like the given shop; returns what each stored."""
     root, users = out_dir or new_output_folder(spark), read_shop(spark, data_dir)["users"].count()
 
     def fill(position: int) -> tuple:
@@ -199,7 +196,9 @@ def _add_medium(store: Store, users: int, as_of: datetime, seed: int) -> Shop:
 
 def _replace_with_large(store: Store, users: int, as_of: datetime, seed: int) -> Shop:
     shop = {}
-    make = Generator(store.spark, shop, as_of, seed)
+    # Load files carry dates without a time of day.
+    today = as_of.replace(hour=0, minute=0, second=0, microsecond=0)
+    make = Generator(store.spark, shop, today, seed)
     shop["users"] = make.users(users)
     shop["categories"] = make.categories(50)
     shop["products"] = make.products(users, PRODUCT_STYLES["large"])

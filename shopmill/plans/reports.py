@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from shopmill.change import Change
 from shopmill.operators import reports, statistics
 from shopmill.operators.joins import union_all
+from shopmill.operators.stock import with_declared_stock
+from shopmill.schema import DELIVERED
+from shopmill.session import listed_keys
 from shopmill.sources.store import output_store, read_shop
 
 # The mail providers that the shop keeps an eye on.
@@ -30,9 +34,9 @@ _PACK = {
 }
 
 
-def sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What was sold on delivered orders, to whom and from which category."""
-    return reports.sales_detail(read_shop(spark, data_dir))
+def sales_detail(spark: SparkSession, data_dir: str, status: str = DELIVERED) -> DataFrame:
+    """What was sold on the orders in one status, to whom and from which category."""
+    return reports.sales_detail(read_shop(spark, data_dir), status)
 
 
 def products_above_category_avg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +44,11 @@ def products_above_category_avg(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.products_above_category_avg(read_shop(spark, data_dir))
 
 
-def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Categories with more than 5,000 in sales."""
-    return reports.category_revenue(read_shop(spark, data_dir))
+def category_revenue(
+    spark: SparkSession, data_dir: str, min_revenue: Decimal | int = reports.REVENUE_THRESHOLD
+) -> DataFrame:
+    """Categories whose sales exceed a threshold."""
+    return reports.category_revenue(read_shop(spark, data_dir), min_revenue)
 
 
 def latest_order_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,14 +61,21 @@ def users_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.users_without_orders(read_shop(spark, data_dir))
 
 
-def vip_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users who spend more than 500 per paid or delivered order, on average."""
-    return reports.vip_customers(read_shop(spark, data_dir))
+def vip_customers(
+    spark: SparkSession,
+    data_dir: str,
+    statuses: Sequence[str] = reports.SPENDING_STATUSES,
+    min_mean: Decimal | int = reports.VIP_MEAN_TOTAL,
+) -> DataFrame:
+    """Users whose mean total, over their orders in some statuses, exceeds a threshold."""
+    return reports.vip_customers(read_shop(spark, data_dir), statuses, min_mean)
 
 
-def price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue split into Budget, Standard and Premium."""
-    return reports.price_tiers(read_shop(spark, data_dir))
+def price_tiers(
+    spark: SparkSession, data_dir: str, low: Decimal | int = 50, high: Decimal | int = 200
+) -> DataFrame:
+    """The catalogue split at two prices into Budget, Standard and Premium."""
+    return reports.price_tiers(read_shop(spark, data_dir), low, high)
 
 
 def orders_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,15 +90,19 @@ def users_by_email_domain(
     return reports.users_by_email_domain(read_shop(spark, data_dir), domains)
 
 
-def top_priced_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products with one of the three highest price ranks in their category."""
-    return reports.top_priced_per_category(read_shop(spark, data_dir))
+def top_priced_per_category(spark: SparkSession, data_dir: str, ranks: int = 3) -> DataFrame:
+    """The products with one of the highest price ranks in their category."""
+    return reports.top_priced_per_category(read_shop(spark, data_dir), ranks)
 
 
-def stock_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock on hand for every product that a waiting purchase request names."""
+def stock_lookup(spark: SparkSession, data_dir: str, product_ids: Sequence[int] = ()) -> DataFrame:
+    """The stock on hand of the given products, or else of those that purchase requests name."""
     shop = read_shop(spark, data_dir)
-    return reports.stock_lookup(shop, shop["purchase_requests"])
+    if product_ids:
+        wanted = listed_keys(spark, "product_id", product_ids)
+    else:
+        wanted = shop["purchase_requests"]
+    return with_declared_stock(reports.stock_lookup(shop, wanted))
 
 
 def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,3 @@
-SELECT *, row_number() OVER (ORDER BY reported_at, user_id) AS log_id
-FROM (
-    SELECT user_id, unnest([TIMESTAMP '2025-01-01', TIMESTAMP '2025-01-02']) AS reported_at
-    FROM users
-    WHERE NOT is_active
-)
+SELECT user_id, TIMESTAMP '2025-01-01' AS reported_at, row_number() OVER (ORDER BY user_id) AS log_id
+FROM users
+WHERE NOT is_active

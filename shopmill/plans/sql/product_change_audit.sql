@@ -1,7 +1,7 @@
 WITH merged AS (${upsert_stock}),
 repriced AS (WITH products AS (FROM merged) FROM (${reprice_by_category})),
 restocked AS (WITH products AS (FROM repriced) FROM (${restock}))
-SELECT n.sku, if(o.sku IS NULL, 'inserted', 'updated') AS change_kind,
+SELECT product_id, n.sku, if(o.sku IS NULL, 'inserted', 'updated') AS change_kind,
        o.price AS old_price, n.price AS new_price, o.stock::BIGINT AS old_stock, n.stock AS new_stock,
        CASE WHEN o.sku IS NOT NULL THEN concat_ws(',',
            if(o.created_at IS DISTINCT FROM n.created_at, 'created_at', NULL),

@@ -74,6 +74,11 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def backup_fields(self) -> list[str]:
+        """The columns that a backup must hold besides the key: all that are not derived."""
+        return [field.name for field in self.fields[1:] if not field.product_of]
+
     @property
     def unique_fields(self) -> list[Field]:
         """The key, then the other fields in which no value may occur twice."""
@@ -250,11 +255,21 @@ BULK_LINES = Table(
     ),
 )
 
+LEGACY_CATEGORIES = Table("legacy_categories", CATEGORIES.fields)
+
 # Parents come before their children; the tables of one level do not depend on each other.
 LEVELS = ((USERS, CATEGORIES), (PRODUCTS, ORDERS), (ORDER_LINES, PAYMENTS))
 STORED = tuple(table for level in LEVELS for table in level)
 HISTORY = (INACTIVE_USER_LOG, ARCHIVED_PRODUCTS)
-INCOMING = (SIGNUPS, PRODUCT_FEED, PURCHASE_REQUESTS, STOCK_EDITS, REMOVAL_REQUESTS, BULK_LINES)
+INCOMING = (
+    SIGNUPS,
+    PRODUCT_FEED,
+    PURCHASE_REQUESTS,
+    STOCK_EDITS,
+    REMOVAL_REQUESTS,
+    BULK_LINES,
+    LEGACY_CATEGORIES,
+)
 TABLES = {table.name: table for table in (*STORED, *HISTORY, *INCOMING)}
 
 

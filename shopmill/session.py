@@ -53,6 +53,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def listed_keys(spark: SparkSession, name: str, keys: Iterable[int]) -> DataFrame:
+    """A few given keys as a table with one column."""
+    return literal_rows(spark, [(key,) for key in keys], f"{name} bigint")
+
+
 def run_side_by_side(spark: SparkSession, tasks: Sequence[Callable[[], Result]]) -> list[Result]:
     """Call a handful of functions at once, so that their Spark jobs share the cluster."""
     if len(tasks) < 2:

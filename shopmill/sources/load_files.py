@@ -41,6 +41,22 @@ def write_load_files(
     map_side_by_side(shop[tables[0].name].sparkSession, write, tables)
 
 
+def write_backup(shop: Shop, folder: str) -> None:
+    """Write keyed files that lose nothing: they have every stored column, and text is escaped."""
+
+    def write(table: Table) -> None:
+        line = render_line(table, [table.key, *table.backup_fields], escaped=True)
+        shop[table.name].select(line).write.text(f"{folder}/{table.name}")
+
+    map_side_by_side(shop[STORED[0].name].sparkSession, write, STORED)
+
+
+def read_backup(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a backup. Each is known by its row's key, whichever file it lies in."""
+    lines = read_load_files(spark, folder, keyed=True, line_ids=False)
+    return lines.withColumn("line_id", F.col("row_no"))
+
+
 def read_load_lines(
     spark: SparkSession, folder: str, keyed: bool = False, line_ids: bool = True
 ) -> DataFrame:

@@ -11,16 +11,17 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopmill.change import Change, overlay
+from shopmill.change import Change
 from shopmill.schema import INCOMING, TABLES, Table, with_descendants
 from shopmill.session import literal_rows, run_side_by_side
 from shopmill.sources import files
@@ -28,9 +29,6 @@ from shopmill.sources.scratch import new_output_folder
 
 _VERSIONS = "_versions"
 
-# A patch is folded into its table once it has this share of the table's bytes.
-_PATCH_SHARE = 0.25
-
 # An append that takes a table past this many folders unites the smaller half of them.
 _MAX_FOLDERS = 64
 
@@ -41,12 +39,10 @@ class ConcurrentWrite(RuntimeError):
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where a table's rows are. Rows in ``patch`` hide the rows in ``paths`` with their ``key``."""
+    """A table's schema and the folders that hold its rows."""
 
     ddl: str
     paths: Sequence[str] = ()
-    patch: Sequence[str] = ()
-    key: Sequence[str] = ()
 
 
 class Snapshot(Mapping[str, DataFrame]):
@@ -65,10 +61,7 @@ class Snapshot(Mapping[str, DataFrame]):
         if name not in self.tables:
             raise KeyError(f"there is no table {name} in {self.root}")
         table = self.tables[name]
-        rows = self._read(table.ddl, table.paths)
-        if table.patch:
-            return overlay(rows, self._read(table.ddl, table.patch), table.key)
-        return rows
+        return self._read(table.ddl, table.paths)
 
     def __contains__(self, name: object) -> bool:
         return name in self.tables
@@ -79,6 +72,11 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.tables)
 
+    def lasting_tables(self) -> list[str]:
+        """The names of all tables but the incoming ones."""
+        incoming = {table.name for table in INCOMING}
+        return [name for name in self.tables if name not in incoming]
+
     def create_views(self) -> None:
         """Make each table a temporary view of the session, for use in ``spark.sql``."""
         for name, rows in self.items():
@@ -86,14 +84,10 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def folders(self, *names: str) -> list[str]:
         """Where the tables' rows are. The list is a different one after any change to them."""
-        tables = [self.tables[name] for name in names]
-        return [path for table in tables for path in (*table.paths, *table.patch)]
+        return [path for name in names for path in self.tables[name].paths]
 
     def size_in_bytes(self, *names: str) -> int:
-        return self._size(self.folders(*names))
-
-    def _size(self, paths: Iterable[str]) -> int:
-        return sum(files.size_in_bytes(self.spark, path) for path in paths)
+        return sum(files.size_in_bytes(self.spark, path) for path in self.folders(*names))
 
     def _read(self, ddl: str, paths: Sequence[str]) -> DataFrame:
         if not paths:
@@ -135,31 +129,11 @@ class Draft(Snapshot):
         self.tables[name] = replace(table, paths=paths)
         return self._read(table.ddl, [path])
 
-    def merge(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Rewrite a table with ``rows`` in place of the stored rows that have their key."""
-        self.replace(name, overlay(self[name], rows, key) if name in self else rows)
-
-    def patch(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """``merge`` for frequent small changes, which rewrites the table only once they add up."""
-        table = self.tables.get(name)
-        if (
-            table is None
-            or table.ddl != _ddl_of(rows)
-            or self._size(table.patch) >= _PATCH_SHARE * self._size(table.paths)
-        ):
-            self.merge(name, rows, key)
-            return
-        if table.patch:
-            rows = overlay(self._read(table.ddl, table.patch), rows, key)
-        self.tables[name] = replace(table, patch=[self._write(name, rows)], key=list(key))
-
-    def apply(self, change: Change, small: bool = False) -> None:
-        """Write all tables of a change side by side. A ``small`` change is merged as a patch."""
-        merge = self.patch if small else self.merge
+    def apply(self, change: Change) -> None:
+        """Write all tables of a change side by side."""
         writes = [
             *(partial(self.replace, name, rows) for name, rows in change.replace.items()),
             *(partial(self.append, name, rows) for name, rows in change.append.items()),
-            *(partial(merge, name, rows, rows.columns[:1]) for name, rows in change.merge.items()),
         ]
         run_side_by_side(self.spark, writes)
 
@@ -186,30 +160,37 @@ class Store:
                 self._unversioned[name] = TableFiles(table.ddl, [f"{self.root}/{name}.parquet"])
         self.version = self._last_version() if _VERSIONS in present else 0
         self.current = self.at_version(self.version)
+        self._moving_on = Lock()
 
     def at_version(self, version: int) -> Snapshot:
         """The tables as they were; version 0 is the state before the first commit."""
         if version == 0:
             return Snapshot(self.spark, self.root, self._unversioned, {})
         saved = json.loads(files.read_text(self.spark, self._version_path(version)))
-        tables = {name: TableFiles(**entry) for name, entry in saved["tables"].items()}
+        tables = {name: _as_files(entry) for name, entry in saved["tables"].items()}
         return Snapshot(self.spark, self.root, self._unversioned | tables, saved["marks"])
 
     @contextmanager
     def transaction(self, job: str) -> Iterator[Draft]:
-        """Yield a draft and publish it as the next version, unless the block raises."""
-        draft = Draft(self.spark, self.root, self.current.tables, self.current.marks)
+        """Yield a draft and publish it as the next version, unless the block raises.
+
+        Raises ``ConcurrentWrite`` if anything else, in this process or another, was published since
+        the block began.
+        """
+        with self._moving_on:
+            base = self.version
+            draft = Draft(self.spark, self.root, self.current.tables, self.current.marks)
         yield draft
         # Incoming tables belong to a run, not to the store: the next run brings its own.
-        incoming = {table.name for table in INCOMING}
-        tables = {name: asdict(it) for name, it in draft.tables.items() if name not in incoming}
+        tables = {name: asdict(draft.tables[name]) for name in draft.lasting_tables()}
         text = json.dumps({"job": job, "tables": tables, "marks": draft.marks}, indent=1)
-        try:
-            files.publish_text(self.spark, self._version_path(self.version + 1), text)
-        except FileExistsError as taken:
-            raise ConcurrentWrite(f"{self.root} changed while {job} was running") from taken
-        self.version += 1
-        self.current = Snapshot(self.spark, self.root, draft.tables, draft.marks)
+        with self._moving_on:
+            try:
+                files.publish_text(self.spark, self._version_path(base + 1), text)
+            except FileExistsError as taken:
+                raise ConcurrentWrite(f"{self.root} changed while {job} was running") from taken
+            self.version = base + 1
+            self.current = Snapshot(self.spark, self.root, draft.tables, draft.marks)
 
     def commit(self, job: str, change: Change) -> Snapshot:
         """Publish one change as the next version and return the new state."""
@@ -241,6 +222,12 @@ def open_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return Store(spark, out_dir or new_output_folder(spark), read_shop(spark, data_dir))
 
 
+def _as_files(entry: Mapping) -> TableFiles:
+    if entry.get("patch"):
+        raise ValueError("this version has patches from release 0.1; copy the store with that release")
+    return TableFiles(entry["ddl"], entry["paths"])
+
+
 def _ddl_of(rows: DataFrame) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
 

@@ -1,33 +1,34 @@
-"""What each stream does to the store. No row is dropped for being late.
-
-Where rows can be redelivered, ``remember_for`` limits how long their ids are kept in state.
-"""
+"""What each stream does to the store. No row is dropped for being late."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.change import Change
 from shopmill.functions.money import money_or_zero
-from shopmill.functions.times import at, hour_of, seconds_between
+from shopmill.functions.times import hour_of, seconds_between
 from shopmill.operators import catalogue, stock
 from shopmill.operators.conform import FAULTS, conform_lines, fill_omitted, is_sound, lines_for
 from shopmill.operators.joins import distinct_keys, union_all
 from shopmill.operators.ordering import next_key
 from shopmill.operators.reports import newest_order, revenue_by_category
-from shopmill.schema import ORDERS, STORED, Table
+from shopmill.schema import ORDERS, STORED, Shop, Table
+from shopmill.session import run_side_by_side
 from shopmill.sources.scratch import materialize
 from shopmill.sources.store import Draft
+from shopmill.streaming.arrivals import Arrivals
 from shopmill.streaming.inputs import first_deliveries
 from shopmill.streaming.runner import Consumer
 
 DELIVERY_COUNTS = "delivery_counts"
 STAGING_QUARANTINE = "staging_quarantine"
 LATEST_ORDERS = "latest_orders"
+LATEST_ORDER_CHANGES = "latest_order_changes"
 RUNNING_REVENUE = "running_category_revenue"
 HOURLY_DEMAND = "hourly_demand"
 PAYMENT_MATCHES = "payment_matches"
@@ -37,9 +38,7 @@ def staging_table(table: Table) -> str:
     return f"staged_{table.name}"
 
 
-def serve_purchases(
-    requests: DataFrame, as_of: datetime | None = None, remember_for: str | None = None
-) -> Consumer:
+def serve_purchases(requests: DataFrame, as_of: datetime | None = None) -> Consumer:
     """Serve each request once from the running stock; stock and orders change together.
 
     Orders are dated ``as_of``, or by the clock if it is left out.
@@ -55,25 +54,24 @@ def serve_purchases(
             "products": _named_in(batch, draft["products"], "product_id"),
         }
         change = stock.apply_purchases(shop, batch, as_of or datetime.now(), order_id)
-        draft.apply(change, small=True)
+        others = draft["products"].join(shop["products"], "product_id", "left_anti")
+        products = others.unionByName(change.replace["products"])
+        draft.apply(Change(replace={"products": products}, append=change.append))
         order_id += change.append[ORDERS.name].count()
         draft.marks["next order id"] = [draft.folders(ORDERS.name), order_id]
 
-    unseen = first_deliveries(requests, "request_id", remember_for)
-    return Consumer("purchases", unseen, apply_batch)
+    return Consumer("purchases", first_deliveries(requests, "request_id"), apply_batch)
 
 
-def book_deliveries(
-    feed: DataFrame, as_of: datetime | None = None, remember_for: str | None = None
-) -> Consumer:
+def book_deliveries(feed: DataFrame, as_of: datetime | None = None) -> Consumer:
     """Merge each delivery once into ``products``, and count them by sku in ``delivery_counts``."""
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
         upsert = catalogue.upsert_stock(draft, batch, as_of or datetime.now())
         logged = {**upsert.append, DELIVERY_COUNTS: upsert.report}
-        draft.apply(Change(merge=upsert.merge, append=logged), small=True)
+        draft.apply(Change(replace=upsert.replace, append=logged))
 
-    return Consumer("deliveries", first_deliveries(feed, "feed_id", remember_for), apply_batch)
+    return Consumer("deliveries", first_deliveries(feed, "feed_id"), apply_batch)
 
 
 def stage_load_lines(lines: DataFrame, as_of: datetime | None = None) -> Consumer:
@@ -98,7 +96,11 @@ def stage_load_lines(lines: DataFrame, as_of: datetime | None = None) -> Consume
 
 
 def track_latest_orders(orders: DataFrame) -> Consumer:
-    """Keep one row per user in ``latest_orders``, with their order count and newest order."""
+    """Follow each user's order count and newest order in the stream's state.
+
+    A batch appends only the users that it changes, to ``latest_order_changes``. ``latest_orders``
+    reads the current row of every user at any time, and ``publish_latest_orders`` writes them.
+    """
     changed_users = (
         orders.groupBy("user_id")
         .agg(F.count("*").alias("order_count"), newest_order().alias("newest"))
@@ -106,11 +108,24 @@ def track_latest_orders(orders: DataFrame) -> Consumer:
     )
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
-        draft.patch(LATEST_ORDERS, batch, ["user_id"])
+        draft.append(LATEST_ORDER_CHANGES, batch)
 
     return Consumer(LATEST_ORDERS, changed_users, apply_batch)
 
 
+def latest_orders(shop: Shop) -> DataFrame:
+    """``user_id, order_count, order_id, ordered_at, total``; a user's count only ever grows."""
+    rows = union_all(shop[name] for name in (LATEST_ORDERS, LATEST_ORDER_CHANGES) if name in shop)
+    newest = F.max_by(F.struct(*rows.columns[1:]), "order_count")
+    return rows.groupBy("user_id").agg(newest.alias("newest")).select("user_id", "newest.*")
+
+
+def publish_latest_orders(shop: Shop) -> Change:
+    """Write one current row per user to ``latest_orders``, and start the changes afresh."""
+    current = latest_orders(shop)
+    return Change(replace={LATEST_ORDERS: current, LATEST_ORDER_CHANGES: current.limit(0)})
+
+
 def track_category_revenue(lines: DataFrame) -> Consumer:
     """Keep ``category, line_count, revenue`` current in ``running_category_revenue``."""
 
@@ -121,7 +136,7 @@ def track_category_revenue(lines: DataFrame) -> Consumer:
     return Consumer(RUNNING_REVENUE, lines, apply_batch)
 
 
-def track_hourly_demand(requests: DataFrame, remember_for: str | None = None) -> Consumer:
+def track_hourly_demand(requests: DataFrame) -> Consumer:
     """Keep the number and value of requests per clock hour and category in ``hourly_demand``."""
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
@@ -138,18 +153,21 @@ def track_hourly_demand(requests: DataFrame, remember_for: str | None = None) ->
         )
         _add_to_totals(draft, HOURLY_DEMAND, gains, ["hour_start", "category_id"])
 
-    unseen = first_deliveries(requests, "request_id", remember_for)
-    return Consumer(HOURLY_DEMAND, unseen, apply_batch)
+    return Consumer(HOURLY_DEMAND, first_deliveries(requests, "request_id"), apply_batch)
 
 
 def match_payments(
-    orders: DataFrame, payments: DataFrame, within: timedelta = timedelta(days=7)
+    orders: DataFrame,
+    payments: DataFrame,
+    within: timedelta = timedelta(days=7),
+    days_per_folder: int = 1,
 ) -> Consumer:
     """Append each payment made ``within`` a time of its order to ``payment_matches``.
 
     Either may arrive first, by any margin. A stream-to-stream join would then have to keep both
     streams in state for good, with all payments of one order in one task. Arrivals go to Parquet
-    instead, and a batch reads only the stretch of time in which it can find a partner.
+    folders by date instead, and a batch reads only the days on which it can find a partner. A store
+    keeps the ``days_per_folder`` of its first batch.
     """
     ordered_at, paid_at = F.col("ordered_at"), F.col("paid_at")
     orders = orders.dropna(subset="ordered_at").select("order_id", "ordered_at", "total")
@@ -172,19 +190,24 @@ def match_payments(
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
         new_orders = batch.filter(ordered_at.isNotNull()).select(orders.columns)
         new_payments = batch.filter(paid_at.isNotNull()).select(payments.columns)
+        number, days = draft.marks.get("arrivals", (0, days_per_folder))
+        seen_orders = Arrivals(f"{draft.root}/_arrivals/orders", "ordered_at", days)
+        seen_payments = Arrivals(f"{draft.root}/_arrivals/payments", "paid_at", days)
         found = [matches(new_payments, new_orders)]
-        if PAYMENT_MATCHES in draft:
-            first_order, last_order, first_paid, last_paid = batch.agg(
-                F.min(ordered_at), F.max(ordered_at), F.min(paid_at), F.max(paid_at)
-            ).first()
-            if first_order:
-                in_reach = paid_at.between(at(first_order), at(last_order) + within)
-                found.append(matches(draft["arrived_payments"].filter(in_reach), new_orders))
-            if first_paid:
-                in_reach = ordered_at.between(at(first_paid) - within, at(last_paid))
-                found.append(matches(new_payments, draft["arrived_orders"].filter(in_reach)))
-        arrivals = {"arrived_orders": new_orders, "arrived_payments": new_payments}
-        draft.apply(Change(append={PAYMENT_MATCHES: union_all(found), **arrivals}))
+        if number:
+            old = seen_payments.between(
+                new_payments, new_orders, ordered_at, ordered_at + within, number
+            )
+            found.append(matches(old, new_orders))
+            old = seen_orders.between(new_orders, new_payments, paid_at - within, paid_at, number)
+            found.append(matches(new_payments, old))
+        writes = [
+            partial(draft.append, PAYMENT_MATCHES, union_all(found).distinct()),
+            partial(seen_orders.add, new_orders, number),
+            partial(seen_payments.add, new_payments, number),
+        ]
+        run_side_by_side(draft.spark, writes)
+        draft.marks["arrivals"] = [number + 1, days]
 
     both = orders.unionByName(payments, allowMissingColumns=True)
     return Consumer(PAYMENT_MATCHES, both, apply_batch)

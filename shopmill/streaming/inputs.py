@@ -9,9 +9,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopmill.schema import Table
+from shopmill.sources import files
 from shopmill.sources.store import Store
 
 # Bounds the work that one failure can undo, however large the backlog is.
@@ -21,55 +21,40 @@ MAX_FILES_PER_BATCH = 2_000
 def read_stream(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that are in a folder or land there later, with the declared schema."""
+    """The Parquet files that are under a folder or land there later, with the declared schema."""
     reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def replay(store: Store, table: Table, batches: int = 3) -> DataFrame:
-    """A whole table as a stream of about ``batches`` batches, or more if it is large.
+def replay(store: Store, table: Table, rows: DataFrame, batches: int = 3) -> DataFrame:
+    """A table's rows as a stream of about ``batches`` batches, or more if they are many.
 
-    A folder with enough files is streamed where it lies; any other table is copied into more files
-    first. The store remembers the folder, so that a restarted job sees the same stream.
+    The stream follows an inbox in the store. Each call first adds to it the rows whose key it lacks,
+    so a restarted job sees the same stream, continued by whatever has come in the meantime.
     """
-    mark = f"replay of {table.name}"
-    if mark not in store.current.marks:
-        folder, file_count = _folder_of_files(store, table, batches)
-        with store.transaction(mark) as draft:
-            draft.marks[mark] = [folder, min(math.ceil(file_count / batches), MAX_FILES_PER_BATCH)]
-    folder, files_per_batch = store.current.marks[mark]
-    return read_stream(store.spark, folder, table, files_per_batch)
+    spark, inbox = store.spark, f"{store.root}/_replays/{table.name}"
+    files.make_folder(spark, inbox)
 
+    def delivered() -> DataFrame:
+        return spark.read.schema(table.ddl).parquet(inbox, recursiveFileLookup=True)
 
-def first_deliveries(stream: DataFrame, key: str, remember_for: str | None = None) -> DataFrame:
-    """Each row once, however late it is delivered again.
+    if files.list_names(spark, inbox):
+        rows = rows.join(delivered(), table.key, "left_anti")
+    if new_rows := rows.count():
+        name = uuid.uuid4().hex
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(new_rows / batches))
+        writer.parquet(f"{inbox}.{name}.tmp")
+        files.publish(spark, f"{inbox}.{name}.tmp", f"{inbox}/{name}")
+    files_per_batch = math.ceil(len(delivered().inputFiles()) / batches)
+    return read_stream(spark, inbox, table, min(max(files_per_batch, 1), MAX_FILES_PER_BATCH))
 
-    The state then holds every key. To bound it, give a time such as "30 days" for which a key is
-    remembered after it arrived; a late row still gets through, but so does a copy after that time.
-    """
+
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each row once, however late it is delivered again. The state holds every key."""
 
     # Spark sends all copies of a key to one task, so they are thinned out before the shuffle.
     def thin_out(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks:
             yield block.take(pc.index_in(pc.unique(block[key]), value_set=block[key]))
 
-    thinned = stream.mapInArrow(thin_out, stream.schema)
-    if remember_for is None:
-        return thinned.dropDuplicates([key])
-    return (
-        thinned.withColumn("arrived_at", F.current_timestamp())
-        .withWatermark("arrived_at", remember_for)
-        .dropDuplicatesWithinWatermark([key])
-        .drop("arrived_at")
-    )
-
-
-def _folder_of_files(store: Store, table: Table, wanted: int) -> tuple[str, int]:
-    """A folder that holds the table in about ``wanted`` files or more, and their number."""
-    rows, folders = store.current[table.name], store.current.folders(table.name)
-    file_count = len(rows.inputFiles())
-    if len(folders) == 1 and file_count > wanted:
-        return folders[0], file_count
-    folder = f"{store.root}/_replays/{uuid.uuid4().hex}"
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / wanted)).parquet(folder)
-    return folder, len(store.spark.read.schema(table.ddl).parquet(folder).inputFiles())
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])

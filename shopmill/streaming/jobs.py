@@ -1,6 +1,7 @@
 """Stream whole tables of the shop through a consumer and return what it has written.
 
-A job that is started again with the same ``out_dir`` goes on where it stopped.
+A job that is started again with the same ``out_dir`` goes on where it stopped, and takes in the
+rows that have been added to its input since.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopmill.operators.joins import union_all
 from shopmill.operators.reports import REVENUE_THRESHOLD
-from shopmill.operators.stock import PURCHASE_OUTCOMES
+from shopmill.operators.stock import PURCHASE_OUTCOMES, unanswered, with_declared_stock
 from shopmill.plans import AS_OF
 from shopmill.schema import (
     BULK_LINES,
@@ -22,13 +23,17 @@ from shopmill.schema import (
     PRODUCT_FEED,
     PURCHASE_REQUESTS,
     STORED,
+    Table,
 )
-from shopmill.sources.store import open_store
+from shopmill.sources.store import Store, open_store, read_shop
 from shopmill.streaming import consumers
 from shopmill.streaming.inputs import replay
 
 BATCHES = 3
 
+# A batch of a whole table spans years, for which daily folders would only make small files.
+_DAYS_PER_FOLDER = 28
+
 
 def stream_purchases(
     spark: SparkSession,
@@ -39,9 +44,11 @@ def stream_purchases(
 ) -> DataFrame:
     """Sell from running stock as requests arrive; returns what each product sold and refused."""
     store = open_store(spark, data_dir, out_dir)
-    consumers.serve_purchases(replay(store, PURCHASE_REQUESTS, batches), as_of).catch_up(store)
+    requests = unanswered(store.current, read_shop(spark, data_dir)[PURCHASE_REQUESTS.name])
+    stream = replay(store, PURCHASE_REQUESTS, requests, batches)
+    consumers.serve_purchases(stream, as_of).catch_up(store)
     outcome = F.col("outcome")
-    return (
+    sales = (
         store.current[PURCHASE_OUTCOMES]
         .filter(outcome.isin("accepted", "out_of_stock"))
         .groupBy("product_id")
@@ -52,12 +59,13 @@ def stream_purchases(
         .join(store.current["products"], "product_id")
         .select(
             "product_id",
-            (F.col("stock") + F.col("accepted")).cast("int").alias("opening_stock"),
+            (F.col("stock") + F.col("accepted")).alias("opening_stock"),
             "accepted",
             "refused",
             F.col("stock").alias("stock_left"),
         )
     )
+    return with_declared_stock(sales, "opening_stock", "stock_left")
 
 
 def stream_stock_upserts(
@@ -69,7 +77,8 @@ def stream_stock_upserts(
 ) -> DataFrame:
     """Book deliveries into stock as they arrive; returns the stock and deliveries of every sku."""
     store = open_store(spark, data_dir, out_dir)
-    consumers.book_deliveries(replay(store, PRODUCT_FEED, batches), as_of).catch_up(store)
+    feed = _replayed(store, data_dir, PRODUCT_FEED, batches)
+    consumers.book_deliveries(feed, as_of).catch_up(store)
     return (
         store.current["products"]
         .select("sku", "stock")
@@ -92,7 +101,8 @@ def stream_bulk_staging(
 ) -> DataFrame:
     """Check load lines as they arrive; returns how many of each chunk were staged and held back."""
     store = open_store(spark, data_dir, out_dir)
-    consumers.stage_load_lines(replay(store, BULK_LINES, batches), as_of).catch_up(store)
+    lines = _replayed(store, data_dir, BULK_LINES, batches)
+    consumers.stage_load_lines(lines, as_of).catch_up(store)
     staged = union_all(
         store.current[consumers.staging_table(table)].select(
             F.lit(table.name).alias("table_name"), "chunk_id", F.lit(True).alias("sound")
@@ -113,8 +123,9 @@ def stream_latest_orders(
 ) -> DataFrame:
     """Follow orders that arrive in any order; returns each user's count and newest order."""
     store = open_store(spark, data_dir, out_dir)
-    consumers.track_latest_orders(replay(store, ORDERS, batches)).catch_up(store)
-    return store.current[consumers.LATEST_ORDERS]
+    consumers.track_latest_orders(_replayed(store, data_dir, ORDERS, batches)).catch_up(store)
+    change = consumers.publish_latest_orders(store.current)
+    return store.commit("publish latest orders", change)[consumers.LATEST_ORDERS]
 
 
 def stream_category_revenue(
@@ -122,7 +133,8 @@ def stream_category_revenue(
 ) -> DataFrame:
     """Add up order lines as they arrive; returns each category's revenue, flagged above 5,000."""
     store = open_store(spark, data_dir, out_dir)
-    consumers.track_category_revenue(replay(store, ORDER_LINES, batches)).catch_up(store)
+    lines = _replayed(store, data_dir, ORDER_LINES, batches)
+    consumers.track_category_revenue(lines).catch_up(store)
     summary = store.current[consumers.RUNNING_REVENUE]
     return summary.withColumn("above_threshold", F.col("revenue") > REVENUE_THRESHOLD)
 
@@ -132,7 +144,8 @@ def stream_hourly_demand(
 ) -> DataFrame:
     """Count purchase requests as they arrive; returns the demand per hour and category."""
     store = open_store(spark, data_dir, out_dir)
-    consumers.track_hourly_demand(replay(store, PURCHASE_REQUESTS, batches)).catch_up(store)
+    requests = _replayed(store, data_dir, PURCHASE_REQUESTS, batches)
+    consumers.track_hourly_demand(requests).catch_up(store)
     return store.current[consumers.HOURLY_DEMAND]
 
 
@@ -141,6 +154,10 @@ def stream_payment_matching(
 ) -> DataFrame:
     """Pair payments with orders as both arrive; returns the matches with wait and amount check."""
     store = open_store(spark, data_dir, out_dir)
-    orders, payments = (replay(store, table, batches) for table in (ORDERS, PAYMENTS))
-    consumers.match_payments(orders, payments).catch_up(store)
+    orders, payments = (_replayed(store, data_dir, table, batches) for table in (ORDERS, PAYMENTS))
+    consumers.match_payments(orders, payments, days_per_folder=_DAYS_PER_FOLDER).catch_up(store)
     return store.current[consumers.PAYMENT_MATCHES]
+
+
+def _replayed(store: Store, data_dir: str, table: Table, batches: int) -> DataFrame:
+    return replay(store, table, read_shop(store.spark, data_dir)[table.name], batches)

@@ -10,7 +10,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shopmill.session import is_local
+from shopmill.session import is_local, literal_rows
 from shopmill.sources.scratch import materialize, scratch_scope
 from shopmill.sources.store import Draft, Store
 
@@ -40,17 +40,16 @@ class Consumer:
 
     def start(self, store: Store, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress. Runs for good if given an interval such as "1 minute"."""
-        mark = f"last batch of {self.name}"
 
         def commit(batch: DataFrame, number: int) -> None:
             with scratch_scope(store.spark):
                 # This runs the stream's stateful steps exactly once, which a repeated batch needs
                 # too. The rest runs in the store's session, where adaptive execution is on.
                 rows = materialize(batch, store.spark)
-                if number > store.current.marks.get(mark, -1):
+                if number > store.current.marks.get(self._mark, -1):
                     with store.transaction(f"{self.name}, batch {number}") as draft:
                         self.apply_batch(rows, draft)
-                        draft.marks[mark] = number
+                        draft.marks[self._mark] = number
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.stream.writeStream.outputMode("update").foreachBatch(commit)
@@ -59,8 +58,17 @@ class Consumer:
             return writer.trigger(**trigger).start(checkpointLocation=progress)
 
     def catch_up(self, store: Store) -> None:
-        """Process all input that is there, then stop."""
+        """Process all input that is there, then stop. Without any, the outputs are made empty."""
         self.start(store).awaitTermination()
+        if self._mark not in store.current.marks:
+            no_rows = literal_rows(store.spark, [], self.stream.schema.toDDL())
+            with store.transaction(f"{self.name}, no input") as draft:
+                self.apply_batch(no_rows, draft)
+                draft.marks[self._mark] = -1
+
+    @property
+    def _mark(self) -> str:
+        return f"last batch of {self.name}"
 
 
 @contextmanager

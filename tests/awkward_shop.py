@@ -230,6 +230,14 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             ]
         ),
         "bulk_lines": _load_lines(dice),
+        "legacy_categories": [
+            dict(
+                category_id=key,
+                name=maybe(pick([*NAMES, *LONG_TEXTS, "z" * 50, "Mugs", "Office"])),
+                description=maybe(pick(NAMES)),
+            )
+            for key in keys(60)
+        ],
     }
 
 

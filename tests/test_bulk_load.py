@@ -83,3 +83,14 @@ def test_loaded_and_quarantined_lines_add_up_and_keep_all_rules(spark, small_dir
 def test_the_rate_is_zero_if_no_time_passed():
     assert LoadReport("bulk", {"users": 5}, seconds=0, size_mib=1).rows_per_second == 0
     assert LoadReport("bulk", {"users": 5}, seconds=2, size_mib=1).rows_per_second == 2.5
+
+
+def test_a_load_that_fails_at_once_leaves_the_old_shop(spark, tmp_path, monkeypatch):
+    def crash(*_):
+        raise OSError("power cut")
+
+    folder = write_shop(tmp_path, users=[{}], bulk_lines=LINES)
+    monkeypatch.setattr(bulk_load, "decide_batches", crash)
+    with pytest.raises(OSError, match="power cut"):
+        bulk_load.bulk_load_shop(spark, folder, folder)
+    assert read_shop(spark, folder)["users"].count() == 1

@@ -6,7 +6,7 @@ import pytest
 from shopmill.change import Change, ChangeRefused
 from shopmill.operators import accounts, billing, catalogue, inserts, orders, stock
 from shopmill.operators.validation import validate
-from shopmill.plans import AS_OF, changes, insights
+from shopmill.plans import AS_OF, changes, insights, layout, reports
 from shopmill.schema import ORDER_LINES, ORDERS, PAYMENTS, STORED, USERS
 from shopmill.session import literal_rows
 from shopmill.sources.store import Store, read_shop
@@ -52,7 +52,7 @@ def test_a_delivery_adds_stock_and_changes_nothing_else_but_the_date(spark):
     )
     after = catalogue.upsert_stock(shop, shop["product_feed"], AS_OF).applied_to(shop)
     assert tuples(after["products"], "stock", "price", "created_at") == [(13, 5, AS_OF)]
-    assert after["products"].dtypes == shop["products"].dtypes
+    assert dict(after["products"].dtypes) == dict(shop["products"].dtypes, stock="bigint")
     rejected = tuples(after["rejected_deliveries"], "stock", "faults")
     assert rejected == [(-1, "stock:range,category_id:reference")]
 
@@ -108,14 +108,16 @@ def test_only_orders_strictly_before_the_cutoff_are_stale(spark):
 def test_an_order_without_a_user_stops_only_strict_deactivation(spark, strict, flags):
     users = columns(is_active=[True, None])
     shop = make_shop(spark, users=users, shop_orders=columns(user_id=[1, None]))
-    after = accounts.deactivate_non_buyers(shop, strict).replace["users"]
+    after = accounts.deactivate_non_buyers(shop, strict).applied_to(shop)["users"]
+    assert (after is shop["users"]) == strict
     assert values(after, "is_active") == flags
 
 
 @pytest.mark.parametrize(("strict", "kept"), [(True, [1, 2]), (False, [1])])
 def test_a_product_without_a_category_stops_only_strict_deletion(spark, strict, kept):
     shop = make_shop(spark, categories=[{}, {}], products=columns(category_id=[1, None]))
-    after = catalogue.delete_empty_categories(shop, strict).replace["categories"]
+    after = catalogue.delete_empty_categories(shop, strict).applied_to(shop)["categories"]
+    assert (after is shop["categories"]) == strict
     assert values(after, "category_id") == kept
 
 
@@ -220,6 +222,9 @@ def test_changes_build_on_each_other_keep_the_rules_and_can_be_rerun(spark, smal
         changes.pay_pending_orders,
         changes.soft_delete_orders,
         changes.delete_orders_cascade,
+        changes.merge_duplicate_users,
+        changes.add_categories,
+        changes.apply_removal_requests,
         changes.settle_orders,
     ):
         job(spark, small_dir, out_dir)
@@ -240,3 +245,63 @@ def test_a_summary_that_another_job_outdated_is_made_afresh(spark, small_dir, ou
     insights.refresh_category_revenue(spark, small_dir, out_dir)
     changes.truncate_tables(spark, small_dir, out_dir)
     assert insights.refresh_category_revenue(spark, small_dir, out_dir).isEmpty()
+
+
+@pytest.mark.parametrize(("units", "reported"), [(1, 4), (2**31 - 1, None)])
+def test_stock_keeps_its_types_whatever_is_delivered(spark, tmp_path, units, reported):
+    folder = write_shop(tmp_path, products=columns(stock=[3, 0]), product_feed=[{"stock": units}])
+    changes.upsert_stock(spark, folder, folder)
+    restocked = changes.restock(spark, folder, folder, below=1, add=7)
+    for result in (restocked, reports.stock_lookup(spark, folder, product_ids=[1, 2, 9])):
+        assert (dict(result.dtypes)["stock"], values(result, "stock")) == ("int", [reported, 7])
+    stored = read_shop(spark, folder)["products"]
+    assert (dict(stored.dtypes)["stock"], values(stored, "stock")) == ("bigint", [3 + units, 7])
+
+
+def test_each_audit_run_logs_only_its_own_day(spark, tmp_path):
+    folder = write_shop(tmp_path, users=[{"is_active": False}])
+    days = [datetime(2024, 3, 10), datetime(2024, 3, 11)]
+    logs = [changes.log_inactive_users(spark, folder, folder, day) for day in days]
+    assert tuples(logs[-1]) == [(1, days[0], 1), (1, days[1], 2)]
+
+
+def test_products_that_share_a_sku_are_audited_each_on_its_own(spark, tmp_path):
+    products = columns(sku=["A", "A"], stock=[9, 0])
+    folder = write_shop(tmp_path, products=products, product_feed=[{"sku": "A", "stock": 1}])
+    audit = changes.product_change_audit(spark, folder)
+    assert tuples(audit, "product_id", "sku", "new_stock") == [(1, "A", 10), (2, "A", 50)]
+
+
+def test_a_moved_shop_serves_no_request_twice(spark, tmp_path):
+    request = {"user_id": 1, "product_id": 1}
+    folder = write_shop(tmp_path / "in", users=[{}], products=[{}], purchase_requests=[request])
+    changes.apply_purchases(spark, folder, f"{tmp_path}/old")
+    layout.init_shop_store(spark, f"{tmp_path}/old", f"{tmp_path}/new")
+    assert changes.apply_purchases(spark, folder, f"{tmp_path}/new").isEmpty()
+    assert read_shop(spark, f"{tmp_path}/new")["shop_orders"].count() == 1
+
+
+def test_one_listed_deletion_frees_the_next(spark, tmp_path):
+    folder = write_shop(
+        tmp_path,
+        users=[{}, {}],
+        categories=[{}],
+        products=[{"category_id": 1}],
+        shop_orders=columns(user_id=[1, 2]),
+        order_lines=columns(order_id=[1, 1], product_id=[1, 1]),
+        payments=[{"order_id": 2}],
+    )
+    report = changes.apply_removal_requests(spark, folder, folder, [2, 9], [1, 2], [1, 2], [1], [1])
+    assert tuples(report) == [
+        ("cancel_order", 2, "cancelled", 0, 0),
+        ("cancel_order", 9, "unknown", 0, 0),
+        ("delete_category", 1, "deleted", 0, 1),
+        ("delete_order", 1, "deleted", 0, 3),
+        ("delete_order", 2, "blocked", 1, 0),
+        ("delete_product", 1, "deleted", 0, 1),
+        ("delete_user", 1, "deleted", 0, 1),
+        ("delete_user", 2, "blocked", 1, 0),
+    ]
+    store = Store(spark, folder)
+    assert (store.version, store.current["refused_removals"].count()) == (1, 3)
+    assert tuples(store.current["shop_orders"], "order_id", "status") == [(2, "CANCELLED")]

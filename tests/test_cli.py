@@ -1,5 +1,6 @@
 import re
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
@@ -26,6 +27,9 @@ def test_the_profile_comes_from_the_option_or_else_the_environment(monkeypatch):
 def test_options_take_the_types_of_the_parameters():
     assert parse("forecast_category_orders shop --start 2024-01-02").start == date(2024, 1, 2)
     assert parse("truncate_tables shop --tables users payments").tables == ["users", "payments"]
+    assert parse("reprice_by_category shop --factor 1.05").factor == Decimal("1.05")
+    assert parse("soft_delete_orders shop --order-ids 4 7").order_ids == [4, 7]
+    assert parse("price_tiers shop --low 9.99").low == Decimal("9.99")
     assert parse("archive_products shop --no-strict").strict is False
     assert parse("run_maintenance_script shop --last-step 3").last_step == 3
     assert abs(parse("stock_cover shop").as_of - datetime.now()).total_seconds() < 60

@@ -39,5 +39,5 @@ def test_job_returns_what_its_sql_says(request, results, name, shop):
 @pytest.mark.parametrize("shop", ["empty_dir"])
 @pytest.mark.parametrize("name", UNDEFINED)
 def test_job_without_sql_copes_with_an_empty_shop(results, name, shop):
-    summary_rows = {"populate_by_profile": 4, "restore_from_export": 6, "write_clustered": 5}
+    summary_rows = {"populate_by_profile": 3, "restore_from_export": 6, "write_clustered": 5}
     assert results[name, shop].result().num_rows == summary_rows.get(name, 0)

@@ -9,10 +9,10 @@ import pytest
 from shopmill.change import ChangeRefused
 from shopmill.operators.conform import conform_lines, fill_omitted
 from shopmill.plans import AS_OF, load_text
-from shopmill.schema import CATEGORIES, ORDER_LINES, ORDERS, USERS
+from shopmill.schema import CATEGORIES, ORDER_LINES, ORDERS, STORED, USERS
 from shopmill.sources.load_files import read_load_files, write_load_files
-from shopmill.sources.store import Store, read_shop
-from tests.support import load_lines, make_shop, settings, tuples, values, write_shop
+from shopmill.sources.store import Draft, Store, read_shop
+from tests.support import columns, load_lines, make_shop, settings, tuples, values, write_shop
 
 
 def conformed(spark, table, *texts, fields=()):
@@ -99,7 +99,7 @@ def test_one_bad_line_fails_an_append(spark, tmp_path, text, fault):
     store = Store(spark, write_shop(tmp_path, categories=[{"name": "Mugs"}]))
     write_files(tmp_path / "new", part=f"Fans\n{text}\n")
     with pytest.raises(ChangeRefused, match=fault):
-        load_text.append_text(store, CATEGORIES, f"{tmp_path}/new", ["name"])
+        load_text.append_file(store, CATEGORIES, f"{tmp_path}/new", ["name"])
     assert values(read_shop(spark, store.root)["categories"], "name") == ["Mugs"]
 
 
@@ -119,7 +119,65 @@ def test_exported_rows_load_back_unchanged(spark, out_dir):
     assert tuples(loaded, *ORDERS.columns) == tuples(shop["shop_orders"])
 
 
-def test_a_restored_shop_has_the_same_control_totals(spark, small_dir):
-    for table in load_text.restore_from_export(spark, small_dir).collect():
+def test_a_restore_brings_back_every_stored_value(spark, small_dir, out_dir):
+    for table in load_text.restore_from_export(spark, small_dir, out_dir).collect():
         assert table.rows_restored == table.rows_exported > 0
+        assert table.rows_rejected == table.rows_differing == 0
         assert table.money_restored == table.money_exported
+    original, restored = read_shop(spark, small_dir), read_shop(spark, out_dir)
+    assert all(tuples(restored[it.name]) == tuples(original[it.name]) for it in STORED)
+
+
+def test_a_dangling_reference_costs_a_restore_only_that_row_and_its_children(spark, tmp_path):
+    folder = write_shop(
+        tmp_path,
+        users=columns(name=["\\N", "a\tb\r\n+%41\\ é"]),
+        shop_orders=columns(user_id=[1, 99, 2]),
+        order_lines=columns(order_id=[1, 2, 2, 3], subtotal=[10, 10, 10, 77]),
+        payments=columns(order_id=[2, 3], external_ref=["", "TXN-1"]),
+    )
+    counts = ("table_name", "rows_restored", "rows_rejected", "rows_differing")
+    assert tuples(load_text.restore_from_export(spark, folder), *counts) == [
+        ("categories", 0, 0, 0),
+        ("order_lines", 2, 2, 1),
+        ("payments", 1, 1, 0),
+        ("products", 0, 0, 0),
+        ("shop_orders", 2, 1, 0),
+        ("users", 2, 0, 0),
+    ]
+
+
+def test_a_failed_restore_leaves_the_old_shop_current(spark, tmp_path, monkeypatch):
+    folder, replace = write_shop(tmp_path, users=[{}], payments=[{}]), Draft.replace
+
+    def failing(draft, name, rows):
+        if name == "payments":
+            raise OSError("disk full")
+        return replace(draft, name, rows)
+
+    monkeypatch.setattr(Draft, "replace", failing)
+    with pytest.raises(OSError, match="disk full"):
+        load_text.restore_from_export(spark, folder, folder)
+    assert Store(spark, folder).version == 0
+
+
+def test_appended_files_follow_known_and_added_parents(spark, tmp_path, out_dir):
+    folder = write_shop(tmp_path / "shop", categories=[{"category_id": 7, "name": "Mugs"}])
+    write_files(tmp_path / "categories", part="Fans\nMugs\n\\N\n")
+    write_files(tmp_path / "products", part="F-1\t1\tFan\t5\nM-1\t2\tMug\t5\nX-1\t3\tLost\t5\n")
+    listed = ["categories.name", *(f"products.{it}" for it in ("sku", "category_id", "name", "price"))]
+
+    def append(*more, **options):
+        text = {"text_dir": str(tmp_path), "columns": [*listed, *more]}
+        return load_text.append_text(spark, folder, out_dir, **text, **options)
+
+    for unusable in ("order_lines.subtotal", "users.age", "guests.name"):
+        with pytest.raises(ValueError, match="derived|has no column|no stored table"):
+            append(unusable)
+    with pytest.raises(ChangeRefused):
+        append(strict=True)
+    assert Store(spark, out_dir).version == 0
+    append()
+    shop = read_shop(spark, out_dir)
+    assert tuples(shop["products"], "sku", "category_id", "stock") == [("F-1", 8, 0), ("M-1", 7, 0)]
+    assert tuples(shop["rejected_lines"], "reason") == [("bad_row",), ("orphan",)]

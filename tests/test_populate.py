@@ -51,14 +51,16 @@ def test_the_medium_profile_completes_and_settles_old_and_new_orders(spark, smal
 
 def test_the_large_profile_replaces_what_was_there(spark, small_dir, out_dir):
     store = open_store(spark, small_dir, out_dir)
-    populate.populate(store, "large", users=4)
+    populate.populate(store, "large", users=4, as_of=AS_OF + timedelta(hours=15))
+    assert set(tuples(store.current["shop_orders"], "ordered_at")) == {(AS_OF,)}
     assert list(row_counts(store.current).values()) == [4, 50, 4, 40, 20, 20]
     assert tuples(store.current["payments"], "order_id") == [(it,) for it in range(1, 21)]
 
 
 def test_an_unknown_profile_runs_the_small_one_with_a_warning(spark, small_dir, caplog):
+    names = ["small", "medium", "large", "LARGE"]
     with caplog.at_level(logging.WARNING):
-        stores = tuples(populate.populate_by_profile(spark, small_dir))
+        stores = tuples(populate.populate_by_profile(spark, small_dir, profiles=names))
     lines = stores[0][6]
     assert 100 <= lines <= 300
     assert stores == [

@@ -10,7 +10,6 @@ from shopmill.change import Change
 from shopmill.operators.ordering import next_key
 from shopmill.operators.statistics import row_counts
 from shopmill.schema import ORDERS, USERS
-from shopmill.session import literal_rows
 from shopmill.sources import store as store_module
 from shopmill.sources.scratch import materialize, scratch_scope, shared_folder
 from shopmill.sources.store import ConcurrentWrite, Store, open_store, read_shop
@@ -46,6 +45,14 @@ def test_the_slower_of_two_writers_fails(spark, out_dir):
     assert read_shop(spark, out_dir)["numbers"].count() == 1
 
 
+def test_the_later_of_two_overlapping_transactions_on_one_store_fails(spark, out_dir):
+    store = Store(spark, out_dir)
+    with pytest.raises(ConcurrentWrite), store.transaction("slow") as draft:
+        store.commit("quick", Change(replace={"quick": spark.range(1)}))
+        draft.replace("slow", spark.range(2))
+    assert list(store.current) == list(read_shop(spark, out_dir)) == ["quick"]
+
+
 def test_each_run_brings_its_own_incoming_tables(spark, tmp_path, out_dir):
     monday = write_shop(tmp_path / "monday", users=[{}], signups=[{}])
     tuesday = write_shop(tmp_path / "tuesday", signups=[{}, {}])
@@ -62,23 +69,6 @@ def test_truncating_empties_descendants_and_restarts_keys(spark, small_dir, out_
     assert next_key(shop, ORDERS) == 1
 
 
-def test_patches_hide_stored_rows_until_they_are_folded_in(spark, out_dir):
-    store = Store(spark, out_dir)
-    stored = spark.range(5000).select("id", F.xxhash64("id").alias("value"))
-    store.commit("fill", Change(replace={"numbers": stored}))
-    first_paths, expected = store.current.tables["numbers"].paths, dict(stored.collect())
-    rewritten = []
-    for patch in ({1: 0, None: 0}, {None: 1, 9000: 1}, dict.fromkeys(range(2, 9999), 2), {3: 3}):
-        with store.transaction("patch") as draft:
-            rows = literal_rows(spark, patch.items(), "id bigint, value bigint")
-            draft.patch("numbers", rows, ["id"])
-        expected |= patch
-        rows = read_shop(spark, out_dir)["numbers"].collect()
-        assert (len(rows), dict(rows)) == (len(expected), expected)
-        rewritten.append(store.current.tables["numbers"].paths != first_paths)
-    assert rewritten == [False, False, False, True]
-
-
 def test_many_appends_are_united(spark, out_dir, monkeypatch):
     monkeypatch.setattr(store_module, "_MAX_FOLDERS", 4)
     store = Store(spark, out_dir)

@@ -1,17 +1,34 @@
+from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shopmill.definitions import sql_definition
 from shopmill.plans import AS_OF
-from shopmill.schema import ORDERS, PURCHASE_REQUESTS
+from shopmill.schema import (
+    BULK_LINES,
+    ORDER_LINES,
+    ORDERS,
+    PAYMENTS,
+    PRODUCT_FEED,
+    PURCHASE_REQUESTS,
+)
 from shopmill.session import map_side_by_side
 from shopmill.sources import files
 from shopmill.sources.store import open_store, read_shop
 from shopmill.streaming import consumers, jobs
 from shopmill.streaming.inputs import read_stream, replay
-from tests.support import assert_matches_sql, make_shop, tuples, values, write_shop
+from tests.support import (
+    INPUT_TABLES,
+    assert_matches_sql,
+    columns,
+    make_shop,
+    tuples,
+    values,
+    write_shop,
+)
 
 JOBS = [
     jobs.stream_purchases,
@@ -65,19 +82,53 @@ def test_a_request_that_comes_again_after_a_restart_is_not_served_twice(spark, t
     assert values(shop["products"], "stock") == [0]
 
 
-@pytest.mark.parametrize(("remember_for", "counted"), [("1 day", 2), ("1 millisecond", 3)])
-def test_a_request_id_is_forgotten_after_the_given_time(
-    spark, empty_dir, tmp_path, out_dir, remember_for, counted
-):
-    landing = str(tmp_path / "landing")
-    for request_id in (1, 2, 1):
-        request = {"request_id": request_id, "requested_at": AS_OF}
-        requests = make_shop(spark, purchase_requests=[request])["purchase_requests"]
-        requests.write.mode("append").parquet(landing)
-        stream = read_stream(spark, landing, PURCHASE_REQUESTS)
-        store = open_store(spark, empty_dir, out_dir)
-        consumers.track_hourly_demand(stream, remember_for).catch_up(store)
-    assert values(store.current["hourly_demand"], "request_count") == [counted]
+@pytest.mark.parametrize("one_file", [True, False])
+def test_rows_added_between_two_runs_are_taken_in(spark, small_dir, tmp_path, one_file):
+    streamed = (BULK_LINES, ORDER_LINES, ORDERS, PAYMENTS, PRODUCT_FEED, PURCHASE_REQUESTS)
+
+    def run_on(sixths: range) -> list:
+        for table in INPUT_TABLES:
+            name = f"{table.name}.parquet"
+            rows = pq.read_table(f"{small_dir}/{name}")
+            sixth = len(rows) // 6 + 1
+            if table not in streamed or one_file:
+                pq.write_table(rows[: sixth * sixths.stop] if table in streamed else rows, tmp_path / name)
+                continue
+            (tmp_path / name).mkdir(exist_ok=True)
+            for part in sixths:
+                pq.write_table(rows.slice(part * sixth, sixth), tmp_path / name / f"{part}.parquet")
+        return map_side_by_side(
+            spark, lambda job: job(spark, str(tmp_path), f"{tmp_path}/{job.__name__}", batches=1), JOBS
+        )
+
+    run_on(range(4))
+    for job, result in zip(JOBS, run_on(range(4, 6)), strict=True):
+        assert_matches_sql(result.toArrow(), sql_definition(job.__name__), small_dir)
+
+
+def test_a_back_dated_payment_reads_only_its_own_days(spark, empty_dir, tmp_path, out_dir):
+    days = [AS_OF - timedelta(number) for number in range(40)]
+    shop = make_shop(
+        spark,
+        shop_orders=columns(ordered_at=days),
+        payments=columns(order_id=[1, 31], paid_at=[days[0], days[28]]),
+    )
+
+    def deliver(table):
+        shop[table.name].write.mode("append").parquet(f"{tmp_path}/{table.name}")
+        streams = [read_stream(spark, f"{tmp_path}/{it.name}", it) for it in (ORDERS, PAYMENTS)]
+        consumers.match_payments(*streams).catch_up(open_store(spark, empty_dir, out_dir))
+
+    (tmp_path / PAYMENTS.name).mkdir()
+    deliver(ORDERS)
+    # Corrupted on purpose: the batch fails if it opens any day that neither payment can match.
+    folders = sorted(Path(out_dir, "_arrivals", "orders").glob("period=*"), reverse=True)
+    assert len(folders) == len(days)
+    for folder in (*folders[8:28], *folders[36:]):
+        for file in folder.glob("*.parquet"):
+            file.write_text("unreadable")
+    deliver(PAYMENTS)
+    assert values(read_shop(spark, out_dir)["payment_matches"], "order_id") == [1, 31]
 
 
 def test_a_running_consumer_picks_up_files_as_they_land(spark, empty_dir, tmp_path, out_dir):
@@ -93,15 +144,20 @@ def test_a_running_consumer_picks_up_files_as_they_land(spark, empty_dir, tmp_pa
             query.processAllAvailable()
     finally:
         query.stop()
-    assert tuples(read_shop(spark, out_dir)["latest_orders"], "order_count", "order_id") == [(2, 1)]
+    latest = consumers.latest_orders(read_shop(spark, out_dir))
+    assert tuples(latest, "order_count", "order_id") == [(2, 1)]
 
 
-def test_a_table_of_many_files_is_streamed_without_a_copy(spark, small_dir, tmp_path, out_dir):
-    orders = read_shop(spark, small_dir)["shop_orders"]
-    orders.repartition(8).write.parquet(str(tmp_path / "shop_orders.parquet"))
-    store = open_store(spark, str(tmp_path), out_dir)
-    consumers.track_latest_orders(replay(store, ORDERS, batches=4)).catch_up(store)
-    assert not Path(out_dir, "_replays").exists()
+def test_a_batch_of_orders_writes_only_the_users_it_changes(spark, small_dir, out_dir):
+    store = open_store(spark, small_dir, out_dir)
+    orders = store.current["shop_orders"]
+    consumers.track_latest_orders(replay(store, ORDERS, orders, batches=4)).catch_up(store)
     assert store.current.marks["last batch of latest_orders"] == 3
-    latest = store.current["latest_orders"].toArrow()
+    published = store.commit("publish", consumers.publish_latest_orders(store.current))
+    latest = published["latest_orders"].toArrow()
     assert_matches_sql(latest, sql_definition("stream_latest_orders"), small_dir)
+    one_more = make_shop(spark, shop_orders=[{"order_id": -1, "user_id": -1}])["shop_orders"]
+    consumers.track_latest_orders(replay(store, ORDERS, one_more)).catch_up(store)
+    assert store.current.folders("latest_orders") == published.folders("latest_orders")
+    assert values(store.current["latest_order_changes"], "user_id") == [-1]
+    assert consumers.latest_orders(store.current).count() == len(latest) + 1
