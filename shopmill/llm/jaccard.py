@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from shopmill.llm.arrays import as_lists, each_run, offsets_of, run_bounds, whole_runs
 from shopmill.llm.shingles import Similarity, overlaps, sketch_texts
-from shopmill.llm.tables import KEY_TYPE, keyed_rows, keyed_texts, save_step, unwrap
+from shopmill.llm.tables import keyed_rows, keyed_texts, save_step, unwrap
 from shopmill.llm.words import SLICE_BYTES, utf8_bytes
 from shopmill.operators.components import star_edges
 from shopmill.operators.joins import join_summary
@@ -40,7 +40,8 @@ from shopmill.operators.joins import join_summary
 BLOCK_SETS = 256
 _BLOCK_SHINGLES = 1 << 19
 
-# Two sets that share an earlier tile are compared there. Each names this many of its earlier tiles.
+# Tiles are ordered from the largest, and two sets that share an earlier tile are compared there.
+# A set names this many of its earlier tiles: the one just before, and its first ones.
 _EARLIER_TILES = 4
 
 _LINKS_PER_TASK = 1_000_000
@@ -99,9 +100,9 @@ def similar_pairs(
     """All links among ``doc_id, text``. A group of n different near copies has up to n²/2."""
     join = _Join(docs, similarity, block_sets)
     apart = {"component": F.col("set_id"), "is_open": F.lit(True), "open_sets": F.col("sets")}
-    links = save_step(
-        join.compare(_all_cells(join.postings.withColumns(apart)), every_link=True).distinct()
-    )
+    candidates = join.candidates(_all_cells(join.postings.withColumns(apart)))
+    links = join.links(candidates, join.texts_of(candidates), every_link=True)
+    links = save_step(links.distinct())
     sets = join.sets.select("set_id", "digest", "class_id", "copies")
     ends = links.union(links.select("other", "one", "similarity"))
     partners = sets.select(
@@ -155,29 +156,38 @@ class _Join:
         tiles and connects most of a large group. Then, in the large tiles, all sets outside the
         largest component are compared with all others.
         """
-        stars = _stars(self.compare(_diagonal_cells(self.postings)))
-        large = _with_components(self.postings.filter(F.col("sets") > F.col("per_block")), stars)
-        unfinished = save_step(_with_open_sets(save_step(large)))
+        near = self.candidates(_diagonal_cells(self.postings))
+        large = self.postings.filter(F.col("sets") > F.col("per_block"))
+        texts = self.texts_of(near.select("set_id").union(large.select("set_id")))
+        stars = _stars(self.links(near, texts))
+        unfinished = save_step(_with_open_sets(save_step(_with_components(large, stars))))
         if not unfinished.isEmpty():
-            stars = _stars(self.compare(_all_cells(unfinished)).select("one", "other").union(stars))
+            links = self.links(self.candidates(_all_cells(unfinished)), texts)
+            stars = _stars(links.select("one", "other").union(stars))
         sets = self.sets.select("set_id", "digest", "key", "class_id")
         return save_step(_with_components(sets, stars))
 
-    def compare(self, cells: DataFrame, every_link: bool = False) -> DataFrame:
-        """``one, other, similarity``: the links in each cell, or enough of them to connect it."""
-        signatures = self.sets.select("set_id", "key", F.inline("bands"))
-        candidates = save_step(
-            cells.join(signatures, ["set_id", "band"])
+    def candidates(self, cells: DataFrame) -> DataFrame:
+        """``cell, set_id, partners``: the pairs in each cell that the bitmaps allow."""
+        return save_step(
+            cells.join(self.sets.select("set_id", F.inline("bands")), ["set_id", "band"])
             .repartition("cell")
             .sortWithinPartitions("band", "cell", "set_id")
             .mapInArrow(
                 partial(_bound_overlaps, self.similarity),
-                f"cell bigint, set_id bigint, key {KEY_TYPE}, partners array<bigint>",
+                "cell bigint, set_id bigint, partners array<bigint>",
             )
         )
+
+    def texts_of(self, wanted: DataFrame) -> DataFrame:
+        """``set_id, text`` of some sets. This is the only step that shuffles the corpus."""
+        keys = self.sets.join(wanted.select("set_id").distinct(), "set_id").select("set_id", "key")
+        return save_step(keys.join(self.texts.dropDuplicates(["key"]), "key").drop("key"))
+
+    def links(self, candidates: DataFrame, texts: DataFrame, every_link: bool = False) -> DataFrame:
+        """``one, other, similarity``: the links in each cell, or enough of them to connect it."""
         return (
-            candidates.join(self.texts.dropDuplicates(["key"]), "key")
-            .drop("key")
+            candidates.join(texts, "set_id")
             .repartition("cell")
             .sortWithinPartitions("cell", "set_id")
             .mapInArrow(
@@ -192,17 +202,18 @@ def _of_first(value: Column | str) -> Column:
 
 
 def _shared_tiles(sets: DataFrame) -> DataFrame:
-    """Per set and band, the sorted ``tiles`` in which it is not alone."""
+    """Per set and band, the ``tiles`` in which it is not alone, from the largest."""
     posted = (
         sets.select("set_id", "prefix", F.explode("bands.band").alias("band"))
         .select("set_id", "band", F.explode("prefix").alias("shingle"))
         .select("set_id", "band", F.col("shingle").bitwiseXOR(F.col("band")).alias("tile"))
     )
-    shared = save_step(posted.groupBy("tile").count().filter(F.col("count") > 1).select("tile"))
+    shared = save_step(posted.groupBy("tile").count().filter(F.col("count") > 1))
+    largest_first = F.sort_array(F.collect_list(F.struct("count", "tile")), asc=False)
     return (
-        posted.join(shared, "tile", "left_semi")
+        posted.join(shared, "tile")
         .groupBy("set_id", "band")
-        .agg(F.sort_array(F.collect_list("tile")).alias("tiles"))
+        .agg(largest_first["tile"].alias("tiles"))
         .join(sets.select("set_id", "size", "class_id"), "set_id")
     )
 
@@ -219,7 +230,7 @@ def _in_useful_tiles(shared: DataFrame, block_sets: int) -> DataFrame:
     postings = shared.select(
         "set_id", "band", "size", "class_id", F.inline(F.transform("tiles", with_earlier))
     )
-    previous = F.col("earlier")[0]
+    previous, first = F.col("earlier")[0], F.col("earlier")[1]
     fitting = F.greatest(F.floor(_BLOCK_SHINGLES / F.max("size")), F.lit(2))
     tiles = (
         postings.groupBy(*_TILE)
@@ -227,7 +238,7 @@ def _in_useful_tiles(shared: DataFrame, block_sets: int) -> DataFrame:
             F.count("*").alias("sets"),
             F.min_by("set_id", F.struct("class_id", "set_id")).alias("leader"),
             F.least(fitting, F.lit(block_sets)).alias("per_block"),
-            (F.min(previous) != F.max(previous)).alias("is_new"),
+            ((F.min(previous) < F.max(previous)) & (F.min(first) < F.max(first))).alias("is_new"),
             (F.min("size") < F.pow(2, F.col("band") + 1)).alias("is_home"),
         )
         .filter(F.col("is_new") & F.col("is_home"))
@@ -305,7 +316,7 @@ def _bound_overlaps(
             partners = as_lists(rows["set_id"].take(other[order]), bounds)
             is_paired = np.zeros(len(rows), bool)
             is_paired[one] = is_paired[other] = True
-            listed = rows.select(["cell", "set_id", "key"]).append_column("partners", partners)
+            listed = rows.select(["cell", "set_id"]).append_column("partners", partners)
             yield listed.filter(is_paired)
 
 
