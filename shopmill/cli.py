@@ -12,9 +12,10 @@ import logging
 import os
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,30 +34,49 @@ Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
-    """All functions of ``plans`` and ``streaming`` that start with ``spark, data_dir``, by name."""
+    """All jobs of ``plans`` and ``streaming``, by name."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                leading = list(inspect.signature(function).parameters)[:2]
-                if function.__module__ == found.name and leading == ["spark", "data_dir"]:
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
     return dict(sorted(jobs.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shopmill", description="Data jobs for an online shop.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's own functions whose parameters start with ``spark, data_dir``, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+class Commands:
+    """A ``parser`` to which commands are added."""
+
+    def __init__(self, program: str, description: str):
+        self.parser = argparse.ArgumentParser(prog=program, description=description)
+        self._known = self.parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add_command(name: str, run: Callable, described_by: Callable) -> argparse.ArgumentParser:
+    def add(self, name: str, run: Callable, described_by: Callable) -> argparse.ArgumentParser:
         description = inspect.getdoc(described_by)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+        command = self._known.add_parser(name, help=summary, description=description)
         command.set_defaults(run=run)
         return command
 
-    command = add_command("populate", _populate, _populate)
+    def add_jobs(self, jobs: Mapping[str, Job]) -> None:
+        for name, job in jobs.items():
+            command = self.add(name, partial(_run_job, job), job)
+            _add_input_and_result(command)
+            _add_options(command, job, after="data_dir")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    commands = Commands("shopmill", "Data jobs for an online shop.")
+
+    command = commands.add("populate", _populate, _populate)
     command.add_argument("store_dir", help="the store; it is created if need be")
     command.add_argument(
         "--profile",
@@ -65,26 +85,25 @@ def build_parser() -> argparse.ArgumentParser:
     )
     _add_options(command, populate, after="profile")
 
-    command = add_command("append", _append, append_file)
+    command = commands.add("append", _append, append_file)
     command.add_argument("store_dir", help="the store; it is created if need be")
     command.add_argument("table", choices=[table.name for table in STORED])
     command.add_argument("path", help="a file or folder of tab-separated text")
     _add_options(command, append_file, after="path")
 
-    command = add_command("sql", _sql, _sql)
+    command = commands.add("sql", _sql, _sql)
     _add_input_and_result(command)
     command.add_argument("query")
 
-    for name, job in find_jobs().items():
-        command = add_command(name, partial(_run_job, job), job)
-        _add_input_and_result(command)
-        _add_options(command, job, after="data_dir")
-    return parser
+    commands.add_jobs(find_jobs())
+    return commands.parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> int:
     """Run one command and return the exit status, which is 1 if it fails."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     command, run = options.pop("command"), options.pop("run")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("shopmill").setLevel(logging.INFO)

@@ -27,7 +27,7 @@ _PRIOR_ORDERS = 100
 def forecast_category_orders(
     shop: Shop, start: date, days: int = 28, median: bool = True
 ) -> DataFrame:
-    """``category_id, order_day, actual, forecast`` from ``start`` on, learned from all earlier days.
+    """``category_id, order_day, actual, forecast`` from ``start`` on, given all earlier days.
 
     The median has the least error on single days, but is zero for a category that sells on few of
     them. Turn it off to get the mean, which can be added up over days.

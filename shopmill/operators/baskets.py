@@ -119,8 +119,8 @@ def _count_pairs(items: DataFrame, block_size: int) -> DataFrame:
     )
     within = _combine(blocks, F.col("products"), F.col("products")).filter("one < other")
     across = _combine(tiles, F.get("sides", 0), F.get("sides", 1))
-    ends = [F.least("one", "other").alias("product_a"), F.greatest("one", "other").alias("product_b")]
-    return within.union(across).groupBy(*ends).agg(F.count("*").alias("paired"))
+    pairs = within.union(across).select(F.least("one", "other"), F.greatest("one", "other"))
+    return pairs.toDF(*_PAIR).groupBy(*_PAIR).agg(F.count("*").alias("paired"))
 
 
 def _combine(rows: DataFrame, some: Column, others: Column) -> DataFrame:

@@ -27,10 +27,10 @@ def append_lines(
     """Add load lines, which refer to each other by ``row_no``, to a filled shop under new keys.
 
     A line is ``rejected`` if a load into an empty shop would reject it, and goes to
-    ``rejected_lines``. It is ``known`` if its email, category name or sku is stored, and then stands
-    for the first such row. All others are ``added``, and their references follow their parents.
-    ``fields`` gives the columns of tables whose text lacks the usual ones. The report has ``line_id,
-    table_name, outcome, row_key``.
+    ``rejected_lines``. It is ``known`` if its email, category name or sku is stored, and then
+    stands for the first such row. All others are ``added``, and their references follow their
+    parents. ``fields`` gives the columns of tables whose text lacks the usual ones. The report has
+    ``line_id, table_name, outcome, row_key``.
     """
     conformed = {
         table: conform_lines(lines_for(lines, table), table, (fields or {}).get(table.name, ()))
@@ -49,9 +49,10 @@ def append_lines(
         new_keys[table.name] = known.unionByName(new).select(table.key, "row_key")
         added[table.name] = as_table(_rekeyed(new, table, new_keys), table, as_of)
         rejected = decided.filter(~is_sound).withColumnRenamed("outcome", "reason")
+        rejected = rejected.withColumn("outcome", F.lit("rejected"))
         return (
             known.unionByName(new)
-            .unionByName(rejected.withColumn("outcome", F.lit("rejected")), allowMissingColumns=True)
+            .unionByName(rejected, allowMissingColumns=True)
             .select("arrival", F.lit(table.name), "outcome", "row_key", "reason", FAULTS)
             .toDF("line_id", "table_name", "outcome", "row_key", "reason", FAULTS)
         )
@@ -87,11 +88,11 @@ def merge_duplicate_users(shop: Shop) -> Change:
         return Change(report=merged)
     orders = shop["shop_orders"].join(merged, "user_id", "left")
     orders = orders.withColumn("user_id", F.coalesce("kept_user_id", "user_id"))
-    users = shop["users"].join(merged, "user_id", "left_anti")
-    return Change(
-        replace={"users": users.select(USERS.columns), "shop_orders": orders.select(ORDERS.columns)},
-        report=merged,
-    )
+    changed = {
+        "users": shop["users"].join(merged, "user_id", "left_anti").select(USERS.columns),
+        "shop_orders": orders.select(ORDERS.columns),
+    }
+    return Change(replace=changed, report=merged)
 
 
 def _with_stored_key(rows: DataFrame, table: Table, shop: Shop) -> DataFrame:

@@ -63,7 +63,7 @@ def log_inactive_users(
 def merge_duplicate_users(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge accounts whose emails differ only in case; returns each one's orders before and after."""
+    """Merge accounts whose emails differ only in case; returns their orders before and after."""
     store = open_store(spark, data_dir, out_dir)
     before, change = store.current, merging.merge_duplicate_users(store.current)
     after = store.commit("merge_duplicate_users", change)

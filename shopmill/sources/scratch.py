@@ -50,14 +50,16 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{folder.path}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write rows to a scratch path and read them back, through ``spark`` if given.
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, path: str | None = None
+) -> DataFrame:
+    """Write rows to a new or given scratch path and read them back, through ``spark`` if given.
 
     This cuts the lineage and fixes values that depend on partitioning. Unlike a checkpoint, the
     result can be read column by column, and Spark plans later joins from its true size.
     """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark)
+    path = path or scratch_path(spark)
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -224,7 +224,7 @@ def open_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 def _as_files(entry: Mapping) -> TableFiles:
     if entry.get("patch"):
-        raise ValueError("this version has patches from release 0.1; copy the store with that release")
+        raise ValueError("this version has patches from release 0.1; copy the store with that one")
     return TableFiles(entry["ddl"], entry["paths"])
 
 

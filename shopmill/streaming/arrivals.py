@@ -28,8 +28,8 @@ class Arrivals:
     ) -> DataFrame:
         """What batches before this one added in the periods that the spans of time touch.
 
-        Only those folders are listed and read. The rows have the columns of ``like``, and those of a
-        batch that was repeated after a failure may come twice.
+        Only those folders are listed and read. The rows have the columns of ``like``, and those of
+        a batch that was repeated after a failure may come twice.
         """
         spark = spans.sparkSession
         ends = spans.select(self._period(since).alias("first"), self._period(until).alias("last"))

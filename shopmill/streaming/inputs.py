@@ -29,7 +29,7 @@ def read_stream(
 def replay(store: Store, table: Table, rows: DataFrame, batches: int = 3) -> DataFrame:
     """A table's rows as a stream of about ``batches`` batches, or more if they are many.
 
-    The stream follows an inbox in the store. Each call first adds to it the rows whose key it lacks,
+    The stream follows an inbox in the store. Each call first adds the rows whose key it lacks,
     so a restarted job sees the same stream, continued by whatever has come in the meantime.
     """
     spark, inbox = store.spark, f"{store.root}/_replays/{table.name}"

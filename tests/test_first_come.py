@@ -49,7 +49,8 @@ def test_a_long_chain_takes_about_one_pass_per_range(spark, monkeypatch):
 def test_resent_batches_are_settled_without_python(spark, monkeypatch):
     monkeypatch.setattr(type(spark.range(0)), "mapInArrow", None)
     chunks = [set(range(start, start + 500)) for start in (0, 500, 1000)]
-    batches = dict(enumerate([*chunks, chunks[0], chunks[2] - {1000}, chunks[0] | {"new"}, {"new"}]))
+    resent = [chunks[0], chunks[2] - {1000}, chunks[0] | {"new"}, {"new"}]
+    batches = dict(enumerate(chunks + resent))
     assert losers_on_spark(spark, batches) == [3, 4, 5]
 
 

@@ -165,10 +165,10 @@ def test_appended_files_follow_known_and_added_parents(spark, tmp_path, out_dir)
     folder = write_shop(tmp_path / "shop", categories=[{"category_id": 7, "name": "Mugs"}])
     write_files(tmp_path / "categories", part="Fans\nMugs\n\\N\n")
     write_files(tmp_path / "products", part="F-1\t1\tFan\t5\nM-1\t2\tMug\t5\nX-1\t3\tLost\t5\n")
-    listed = ["categories.name", *(f"products.{it}" for it in ("sku", "category_id", "name", "price"))]
+    listed = "categories.name products.sku products.category_id products.name products.price"
 
     def append(*more, **options):
-        text = {"text_dir": str(tmp_path), "columns": [*listed, *more]}
+        text = {"text_dir": str(tmp_path), "columns": [*listed.split(), *more]}
         return load_text.append_text(spark, folder, out_dir, **text, **options)
 
     for unusable in ("order_lines.subtotal", "users.age", "guests.name"):

@@ -86,24 +86,25 @@ def test_a_request_that_comes_again_after_a_restart_is_not_served_twice(spark, t
 def test_rows_added_between_two_runs_are_taken_in(spark, small_dir, tmp_path, one_file):
     streamed = (BULK_LINES, ORDER_LINES, ORDERS, PAYMENTS, PRODUCT_FEED, PURCHASE_REQUESTS)
 
-    def run_on(sixths: range) -> list:
+    def run(job):
+        return job(spark, str(tmp_path), f"{tmp_path}/{job.__name__}", batches=1).toArrow()
+
+    for sixths in (range(4), range(4, 6)):
         for table in INPUT_TABLES:
-            name = f"{table.name}.parquet"
-            rows = pq.read_table(f"{small_dir}/{name}")
+            path = tmp_path / f"{table.name}.parquet"
+            rows = pq.read_table(f"{small_dir}/{path.name}")
             sixth = len(rows) // 6 + 1
-            if table not in streamed or one_file:
-                pq.write_table(rows[: sixth * sixths.stop] if table in streamed else rows, tmp_path / name)
-                continue
-            (tmp_path / name).mkdir(exist_ok=True)
-            for part in sixths:
-                pq.write_table(rows.slice(part * sixth, sixth), tmp_path / name / f"{part}.parquet")
-        return map_side_by_side(
-            spark, lambda job: job(spark, str(tmp_path), f"{tmp_path}/{job.__name__}", batches=1), JOBS
-        )
-
-    run_on(range(4))
-    for job, result in zip(JOBS, run_on(range(4, 6)), strict=True):
-        assert_matches_sql(result.toArrow(), sql_definition(job.__name__), small_dir)
+            if table not in streamed:
+                pq.write_table(rows, path)
+            elif one_file:
+                pq.write_table(rows[: sixth * sixths.stop], path)
+            else:
+                path.mkdir(exist_ok=True)
+                for part in sixths:
+                    pq.write_table(rows.slice(part * sixth, sixth), path / f"{part}.parquet")
+        results = map_side_by_side(spark, run, JOBS)
+    for job, result in zip(JOBS, results, strict=True):
+        assert_matches_sql(result, sql_definition(job.__name__), small_dir)
 
 
 def test_a_back_dated_payment_reads_only_its_own_days(spark, empty_dir, tmp_path, out_dir):
