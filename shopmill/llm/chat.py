@@ -63,7 +63,7 @@ class ChatTemplate:
         for one, other in product(self.controls, repeat=2):
             if any(other.startswith(one[start:]) for start in range(1, len(one))):
                 raise ValueError(f"the end of {one!r} could be taken for the start of {other!r}")
-        markers = [marker for role in self.roles.values() for marker in (role.opening, role.closing)]
+        markers = [it for role in self.roles.values() for it in (role.opening, role.closing)]
         if not all(marker.startswith(self.controls) for marker in (*markers, *self.other_role)):
             raise ValueError("every marker must begin with a control string")
         if any(set(role.followed_by) - set(self.roles) for role in self.roles.values()):
@@ -108,7 +108,7 @@ CHATML = ChatTemplate(
 def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
     """Format the rows ``conv_id, turn, role, text``.
 
-    Returns, per turn, ``conv_id``; its ``position`` from 0; ``segments``, an array of ``text, loss``
+    Returns, per turn, ``conv_id``; its ``position`` from 0; ``segments``, a list of ``text, loss``
     whose texts in order of position make up the formatted conversation; and ``problem``, which is
     null, ``unknown_role``, ``out_of_order`` or ``ends_early``. Turns with a problem are formatted
     too; ``valid_conversations`` leaves them out.
@@ -137,7 +137,7 @@ def valid_conversations(formatted: DataFrame) -> DataFrame:
 def read_turns(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
     """Recover each formatted turn from its markers and its loss mask.
 
-    Adds ``formatted``, the segments as one string; the ``role`` and ``text`` that this string holds;
+    Adds ``formatted``, the segments as one string; the ``role`` and ``text`` that it holds;
     and ``loss_text``, all that is under the mask, unescaped.
     """
     whole = F.col("formatted")
@@ -181,7 +181,8 @@ def _segments(template: ChatTemplate, role: Column, text: Column) -> Column:
 
 def _problem(template: ChatTemplate, role: Column) -> Column:
     roles, state = template.roles, F.col("previous")
-    is_allowed = F.when(state.isNull(), role.isin([name for name in roles if roles[name].may_begin]))
+    is_starting = role.isin([name for name in roles if roles[name].may_begin])
+    is_allowed = F.when(state.isNull(), is_starting)
     for name in roles:
         is_allowed = is_allowed.when(state == name, role.isin(list(roles[name].followed_by)))
     is_accepting = role.isin([name for name in roles if roles[name].may_end])

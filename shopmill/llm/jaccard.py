@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from shopmill.llm.arrays import as_lists, each_run, offsets_of, run_bounds, whole_runs
 from shopmill.llm.shingles import Similarity, overlaps, sketch_texts
-from shopmill.llm.tables import keyed_rows, keyed_texts, save_step, unwrap
+from shopmill.llm.tables import keyed_rows, keyed_texts, save_result, save_step, unwrap
 from shopmill.llm.words import SLICE_BYTES, utf8_bytes
 from shopmill.operators.components import star_edges
 from shopmill.operators.joins import join_summary
@@ -70,15 +70,16 @@ def near_duplicates(
     ``component_id`` is the smallest id that links lead to, the row's own included, and ``class_id``
     the smallest with the very same shingles. They are null only if all of those ids are.
     """
-    join = _Join(docs, similarity, block_sets)
-    sets = join.sets_with_components()
-    names = sets.groupBy("component").agg(F.min("class_id").alias("component_id"))
-    return join.each_row(join_summary(sets, names, ["component"])).select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        "class_id",
-    )
+
+    def label_rows() -> DataFrame:
+        join = _Join(docs, similarity, block_sets)
+        sets = join.sets_with_components()
+        names = sets.groupBy("component").agg(F.min("class_id").alias("component_id"))
+        rows = join.each_row(join_summary(sets, names, ["component"]))
+        component_id = F.coalesce("component_id", "doc_id").alias("component_id")
+        return rows.select("doc_id", "n_shingles", component_id, "class_id")
+
+    return save_result(docs.sparkSession, label_rows)
 
 
 def drop_near_duplicates(
@@ -88,10 +89,14 @@ def drop_near_duplicates(
 
     Texts without words are kept, once for each id.
     """
-    join = _Join(docs, similarity, block_sets)
-    firsts = join.sets_with_components().groupBy("component").agg(_of_first("key").alias("key"))
-    kept = firsts.select("key").union(join.sketches.filter(F.col("size") == 0).select("key"))
-    return unwrap(keyed_rows(docs).dropDuplicates(["key"]).join(save_step(kept), "key", "left_semi"))
+
+    def choose_keys() -> DataFrame:
+        join = _Join(docs, similarity, block_sets)
+        firsts = join.sets_with_components().groupBy("component").agg(_of_first("key").alias("key"))
+        return firsts.select("key").union(join.sketches.filter(F.col("size") == 0).select("key"))
+
+    kept = save_result(docs.sparkSession, choose_keys).distinct()
+    return unwrap(keyed_rows(docs).dropDuplicates(["key"]).join(kept, "key"))
 
 
 def similar_pairs(
@@ -223,8 +228,8 @@ def _in_useful_tiles(shared: DataFrame, block_sets: int) -> DataFrame:
 
     def with_earlier(tile: Column, number: Column) -> Column:
         # A missing tile is stood in for by the set's own id, which no other set has.
-        numbers = [number - 1, *(F.least(number - 1, F.lit(it)) for it in range(_EARLIER_TILES - 1))]
-        earlier = [F.coalesce(F.get("tiles", it), "set_id") for it in numbers]
+        first_ones = [F.least(number - 1, F.lit(it)) for it in range(_EARLIER_TILES - 1)]
+        earlier = [F.coalesce(F.get("tiles", it), "set_id") for it in (number - 1, *first_ones)]
         return F.struct(tile.alias("tile"), F.array(*earlier).alias("earlier"))
 
     postings = shared.select(
@@ -288,8 +293,8 @@ def _all_cells(postings: DataFrame) -> DataFrame:
     """One cell for each block of open sets with itself and with every other block."""
     open_blocks = _blocks_for(F.col("open_sets"))
     other_blocks = _blocks_for(F.col("sets") - F.col("open_sets"))
-    is_open = F.col("is_open")
-    block = F.when(is_open, _own_block(open_blocks)).otherwise(open_blocks + _own_block(other_blocks))
+    is_open, after_open_ones = F.col("is_open"), open_blocks + _own_block(other_blocks)
+    block = F.when(is_open, _own_block(open_blocks)).otherwise(after_open_ones)
     rivals = F.when(is_open, open_blocks + other_blocks).otherwise(open_blocks)
     against = F.explode(F.sequence(F.lit(0), rivals - 1))
     return _cells(postings.withColumn("block", block).withColumn("against", against))

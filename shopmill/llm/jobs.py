@@ -66,7 +66,9 @@ def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None
     warc.write_warc(read_table(spark, data_dir, "pages"), folder)
     records = warc.read_warc(spark, folder).withColumn("payload_digest", F.sha2("payload", 256))
     described = warc.resolve_revisits(save_step(records.drop("payload", "url")), "payload_digest")
-    return described.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return described.select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
 
 
 def mix_document_sources(

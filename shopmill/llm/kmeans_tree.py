@@ -29,7 +29,7 @@ class KMeansTree:
 
     @classmethod
     def fit(cls, sample: np.ndarray, branching: int, leaf_size: int, seed: int) -> KMeansTree:
-        """Split the sample until each leaf has ``leaf_size`` vectors at most, or only equal ones."""
+        """Split until each leaf has at most ``leaf_size`` sampled vectors, or only equal ones."""
         random = np.random.default_rng(seed)
         centres, first_child = [sample.mean(axis=0)], []
         waiting = deque([sample])

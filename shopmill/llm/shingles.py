@@ -85,7 +85,8 @@ def sketch_texts(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def parity_bitmap(shingles: np.ndarray, band: int) -> bytes:
     """Each shingle flips one bit, so two bitmaps differ in no more bits than their sets differ."""
     bits = max(64, 2 << band)
-    return np.packbits(np.bincount(shingles.view(np.int64) & bits - 1, minlength=bits) & 1).tobytes()
+    flips = np.bincount(shingles.view(np.int64) & (bits - 1), minlength=bits)
+    return np.packbits(flips & 1).tobytes()
 
 
 def overlaps(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
@@ -148,4 +149,4 @@ def _sketch(
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> 64 - _SLOT_BITS).view(np.int64)
+    return (shingles >> (64 - _SLOT_BITS)).view(np.int64)

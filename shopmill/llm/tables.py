@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmill.sources.scratch import materialize
+from shopmill.sources.scratch import materialize, scratch_path, scratch_scope
 
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
@@ -24,13 +24,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def save_step(rows: DataFrame) -> DataFrame:
+def save_step(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows to the shared folder, read them back, and free the shuffle files behind them.
 
     A long job then needs the disk of its largest step only, and a lost executor costs one step.
     """
     with _setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
-        return materialize(rows)
+        return materialize(rows, path=path)
+
+
+def save_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Save what a function returns, and free all the steps that it saved on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        return save_step(compute(), path)
 
 
 def document_key() -> Column:

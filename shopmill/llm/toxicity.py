@@ -38,6 +38,7 @@ from shopmill.llm.voters import (
     cast_votes,
 )
 from shopmill.llm.words import in_slices, text_slices
+from shopmill.sources.scratch import scratch_scope
 
 # The patterns of votes that reach the submitting machine number at most 2 to this power.
 MAX_VOTERS = 20
@@ -103,24 +104,20 @@ def fit_toxicity(
     """Learn from ``doc_id, text`` and, if there are any, from labels ``doc_id, toxic`` (0 or 1).
 
     The label model sees every document. Lexicons are learned from at most ``sample_docs`` labelled
-    ones, and the classifier from those and about as many others. Each uses up to ``max_terms``.
+    ones, and the classifier from at most twice as many in all. Each uses up to ``max_terms``.
     """
     if len(voters) > _MAX_GIVEN_VOTERS:
         raise ValueError(f"at most {_MAX_GIVEN_VOTERS} voters can be given")
-    sample = _training_sample(docs, labels, sample_docs)
-    labelled = sample.filter(F.isnotnull("toxic"))
-    voters = _with_learned_lexicons(voters, _marking_terms(labelled, max_terms))
-    label_model = _fit_label_model(docs, labelled, voters)
-
-    @F.arrow_udf("double")
-    def posterior(texts: pa.Array) -> pa.Array:
-        votes = [cast_votes(voters, Terms(texts[rows])) for rows in text_slices(texts)]
-        return pa.array(label_model.posterior(np.concatenate(votes)))
-
-    believed = save_step(sample.withColumn("toxic", F.coalesce("toxic", posterior("text"))))
-    terms = _marking_terms(believed, max_terms)
-    entries, belief = _examples(believed, lambda found: _features(voters, terms, found))
-    weights, bias = _logistic_regression(entries, belief, len(voters) + len(terms) + _SUMMARIES)
+    with scratch_scope(docs.sparkSession):
+        sample = _training_sample(docs, labels, sample_docs)
+        labelled = sample.filter(F.isnotnull("toxic"))
+        voters = _with_learned_lexicons(voters, _marking_terms(labelled, max_terms))
+        label_model = _fit_label_model(docs, labelled, voters)
+        belief = F.coalesce("toxic", _posterior(label_model, voters))
+        believed = save_step(sample.withColumn("toxic", belief))
+        terms = _marking_terms(believed, max_terms)
+        examples = _examples(believed, lambda found: _features(voters, terms, found))
+    weights, bias = _logistic_regression(*examples, len(voters) + len(terms) + _SUMMARIES)
     return ToxicityModel(voters, label_model, terms, weights, bias)
 
 
@@ -161,6 +158,8 @@ def _training_sample(docs: DataFrame, labels: DataFrame | None, sample_docs: int
         .groupBy("turn")
         .count()
         .filter(F.col("count") == _COPY_HASHES)
+        .orderBy("turn")
+        .limit(2 * sample_docs)
     )
     return hashed.join(F.broadcast(save_step(firsts)), "turn", "left_semi").select("text", "toxic")
 
@@ -285,6 +284,15 @@ def _fit_label_model(docs: DataFrame, labelled: DataFrame, voters: Sequence[Vote
     return LabelModel.fit(table[0][:, None] & bits > 0, table[1], table[2:])
 
 
+def _posterior(label_model: LabelModel, voters: Sequence[Voter]) -> Column:
+    @F.arrow_udf("double")
+    def posterior(texts: pa.Array) -> pa.Array:
+        votes = [cast_votes(voters, Terms(texts[rows])) for rows in text_slices(texts)]
+        return pa.array(label_model.posterior(np.concatenate(votes)))
+
+    return posterior("text")
+
+
 def _features(voters: Sequence[Voter], terms: Sequence[str], found: Terms) -> _Entries:
     matches = found.find(terms)
     voted, voter = np.nonzero(cast_votes(voters, found))

@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shopmill.llm.tables import save_step, shuffle_partitions
 from shopmill.llm.warc_records import DamagedArchive, info_record, page_record, read_pages
-from shopmill.llm.words import SLICE_BYTES
+from shopmill.llm.words import SLICE_BYTES, text_slices
 from shopmill.operators.joins import join_summary
 from shopmill.sources import files
 
@@ -95,7 +95,7 @@ def write_warc(pages: DataFrame, folder: str, layout: ArchiveLayout = ArchiveLay
     written as ``about:invalid``, and white space in an address is percent-encoded. Payloads of any
     length are written whole. Other columns are ignored; no rows give a manifest without files.
 
-    Raises ``FileExistsError`` if the folder holds an archive. A failed write can simply be repeated.
+    Raises ``FileExistsError`` if the folder holds an archive. A failed write can be repeated.
     """
     spark = pages.sparkSession
     folder = files.qualified(spark, folder)
@@ -132,10 +132,10 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the files in an archive's manifest, streamed and checked against their digests.
+    """The records of the files that the manifest lists, streamed and checked against their digests.
 
-    The columns are ``page_id, url, record_type, record_id, refers_to_record, payload_bytes, payload``
-    and ``file``. A revisit has no payload; ``resolve_revisits`` supplies what it refers to.
+    The columns are ``page_id, url, record_type, record_id, refers_to_record, payload_bytes,
+    payload, file``. A revisit has no payload; ``resolve_revisits`` supplies what it refers to.
     """
     listed = read_manifest(spark, folder).repartition(shuffle_partitions(spark))
     read = partial(_read_files, files.qualified(spark, folder))
@@ -198,7 +198,7 @@ def _write_shards(
 ) -> Iterator[pa.RecordBatch]:
     in_utc = layout.date.astimezone(timezone.utc) if layout.date.tzinfo else layout.date
     date = in_utc.strftime("%Y-%m-%dT%H:%M:%SZ")
-    pieces = (batch[start : start + 256] for batch in batches for start in range(0, len(batch), 256))
+    pieces = (batch[rows] for batch in batches for rows in text_slices(batch["payload"]))
     rows = chain.from_iterable(piece.to_pylist() for piece in pieces)
     for shard, own_rows in groupby(rows, itemgetter("shard")):
         members = ((url, _gzip(it, layout.level)) for url, it in _page_records(own_rows, date))
@@ -274,5 +274,5 @@ def _gzip(record: bytes, level: int) -> bytes:
 
 
 def _open_folder(folder: str) -> tuple[FileSystem, str]:
-    # Hadoop writes a local path as file:/path, without escaping it as a URI.
-    return FileSystem.from_uri(folder.removeprefix("file:"))
+    # Hadoop writes a mounted path as file:/path without escaping it, and has its own name for S3.
+    return FileSystem.from_uri(folder.removeprefix("file:").replace("s3a://", "s3://", 1))

@@ -24,7 +24,7 @@ def words_of(text: str | None) -> list[str]:
 
 
 def made_up_words(draws: random.Random, count: int, vocabulary: int = 5_000) -> list[str]:
-    return [f"w{number}{'é' * (number % 9)}" for number in draws.choices(range(vocabulary), k=count)]
+    return [f"w{it}{'é' * (it % 9)}" for it in draws.choices(range(vocabulary), k=count)]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:

@@ -46,10 +46,8 @@ def test_hostile_and_odd_turns_come_back_exactly(spark, many_partitions, templat
     parts = [*template.controls, *(it[:-1] for it in template.controls), *"\\\\<>[]\n$é", "\\E"]
     texts = [*ODD_TEXTS, *("".join(draws.choices(parts, k=draws.randrange(8))) for _ in range(600))]
     roles = ["user", "assistant", "assistant", "system", None, template.other_role[1] + "\\"]
-    rows = [
-        (draws.choice([None, 1, 1, 1, 2]), draws.choice([None, *range(200)]), draws.choice(roles), it)
-        for it in texts
-    ]
+    choices = [None, 1, 1, 1, 2], [None, *range(200)], roles
+    rows = [(*map(draws.choice, choices), text) for text in texts]
     rows += rows[:20]
     turns = with_clashing_columns(literal_rows(spark, rows, COLUMNS), "segments", "previous")
     read = read_turns(format_turns(turns, template), template).orderBy("position").collect()

@@ -16,12 +16,15 @@ COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigin
 
 
 def write_tables(spark, folder, texts, toxic_ids):
-    sources = ["a", "b", None]
-    rows = [(it, text, None, sources[(it or 0) % 3], text and len(text) or None) for it, text in texts]
-    docs = with_clashing_columns(literal_rows(spark, rows, COLUMNS), "score", "n_words", "n_removed")
+    rows = [
+        (doc_id, text, None, ["a", "b", None][(doc_id or 0) % 3], len(text) if text else None)
+        for doc_id, text in texts
+    ]
+    docs = literal_rows(spark, rows, COLUMNS)
+    docs = with_clashing_columns(docs, "score", "n_words", "n_removed", "repeats")
     docs.write.parquet(f"{folder}/documents.parquet")
-    labels = [(doc_id, int(doc_id in toxic_ids)) for doc_id, _ in texts]
-    literal_rows(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
+    marks = [(doc_id, int(doc_id in toxic_ids)) for doc_id, _ in texts]
+    literal_rows(spark, marks, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

@@ -14,7 +14,8 @@ def made_up_text(draws, length):
 
 
 def codes(digest):
-    return np.array([byte >> shift & 3 for byte in bytes.fromhex(digest[4:]) for shift in (6, 4, 2, 0)])
+    body = bytes.fromhex(digest[4:])
+    return np.array([byte >> shift & 3 for byte in body for shift in (6, 4, 2, 0)])
 
 
 def plain_difference(one, other):
@@ -55,6 +56,7 @@ def test_likeness_falls_as_more_is_replaced_but_less_far_in_long_texts(spark, le
     draws = random.Random(length)
     text, other = made_up_text(draws, length), made_up_text(draws, length)
     cuts = [length, length * 19 // 20, length * 3 // 5, 0]
-    rows = literal_rows(spark, [(text, text[:it] + other[it:]) for it in cuts], "a string, b string")
+    pairs = [(text, text[:cut] + other[cut:]) for cut in cuts]
+    rows = literal_rows(spark, pairs, "a string, b string")
     found = [row[0] for row in rows.select(likeness(fingerprint("a"), fingerprint("b"))).collect()]
     assert 1 == found[0] > found[1] > found[2] > threshold > found[3] >= 0

@@ -61,7 +61,8 @@ def rows():
             words = list(words if step % 2 else original)
             for _ in range(draws.randint(0, 1 + length // 60)):
                 place = draws.randrange(len(words) + 1)
-                words[place : place + draws.randint(0, 1)] = made_up_words(draws, draws.randint(0, 2))
+                inserted = made_up_words(draws, draws.randint(0, 2))
+                words[place : place + draws.randint(0, 1)] = inserted
             texts.append(draws.choice([" ", "\n", "  "]).join(words))
     texts += [" ".join(boilerplate + made_up_words(draws, draws.randint(1, 9))) for _ in range(40)]
     texts += [" ".join(made_up_words(draws, draws.randint(4, 60), 2)) for _ in range(40)]
@@ -88,7 +89,7 @@ def test_every_link_is_listed_once_even_from_tiny_cells(spark, rows, width, thre
     assert bag(found.members, "doc_id", "n_links") == Counter(
         (row[0], degrees[number]) for number, row in enumerate(rows)
     )
-    pairs = {frozenset((sets[one], sets[other])) for one, other in links if sets[one] != sets[other]}
+    pairs = {frozenset((sets[a], sets[b])) for a, b in links if sets[a] != sets[b]}
     assert bag(found.pairs, "similarity") == Counter((len(a & b) / len(a | b),) for a, b in pairs)
 
 

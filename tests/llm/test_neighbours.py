@@ -30,7 +30,7 @@ def recall_of(results, vectors, queries, k):
         scores = vectors @ vectors[query]
         scores[query] = -math.inf
         assert len({row.vec_id for row in rows}) == k
-        assert [row.score for row in rows] == pytest.approx([scores[it.vec_id] for it in rows], 1e-12)
+        assert [it.score for it in rows] == pytest.approx([scores[it.vec_id] for it in rows], 1e-12)
         assert rows == sorted(rows, key=lambda row: (-row.score, row.vec_id))
         hits += len({row.vec_id for row in rows} & set(np.argsort(-scores, kind="stable")[:k]))
     return hits / (k * len(queries))
@@ -67,7 +67,8 @@ def test_a_heap_of_equal_vectors_is_split_and_ties_go_to_the_smaller_id(spark):
     vectors[::2] = vectors[0] * 9
     rows = literal_rows(spark, enumerate(vectors.tolist()), COLUMNS)
     index = NeighbourIndex.build(rows)
-    assert index.blocks.selectExpr("max(size(ids)) <= 1024", "sum(size(ids))").first() == (True, 3072)
+    sizes = [len(block.ids) for block in index.blocks.collect()]
+    assert max(sizes) <= BLOCK_ROWS and sum(sizes) == len(vectors)
     found = by_query(index.search(index.prepare(rows.filter("vec_id IN (4, 3000)")), 4, visits=1))
     assert {query: [it.vec_id for it in found[query]] for query in found} == {
         4: [0, 2, 6, 8],

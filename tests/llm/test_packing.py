@@ -65,7 +65,9 @@ def test_every_token_lies_in_exactly_one_piece(spark, vocabulary, ids_of, max_pa
         assert filled == sequence.n_tokens <= 64
         assert ids[filled:] == ([] if filled.bit_count() == 1 else [9] * (64 - filled))
     expected = [(doc_id, ids_of(text)) for doc_id, text in rows]
-    assert placed == Counter((it, len(ids), *pair) for it, ids in expected for pair in enumerate(ids))
+    assert placed == Counter(
+        (doc_id, len(ids), *token) for doc_id, ids in expected for token in enumerate(ids)
+    )
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
     assert placed.total() / (64 * len(sequences)) > (0.98 if max_padding == 2 else 0.9)
 
@@ -74,7 +76,7 @@ def test_best_fit_and_the_fullest_window_makes_room(spark, vocabulary):
     rows = [(number, " a" * (tokens - 1)) for number, tokens in enumerate([6, 7, 2, 5, 4])]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
     sequences = pack_documents(docs, vocabulary, Packing(10, open_windows=2, max_padding=10))
-    packed = [[it.doc_id for it in row.pieces] for row in sequences.orderBy("sequence_id").collect()]
+    packed = [[it.doc_id for it in row.pieces] for row in sorted(sequences.collect())]
     assert packed == [[1, 2], [0, 4], [3]]
 
 

@@ -3,7 +3,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from shopmill import cli
 from shopmill.llm import jobs
+from shopmill.llm.__main__ import main
 from shopmill.llm.sharding import ShardTable, assign_shards, write_shards
 from tests.llm.support import ODD_TEXTS, bag, documents, with_clashing_columns
 
@@ -60,3 +62,9 @@ def test_the_job_places_all_documents_stably(spark, sample_dir):
     placed = jobs.shard_documents(spark, sample_dir)
     assert placed.count() == spark.read.parquet(f"{sample_dir}/documents.parquet").count()
     assert placed.filter(F.col("shard") != F.col("shard_after_growth")).count() < 30
+
+
+def test_a_job_runs_from_the_command_line(spark, small_dir, out_dir, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    assert main(["shard_documents", small_dir, "--shards", "3", "--save", out_dir]) == 0
+    assert set(bag(spark.read.parquet(out_dir), "shard")) == {(0,), (1,), (2,)}

@@ -55,8 +55,8 @@ def corpus(window):
 def test_removal_matches_brute_force(spark, many_partitions, window, partitions):
     rows = corpus(window)
     cleaned = remove_repeats(documents(spark, rows, partitions), window).collect()
-    found = Counter((it.doc_id, it.n_words, it.n_removed, tuple(words_of(it.text))) for it in cleaned)
-    assert found == Counter(brute_force(rows, window))
+    found = [(it.doc_id, it.n_words, it.n_removed, tuple(words_of(it.text))) for it in cleaned]
+    assert Counter(found) == Counter(brute_force(rows, window))
 
 
 def test_spans_are_maximal_and_the_rest_keeps_its_layout(spark):

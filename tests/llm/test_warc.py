@@ -24,7 +24,8 @@ def pages():
     payloads = [*ODD_TEXTS, "é" * 50, "x" * 99, "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n" * 4]
     payloads += [draws.randbytes(length).hex() for length in (20_000, *range(50, 900, 10))]
     ids = draws.sample(range(-100, 900), 3 * len(payloads))
-    hosts = ["https://a.example/", "https://é.example/?q=1", *(f"http://{n}.test/" for n in range(9))]
+    hosts = ["https://a.example/", "https://é.example/?q=1"]
+    hosts += [f"http://{number}.test/" for number in range(9)]
     rows = [(page_id, draws.choice([None, *hosts]), it) for page_id, it in zip(ids, payloads * 3)]
     return [*rows, *rows[15:30], (None, hosts[0], payloads[20]), (999, "x\r\nWARC-Type: y", "z")]
 
@@ -84,7 +85,8 @@ def test_a_changed_payload_is_noticed(spark, tmp_path):
     write_warc(literal_rows(spark, [(1, "https://a.example/", "genuine")], COLUMNS), str(tmp_path))
     (path,) = tmp_path.glob("*.warc.gz")
     # Corrupted on purpose.
-    path.write_bytes(gzip.compress(gzip.decompress(path.read_bytes()).replace(b"genuine", b"altered")))
+    altered = gzip.decompress(path.read_bytes()).replace(b"genuine", b"altered")
+    path.write_bytes(gzip.compress(altered))
     with pytest.raises(PythonException, match="does not match"):
         read_warc(spark, str(tmp_path)).collect()
 
