@@ -88,7 +88,9 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         texts.dropDuplicates(["key"]).join(hits, "key"), _Extension(window), buckets
     )
     cut = _cut(F.col("row.text"), F.col("matches"), window)
-    rows = keyed_rows(docs).join(repeated, "key", "left").select("row", cut.alias("cut"))
+    # A hash join spares the texts a sort.
+    rows = keyed_rows(docs).join(repeated.hint("shuffle_hash"), "key", "left")
+    rows = rows.select("row", cut.alias("cut"))
     added = {name: F.col("cut")[name] for name in ("n_words", "n_removed", "repeats")}
     return unwrap(rows, text=F.coalesce("cut.text", "row.text"), **added)
 
@@ -165,12 +167,12 @@ def _find_matches(texts: DataFrame, step: _AnchorProbe | _Extension, buckets: in
     A step lists its entries as hash, fingerprint, place and rank. It says which of them are settled
     within their slice and which must be sent, and which match once all of a bucket have met.
     """
-    schema = from_arrow_schema(_PARCELS)
+    schema, partitions = from_arrow_schema(_PARCELS), shuffle_partitions(texts.sparkSession)
     return save_step(
         # Sorted, a partition that is computed again falls into the same slices.
         texts.sortWithinPartitions("key.doc_id", "key.text_hash")
         .mapInArrow(partial(_send, step, buckets), schema)
-        .repartition("bucket")
+        .repartitionById(partitions, F.pmod("bucket", F.lit(partitions)).cast("int"))
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_answer, step), schema)
         .repartition("slice")

@@ -42,8 +42,8 @@ def save_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFr
 
 def document_key() -> Column:
     """``key``: tells apart rows that differ in id or text, even where ids are null or repeated."""
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("key")
+    # With the very type that saved keys have, a join needs no cast and can reuse a partitioning.
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE).alias("key")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
