@@ -4,7 +4,8 @@ The tree is fitted on a bounded sample, and then every vector is filed under its
 the tree best bin first and meets the vectors of the leaves it visits. How many leaves that takes is
 measured: some queries are also answered exactly, and the visits widen until they reach the recall.
 
-Vectors and queries meet in blocks of bounded size, so a crowded leaf is shared among tasks.
+Vectors and queries meet in blocks of bounded size. A crowded leaf is shared among several blocks,
+and small leaves form groups, to each of which a query travels only once.
 
 Rows without an id and vectors that are null, empty, zero or hold a null or non-finite component
 take no part. Nor do vectors of another length than the commonest. Rows that repeat an id count
@@ -18,14 +19,14 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmill.llm.arrays import as_binaries, as_lists, ranges, run_bounds, whole_runs
+from shopmill.llm.arrays import as_binaries, as_lists, offsets_of, ranges, run_bounds, whole_runs
 from shopmill.llm.kmeans_tree import KMeansTree
 from shopmill.llm.tables import save_step, shuffle_partitions
 from shopmill.session import literal_rows
@@ -34,12 +35,14 @@ log = logging.getLogger(__name__)
 
 BLOCK_ROWS = 1024
 
-_BLOCKS = "leaf int, ids array<bigint>, vectors binary"
+_BLOCKS = "group int, leaves array<int>, ids array<bigint>, vectors binary"
+_VISITS = (
+    "group int, visited array<int>, visitors array<int>, query_ids array<bigint>, queries binary"
+)
 _SHORTLISTS = "query_id bigint, ids array<bigint>, scores array<double>"
 _RESULTS = "query_id bigint, rank int, vec_id bigint, score double"
 
-# Bounds on a task's memory: numbers in the copies of queries, and candidates awaiting selection.
-_NUMBERS_AT_ONCE = 1 << 21
+# Bounds a task's memory.
 _CANDIDATES_AT_ONCE = 1 << 19
 
 
@@ -65,11 +68,12 @@ def nearest_neighbours(
     return index.search(queries, k, index.calibrate(queries, k, recall).visits)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class NeighbourIndex:
-    """A tree, the usable ``vectors``, and the same vectors in ``blocks`` by leaf."""
+    """A tree with the ``sizes`` of its leaves, the usable ``vectors``, and those in ``blocks``."""
 
     tree: KMeansTree
+    sizes: np.ndarray
     vectors: DataFrame
     blocks: DataFrame
 
@@ -95,8 +99,11 @@ class NeighbourIndex:
         _, sample = _sample(usable, max(sample_numbers // commonest["length"], 1), seed)
         tree = KMeansTree.fit(sample, branching, leaf_size, seed)
         filed = save_step(usable.withColumn("leaf", _leaf_of(tree)))
-        blocks = filed.orderBy("leaf", "vec_id").mapInArrow(_pack_vectors, _BLOCKS)
-        return cls(tree, filed, save_step(blocks))
+        sizes = np.zeros(len(tree.centres), np.int64)
+        for leaf, size in filed.groupBy("leaf").count().collect():
+            sizes[leaf] = size
+        blocks = filed.orderBy("leaf", "vec_id").mapInArrow(partial(_pack_vectors, sizes), _BLOCKS)
+        return cls(tree, sizes, filed, save_step(blocks))
 
     def prepare(self, queries: DataFrame) -> DataFrame:
         """The usable queries, as ``calibrate`` and ``search`` take them."""
@@ -105,7 +112,7 @@ class NeighbourIndex:
     def calibrate(
         self, queries: DataFrame, k: int, recall: float, sample_queries: int = 256
     ) -> Calibration:
-        """Widen the visits until a sample's recall, less twice its standard error, is ``recall``."""
+        """Widen the visits until a sample's recall, less two standard errors, is ``recall``."""
         tree = self.tree
         ids, sample = _sample(queries, sample_queries, seed=1)
         if not len(ids):
@@ -137,13 +144,12 @@ class NeighbourIndex:
         A query never finds its own id. Scores are exact, in double precision; ties go to the
         smaller id, and ranks count from 1.
         """
-        sizes = dict(self.blocks.groupBy("leaf").agg(F.sum(F.size("ids"))).collect())
-        visitors = queries.mapInArrow(partial(_route, self.tree, sizes, visits, k), _BLOCKS)
-        met = self.blocks.join(visitors.toDF("leaf", "query_ids", "queries"), "leaf")
+        partitions = shuffle_partitions(queries.sparkSession)
+        queries = queries.repartition(min(queries.count() // BLOCK_ROWS + 1, partitions))
+        routed = queries.mapInArrow(partial(_route, self.tree, self.sizes, visits, k), _VISITS)
         # A pair of blocks is little data but much work, so the pairs are dealt out evenly.
-        dealt = met.repartition(
-            shuffle_partitions(queries.sparkSession), F.col("ids")[0], F.col("query_ids")[0]
-        )
+        met = self.blocks.join(routed.hint("merge"), "group")
+        dealt = met.repartition(partitions, F.col("ids")[0], F.col("query_ids")[0])
         return _merge(dealt.mapInArrow(partial(_scan_visited, k), _SHORTLISTS), k)
 
 
@@ -180,66 +186,90 @@ def _leaf_of(tree: KMeansTree) -> Column:
     return find_leaf("embedding")
 
 
-def _as_blocks(leaves: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
-    """Pack rows that are sorted by leaf."""
-    sizes = np.diff(run_bounds(leaves))
-    starts = np.flatnonzero(ranges(np.zeros_like(sizes), sizes) % BLOCK_ROWS == 0)
-    bounds = np.append(starts, len(leaves))
-    packed = as_binaries(vectors.ravel(), bounds * vectors.shape[1])
-    return pa.record_batch({"leaf": leaves[starts], "ids": as_lists(ids, bounds), "vectors": packed})
+def _groups(sizes: np.ndarray) -> np.ndarray:
+    """Each leaf's group: neighbouring leaves that together fill about one block."""
+    return np.unique(offsets_of(sizes)[:-1] // BLOCK_ROWS, return_inverse=True)[1].astype(np.int32)
 
 
-def _pack_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_vectors(sizes: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
-        leaves, ids = rows["leaf"].to_numpy(), rows["vec_id"].to_numpy()
-        yield _as_blocks(leaves, ids, _as_matrix(rows["embedding"]))
+        groups, vectors = _groups(sizes)[rows["leaf"].to_numpy()], _as_matrix(rows["embedding"])
+        held = np.diff(run_bounds(groups))
+        starts = np.flatnonzero(ranges(np.zeros_like(held), held) % BLOCK_ROWS == 0)
+        bounds = np.append(starts, len(rows))
+        yield pa.record_batch(
+            {
+                "group": groups[starts],
+                "leaves": as_lists(rows["leaf"], bounds),
+                "ids": as_lists(rows["vec_id"], bounds),
+                "vectors": as_binaries(vectors.ravel(), bounds * vectors.shape[1]),
+            }
+        )
 
 
 def _route(
-    tree: KMeansTree, sizes: dict[int, int], visits: int, k: int, batches: Iterable[pa.RecordBatch]
+    tree: KMeansTree, sizes: np.ndarray, visits: int, k: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Send a copy of each query to every leaf that it visits."""
+    """For a block of queries and a group: its visitors, and which of them visit which leaf."""
 
-    def visited(query: np.ndarray) -> list[int]:
+    def leaves_for(query: np.ndarray) -> list[int]:
         best = tree.best_leaves(query)
         leaves = list(islice(best, visits))
-        held = sum(sizes.get(leaf, 0) for leaf in leaves)
-        while held <= k and (leaf := next(best, None)) is not None:
+        while sizes[leaves].sum() <= k and (leaf := next(best, None)) is not None:
             leaves.append(leaf)
-            held += sizes.get(leaf, 0)
         return leaves
 
-    step = max(_NUMBERS_AT_ONCE // (visits * tree.centres.shape[1]), 1)
-    for rows in (it[start : start + step] for it in batches for start in range(0, len(it), step)):
+    blocks = (it[low : low + BLOCK_ROWS] for it in batches for low in range(0, len(it), BLOCK_ROWS))
+    for rows in blocks:
         queries = _as_matrix(rows["embedding"])
-        routes = [visited(query) for query in queries]
+        routes = [leaves_for(query) for query in queries]
         leaves = np.concatenate(routes, dtype=np.int32)
+        askers = np.repeat(np.arange(len(rows)), list(map(len, routes)))
         order = np.argsort(leaves, kind="stable")
-        asker = np.repeat(np.arange(len(rows)), list(map(len, routes)))[order]
-        yield _as_blocks(leaves[order], rows["vec_id"].to_numpy()[asker], queries[asker])
-
-
-def _unpack(rows: pa.RecordBatch, ids: str, vectors: str) -> Iterator[tuple[np.ndarray, ...]]:
-    for own_ids, packed in zip(rows[ids], rows[vectors], strict=True):
-        yield own_ids.values.to_numpy(), np.frombuffer(packed.as_py()).reshape(len(own_ids), -1)
+        leaves, askers = leaves[order], askers[order]
+        groups = _groups(sizes)[leaves]
+        for start, end in pairwise(run_bounds(groups)):
+            coming, visitors = np.unique(askers[start:end], return_inverse=True)
+            yield pa.record_batch(
+                {
+                    "group": groups[start : start + 1],
+                    "visited": [leaves[start:end]],
+                    "visitors": [visitors.astype(np.int32)],
+                    "query_ids": [rows["vec_id"].to_numpy()[coming]],
+                    "queries": [queries[coming].tobytes()],
+                }
+            )
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+    """Each block's lists as arrays, and its vectors and any queries as matrices."""
+    for block in (block for rows in batches for block in rows.to_struct_array()):
+        lists = {name: it for name, it in block.items() if isinstance(it, pa.ListScalar)}
+        arrays = {name: listed.values.to_numpy() for name, listed in lists.items()}
+        for name, ids in (("vectors", "ids"), ("queries", "query_ids")):
+            if ids in arrays:
+                arrays[name] = np.frombuffer(block[name].as_py()).reshape(len(arrays[ids]), -1)
+        yield arrays
 
 
 def _scan_all(
     ids: np.ndarray, queries: np.ndarray, k: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    blocks = (block for rows in batches for block in _unpack(rows, "ids", "vectors"))
-    return _shortlists((_best_in_block(ids, queries, *block, k) for block in blocks), k)
+    def scan(block: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
+        by_id = np.argsort(block["ids"])
+        return _best_in_block(ids, queries, block["ids"][by_id], block["vectors"][by_id], k)
+
+    return _shortlists(map(scan, _unpack(batches)), k)
 
 
 def _scan_visited(k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    candidates = (
-        _best_in_block(*asking, *block, k)
-        for rows in batches
-        for asking, block in zip(
-            _unpack(rows, "query_ids", "queries"), _unpack(rows, "ids", "vectors"), strict=True
-        )
-    )
-    return _shortlists(candidates, k)
+    def scan(block: dict[str, np.ndarray], leaf: int) -> tuple[np.ndarray, ...]:
+        asking, held = block["visitors"][block["visited"] == leaf], block["leaves"] == leaf
+        queries = block["query_ids"][asking], block["queries"][asking]
+        return _best_in_block(*queries, block["ids"][held], block["vectors"][held], k)
+
+    blocks = _unpack(batches)
+    return _shortlists((scan(it, leaf) for it in blocks for leaf in np.unique(it["leaves"])), k)
 
 
 def _best_in_block(
