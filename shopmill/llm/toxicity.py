@@ -46,8 +46,10 @@ _HANDS = 4
 _REPEATED_ABUSE = (2, 3)
 _MAX_GIVEN_VOTERS = MAX_VOTERS - _HANDS - len(_REPEATED_ABUSE)
 
-# A term may mark toxicity if this share of its uses is toxic, in about two documents or more.
+# A term may mark toxicity if this share of its uses is toxic, in about two documents or more, and
+# if it multiplies the odds of a toxic text by this much.
 _MIN_PRECISION = 0.5
+_MIN_ODDS_RATIO = 4
 _MIN_TOXIC_DOCS = 1.5
 _LUCK = 1e-6
 
@@ -183,6 +185,11 @@ def _marking_terms(judged: DataFrame, max_terms: int) -> tuple[str, ...]:
     Many rare terms occur only in toxic texts by luck. A term is therefore kept only if its record
     is beyond luck, or else if it explains toxic texts that no better term does.
     """
+    base_rate = judged.agg(F.round(F.avg("toxic"), 9)).first()[0]
+    if base_rate in (None, 0, 1):
+        return ()
+    odds = _MIN_ODDS_RATIO * base_rate / (1 - base_rate)
+    precision = max(_MIN_PRECISION, odds / (1 + odds))
     uses, toxic_uses = F.col("uses"), F.col("toxic_uses")
     sums = ("docs", "uses", "toxic_docs", "toxic_uses")
     # A stem says no more than a word unless some text has several words that it begins.
@@ -191,7 +198,7 @@ def _marking_terms(judged: DataFrame, max_terms: int) -> tuple[str, ...]:
         judged.mapInArrow(_count_terms, f"term string, {' double, '.join(sums)} double")
         .groupBy("term")
         .agg(*(F.round(F.sum(name), 6).alias(name) for name in sums))
-        .filter((F.col("toxic_docs") >= _MIN_TOXIC_DOCS) & (toxic_uses >= uses * _MIN_PRECISION))
+        .filter((F.col("toxic_docs") >= _MIN_TOXIC_DOCS) & (toxic_uses >= uses * precision))
         .filter(is_informative)
         .orderBy(toxic_uses.desc(), uses, F.length("term").desc(), "term")
         .limit(max_terms)
@@ -201,7 +208,7 @@ def _marking_terms(judged: DataFrame, max_terms: int) -> tuple[str, ...]:
         return ()
     (text, term, words), belief = _examples(judged, lambda it: it.find(terms).words_per_term())
     toxic, clean = (np.bincount(term, words * it[text], len(terms)) for it in (belief, 1 - belief))
-    is_kept = _surprise(toxic, clean, belief.mean()) > -math.log(_LUCK)
+    is_kept = _surprise(toxic, clean, base_rate) > -math.log(_LUCK)
     mistakes = np.bincount(term, 1 - belief[text], len(terms))
     unexplained = belief.copy()
     while True:

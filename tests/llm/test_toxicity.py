@@ -80,6 +80,13 @@ def test_labels_teach_stems_despite_odd_rows_and_many_near_copies(spark):
     assert bag(drop_toxic(docs, model)) == bag(clean)
 
 
+def test_mostly_toxic_labels_do_not_turn_common_words_into_abuse(spark):
+    rows = [(number, f"the {text}") for number, text in corpus(["zork", "grob", "blat", "snev"])]
+    labels = [(it, int(it % 5 == 0)) for it, _ in rows if it % 5 == 0 or it < 50]
+    model = fit_toxicity(documents(spark, rows), literal_rows(spark, labels, LABELS))
+    assert predictions(spark, model, ["the w1 w2", "the zork grob blat"]) == [0, 1]
+
+
 def test_an_empty_corpus_gives_a_model_that_rejects_nothing(spark):
     model = fit_toxicity(documents(spark, []), literal_rows(spark, [], LABELS))
     assert predictions(spark, model, []) == []
