@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shopmill.llm.arrays import each_run
 from shopmill.llm.tables import save_step
 from shopmill.llm.tokenizing import TextEncoder
-from shopmill.llm.words import in_slices
+from shopmill.llm.words import LARGE_SLICE_BYTES, in_slices
 
 TOKEN = np.dtype("<u4")
 
@@ -185,7 +185,7 @@ class _Packer:
 def _tokenized(
     batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int
 ) -> Iterator[_Piece]:
-    for docs in in_slices(batches):
+    for docs in in_slices(batches, LARGE_SLICE_BYTES):
         ids, offsets = encoder.encode(docs["text"])
         ended = np.insert(ids, offsets[1:], end_id)
         bounds = pairwise((offsets + np.arange(len(offsets))).tolist())

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shopmill.llm.arrays import as_lists, offsets_of, run_bounds
 from shopmill.llm.tables import KEY_TYPE
-from shopmill.llm.words import Words, in_slices, rolling_hashes
+from shopmill.llm.words import LARGE_SLICE_BYTES, Words, in_slices, rolling_hashes, text_slices
 
 # Shingles are counted in a table of 2^22 one-byte slots, whatever the size of the corpus.
 _SLOT_BITS = 22
@@ -53,6 +53,9 @@ class Similarity:
 
     def sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles, in ascending order."""
+        return [own for rows in text_slices(texts) for own in self._sets_of_slice(texts[rows])]
+
+    def _sets_of_slice(self, texts: pa.Array) -> list[np.ndarray]:
         words = Words(pc.ascii_lower(texts))
         hashes = words.hashes()
         shingles = rolling_hashes(hashes, self.width)
@@ -103,7 +106,7 @@ def _commonness(texts: DataFrame, similarity: Similarity) -> np.ndarray:
     """
 
     def count_recurring(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs in in_slices(batches):
+        for docs in in_slices(batches, LARGE_SLICE_BYTES):
             shingles = np.sort(np.concatenate(similarity.sets(docs["text"])))
             slots = _slots(shingles[1:][shingles[1:] == shingles[:-1]])
             bounds = run_bounds(slots)

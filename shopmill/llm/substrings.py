@@ -36,7 +36,7 @@ from shopmill.llm.tables import (
     unwrap,
 )
 from shopmill.llm.words import (
-    SLICE_BYTES,
+    LARGE_SLICE_BYTES,
     Words,
     in_slices,
     join_hashes,
@@ -82,7 +82,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         raise ValueError("a window must have at least one word")
     texts = keyed_texts(docs)
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(4 * shuffle_partitions(docs.sparkSession), text_bytes // SLICE_BYTES)
+    buckets = max(4 * shuffle_partitions(docs.sparkSession), text_bytes // LARGE_SLICE_BYTES)
     hits = _find_matches(texts, _AnchorProbe(window), buckets)
     repeated = _find_matches(
         texts.dropDuplicates(["key"]).join(hits, "key"), _Extension(window), buckets
@@ -185,7 +185,8 @@ def _find_matches(texts: DataFrame, step: _AnchorProbe | _Extension, buckets: in
 def _send(
     step: _AnchorProbe | _Extension, buckets: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for number, docs in enumerate(in_slices(batches), TaskContext.get().partitionId() << 32):
+    slices = in_slices(batches, LARGE_SLICE_BYTES)
+    for number, docs in enumerate(slices, TaskContext.get().partitionId() << 32):
         words = Words(docs["text"])
         hashes, prints, places, ranks = step.list_entries(docs, words)
         groups = _Groups(hashes, ranks)

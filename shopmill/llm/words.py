@@ -18,22 +18,27 @@ from pyspark.sql import functions as F
 from shopmill.llm.arrays import mix, offsets_of, ranges, run_bounds
 
 # Tasks work on about this much text at a time, which bounds their memory. No text is ever split.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+
+# For the steps that gain from what repeats within a slice.
+LARGE_SLICE_BYTES = 4 << 20
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
-def text_slices(texts: pa.Array) -> list[slice]:
-    """Consecutive stretches of rows with about ``SLICE_BYTES`` of text each."""
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
+    """Consecutive stretches of rows with about ``size`` bytes of text each."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    return [slice(*bounds) for bounds in pairwise(run_bounds(starts // SLICE_BYTES).tolist())]
+    return [slice(*bounds) for bounds in pairwise(run_bounds(starts // size).tolist())]
 
 
-def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def in_slices(
+    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Batches with a ``text`` column, cut by ``text_slices``."""
     for batch in batches:
-        for rows in text_slices(batch["text"]):
+        for rows in text_slices(batch["text"], size):
             yield batch[rows]
 
 
