@@ -107,7 +107,7 @@ def search_embeddings(
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str, window: int = 50) -> DataFrame:
     """Remove the passages that an earlier document has, and digest the words that are left."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").fillna("", ["text"])
     kept_words = F.trim(F.regexp_replace("text", r"[\x09-\x0D][ \x09-\x0D]*| [ \x09-\x0D]+", " "))
     return substrings.remove_repeats(docs, window).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")

@@ -2,6 +2,8 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shopmill.llm import jobs
@@ -79,3 +81,10 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_job_matches_its_sql(spark, sample_dir):
     expected = bag_by_sql(WORDS_LEFT_AFTER_REPEATS, sample_dir, "documents")
     assert bag(jobs.remove_repeated_passages(spark, sample_dir)) == expected
+
+
+def test_the_job_digests_null_and_odd_texts_as_its_sql_does(spark, tmp_path):
+    rows = [{"doc_id": number, "text": text} for number, text in enumerate(ODD_TEXTS)]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
+    expected = bag_by_sql(WORDS_LEFT_AFTER_REPEATS, str(tmp_path), "documents")
+    assert bag(jobs.remove_repeated_passages(spark, str(tmp_path))) == expected
