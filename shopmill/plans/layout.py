@@ -26,8 +26,9 @@ def start_store(store: Store, source: Snapshot | None = None) -> None:
     rows = {name: source[name] for name in names if name not in store.current}
     if missing or rows:
         with store.transaction("start the store") as draft:
-            draft.create(*missing)
+            # Appending first lets a copied table keep its schema, such as 64-bit stock.
             draft.apply(Change(append=rows))
+            draft.create(*missing)
 
 
 def init_shop_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

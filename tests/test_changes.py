@@ -254,7 +254,8 @@ def test_stock_keeps_its_types_whatever_is_delivered(spark, tmp_path, units, rep
     restocked = changes.restock(spark, folder, folder, below=1, add=7)
     for result in (restocked, reports.stock_lookup(spark, folder, product_ids=[1, 2, 9])):
         assert (dict(result.dtypes)["stock"], values(result, "stock")) == ("int", [reported, 7])
-    stored = read_shop(spark, folder)["products"]
+    layout.init_shop_store(spark, folder, f"{tmp_path}/moved")
+    stored = read_shop(spark, f"{tmp_path}/moved")["products"]
     assert (dict(stored.dtypes)["stock"], values(stored, "stock")) == ("bigint", [3 + units, 7])
 
 
