@@ -4,8 +4,9 @@ The tree is fitted on a bounded sample, and then every vector is filed under its
 the tree best bin first and meets the vectors of the leaves it visits. How many leaves that takes is
 measured: some queries are also answered exactly, and the visits widen until they reach the recall.
 
-Vectors and queries meet in blocks of bounded size. A crowded leaf is shared among several blocks,
-and small leaves form groups, to each of which a query travels only once.
+In the order of their leaves, the vectors are cut into blocks of equal size, so that small leaves
+share a block and a crowded one spans several. A query travels once to each block that it visits.
+A block with many visitors is copied to several tiles, each of which takes a share of them.
 
 Rows without an id and vectors that are null, empty, zero or hold a null or non-finite component
 take no part. Nor do vectors of another length than the commonest. Rows that repeat an id count
@@ -23,26 +24,26 @@ from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmill.llm.arrays import as_binaries, as_lists, offsets_of, ranges, run_bounds, whole_runs
+from shopmill.llm.arrays import as_lists, each_run, offsets_of, ranges, run_bounds, whole_runs
 from shopmill.llm.kmeans_tree import KMeansTree
 from shopmill.llm.tables import save_step, shuffle_partitions
+from shopmill.operators.ordering import number_rows
 from shopmill.session import literal_rows
 
 log = logging.getLogger(__name__)
 
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 8192
 
-_BLOCKS = "group int, leaves array<int>, ids array<bigint>, vectors binary"
-_VISITS = (
-    "group int, visited array<int>, visitors array<int>, query_ids array<bigint>, queries binary"
-)
 _SHORTLISTS = "query_id bigint, ids array<bigint>, scores array<double>"
 _RESULTS = "query_id bigint, rank int, vec_id bigint, score double"
 
-# Bounds a task's memory.
+# These bound a task's memory.
+_QUERIES_AT_ONCE = 256
+_NUMBERS_AT_ONCE = 1 << 20
 _CANDIDATES_AT_ONCE = 1 << 19
 
 
@@ -70,12 +71,12 @@ def nearest_neighbours(
 
 @dataclass(frozen=True, eq=False)
 class NeighbourIndex:
-    """A tree with the ``sizes`` of its leaves, the usable ``vectors``, and those in ``blocks``."""
+    """A tree with the ``sizes`` of its leaves, and the usable ``vectors`` with leaf and block."""
 
     tree: KMeansTree
     sizes: np.ndarray
     vectors: DataFrame
-    blocks: DataFrame
+    block_rows: int
 
     @classmethod
     def build(
@@ -85,11 +86,13 @@ class NeighbourIndex:
         leaf_size: int = 96,
         sample_numbers: int = 1 << 22,
         seed: int = 0,
+        block_rows: int = BLOCK_ROWS,
     ) -> NeighbourIndex | None:
         """Index all usable vectors; ``None`` if there are none.
 
         The tree is fitted on a sample with about ``sample_numbers`` components in all, and has at
         most ``leaf_size`` of the sample's vectors in a leaf. That also bounds the tree's size.
+        A task holds ``block_rows`` vectors and about as many queries at a time.
         """
         lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
         commonest = lengths.orderBy(F.desc("count"), "length").first()
@@ -102,8 +105,9 @@ class NeighbourIndex:
         sizes = np.zeros(len(tree.centres), np.int64)
         for leaf, size in filed.groupBy("leaf").count().collect():
             sizes[leaf] = size
-        blocks = filed.orderBy("leaf", "vec_id").mapInArrow(partial(_pack_vectors, sizes), _BLOCKS)
-        return cls(tree, sizes, filed, save_step(blocks))
+        placed = number_rows(filed, ["leaf", "vec_id"], "place", start=0)
+        block = F.floor(F.col("place") / block_rows)
+        return cls(tree, sizes, placed.withColumn("block", block).drop("place"), block_rows)
 
     def prepare(self, queries: DataFrame) -> DataFrame:
         """The usable queries, as ``calibrate`` and ``search`` take them."""
@@ -117,7 +121,7 @@ class NeighbourIndex:
         ids, sample = _sample(queries, sample_queries, seed=1)
         if not len(ids):
             return Calibration(tree.leaf_count, 1.0)
-        truth = _merge(self.blocks.mapInArrow(partial(_scan_all, ids, sample, k), _SHORTLISTS), k)
+        truth = _merge(self.vectors.mapInArrow(partial(_scan_all, ids, sample, k), _SHORTLISTS), k)
         # The broadcast has k rows for each sampled query.
         homes = self.vectors.join(F.broadcast(truth), "vec_id").select("query_id", "leaf").toArrow()
         if not len(homes):
@@ -145,11 +149,13 @@ class NeighbourIndex:
         smaller id, and ranks count from 1.
         """
         partitions = shuffle_partitions(queries.sparkSession)
-        queries = queries.repartition(min(queries.count() // BLOCK_ROWS + 1, partitions))
-        routed = queries.mapInArrow(partial(_route, self.tree, self.sizes, visits, k), _VISITS)
-        # A pair of blocks is little data but much work, so the pairs are dealt out evenly.
-        met = self.blocks.join(routed.hint("merge"), "group")
-        dealt = met.repartition(partitions, F.col("ids")[0], F.col("query_ids")[0])
+        queries = queries.repartition(min(queries.count() // _QUERIES_AT_ONCE + 1, partitions))
+        route = partial(_route, self.tree, self.sizes, self.block_rows, visits, k)
+        schema = f"{queries.schema.toDDL()}, block bigint, visited array<int>"
+        visitors = save_step(queries.mapInArrow(route, schema))
+        tiles = _in_tiles(self.vectors, visitors, self.block_rows)
+        # A tile is little data but much work, so its partitions must not be merged by their size.
+        dealt = tiles.repartition(partitions, "tile").sortWithinPartitions("tile")
         return _merge(dealt.mapInArrow(partial(_scan_visited, k), _SHORTLISTS), k)
 
 
@@ -186,102 +192,127 @@ def _leaf_of(tree: KMeansTree) -> Column:
     return find_leaf("embedding")
 
 
-def _groups(sizes: np.ndarray) -> np.ndarray:
-    """Each leaf's group: neighbouring leaves that together fill about one block."""
-    return np.unique(offsets_of(sizes)[:-1] // BLOCK_ROWS, return_inverse=True)[1].astype(np.int32)
-
-
-def _pack_vectors(sizes: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in batches:
-        groups, vectors = _groups(sizes)[rows["leaf"].to_numpy()], _as_matrix(rows["embedding"])
-        held = np.diff(run_bounds(groups))
-        starts = np.flatnonzero(ranges(np.zeros_like(held), held) % BLOCK_ROWS == 0)
-        bounds = np.append(starts, len(rows))
-        yield pa.record_batch(
-            {
-                "group": groups[starts],
-                "leaves": as_lists(rows["leaf"], bounds),
-                "ids": as_lists(rows["vec_id"], bounds),
-                "vectors": as_binaries(vectors.ravel(), bounds * vectors.shape[1]),
-            }
-        )
+def _steps(count: int, step: int) -> Iterator[slice]:
+    return (slice(low, low + step) for low in range(0, count, step))
 
 
 def _route(
-    tree: KMeansTree, sizes: np.ndarray, visits: int, k: int, batches: Iterable[pa.RecordBatch]
+    tree: KMeansTree,
+    sizes: np.ndarray,
+    block_rows: int,
+    visits: int,
+    k: int,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """For a block of queries and a group: its visitors, and which of them visit which leaf."""
+    """Each query once for every block that it goes to, with the leaves ``visited`` there."""
 
-    def leaves_for(query: np.ndarray) -> list[int]:
+    def leaves_for(query: np.ndarray) -> np.ndarray:
         best = tree.best_leaves(query)
         leaves = list(islice(best, visits))
         while sizes[leaves].sum() <= k and (leaf := next(best, None)) is not None:
             leaves.append(leaf)
-        return leaves
-
-    blocks = (it[low : low + BLOCK_ROWS] for it in batches for low in range(0, len(it), BLOCK_ROWS))
-    for rows in blocks:
-        queries = _as_matrix(rows["embedding"])
-        routes = [leaves_for(query) for query in queries]
+        return np.sort(leaves)
+
+    places = offsets_of(sizes)
+    first_block, block_count = places[:-1] // block_rows, places[-1] // block_rows + 1
+    spanned = np.where(sizes > 0, (places[1:] - 1) // block_rows - first_block + 1, 0)
+    most_per_query = spanned.sum() + block_count * tree.centres.shape[1]
+    at_once = max(_NUMBERS_AT_ONCE // most_per_query, 1)
+    for queries in (batch[some] for batch in batches for some in _steps(len(batch), at_once)):
+        routes = [leaves_for(query) for query in _as_matrix(queries["embedding"])]
         leaves = np.concatenate(routes, dtype=np.int32)
-        askers = np.repeat(np.arange(len(rows)), list(map(len, routes)))
-        order = np.argsort(leaves, kind="stable")
-        leaves, askers = leaves[order], askers[order]
-        groups = _groups(sizes)[leaves]
-        for start, end in pairwise(run_bounds(groups)):
-            coming, visitors = np.unique(askers[start:end], return_inverse=True)
-            yield pa.record_batch(
-                {
-                    "group": groups[start : start + 1],
-                    "visited": [leaves[start:end]],
-                    "visitors": [visitors.astype(np.int32)],
-                    "query_ids": [rows["vec_id"].to_numpy()[coming]],
-                    "queries": [queries[coming].tobytes()],
-                }
-            )
-
-
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
-    """Each block's lists as arrays, and its vectors and any queries as matrices."""
-    for block in (block for rows in batches for block in rows.to_struct_array()):
-        lists = {name: it for name, it in block.items() if isinstance(it, pa.ListScalar)}
-        arrays = {name: listed.values.to_numpy() for name, listed in lists.items()}
-        for name, ids in (("vectors", "ids"), ("queries", "query_ids")):
-            if ids in arrays:
-                arrays[name] = np.frombuffer(block[name].as_py()).reshape(len(arrays[ids]), -1)
-        yield arrays
+        askers = np.repeat(np.arange(len(queries)), list(map(len, routes)))
+        blocks = ranges(first_block[leaves], spanned[leaves])
+        askers, leaves = np.repeat(askers, spanned[leaves]), np.repeat(leaves, spanned[leaves])
+        bounds = run_bounds(askers * block_count + blocks)
+        visitors = queries.take(askers[bounds[:-1]])
+        visitors = visitors.append_column("block", pa.array(blocks[bounds[:-1]]))
+        yield visitors.append_column("visited", as_lists(leaves, bounds))
+
+
+def _in_tiles(vectors: DataFrame, visitors: DataFrame, block_rows: int) -> DataFrame:
+    """Both kinds of rows by ``tile``: a whole block, and about as many of its visitors."""
+    needed = save_step(
+        visitors.groupBy("block").agg(F.ceil(F.count("*") / block_rows).alias("copies"))
+    )
+    every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+    one_copy = F.pmod(F.xxhash64("vec_id"), "copies")
+    held = vectors.join(needed, "block").withColumn("copy", every_copy)
+    coming = visitors.join(needed, "block").withColumn("copy", one_copy)
+    tile = (F.shiftleft("copy", 32) + F.col("block")).alias("tile")
+    both = held.unionByName(coming, allowMissingColumns=True)
+    return both.select(tile, "vec_id", "embedding", "leaf", "visited")
 
 
 def _scan_all(
     ids: np.ndarray, queries: np.ndarray, k: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def scan(block: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
-        by_id = np.argsort(block["ids"])
-        return _best_in_block(ids, queries, block["ids"][by_id], block["vectors"][by_id], k)
+    def scan() -> Iterator[tuple[np.ndarray, ...]]:
+        for block in (_Block(rows, k) for rows in filter(len, batches)):
+            for some in _steps(len(ids), _QUERIES_AT_ONCE):
+                everywhere = np.ones((len(ids[some]), len(block.leaves)), bool)
+                yield block.candidates(ids[some], queries[some], everywhere)
 
-    return _shortlists(map(scan, _unpack(batches)), k)
+    return _shortlists(scan(), k)
 
 
 def _scan_visited(k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def scan(block: dict[str, np.ndarray], leaf: int) -> tuple[np.ndarray, ...]:
-        asking, held = block["visitors"][block["visited"] == leaf], block["leaves"] == leaf
-        queries = block["query_ids"][asking], block["queries"][asking]
-        return _best_in_block(*queries, block["ids"][held], block["vectors"][held], k)
-
-    blocks = _unpack(batches)
-    return _shortlists((scan(it, leaf) for it in blocks for leaf in np.unique(it["leaves"])), k)
-
-
-def _best_in_block(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
-) -> tuple[np.ndarray, ...]:
-    """Query id, vector id and score of each query's best in a block whose ids ascend."""
-    # Unlike a BLAS product, this sums in one fixed order, so that equal vectors tie exactly.
-    scores = np.einsum("qd,vd->qv", queries, vectors)
-    best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
-    asker, found = np.broadcast_arrays(query_ids[:, None], ids[best])
-    is_other = asker != found
-    return asker[is_other], found[is_other], np.take_along_axis(scores, best, axis=1)[is_other]
+    def scan(block: _Block, visitors: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        asker = pc.list_parent_indices(visitors["visited"]).to_numpy()
+        leaf = block.leaves.searchsorted(visitors["visited"].flatten().to_numpy())
+        is_visited = np.zeros((len(visitors), len(block.leaves)), bool)
+        is_visited[asker, leaf] = True
+        queries = _as_matrix(visitors["embedding"])
+        return block.candidates(visitors["vec_id"].to_numpy(), queries, is_visited)
+
+    def scan_tiles() -> Iterator[tuple[np.ndarray, ...]]:
+        for tile in each_run(batches, "tile"):
+            block = _Block(tile.filter(tile["leaf"].is_valid()), k)
+            visitors = tile.filter(tile["leaf"].is_null())
+            for some in _steps(len(visitors), _QUERIES_AT_ONCE):
+                yield scan(block, visitors[some])
+
+    return _shortlists(scan_tiles(), k)
+
+
+class _Block:
+    """Vectors by leaf, ready to be searched for the best ``k``.
+
+    Equal vectors tie, so of those in one leaf only the ``k + 1`` smallest ids need to be scored.
+    """
+
+    def __init__(self, rows: pa.RecordBatch, k: int):
+        rows = rows.sort_by([("leaf", "ascending"), ("vec_id", "ascending")])
+        leaves, vectors = rows["leaf"].to_numpy(), _as_matrix(rows["embedding"])
+        filed = np.column_stack([leaves, vectors])
+        spelling = filed.view(f"V{filed[0].nbytes}").ravel()
+        order = np.argsort(spelling, kind="stable")
+        copies = np.diff(run_bounds(spelling[order]))
+        kept = np.sort(order[ranges(np.zeros_like(copies), copies) <= k])
+        self._k, self._ids, self._vectors = k, rows["vec_id"].to_numpy()[kept], vectors[kept]
+        self._bounds = run_bounds(leaves[kept])
+        self._rounding = 4 * vectors.shape[1] * np.finfo(float).eps * np.abs(vectors).max(axis=0)
+        self.leaves = leaves[kept][self._bounds[:-1]]
+
+    def candidates(
+        self, ids: np.ndarray, queries: np.ndarray, is_visited: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Query id, vector id and score of each query's best in ``is_visited[query, leaf]``.
+
+        A matrix product is fast, but rounds differently from place to place. All that it puts
+        within rounding error of the best is summed again in one fixed order, which keeps ties.
+        """
+        rough = np.full((len(ids), len(self._ids)), -np.inf)
+        for visiting, (start, end) in zip(is_visited.T, pairwise(self._bounds), strict=True):
+            rough[visiting, start:end] = queries[visiting] @ self._vectors[start:end].T
+        rough[ids[:, None] == self._ids] = -np.inf
+        last_place = max(len(self._ids) - self._k, 0)
+        needed = np.partition(rough, last_place)[:, last_place] - np.abs(queries) @ self._rounding
+        asker, found = np.nonzero(rough >= np.fmax(needed, np.finfo(float).min)[:, None])
+        scores = np.empty(len(asker))
+        for some in _steps(len(asker), max(_NUMBERS_AT_ONCE // queries.shape[1], 1)):
+            scores[some] = np.einsum("pd,pd->p", queries[asker[some]], self._vectors[found[some]])
+        return ids[asker], self._ids[found], scores
 
 
 def _select(candidates: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:

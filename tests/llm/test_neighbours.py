@@ -5,13 +5,14 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from shopmill.llm import jobs
+from shopmill.llm import jobs, neighbours
 from shopmill.llm.kmeans_tree import KMeansTree
-from shopmill.llm.neighbours import BLOCK_ROWS, NeighbourIndex, nearest_neighbours
+from shopmill.llm.neighbours import NeighbourIndex, nearest_neighbours
 from shopmill.session import literal_rows
 from tests.llm.support import with_clashing_columns
 
 COLUMNS = "vec_id bigint, embedding array<float>"
+BLOCK_ROWS = 1024
 
 
 def by_query(results):
@@ -66,8 +67,8 @@ def test_a_heap_of_equal_vectors_is_split_and_ties_go_to_the_smaller_id(spark):
     vectors = clustered(3 * BLOCK_ROWS)
     vectors[::2] = vectors[0] * 9
     rows = literal_rows(spark, enumerate(vectors.tolist()), COLUMNS)
-    index = NeighbourIndex.build(rows)
-    sizes = [len(block.ids) for block in index.blocks.collect()]
+    index = NeighbourIndex.build(rows, block_rows=BLOCK_ROWS)
+    sizes = [size for _, size in index.vectors.groupBy("block").count().collect()]
     assert max(sizes) <= BLOCK_ROWS and sum(sizes) == len(vectors)
     found = by_query(index.search(index.prepare(rows.filter("vec_id IN (4, 3000)")), 4, visits=1))
     assert {query: [it.vec_id for it in found[query]] for query in found} == {
@@ -76,6 +77,25 @@ def test_a_heap_of_equal_vectors_is_split_and_ties_go_to_the_smaller_id(spark):
     }
 
 
+def test_visiting_every_leaf_is_exact_across_blocks_and_ties(spark, many_partitions):
+    vectors = np.random.default_rng(1).choice([-2.0, -1.0, 1.0, 2.0], (600, 4))
+    vectors[::3] = vectors[0]
+    rows = literal_rows(spark, enumerate(vectors.tolist()), COLUMNS)
+    index = NeighbourIndex.build(rows, leaf_size=16, block_rows=70)
+    results = index.search(index.prepare(rows), 7, index.tree.leaf_count)
+    assert recall_of(results, vectors, range(600), 7) == 1
+
+
+def test_the_visitors_of_a_hot_block_are_shared_among_its_copies(spark):
+    vectors = spark.range(300).selectExpr("id vec_id", "id embedding", "0 leaf", "id div 100 block")
+    visitors = spark.range(2_050).selectExpr(
+        "id vec_id", "id embedding", "array(0) visited", "id div 2000 block"
+    )
+    tiles = neighbours._in_tiles(vectors, visitors, block_rows=100).toPandas().groupby("tile")
+    assert tiles["leaf"].count().tolist() == [100] * 21
+    assert tiles["visited"].count().sum() == 2_050 and tiles["visited"].count().max() < 150
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0, -0.0], [1, None], [math.nan, 1], [1, -math.inf], [1, 2, 3]]
     rows = [(1, [1, 0]), (2, [-1, 0]), (3, [2, 1]), (3, [2, 1]), (3, [5, 5]), (None, [9, 9])]
