@@ -5,7 +5,8 @@ time is the tokens that its source has sent up to and including it, divided by t
 Sorting all documents by that time interleaves the sources so that every stretch of the mix has the
 target proportions, and the mix ends where the budget is spent.
 
-Both running totals are taken over sorted ranges, so no task holds a whole source.
+Both running totals are taken over sorted ranges, so no task holds a whole source. Copies that stand
+so far back in their queue that the budget cannot reach them are never sorted.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ class Mix:
 
     Attributes:
         sized: ``row_no, doc_id, source, size, row`` for every input row.
-        targets: ``source, source_size, weight, target`` for every source.
+        targets: ``source, source_size, largest, weight, target`` for every source, where
+            ``largest`` is the size of its largest document.
         queue: ``row_no, epoch, finish, position`` for every copy that the mix takes.
     """
 
@@ -110,7 +112,11 @@ def _weighted_sources(sized: DataFrame, weights: DataFrame | Mapping) -> DataFra
         sized.select("source", "size")
         .unionByName(weights.select("source", "weight"), allowMissingColumns=True)
         .groupBy("source")
-        .agg(F.sum("size").alias("source_size"), weight.alias("weight"))
+        .agg(
+            F.sum("size").alias("source_size"),
+            F.max("size").alias("largest"),
+            weight.alias("weight"),
+        )
         .dropna(subset="source_size")
     )
 
@@ -130,19 +136,34 @@ def _with_targets(sources: DataFrame, budget: int, max_epochs: int) -> DataFrame
         level = raised
 
 
+def _reach(targets: DataFrame, budget: int) -> Column:
+    """The most tokens that the mix can take from a source.
+
+    By virtual time 1 each source is within one document of its target. From then on, it can gain
+    no more than what is left of the budget.
+    """
+    certain = F.greatest(F.floor("target") - F.col("largest"), F.lit(0))
+    return F.ceil("target") + (budget - (targets.agg(F.sum(certain)).first()[0] or 0))
+
+
 def _fair_queue(
     sized: DataFrame, targets: DataFrame, budget: int, max_epochs: int, seed: int
 ) -> DataFrame:
-    wanted = targets.filter(F.col("target") > 0).select("source", "target")
+    wanted = targets.filter(F.col("target") > 0).select("source", "source_size", "target")
+    reach = _reach(targets, budget)
     copies = save_step(
         join_summary(sized.drop("row").filter(F.col("size") > 0), wanted, ["source"])
         .withColumn("epoch", F.explode(F.lit(list(range(max_epochs)))))
+        .filter(F.col("epoch") * F.col("source_size") <= reach)
         .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id", "size"))
+        .drop("source_size")
     )
     shuffled = ["epoch", "draw", "doc_id", "row_no"]
     served = running_totals(copies, shuffled, {"served": F.col("size")}, group_by=["source"])
     finish = (F.col("served") / F.col("target")).alias("finish")
-    timed = served.select("row_no", "epoch", "source", "size", finish)
+    # A source's first copy beyond its reach stays, for it may be the one that ends the mix.
+    in_reach = served.filter(F.col("served") - F.col("size") <= reach)
+    timed = in_reach.select("row_no", "epoch", "source", "size", finish)
     totals = {"spent": F.col("size"), "number": F.lit(1)}
     merged = running_totals(timed, ["finish", F.asc_nulls_last("source")], totals)
     position = (F.col("number") - 1).alias("position")

@@ -2,8 +2,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from shopmill.llm import jobs
+from shopmill.llm import jobs, mixing
 from shopmill.llm.mixing import cycled_weights, mix_sources
 from shopmill.session import literal_rows
 from tests.llm.support import ODD_TEXTS, bag, with_clashing_columns, words_of
@@ -69,6 +70,15 @@ def test_sources_reach_their_targets_all_along_the_mix(spark, many_partitions):
     assert mix_sources(docs.repartition(7), weights).documents().collect() == stream
 
 
+@pytest.mark.parametrize("budget", [40, 2_500, 16_000])
+def test_leaving_out_copies_beyond_reach_does_not_change_the_mix(spark, monkeypatch, budget):
+    docs = literal_rows(spark, [*corpus(), (3_000, "w " * 400, "z")], COLUMNS)
+    weights = {"Tiny": 5, "big": 2, "z": 5, "é": 2, None: 1}
+    mix = mix_sources(docs, weights, budget)
+    monkeypatch.setattr(mixing, "_reach", lambda *_: F.lit(1 << 60))
+    assert bag(mix.queue) == bag(mixing._fair_queue(mix.sized, mix.targets, budget, 3, seed=0))
+
+
 def test_unweighted_sources_give_nothing_and_a_large_budget_stays_unspent(spark):
     docs = literal_rows(spark, [(1, "a b", "x"), (2, "c", "y"), (3, "d", "z")], COLUMNS)
     report = mix_sources(docs, {"x": 1, "y": 0, "absent": 9}, budget=99, max_epochs=2).report()
