@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from shopmill.operators.first_come import losing_batches
 from shopmill.operators.joins import flag_matches
 from shopmill.operators.key_entries import held_values, suspect_entries
 from shopmill.schema import Shop, Table
+from shopmill.session import run_side_by_side
 from shopmill.sources.scratch import materialize
 
 LOADED = "loaded"
@@ -27,20 +30,10 @@ def decide_batches(rows: DataFrame, table: Table, shop: Shop) -> DataFrame:
     - ``clash``: such a value is in an earlier batch that loads;
     - ``loaded``.
     """
-    batches = (
-        with_missing_parents(rows, table, shop, "missing_parents")
-        .groupBy("batch")
-        .agg(
-            F.count("*").alias("row_count"),
-            first_true(
-                {"bad_row": F.count(FAULTS) > 0, "orphan": F.count("missing_parents") > 0}, LOADED
-            ).alias("outcome"),
-        )
-    )
-    suspects = _suspect_values(rows, table, shop)
-    if suspects is None:
-        return materialize(batches)
-    claims = materialize(suspects.groupBy("batch", "claim").agg(F.count("*").alias("copies")))
+    checks = [partial(check, rows, table, shop) for check in (_judged_alone, _suspect_claims)]
+    batches, claims = run_side_by_side(rows.sparkSession, checks)
+    if claims is None:
+        return batches
     batches = _reject(batches, _batches_with_duplicates(claims), "duplicate")
     contenders = claims.join(batches.filter(F.col("outcome") == LOADED), "batch", "left_semi")
     return _reject(batches, losing_batches(contenders.drop("copies")), "clash")
@@ -88,14 +81,27 @@ def decide_rows(rows: DataFrame, table: Table, shop: Shop) -> DataFrame:
     return rows.fillna({"outcome": LOADED})
 
 
-def _suspect_values(rows: DataFrame, table: Table, shop: Shop) -> DataFrame | None:
-    """Unique values of new and stored rows that may be held twice. Stored ones have no batch."""
+def _judged_alone(rows: DataFrame, table: Table, shop: Shop) -> DataFrame:
+    """``batch, row_count, outcome`` by the rules that do not compare batches."""
+    faults = {"bad_row": F.count(FAULTS) > 0, "orphan": F.count("missing_parents") > 0}
+    return materialize(
+        with_missing_parents(rows, table, shop, "missing_parents")
+        .groupBy("batch")
+        .agg(F.count("*").alias("row_count"), first_true(faults, LOADED).alias("outcome"))
+    )
+
+
+def _suspect_claims(rows: DataFrame, table: Table, shop: Shop) -> DataFrame | None:
+    """``batch, claim, copies`` for values that may be held twice. Stored ones have no batch."""
     columns = [field.name for field in table.unique_fields if field.name in rows.columns]
     if not columns:
         return None
     new = rows.filter(is_sound()).select("batch", *columns)
     both = new.unionByName(shop[table.name].select(columns), allowMissingColumns=True)
-    return suspect_entries(held_values(both, table, "batch"))
+    suspects = suspect_entries(held_values(both, table, "batch"))
+    if suspects is None:
+        return None
+    return materialize(suspects.groupBy("batch", "claim").agg(F.count("*").alias("copies")))
 
 
 def _batches_with_duplicates(claims: DataFrame) -> DataFrame:

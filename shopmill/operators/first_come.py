@@ -6,7 +6,8 @@ joins would need one pass per link.
 
 1. Claims that only one batch makes are dropped, and claims made by the same batches become one.
 2. Joins settle every batch that is first on all its claims, and its rivals. That is all it takes
-   for batches that were sent again.
+   for batches that were sent again. Both steps repeat while they halve the open claims, until those
+   fit one task.
 3. What remains falls into components of batches that dispute with each other. A task follows the
    chains of whole components in a single sweep.
 4. A component too large for a task is sorted into ranges. What depends on an earlier range is left
@@ -15,9 +16,8 @@ joins would need one pass per link.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -39,20 +39,27 @@ CLAIMS_PER_RANGE = 500_000
 
 def losing_batches(claims: DataFrame, claims_per_range: int = CLAIMS_PER_RANGE) -> DataFrame:
     """The ``batch`` of each loser, given distinct, non-null ``batch, claim`` rows."""
-    claims = _disputed(materialize(claims))
-    beaten = _rivals_of_sure_winners(claims)
-    rest = _disputed(claims.join(beaten, "batch", "left_anti"))
-    remaining = rest.count()
-    if not remaining:
-        return beaten
+    rest, beaten, remaining = _disputed(claims), [], math.inf
+    while True:
+        beaten.append(_rivals_of_sure_winners(rest))
+        rest = _disputed(rest.join(beaten[-1], "batch", "left_anti"))
+        before, remaining = remaining, rest.count()
+        if not remaining:
+            return union_all(beaten)
+        if remaining <= claims_per_range or 2 * remaining > before:
+            return union_all([*beaten, _losers_in_chains(rest, remaining, claims_per_range)])
+
+
+def _losers_in_chains(rest: DataFrame, remaining: int, claims_per_range: int) -> DataFrame:
+    """The losers among the ``remaining`` claims that the joins have left open."""
     if remaining <= claims_per_range:
-        return beaten.union(_sweep_components(rest.withColumn("component", F.lit(0)), 1))
+        return _sweep_components(rest.withColumn("component", F.lit(0)), 1)
     rest = _with_components(rest)
     is_oversized = F.col("component_claims") > claims_per_range
     swept = _sweep_components(rest.filter(~is_oversized), remaining // claims_per_range + 1)
     oversized = rest.filter(is_oversized).select("batch", "claim")
     in_passes = [] if oversized.isEmpty() else [_losers_in_passes(oversized, claims_per_range)]
-    return union_all([beaten, swept, *in_passes])
+    return union_all([swept, *in_passes])
 
 
 def _disputed(claims: DataFrame) -> DataFrame:
@@ -130,27 +137,26 @@ def _sweep_ranges(claims: DataFrame, ranges: int) -> DataFrame:
     """``batch, fate`` as far as each range can tell. A large batch may span several ranges."""
 
     def sweep(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for block in blocks for row in zip(*block.to_pydict().values(), strict=True))
-        prospects, fates = {}, {}
-        seen_whole = TaskContext.get().partitionId() == 0
-        for batch, its_rows in groupby(rows, key=itemgetter(0)):
-            own = {
-                claim: prospects.setdefault(claim, _WINS if batch == first_batch else _WAITS)
-                for _, claim, first_batch in its_rows
-            }
-            fates[batch] = fate = max(own.values())
-            if fate != _LOSES:
+        if not (blocks := list(blocks)):
+            return
+        batches, names, is_first = pa.concat_batches(blocks).columns
+        numbered, runs = names.dictionary_encode(), pc.run_end_encode(batches)
+        prospects = np.full(len(numbered.dictionary), _WAITS, np.int32)
+        prospects[numbered.indices.filter(is_first).to_numpy()] = _WINS
+        fates, seen_whole = [], TaskContext.get().partitionId() == 0
+        for own in np.split(numbered.indices.to_numpy(), runs.run_ends.to_numpy()[:-1]):
+            fates.append(prospects[own].max())
+            if fates[-1] != _LOSES:
                 # The batch that opens a later range may have other claims in the range before.
-                certain = fate == _WINS and seen_whole
-                prospects.update(dict.fromkeys(own, _LOSES if certain else _WAITS))
+                prospects[own] = _LOSES if fates[-1] == _WINS and seen_whole else _WAITS
             seen_whole = True
-        columns = [pa.array(fates, pa.int64()), pa.array(fates.values(), pa.int32())]
-        yield pa.record_batch(columns, names=["batch", "fate"])
+        yield pa.record_batch({"batch": runs.values, "fate": np.array(fates)})
 
     first_batches = claims.groupBy("claim").agg(F.min("batch").alias("first_batch"))
+    is_first = F.col("batch") == F.col("first_batch")
     return (
         join_summary(claims, first_batches, ["claim"])
-        .select("batch", "claim", "first_batch")
+        .select(F.col("batch").cast("bigint"), "claim", is_first.alias("is_first"))
         .repartitionByRange(ranges, "batch", "claim")
         .sortWithinPartitions("batch")
         .mapInArrow(sweep, "batch bigint, fate int")

@@ -54,6 +54,12 @@ def test_resent_batches_are_settled_without_python(spark, monkeypatch):
     assert losers_on_spark(spark, batches) == [3, 4, 5]
 
 
+def test_short_chains_are_settled_without_python(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", None)
+    batches = {it: {it, it + 50} for it in range(200)}
+    assert losers_on_spark(spark, batches) == losers_one_by_one(batches)
+
+
 def test_independent_chains_finish_in_one_sweep(spark, monkeypatch):
     monkeypatch.setattr(first_come, "_sweep_ranges", None)
     batches = {it: {it, it + 20} for it in range(400)}
