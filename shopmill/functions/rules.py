@@ -91,9 +91,10 @@ def fault_list(*faults: Column) -> Column:
 
 def has_fault(faults: str, column: str) -> Column:
     """Whether a fault list names a column."""
-    return F.col(faults).isNotNull() & F.map_contains_key(F.str_to_map(faults), column)
+    return F.concat_ws(",", F.lit(""), faults).contains(f",{column}:")
 
 
 def explode_faults(faults: Column | str) -> Column:
     """One ``column_name, rule`` row for each entry of a fault list."""
-    return F.explode(F.str_to_map(faults)).alias("column_name", "rule")
+    columns, broken = (F.regexp_extract_all(faults, F.lit(it)) for it in ("([^,]+):", ":([^,]+)"))
+    return F.inline(F.arrays_zip(columns, broken)).alias("column_name", "rule")

@@ -11,6 +11,8 @@ collision only makes a sound block look suspect.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,18 +52,9 @@ def suspect_entries(entries: DataFrame) -> DataFrame | None:
 
     They come with a ``claim``, a text that is equal exactly if pool and value are.
     """
-    role, number = F.col("role"), F.col("number")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
-
-    def bits(included: Column) -> Column:
-        return F.bit_or(F.when(included, bit).otherwise(0))
-
-    repeated = F.count_if(role == UNIQUE) > F.bit_count(bits(role == UNIQUE))
-    dangling = bits(role == REFERENCE).bitwiseAND(F.bitwise_not(bits(role != REFERENCE))) != 0
+    number = F.col("number")
     entries = entries.withColumn("block", F.shiftright(number, 6))
-    blocks = materialize(
-        entries.groupBy("pool", "block").agg((repeated | dangling).alias("odd")).filter("odd")
-    )
+    blocks = materialize(entries.groupBy("pool", "block").agg(_is_odd_block()).filter("odd"))
     if blocks.isEmpty():
         return None
     claim = F.concat_ws(":", "pool", F.coalesce("text", number.cast("string")))
@@ -70,3 +63,16 @@ def suspect_entries(entries: DataFrame) -> DataFrame | None:
         .withColumn("claim", claim)
         .drop("pool", "block", "number", "text")
     )
+
+
+@cache
+def _is_odd_block() -> Column:
+    role, number = F.col("role"), F.col("number")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+
+    def bits(included: Column) -> Column:
+        return F.bit_or(F.when(included, bit).otherwise(0))
+
+    repeated = F.count_if(role == UNIQUE) > F.bit_count(bits(role == UNIQUE))
+    dangling = bits(role == REFERENCE).bitwiseAND(F.bitwise_not(bits(role != REFERENCE))) != 0
+    return (repeated | dangling).alias("odd")

@@ -30,6 +30,9 @@ from shopmill.sources.scratch import materialize
 
 _ROW = ["table_name", "row_key"]
 
+# A table's breaches of row rules, and its entries for the key rules.
+_Checked = tuple[DataFrame, DataFrame]
+
 
 def validate(shop: Shop, tables: Collection[Table] = STORED) -> DataFrame:
     """``table_name, row_key, column_name, rule`` for each stored value that breaks a rule."""
@@ -54,15 +57,17 @@ def new_violations(before: Shop, after: Shop, changed: Collection[Table]) -> Dat
 
 def validate_additions(shop: Shop, additions: Shop) -> DataFrame:
     """``validate`` for rows about to be added. Faults that the shop already has are not listed."""
-    checked = {
-        table: _identified(check_stored(additions[table.name], table), table, table.key)
-        for table in STORED
-        if table.name in additions
-    }
+
+    def check(table: Table) -> _Checked:
+        rows = _identified(check_stored(additions[table.name], table), table, table.key)
+        return _faults_and_entries(rows, table)
+
+    checked = [table for table in STORED if table.name in additions]
     parents = {field.parent for table in checked for field in table.references}
     concerned = [table for table in STORED if table in checked or table.name in parents]
     held = [held_values(shop[table.name], table) for table in concerned if table.name in shop]
-    return _violations(checked, held)
+    spark = additions[checked[0].name].sparkSession
+    return _violations(map_side_by_side(spark, check, checked), held)
 
 
 def require_valid(shop: Shop, additions: Shop) -> None:
@@ -77,12 +82,13 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     reported again by all its children. A line with the wrong number of fields has only that fault.
     """
 
-    def check(table: Table) -> DataFrame:
+    def check(table: Table) -> _Checked:
         rows = conform_lines(lines_for(lines, table), table)
         keys = dict.fromkeys(field.name for field in (*table.unique_fields, *table.references))
-        return materialize(_identified(rows, table, "line.line_id").select(*_ROW, FAULTS, *keys))
+        rows = materialize(_identified(rows, table, "line.line_id").select(*_ROW, FAULTS, *keys))
+        return _faults_and_entries(rows, table)
 
-    checked = dict(zip(STORED, map_side_by_side(lines.sparkSession, check, STORED), strict=True))
+    checked = map_side_by_side(lines.sparkSession, check, STORED)
     keys = [f"{table.name}.{table.key}" for table in STORED]
     is_key = F.concat_ws(".", "table_name", "column_name").isin(keys)
     return _violations(checked).select(
@@ -93,10 +99,13 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _violations(checked: dict[Table, DataFrame], held: Sequence[DataFrame] = ()) -> DataFrame:
+def _faults_and_entries(rows: DataFrame, table: Table) -> _Checked:
+    return rows.select(*_ROW, explode_faults(FAULTS)), _entries(rows, table)
+
+
+def _violations(checked: Sequence[_Checked], held: Sequence[DataFrame] = ()) -> DataFrame:
     """The faults that conformed rows have already, and those they have among each other."""
-    row_faults = union_all(rows.select(*_ROW, explode_faults(FAULTS)) for rows in checked.values())
-    entries = union_all(_entries(rows, table) for table, rows in checked.items())
+    row_faults, entries = map(union_all, zip(*checked, strict=True))
     if held:
         entries = entries.unionByName(union_all(held), allowMissingColumns=True)
     suspects = suspect_entries(entries)
