@@ -56,9 +56,9 @@ def serve_purchases(requests: DataFrame, as_of: datetime | None = None) -> Consu
         change = stock.apply_purchases(shop, batch, as_of or datetime.now(), order_id)
         others = draft["products"].join(shop["products"], "product_id", "left_anti")
         products = others.unionByName(change.replace["products"])
-        draft.apply(Change(replace={"products": products}, append=change.append))
-        order_id += change.append[ORDERS.name].count()
-        draft.marks["next order id"] = [draft.folders(ORDERS.name), order_id]
+        sold = change.append[ORDERS.name].count()
+        draft.apply(Change(replace={"products": products} if sold else {}, append=change.append))
+        draft.marks["next order id"] = [draft.folders(ORDERS.name), order_id + sold]
 
     return Consumer("purchases", first_deliveries(requests, "request_id"), apply_batch)
 

@@ -82,6 +82,16 @@ def test_a_request_that_comes_again_after_a_restart_is_not_served_twice(spark, t
     assert values(shop["products"], "stock") == [0]
 
 
+def test_a_batch_that_sells_nothing_does_not_rewrite_the_products(spark, tmp_path, out_dir):
+    requests = [{"user_id": 1, "product_id": 1}]
+    data_dir = write_shop(
+        tmp_path / "shop", users=[{}], products=[{"stock": 0}], purchase_requests=requests
+    )
+    assert tuples(jobs.stream_purchases(spark, data_dir, out_dir)) == [(1, 0, 0, 1, 0)]
+    before, after = (read_shop(spark, folder).folders("products") for folder in (data_dir, out_dir))
+    assert after == before
+
+
 @pytest.mark.parametrize("one_file", [True, False])
 def test_rows_added_between_two_runs_are_taken_in(spark, small_dir, tmp_path, one_file):
     streamed = (BULK_LINES, ORDER_LINES, ORDERS, PAYMENTS, PRODUCT_FEED, PURCHASE_REQUESTS)
