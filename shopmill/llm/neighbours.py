@@ -36,7 +36,7 @@ from shopmill.session import literal_rows
 
 log = logging.getLogger(__name__)
 
-BLOCK_ROWS = 8192
+BLOCK_ROWS = 2048
 
 _SHORTLISTS = "query_id bigint, ids array<bigint>, scores array<double>"
 _RESULTS = "query_id bigint, rank int, vec_id bigint, score double"
