@@ -10,10 +10,15 @@
 No step pairs documents, so a passage costs work in proportion to its occurrences. Probes are packed
 into one parcel per slice of input and bucket of hashes, and whatever repeats inside a slice is
 settled there and sent only once.
+
+Slices and buckets both multiply with the corpus. Where parcels would dwindle to a few entries, they
+go by way of relays, each of which serves the square root of all slices and of all buckets. A relay
+settles what repeats among its slices, so no task gathers the occurrences of a hot passage.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -26,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from shopmill.llm.arrays import as_binaries, as_lists, each_run, ranges, run_bounds
+from shopmill.llm.arrays import as_binaries, as_lists, each_run, mix, ranges, run_bounds
 from shopmill.llm.tables import (
     KEY_TYPE,
     keyed_rows,
@@ -52,7 +57,8 @@ _CUT = pa.struct(
 )
 
 # On the way out a parcel holds entries, and on the way back the places of those that matched. Each
-# slice also sends itself one parcel, with a negative bucket, that lists its documents.
+# slice also sends itself one parcel, with a negative bucket, that lists its documents. A relay is a
+# bucket to its slices and a slice to its buckets; its own parcel lists those slices in ``first``.
 _PARCELS = pa.schema(
     {
         "bucket": pa.int64(),
@@ -64,8 +70,17 @@ _PARCELS = pa.schema(
 )
 _PLACE = np.dtype("<u4")
 
+# The upper half holds the entry's bucket on the way to a relay, and its sender from there on.
+_RELAYED_PLACE = np.dtype("<i8")
+_FIRST_RELAY = 1 << 62
+
+# With this many buckets, a slice has about ten entries for each.
+DIRECT_BUCKETS = 1 << 16
 
-def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
+
+def remove_repeats(
+    docs: DataFrame, window: int = 50, direct_buckets: int = DIRECT_BUCKETS
+) -> DataFrame:
     """Remove each word under a window of words that also occurs in a document with a smaller id.
 
     Returns every row of ``docs`` with its ``text`` cleaned, and with ``n_words``, ``n_removed`` and
@@ -77,16 +92,19 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     Null and empty texts and those shorter than a window are unchanged. What repeats only within a
     document, or among rows with the same id, stays. Rows without an id count as the last.
     An empty table stays empty.
+
+    There is a bucket for every 4 MiB of text. Beyond ``direct_buckets`` of them, relays are used,
+    which gives the same result with more bytes in far fewer shuffled rows.
     """
     if window < 1:
         raise ValueError("a window must have at least one word")
     texts = keyed_texts(docs)
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(4 * shuffle_partitions(docs.sparkSession), text_bytes // LARGE_SLICE_BYTES)
-    hits = _find_matches(texts, _AnchorProbe(window), buckets)
-    repeated = _find_matches(
-        texts.dropDuplicates(["key"]).join(hits, "key"), _Extension(window), buckets
-    )
+    lanes = math.isqrt(buckets) if buckets > direct_buckets else 0
+    hits = _find_matches(texts, _Exchange(_AnchorProbe(window), buckets, lanes))
+    with_hits = texts.dropDuplicates(["key"]).join(hits, "key")
+    repeated = _find_matches(with_hits, _Exchange(_Extension(window), buckets, lanes))
     cut = _cut(F.col("row.text"), F.col("matches"), window)
     # A hash join spares the texts a sort.
     rows = keyed_rows(docs).join(repeated.hint("shuffle_hash"), "key", "left")
@@ -101,7 +119,7 @@ class _AnchorProbe:
 
     window: int
 
-    entry = np.dtype([("print", "<u4"), ("place", _PLACE), ("rank", "u1")])
+    print_type, rank_type = "<u4", "u1"
 
     def list_entries(self, docs: pa.RecordBatch, words: Words) -> tuple[np.ndarray, ...]:
         block = (self.window + 1) // 2
@@ -124,7 +142,7 @@ class _Extension:
 
     window: int
 
-    entry = np.dtype([("print", "<u8"), ("place", _PLACE), ("rank", "<i8")])
+    print_type, rank_type = "<u8", "<i8"
 
     def list_entries(self, docs: pa.RecordBatch, words: Words) -> tuple[np.ndarray, ...]:
         block, reach = (self.window + 1) // 2, self.window // 2
@@ -161,31 +179,55 @@ class _Groups:
         self.is_first[bounds[:-1]] = True
 
 
-def _find_matches(texts: DataFrame, step: _AnchorProbe | _Extension, buckets: int) -> DataFrame:
-    """``key, matches``: for each document that has any, the spans of places that match.
-
-    A step lists its entries as hash, fingerprint, place and rank. It says which of them are settled
-    within their slice and which must be sent, and which match once all of a bucket have met.
+@dataclass(frozen=True)
+class _Exchange:
+    """How the entries of a step meet.
+
+    Attributes:
+        step: lists its entries as hash, fingerprint, place and rank. It says which of them are
+            settled on the way and which must be sent, and which match once a bucket is complete.
+        lanes: the groups into which the slices are dealt, and the buckets that one relay serves
+            for one such group; 0 without relays.
     """
+
+    step: _AnchorProbe | _Extension
+    buckets: int
+    lanes: int
+
+    @property
+    def entry(self) -> np.dtype:
+        step, place = self.step, _RELAYED_PLACE if self.lanes else _PLACE
+        return np.dtype([("print", step.print_type), ("place", place), ("rank", step.rank_type)])
+
+
+def _find_matches(texts: DataFrame, exchange: _Exchange) -> DataFrame:
+    """``key, matches``: for each document that has any, the spans of places that match."""
     schema, partitions = from_arrow_schema(_PARCELS), shuffle_partitions(texts.sparkSession)
+
+    def at_buckets(parcels: DataFrame) -> DataFrame:
+        partition = F.pmod("bucket", F.lit(partitions)).cast("int")
+        return parcels.repartitionById(partitions, partition).sortWithinPartitions("bucket")
+
+    def at_slices(parcels: DataFrame) -> DataFrame:
+        return parcels.repartition("slice").sortWithinPartitions("slice", "bucket")
+
+    # Sorted, a partition that is computed again falls into the same slices.
+    in_order = texts.sortWithinPartitions("key.doc_id", "key.text_hash")
+    parcels = in_order.mapInArrow(partial(_send, exchange), schema)
+    if exchange.lanes:
+        parcels = at_buckets(parcels).mapInArrow(partial(_relay_entries, exchange), schema)
+    parcels = at_buckets(parcels).mapInArrow(partial(_answer, exchange), schema)
+    if exchange.lanes:
+        parcels = at_slices(parcels).mapInArrow(_relay_answers, schema)
     return save_step(
-        # Sorted, a partition that is computed again falls into the same slices.
-        texts.sortWithinPartitions("key.doc_id", "key.text_hash")
-        .mapInArrow(partial(_send, step, buckets), schema)
-        .repartitionById(partitions, F.pmod("bucket", F.lit(partitions)).cast("int"))
-        .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_answer, step), schema)
-        .repartition("slice")
-        .sortWithinPartitions("slice", "bucket")
+        at_slices(parcels)
         .mapInArrow(_receive, f"key {KEY_TYPE}, matches {from_arrow_type(_SPANS).simpleString()}")
         .dropDuplicates(["key"])
     )
 
 
-def _send(
-    step: _AnchorProbe | _Extension, buckets: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    slices = in_slices(batches, LARGE_SLICE_BYTES)
+def _send(exchange: _Exchange, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    step, lanes, slices = exchange.step, exchange.lanes, in_slices(batches, LARGE_SLICE_BYTES)
     for number, docs in enumerate(slices, TaskContext.get().partitionId() << 32):
         words = Words(docs["text"])
         hashes, prints, places, ranks = step.list_entries(docs, words)
@@ -193,34 +235,69 @@ def _send(
         is_settled, is_sent = step.settle(groups)
         settled, sent = places[groups.order[is_settled]].astype(_PLACE), groups.order[is_sent]
         keys = as_lists(docs["key"].cast(_KEY), [0, len(docs)])
-        first = as_lists(words.first, [0, len(words.first)])
-        yield pa.record_batch([[-1 - number], [number], [settled.tobytes()], keys, first], _PARCELS)
+        yield _own_parcel(number, settled, keys, words.first)
 
-        entries = np.empty(len(sent), step.entry)
+        entries = np.empty(len(sent), exchange.entry)
         entries["print"], entries["place"] = prints[sent], places[sent]
         entries["rank"] = groups.lowest[is_sent]
-        bucket = ((groups.hashes[is_sent] >> 32) * buckets >> 32).view(np.int64)
-        bounds = run_bounds(bucket)
-        yield _parcels(bucket[bounds[:-1]], number, as_binaries(entries, bounds))
+        bucket = ((groups.hashes[is_sent] >> 32) * exchange.buckets >> 32).view(np.int64)
+        if lanes:
+            entries["place"] |= bucket << 32
+            lane = int(mix(np.array([number], np.uint64))[0]) % lanes
+            bucket = _FIRST_RELAY + bucket - bucket % lanes + lane
+        yield _packed(entries, bucket, number)
 
 
-def _answer(
-    step: _AnchorProbe | _Extension, batches: Iterable[pa.RecordBatch]
+def _relay_entries(
+    exchange: _Exchange, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    for parcels in each_run(batches, "bucket"):
+        relay = parcels["bucket"][0].as_py()
+        if relay < 0:
+            yield parcels
+            continue
+        # Sorted, a relay that is computed again gives its senders the same numbers.
+        parcels = parcels.sort_by("slice")
+        entries, offsets = _unpacked(parcels, exchange)
+        entries, bucket = entries.copy(), entries["place"] >> 32
+        sender = np.repeat(np.arange(len(parcels)), np.diff(offsets))
+        entries["place"] = sender << 32 | entries["place"].astype(_PLACE)
+        groups = _Groups(entries["print"] ^ bucket.view(np.uint64) << 32, entries["rank"])
+        is_settled, is_sent = exchange.step.settle(groups)
+        settled, sent = entries["place"][groups.order[is_settled]], groups.order[is_sent]
+        yield _own_parcel(relay, settled, [None], parcels["slice"].to_numpy())
+
+        entries["rank"][sent] = groups.lowest[is_sent]
+        sent = sent[np.argsort(bucket[sent])]
+        yield _packed(entries[sent], bucket[sent], relay)
+
+
+def _answer(exchange: _Exchange, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for parcels in each_run(batches, "bucket"):
         bucket = parcels["bucket"][0].as_py()
         if bucket < 0:
             yield parcels
             continue
-        content, offsets = utf8_bytes(parcels["load"])
-        entries = content.view(step.entry)
+        entries, offsets = _unpacked(parcels, exchange)
         groups = _Groups(entries["print"].copy(), entries["rank"].copy())
-        matched = np.sort(groups.order[step.matches(groups)])
-        bounds = matched.searchsorted(offsets // step.entry.itemsize)
+        matched = np.sort(groups.order[exchange.step.matches(groups)])
+        bounds = matched.searchsorted(offsets)
         places = as_binaries(entries["place"][matched], bounds)
         yield _parcels(bucket, parcels["slice"].to_numpy(), places).filter(np.diff(bounds) > 0)
 
 
+def _relay_answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for parcels in each_run(batches, "slice"):
+        relay = parcels["slice"][0].as_py()
+        if relay < _FIRST_RELAY:
+            yield parcels
+            continue
+        places = np.sort(utf8_bytes(parcels["load"])[0].view(_RELAYED_PLACE))
+        bounds = run_bounds(places >> 32)
+        senders = parcels["first"][0].values.to_numpy()[places[bounds[:-1]] >> 32]
+        yield _parcels(relay, senders, as_binaries(places.astype(_PLACE), bounds))
+
+
 def _receive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for parcels in each_run(batches, "slice"):
         keys, first = parcels["keys"][0].values, parcels["first"][0].values.to_numpy()
@@ -231,6 +308,25 @@ def _receive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"key": keys.take(doc[bounds[:-1]]), "matches": spans})
 
 
+def _own_parcel(
+    number: int, settled: np.ndarray, keys: pa.Array | list, first: np.ndarray
+) -> pa.RecordBatch:
+    listed = as_lists(first, [0, len(first)])
+    return pa.record_batch([[-1 - number], [number], [settled.tobytes()], keys, listed], _PARCELS)
+
+
+def _packed(entries: np.ndarray, bucket: np.ndarray, origin: int) -> pa.RecordBatch:
+    """One parcel for each run of entries with the same bucket."""
+    bounds = run_bounds(bucket)
+    return _parcels(bucket[bounds[:-1]], origin, as_binaries(entries, bounds))
+
+
+def _unpacked(parcels: pa.RecordBatch, exchange: _Exchange) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of all parcels, and the offsets that divide them."""
+    content, offsets = utf8_bytes(parcels["load"])
+    return content.view(exchange.entry), offsets // exchange.entry.itemsize
+
+
 def _parcels(bucket: np.ndarray | int, origin: np.ndarray | int, loads: pa.Array) -> pa.RecordBatch:
     address = [np.full(len(loads), part, np.int64) for part in (bucket, origin)]
     no_documents = [pa.nulls(len(loads), _PARCELS.field(name).type) for name in ("keys", "first")]

@@ -1,12 +1,14 @@
 import math
 import random
 from collections import Counter
+from functools import partial
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shopmill.llm import jobs
+from shopmill.llm import jobs, substrings
 from shopmill.llm.definitions import WORDS_LEFT_AFTER_REPEATS
 from shopmill.llm.substrings import remove_repeats
 from tests.llm.support import (
@@ -61,6 +63,28 @@ def test_removal_matches_brute_force(spark, many_partitions, window, partitions)
     assert Counter(found) == Counter(brute_force(rows, window))
 
 
+@pytest.mark.parametrize(("window", "partitions"), [(50, 16), (7, 5)])
+def test_removal_by_way_of_relays_matches_brute_force(spark, many_partitions, window, partitions):
+    rows = corpus(window)
+    cleaned = remove_repeats(documents(spark, rows, partitions), window, direct_buckets=0).collect()
+    found = [(it.doc_id, it.n_words, it.n_removed, tuple(words_of(it.text))) for it in cleaned]
+    assert Counter(found) == Counter(brute_force(rows, window))
+
+
+@pytest.mark.parametrize("step", [substrings._AnchorProbe(1), substrings._Extension(1)])
+def test_a_passage_in_every_slice_reaches_its_bucket_once_per_lane(monkeypatch, step):
+    exchange, sent = substrings._Exchange(step, buckets=100, lanes=10), []
+    for number in range(300):
+        task = SimpleNamespace(partitionId=partial(int, number))
+        monkeypatch.setattr(substrings.TaskContext, "_taskContext", task)
+        key, hits = {"doc_id": number, "text_hash": 0}, pa.array([[(0, 1)]], substrings._SPANS)
+        docs = pa.record_batch({"key": [key], "text": ["hot"], "matches": hits})
+        sent += substrings._send(exchange, [docs])
+    relayed = substrings._relay_entries(exchange, [pa.concat_batches(sent).sort_by("bucket")])
+    buckets = [it for it in pa.concat_batches(list(relayed))["bucket"].to_pylist() if it >= 0]
+    assert len(buckets) == 10 and len(set(buckets)) == 1
+
+
 def test_spans_are_maximal_and_the_rest_keeps_its_layout(spark):
     rows = [(1, "a b c d e"), (2, " x\n\na b  c d y\tc d e"), (3, None), (4, "p q r p q r ")]
     docs = with_clashing_columns(documents(spark, rows), "n_words")
@@ -76,6 +100,7 @@ def test_spans_are_maximal_and_the_rest_keeps_its_layout(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
+    assert remove_repeats(documents(spark, []), direct_buckets=0).isEmpty()
 
 
 def test_the_job_matches_its_sql(spark, sample_dir):
