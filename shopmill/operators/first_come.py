@@ -12,6 +12,9 @@ joins would need one pass per link.
    chains of whole components in a single sweep.
 4. A component too large for a task is sorted into ranges. What depends on an earlier range is left
    for the next pass, and every pass settles at least one range.
+
+Even a very large load usually has few disputes after step 1. As soon as no more than 2,000 claims
+are open, one SQL expression settles them, with no further pass and no Python worker.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.operators.components import star_edges
@@ -36,18 +39,36 @@ _WINS, _WAITS, _LOSES = range(3)
 # A task keeps the claims of its range in memory.
 CLAIMS_PER_RANGE = 500_000
 
+# A fold copies its state for every batch, so it takes this many times fewer claims than a range.
+_FOLD_COST = 250
+_FOLD_STATE = "struct<taken: array<string>, losers: array<bigint>>"
+
 
 def losing_batches(claims: DataFrame, claims_per_range: int = CLAIMS_PER_RANGE) -> DataFrame:
     """The ``batch`` of each loser, given distinct, non-null ``batch, claim`` rows."""
-    rest, beaten, remaining = _disputed(claims), [], math.inf
-    while True:
-        beaten.append(_rivals_of_sure_winners(rest))
-        rest = _disputed(rest.join(beaten[-1], "batch", "left_anti"))
-        before, remaining = remaining, rest.count()
-        if not remaining:
-            return union_all(beaten)
-        if remaining <= claims_per_range or 2 * remaining > before:
+    rest, beaten, before = _disputed(claims), [], math.inf
+    while (remaining := rest.count()) * _FOLD_COST > claims_per_range:
+        if beaten and (remaining <= claims_per_range or 2 * remaining > before):
             return union_all([*beaten, _losers_in_chains(rest, remaining, claims_per_range)])
+        beaten.append(_rivals_of_sure_winners(rest))
+        rest, before = _disputed(rest.join(beaten[-1], "batch", "left_anti")), remaining
+    return union_all([*beaten, _fold_batches(rest)])
+
+
+def _fold_batches(claims: DataFrame) -> DataFrame:
+    """The losers among few claims, by one expression that takes the batches in turn."""
+
+    def take_turn(state: Column, batch: Column) -> Column:
+        lost = state.withField("losers", F.array_append(state["losers"], batch["batch"]))
+        won = state.withField("taken", F.concat(state["taken"], batch["claims"]))
+        return F.when(F.arrays_overlap(state["taken"], batch["claims"]), lost).otherwise(won)
+
+    batch = F.col("batch").cast("bigint").alias("batch")
+    batches = claims.coalesce(1).groupBy(batch).agg(F.collect_list("claim").alias("claims"))
+    in_turn = batches.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("batches"))
+    start = F.struct(F.array(), F.array()).cast(_FOLD_STATE)
+    losers = F.aggregate("batches", start, take_turn)["losers"]
+    return in_turn.select(F.explode(losers).alias("batch"))
 
 
 def _losers_in_chains(rest: DataFrame, remaining: int, claims_per_range: int) -> DataFrame:

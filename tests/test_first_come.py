@@ -60,6 +60,17 @@ def test_short_chains_are_settled_without_python(spark, monkeypatch):
     assert losers_on_spark(spark, batches) == losers_one_by_one(batches)
 
 
+@pytest.mark.parametrize("size", [0, 1, 600])
+def test_a_few_disputes_of_any_depth_need_neither_passes_nor_python(spark, monkeypatch, size):
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", None)
+    monkeypatch.setattr(first_come, "_rivals_of_sure_winners", None)
+    dice = random.Random(size)
+    batches = {it - 20: {it, it + 1, dice.randrange(5 * size)} for it in range(size)}
+    rows = [(batch, str(claim)) for batch, claims in batches.items() for claim in claims]
+    claims = literal_rows(spark, rows, "batch bigint, claim string")
+    assert values(first_come.losing_batches(claims), "batch") == losers_one_by_one(batches)
+
+
 def test_independent_chains_finish_in_one_sweep(spark, monkeypatch):
     monkeypatch.setattr(first_come, "_sweep_ranges", None)
     batches = {it: {it, it + 20} for it in range(400)}
