@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,15 +35,16 @@ _ARTICLES = """
 # Reserved for examples, so no generated address can reach a real person.
 _MAIL_HOSTS = ("example.com", "example.net", "example.org")
 
+_WITHOUT_ACCENTS = str.maketrans("áéíóúñ", "aeioun")
+
 
 def person_name(draws: Draws) -> Column:
-    given, family = draws.one_of("given", _GIVEN_NAMES), draws.one_of("family", _FAMILY_NAMES)
-    return F.concat_ws(" ", given, family)
+    return _full_name(draws, " ", str)
 
 
 def email_address(draws: Draws, serial: Column) -> Column:
     """An address for ``person_name`` of the same draws; different serials give different ones."""
-    mailbox = F.translate(F.lower(person_name(draws)), "áéíóúñ ", "aeioun.")
+    mailbox = _full_name(draws, ".", lambda name: name.lower().translate(_WITHOUT_ACCENTS))
     return F.concat(mailbox, serial.cast("string"), F.lit("@"), draws.one_of("host", _MAIL_HOSTS))
 
 
@@ -50,15 +53,26 @@ def country(draws: Draws) -> Column:
 
 
 def product_name(draws: Draws) -> Column:
-    quality = F.initcap(draws.one_of("quality", _QUALITIES))
+    quality = _word(draws, "quality", _QUALITIES, str.capitalize)
     return F.concat_ws(" ", quality, draws.one_of("article", _ARTICLES))
 
 
 def category_name(draws: Draws, serial: Column) -> Column:
     """A capitalised word and the serial."""
-    return F.concat_ws(" ", F.initcap(draws.one_of("article", _ARTICLES)), serial.cast("string"))
+    article = _word(draws, "article", _ARTICLES, str.capitalize)
+    return F.concat_ws(" ", article, serial.cast("string"))
 
 
 def category_description(draws: Draws) -> Column:
     quality, article = draws.one_of("quality", _QUALITIES), draws.one_of("article", _ARTICLES)
     return F.format_string("Home of the %s %s and more.", quality, article)
+
+
+def _full_name(draws: Draws, separator: str, spell: Callable[[str], str]) -> Column:
+    given = _word(draws, "given", _GIVEN_NAMES, spell)
+    return F.concat_ws(separator, given, _word(draws, "family", _FAMILY_NAMES, spell))
+
+
+def _word(draws: Draws, label: str, words: list[str], spell: Callable[[str], str]) -> Column:
+    """A drawn word in another spelling. The list is respelled once, instead of every row."""
+    return draws.one_of(label, [spell(word) for word in words])
