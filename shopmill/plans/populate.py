@@ -195,17 +195,27 @@ def _add_medium(store: Store, users: int, as_of: datetime, seed: int) -> Shop:
 
 
 def _replace_with_large(store: Store, users: int, as_of: datetime, seed: int) -> Shop:
+    def make_orders() -> None:
+        shop["users"] = make.users(users)
+        shop["shop_orders"] = make.orders(10 * users, DELIVERED, total=100)
+
+    def make_products() -> None:
+        shop["categories"] = make.categories(50)
+        shop["products"] = make.products(users, PRODUCT_STYLES["large"])
+
+    def make_lines() -> None:
+        shop["order_lines"] = make.scattered_lines(5 * users, unit_price=50)
+
+    def make_payments() -> None:
+        first_half = shop["shop_orders"].filter(F.col("order_id") <= 5 * users)
+        shop["payments"] = make.payments(first_half, CARD)
+
     shop = {}
     # Load files carry dates without a time of day.
     today = as_of.replace(hour=0, minute=0, second=0, microsecond=0)
     make = Generator(store.spark, shop, today, seed)
-    shop["users"] = make.users(users)
-    shop["categories"] = make.categories(50)
-    shop["products"] = make.products(users, PRODUCT_STYLES["large"])
-    shop["shop_orders"] = make.orders(10 * users, DELIVERED, total=100)
-    shop["order_lines"] = make.scattered_lines(5 * users, unit_price=50)
-    first_half = shop["shop_orders"].filter(F.col("order_id") <= 5 * users)
-    shop["payments"] = make.payments(first_half, CARD)
+    run_side_by_side(store.spark, [make_orders, make_products])
+    run_side_by_side(store.spark, [make_lines, make_payments])
     folder = scratch_path(store.spark)
     write_load_files(shop, folder)
     lines = read_load_files(store.spark, folder, keyed=True, line_ids=False)
