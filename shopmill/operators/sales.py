@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from shopmill.sources.scratch import materialize
 # By Spark's grouping id of a cube over month and category.
 _GROUP_LEVELS = ["month_category", "month", "category", "all"]
 
+# Summing by order keeps up to one group per line in memory, so such a task takes about this many.
+_LINES_PER_TASK = 250_000
+
 
 def sales_fact(shop: Shop) -> DataFrame:
     """Every order line with its month, status, country and category, as far as they are known.
@@ -62,10 +67,7 @@ def monthly_category_revenue(shop: Shop) -> DataFrame:
     )
     is_first = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
     finest = (
-        shop["order_lines"]
-        .join(_product_categories(shop), "product_id", "left")
-        .groupBy("order_id", "category")
-        .agg(F.sum("subtotal").alias("revenue"), F.sum("quantity").alias("units"))
+        _sales_by_order_and_category(shop)
         .join(orders, "order_id")
         .withColumn("is_first", is_first)
         .groupBy("order_month", "category")
@@ -142,6 +144,29 @@ def subtract_from_summary(summary: DataFrame, deleted_lines: DataFrame, shop: Sh
     )
 
 
+def _sales_by_order_and_category(shop: Shop) -> DataFrame:
+    """``order_id, category, revenue, units``, partitioned by order into tasks of bounded size.
+
+    Spark would size these tasks by compressed bytes, a small fraction of the memory that their
+    groups take. Lines are summed in pieces first, so that a huge order is spread over all tasks.
+    """
+    lines = shop["order_lines"]
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(lines.count() / _LINES_PER_TASK))
+    # Neighbouring lines share a piece, which keeps most small orders whole.
+    piece = F.pmod(F.xxhash64(F.shiftright("line_id", 10)), F.lit(tasks))
+    return (
+        lines.withColumn("piece", piece)
+        .join(_product_categories(shop), "product_id", "left")
+        .repartition(tasks, "order_id", "piece")
+        .groupBy("order_id", "piece", "category")
+        .agg(F.sum("subtotal").alias("revenue"), F.sum("quantity").alias("units"))
+        .repartition(tasks, "order_id")
+        .groupBy("order_id", "category")
+        .agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units"))
+    )
+
+
 def _product_categories(shop: Shop) -> DataFrame:
     products = shop["products"].join(category_names(shop), "category_id", "left")
     return products.select("product_id", "category")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from shopmill.operators.joins import join_summary
 from shopmill.operators.orders import delete_cancelled_lines
+from shopmill.operators.sales import monthly_category_revenue
 from shopmill.plans import insights, load_text, quality, reports, synthetic
 from shopmill.sources.store import read_shop
-from tests.support import settings
+from tests.support import columns, make_shop, settings, tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -96,3 +97,36 @@ def test_a_hot_order_is_split_into_blocks_whatever_the_session_says(spark, small
     gathering = re.findall(r"partial_collect_list\(product_id.*\n.*?- (.*)", plan)
     assert gathering
     assert all(re.match(r"Exchange hashpartitioning\(order_id\S+ block#", it) for it in gathering)
+
+
+@pytest.mark.parametrize("millions", [10, 40])
+def test_more_lines_are_summed_by_order_in_more_tasks(spark, capsys, millions):
+    lines = spark.range(millions * 1_000_000).selectExpr(
+        "id line_id", "id div 3 order_id", "id % 7 product_id", "1 quantity", "2.50 subtotal"
+    )
+    shop = make_shop(spark, products=[{}], shop_orders=[{}]) | {"order_lines": lines}
+    with settings(spark, NO_BROADCAST):
+        plan = plan_of(monthly_category_revenue(shop), capsys)
+    tasks = re.findall(r"Exchange hashpartitioning\(order_id.* (\d+)\)", plan)
+    assert min(map(int, tasks)) >= 4 * millions
+
+
+def test_an_order_that_is_summed_in_pieces_counts_once(spark):
+    shop = make_shop(
+        spark,
+        categories=[{"name": "Mugs"}],
+        products=columns(category_id=[1, None]),
+        shop_orders=[{}],
+        order_lines=[
+            {"line_id": number * 5_000, "order_id": 1, "product_id": 1 + number % 2}
+            for number in range(40)
+        ],
+    )
+    assert tuples(monthly_category_revenue(shop).drop("order_month")) == [
+        ("all", None, 400, 40, 1),
+        ("category", "Mugs", 200, 20, 1),
+        ("category", None, 200, 20, 1),
+        ("month", None, 400, 40, 1),
+        ("month_category", "Mugs", 200, 20, 1),
+        ("month_category", None, 200, 20, 1),
+    ]
