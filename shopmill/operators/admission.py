@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 from shopmill.functions.rules import first_true
 from shopmill.operators.conform import FAULTS, is_sound, with_missing_parents
 from shopmill.operators.first_come import losing_batches
-from shopmill.operators.joins import flag_matches
-from shopmill.operators.key_entries import held_values, suspect_entries
+from shopmill.operators.joins import flag_matches, join_summary
+from shopmill.operators.key_entries import (
+    PARENT,
+    REFERENCE,
+    entry,
+    explode_entries,
+    held_values,
+    suspect_entries,
+)
 from shopmill.schema import Shop, Table
 from shopmill.session import run_side_by_side
 from shopmill.sources.scratch import materialize
@@ -51,7 +58,7 @@ def refused_batches(verdicts: DataFrame) -> DataFrame:
 def decide_lines(conformed_lines: DataFrame, table: Table, shop: Shop) -> DataFrame:
     """``decide_rows`` for load lines, whose ``line_id`` becomes their ``arrival``."""
     rows = conformed_lines.withColumn("arrival", F.col("line.line_id")).drop("line")
-    return materialize(decide_rows(rows, table, shop))
+    return decide_rows(rows, table, shop)
 
 
 def decide_rows(rows: DataFrame, table: Table, shop: Shop) -> DataFrame:
@@ -59,11 +66,45 @@ def decide_rows(rows: DataFrame, table: Table, shop: Shop) -> DataFrame:
 
     The outcome is the first of ``bad_row``, ``orphan``, ``duplicate_key``, ``duplicate_value`` and
     ``loaded``. Of the rows that get as far as a test for duplicates, the first to arrive passes.
+
+    Whole rows are saved once. The key rules see only their own columns, and only their rejections
+    are joined back, so the rows need no shuffle unless there are many of those.
     """
-    rejection = first_true({"bad_row": ~is_sound(), "orphan": F.col("missing").isNotNull()})
+    rows = materialize(rows)
+    ruled = {"arrival", *(field.name for field in (*table.unique_fields, *table.references))}
+    keys = rows.filter(is_sound()).select([name for name in rows.columns if name in ruled])
+    suspects, outcome = _suspect_rows(keys, table, shop), F.lit(LOADED)
+    if suspects is not None:
+        rows = join_summary(rows, _key_rejections(suspects, table, shop), keys.columns, "left")
+        outcome = F.coalesce("outcome", outcome)
+    return rows.withColumn("outcome", F.when(is_sound(), outcome).otherwise("bad_row"))
+
+
+def _suspect_rows(rows: DataFrame, table: Table, shop: Shop) -> DataFrame | None:
+    """The rows that may lack a parent or share a key or unique value with another, if any."""
+    unique = [field for field in table.unique_fields if field.name in rows.columns]
+    references = [field for field in table.references if field.name in rows.columns]
+    own = [
+        *(entry(table.name, field, F.col(field.name)) for field in unique),
+        *(entry(field.parent, field, F.col(field.name), REFERENCE) for field in references),
+    ]
+    entries = explode_entries(rows, own, *rows.columns)
+    for field in references:
+        key = entry(field.parent, field, F.col(field.name), PARENT)
+        parents = explode_entries(shop[field.parent], [key])
+        entries = entries.unionByName(parents, allowMissingColumns=True)
+    suspects = suspect_entries(entries)
+    if suspects is None:
+        return None
+    return suspects.filter(F.col("role") != PARENT).select(rows.columns).distinct()
+
+
+def _key_rejections(rows: DataFrame, table: Table, shop: Shop) -> DataFrame:
+    """The orphans and the late duplicates among sound rows, each once and with its ``outcome``."""
+    rejection = F.when(F.col("missing").isNotNull(), "orphan")
     rows = with_missing_parents(rows, table, shop, "missing").withColumn("outcome", rejection)
     rows = materialize(rows.drop("missing"))
-    for column in (field.name for field in table.unique_fields):
+    for column in (field.name for field in table.unique_fields if field.name in rows.columns):
         label = "duplicate_key" if column == table.key else "duplicate_value"
         repeated = materialize(
             rows.filter(F.col("outcome").isNull() & F.col(column).isNotNull())
@@ -78,7 +119,7 @@ def decide_rows(rows: DataFrame, table: Table, shop: Shop) -> DataFrame:
             .withColumn("outcome", F.coalesce("outcome", late))
             .drop("first_arrival")
         )
-    return rows.fillna({"outcome": LOADED})
+    return materialize(rows.dropna(subset="outcome").distinct())
 
 
 def _judged_alone(rows: DataFrame, table: Table, shop: Shop) -> DataFrame:

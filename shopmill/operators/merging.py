@@ -39,7 +39,7 @@ def append_lines(
     sound, new_keys, added = {}, {}, {}
 
     def append(table: Table) -> DataFrame:
-        decided = decide_lines(conformed[table], table, sound)
+        decided = materialize(decide_lines(conformed[table], table, sound))
         is_sound = F.col("outcome") == LOADED
         sound[table.name] = decided.filter(is_sound)
         rows = _with_stored_key(sound[table.name], table, shop)

@@ -115,7 +115,10 @@ def load_lines(store: Store, lines: DataFrame, as_of: datetime, backup: bool = F
     with store.transaction("load line by line") as draft:
         _forget_earlier_load(draft)
         decided = [it for level in LEVELS for it in map_side_by_side(store.spark, load, level)]
-        rejected = union_all(decided).filter(F.col("outcome") != LOADED)
+        # Knowing how few lines are rejected, Spark does not shuffle all the text to find them.
+        rejected = materialize(union_all(decided).filter(F.col("outcome") != LOADED))
+        if rejected.isEmpty():
+            rejected = rejected.limit(0)
         draft.replace(QUARANTINE, lines.join(rejected, ["line_id", "table_name"]))
     return union_all(decided).drop(FAULTS)
 

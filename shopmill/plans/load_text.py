@@ -166,12 +166,16 @@ def append_file(
 
 
 def _compare_restored(exported: DataFrame, restored: DataFrame, table: Table) -> DataFrame:
-    old, new = (
-        rows.select(table.key, F.struct(*table.columns).alias(name))
-        for name, rows in (("old", exported), ("new", restored))
+    # Plain columns take less room in a shuffle than structs, which are thus made after the join.
+    old, new = ([F.col(f"{side}.{name}") for name in table.columns] for side in ("old", "new"))
+    pairs = (
+        exported.alias("old")
+        .join(restored.alias("new"), old[0] == new[0], "left")
+        .select(F.struct(*old), F.when(new[0].isNotNull(), F.struct(*new)))
+        .toDF("old", "new")
     )
     money = MONEY_COLUMNS.get(table.name)
-    return old.join(new, table.key, "left").agg(
+    return pairs.agg(
         F.lit(table.name).alias("table_name"),
         F.count("old").alias("rows_exported"),
         F.count("new").alias("rows_restored"),

@@ -1,5 +1,6 @@
 """All load lines here, the corrupted ones included, are made up for the tests."""
 
+import re
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -147,6 +148,30 @@ def test_a_dangling_reference_costs_a_restore_only_that_row_and_its_children(spa
     ]
 
 
+def test_a_restore_loads_rows_with_one_scratch_copy_and_no_shuffle(
+    spark, tmp_path, monkeypatch, capsys
+):
+    folder = write_shop(
+        tmp_path, products=[{}], shop_orders=[{}], order_lines=[{"order_id": 1, "product_id": 1}]
+    )
+    frame = type(spark.range(0))
+    writer_of, written = frame.write.fget, []
+
+    def watched(rows):
+        written.extend(rows.columns)
+        rows.explain("formatted")
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame, "write", property(watched))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        load_text.restore_from_export(spark, folder)
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out))
+    assert shuffled
+    assert not re.findall("unit_price|raw_text", shuffled)
+    # The scratch copy and the restored table.
+    assert written.count("unit_price") == 2
+
+
 def test_a_failed_restore_leaves_the_old_shop_current(spark, tmp_path, monkeypatch):
     folder, replace = write_shop(tmp_path, users=[{}], payments=[{}]), Draft.replace
 
