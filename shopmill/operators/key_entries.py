populate_by_profile: check row and key rules in one scan

Symptom: The small and medium profiles read every new table twice to validate it, although sound rows leave nothing to report.
Evidence: With 100,000 users the job read 34,147,502 rows in 175 scans and 237 stages. 18 of those scans only repeated row rules that the pass over the keys had already evaluated.
Fix: The pass over the keys now notes which tables have a faulty row, and only those tables are read again to list the faults.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 991 -> 1030 s, shuffle 1.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 2.87 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 158 -> 158 MB; at 6 GB of input CPU 3107 -> 3305 s, shuffle 7.14 -> 7.14 GB, spill 0.00 -> 0.00 GB, read 27.36 -> 17.33 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1063 -> 1109 s, shuffle 1.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 2.87 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 158 -> 158 MB.

@@ -7,6 +7,8 @@ to hold the value, and ``parent`` if it satisfies references without having to b
 Entries are summed up in blocks of 64 neighbouring numbers, with one bit for each. Keys are mostly
 dense, so this shrinks them up to 64 times before the shuffle. Text takes part through its hash; a
 collision only makes a sound block look suspect.
+
+A row can also leave a *mark* for its table, so that the same pass tells which tables to read again.
 """
 
 from __future__ import annotations
@@ -21,7 +23,10 @@ from shopmill.sources.scratch import materialize
 
 UNIQUE, REFERENCE, PARENT = "unique", "reference", "parent"
 
-_POOLS = [(table.name, field.name) for table in STORED for field in table.unique_fields]
+_MARK = Field("mark", "bigint")
+
+_KEY_POOLS = [(table.name, field.name) for table in STORED for field in table.unique_fields]
+_POOLS = [*_KEY_POOLS, *((table.name, _MARK.name) for table in STORED)]
 
 
 def entry(owner: str, field: Field, value: Column, role: Column | str = UNIQUE) -> Column:
@@ -36,6 +41,11 @@ def entry(owner: str, field: Field, value: Column, role: Column | str = UNIQUE)
     )
 
 
+def mark(table: Table) -> Column:
+    """The entry that marks a table: a reference into a pool where nobody holds a value."""
+    return entry(table.name, _MARK, F.lit(0).cast(_MARK.type), REFERENCE)
+
+
 def explode_entries(rows: DataFrame, entries: list[Column], *kept: Column | str) -> DataFrame:
     """One row for each entry that has a value, next to the ``kept`` columns."""
     return rows.select(*kept, F.inline(F.array(*entries))).filter(F.col("number").isNotNull())
@@ -47,24 +57,47 @@ def held_values(rows: DataFrame, table: Table, *kept: Column | str) -> DataFrame
     return explode_entries(rows, [entry(table.name, it, F.col(it.name)) for it in fields], *kept)
 
 
-def suspect_entries(entries: DataFrame) -> DataFrame | None:
-    """The entries of blocks in which a number is held twice or referred to in vain, if any.
+def odd_blocks(entries: DataFrame) -> DataFrame:
+    """The blocks in which a number is held twice or referred to in vain.
+
+    If there are none, the plan says so, and questions about them start no job.
+    """
+    summed = _with_block(entries).groupBy("pool", "block").agg(_is_odd_block())
+    blocks = materialize(summed.filter("odd"))
+    return blocks.limit(0) if blocks.isEmpty() else blocks
+
+
+def marked_tables(blocks: DataFrame) -> list[str]:
+    """The names of the tables that have a ``mark`` among the odd blocks."""
+    # At most one row per stored table.
+    return [_POOLS[row.pool][0] for row in blocks.filter(_is_mark()).collect()]
+
+
+def suspect_entries(entries: DataFrame, blocks: DataFrame | None = None) -> DataFrame | None:
+    """The entries of odd blocks, if any, without marks. Give the ``blocks`` if they are known.
 
     They come with a ``claim``, a text that is equal exactly if pool and value are.
     """
-    number = F.col("number")
-    entries = entries.withColumn("block", F.shiftright(number, 6))
-    blocks = materialize(entries.groupBy("pool", "block").agg(_is_odd_block()).filter("odd"))
+    blocks = (odd_blocks(entries) if blocks is None else blocks).filter(~_is_mark())
     if blocks.isEmpty():
         return None
-    claim = F.concat_ws(":", "pool", F.coalesce("text", number.cast("string")))
+    claim = F.concat_ws(":", "pool", F.coalesce("text", F.col("number").cast("string")))
     return (
-        entries.join(blocks, ["pool", "block"], "left_semi")
+        _with_block(entries.filter(~_is_mark()))
+        .join(blocks, ["pool", "block"], "left_semi")
         .withColumn("claim", claim)
         .drop("pool", "block", "number", "text")
     )
 
 
+def _with_block(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("block", F.shiftright("number", 6))
+
+
+def _is_mark() -> Column:
+    return F.col("pool") >= len(_KEY_POOLS)
+
+
 @cache
 def _is_odd_block() -> Column:
     role, number = F.col("role"), F.col("number")

@@ -1,7 +1,7 @@
 """All integrity rules at once, for typed tables and for load text.
 
-Row rules take one scan, and the key rules of all tables share one aggregation. Each value is
-reported with the first rule that it breaks.
+The row and key rules of all tables share one scan and one aggregation. Rows are read again only to
+list the faults that it found. Each value is reported with the first rule that it breaks.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from shopmill.operators.key_entries import (
     entry,
     explode_entries,
     held_values,
+    mark,
+    marked_tables,
+    odd_blocks,
     suspect_entries,
 )
 from shopmill.schema import STORED, Field, Shop, Table, children_of
@@ -108,7 +111,10 @@ def _violations(checked: Sequence[_Checked], held: Sequence[DataFrame] = ()) ->
     row_faults, entries = map(union_all, zip(*checked, strict=True))
     if held:
         entries = entries.unionByName(union_all(held), allowMissingColumns=True)
-    suspects = suspect_entries(entries)
+    blocks = odd_blocks(entries)
+    # Each table's name is a constant, so Spark drops the scans of those without a faulty row.
+    row_faults = row_faults.filter(F.col("table_name").isin(marked_tables(blocks)))
+    suspects = suspect_entries(entries, blocks)
     return row_faults if suspects is None else row_faults.unionByName(_key_faults(suspects))
 
 
@@ -131,7 +137,7 @@ def _identified(rows: DataFrame, table: Table, row_key: str) -> DataFrame:
 
 
 def _entries(rows: DataFrame, table: Table) -> DataFrame:
-    """The entries of conformed rows. A value that breaks a row rule makes none."""
+    """The entries of conformed rows. A value that breaks a row rule only marks the table."""
     readable = ~F.col(FAULTS).eqNullSafe(FORMAT_FAULT)
 
     def sound(field: Field) -> Column:
@@ -142,5 +148,6 @@ def _entries(rows: DataFrame, table: Table) -> DataFrame:
         entry(table.name, key, F.col(key.name), F.when(readable, UNIQUE).otherwise(PARENT)),
         *(entry(table.name, field, sound(field)) for field in others),
         *(entry(field.parent, field, sound(field), REFERENCE) for field in table.references),
+        F.when(F.col(FAULTS).isNotNull(), mark(table)),
     ]
     return explode_entries(rows, entries, *_ROW)

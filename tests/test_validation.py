@@ -1,8 +1,11 @@
+from pathlib import Path
+
 import pytest
 
 from shopmill.change import ChangeRefused
 from shopmill.operators.validation import require_valid, validate, validate_additions
-from tests.support import columns, make_shop, tuples
+from shopmill.sources.store import read_shop
+from tests.support import columns, make_shop, tuples, write_shop
 
 
 def test_keys_must_be_present_and_unique_while_null_references_may_repeat(spark):
@@ -33,3 +36,23 @@ def test_additions_answer_for_clashes_with_the_shop_but_not_for_its_faults(spark
     ]
     with pytest.raises(ChangeRefused, match="product_id"):
         require_valid(shop, additions)
+
+
+@pytest.mark.parametrize(
+    ("price", "found", "read_again"),
+    [(1, [], []), (-1, [("products", 1, "price", "range")], ["products.parquet"])],
+)
+def test_only_tables_with_a_faulty_row_are_read_again(spark, tmp_path, price, found, read_again):
+    tables = {"users": [{}], "products": [{"price": price}], "shop_orders": [{"user_id": 1}]}
+    violations = validate(read_shop(spark, write_shop(tmp_path, **tables)))
+    assert tuples(violations) == found
+    assert [Path(file).name for file in violations.inputFiles()] == read_again
+
+
+def test_faults_are_found_in_repeated_rows_without_any_key_or_reference(spark):
+    assert tuples(validate(make_shop(spark))) == []
+    shop = make_shop(spark, shop_orders=columns(order_id=[None, None], status=["", ""]))
+    assert tuples(validate(shop)) == [
+        *[("shop_orders", None, "order_id", "required")] * 2,
+        *[("shop_orders", None, "status", "allowed")] * 2,
+    ]
