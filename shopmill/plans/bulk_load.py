populate_large_profile: read the load text once

Symptom: The loader read all load text just to learn which tables have lines, and then read it again to load it.
Evidence: With 10,000 users the job read 2,480,592 rows in 92 scans and 120 stages. The search for table names accounted for 220,057 rows, 12 scans and 8 stages.
Fix: load_chunks lets a caller name the tables that have lines, and the large profile names those it has just written. Other loads and resumed loads search as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 752 -> 705 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.14 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 158 -> 158 MB; at 6 GB of input CPU 2178 -> 2059 s, shuffle 3.07 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 21.02 -> 13.13 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 818 -> 688 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.14 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 158 -> 158 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from datetime import datetime
 from functools import partial
 from itertools import islice, zip_longest
@@ -23,7 +23,7 @@ from shopmill.operators.joins import union_all
 from shopmill.operators.statistics import table_stats
 from shopmill.plans import AS_OF
 from shopmill.plans.load_report import report_load
-from shopmill.schema import LEVELS, STORED, Field, Shop, Table
+from shopmill.schema import LEVELS, STORED, TABLES, Field, Shop, Table
 from shopmill.session import map_side_by_side, run_side_by_side
 from shopmill.sources.load_files import read_load_lines
 from shopmill.sources.scratch import materialize, new_output_folder, scratch_scope
@@ -130,6 +130,7 @@ def load_chunks(
     load_id: str | None = None,
     commits_per_table: int = 1,
     stop_after: int | None = None,
+    present: Collection[Table] | None = None,
 ) -> DataFrame:
     """Load chunks in rising order, each whole or not at all, and return the ledger.
 
@@ -140,13 +141,16 @@ def load_chunks(
     Args:
         commits_per_table: more commits mean less work to repeat after a failure.
         stop_after: the number of commits after which to pause the load.
+        present: all tables that have lines, if known. This spares a new load one read of the text.
     """
     is_new = load_id is None or store.current.marks.get(_CURRENT_LOAD) != load_id
     if not is_new:
         lines = _not_yet_decided(lines, store.current[LEDGER.name])
+    if present is None or not is_new:
+        present = _tables_with_lines(lines)
+    portions = list(islice(_portions(lines, present, commits_per_table), stop_after))
     # A new load without any lines still needs one commit, to empty the shop.
-    portions = list(islice(_portions(lines, commits_per_table), stop_after)) or [[]] * is_new
-    for number, portion in enumerate(portions):
+    for number, portion in enumerate(portions or [[]] * is_new):
         with scratch_scope(store.spark), store.transaction("load chunks") as draft:
             if is_new and number == 0:
                 _forget_earlier_load(draft)
@@ -172,12 +176,17 @@ def _not_yet_decided(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     return lines
 
 
-def _portions(lines: DataFrame, parts: int) -> Iterator[list[tuple[Table, DataFrame]]]:
-    """The lines of each commit: a run of chunks from each table of one level."""
+def _tables_with_lines(lines: DataFrame) -> list[Table]:
     names = lines.filter(F.col("table_name").isin([it.name for it in STORED])).select("table_name")
-    present = {row[0] for row in names.distinct().collect()}
+    return [TABLES[row[0]] for row in names.distinct().collect()]
+
+
+def _portions(
+    lines: DataFrame, present: Collection[Table], parts: int
+) -> Iterator[list[tuple[Table, DataFrame]]]:
+    """The lines of each commit: a run of chunks from each table of one level."""
     for level in LEVELS:
-        tables = [table for table in level if table.name in present]
+        tables = [table for table in level if table in present]
         for runs in zip_longest(*(_runs_of_chunks(lines, table, parts) for table in tables)):
             yield [run for run in runs if run is not None]
 

@@ -28,7 +28,7 @@ from shopmill.operators.validation import require_valid, validate
 from shopmill.plans import AS_OF
 from shopmill.plans.bulk_load import load_chunks
 from shopmill.plans.load_report import LoadReport, report_load
-from shopmill.schema import CARD, DELIVERED, ORDER_LINES, ORDERS, PAID, STORED, Shop
+from shopmill.schema import CARD, CATEGORIES, DELIVERED, ORDER_LINES, ORDERS, PAID, STORED, Shop
 from shopmill.session import literal_rows, map_side_by_side, run_side_by_side
 from shopmill.sources.load_files import read_load_files, write_load_files
 from shopmill.sources.scratch import materialize, new_output_folder, scratch_path, scratch_scope
@@ -219,7 +219,7 @@ def _replace_with_large(store: Store, users: int, as_of: datetime, seed: int) ->
     folder = scratch_path(store.spark)
     write_load_files(shop, folder)
     lines = read_load_files(store.spark, folder, keyed=True, line_ids=False)
-    ledger = load_chunks(store, lines, as_of)
+    ledger = load_chunks(store, lines, as_of, present=STORED if users > 0 else [CATEGORIES])
     refuse_if_any(ledger.filter(F.col("outcome") != LOADED), "a generated chunk was rejected")
     return store.current
 

@@ -8,7 +8,7 @@ from shopmill.change import ChangeRefused
 from shopmill.functions import words
 from shopmill.operators.statistics import row_counts
 from shopmill.operators.validation import validate
-from shopmill.plans import AS_OF, populate
+from shopmill.plans import AS_OF, bulk_load, populate
 from shopmill.schema import STORED
 from shopmill.sources.store import Store, open_store, read_shop
 from tests.support import tuples
@@ -57,6 +57,17 @@ def test_the_large_profile_replaces_what_was_there(spark, small_dir, out_dir):
     assert tuples(store.current["payments"], "order_id") == [(it,) for it in range(1, 21)]
 
 
+@pytest.mark.parametrize(("users", "tables", "commits"), [(0, 1, 2), (1, 6, 4)])
+def test_the_large_profile_does_not_search_its_text_for_table_names(
+    spark, out_dir, monkeypatch, users, tables, commits
+):
+    monkeypatch.setattr(bulk_load, "_tables_with_lines", lambda _: pytest.fail("text was searched"))
+    store = Store(spark, out_dir)
+    assert populate.populate(store, "large", users).report.total_rows == 50 + 22 * users
+    assert tuples(store.current["load_ledger"], "outcome") == [("loaded",)] * tables
+    assert store.version == commits
+
+
 def test_an_unknown_profile_runs_the_small_one_with_a_warning(spark, small_dir, caplog):
     names = ["small", "medium", "large", "LARGE"]
     with caplog.at_level(logging.WARNING):
