@@ -32,13 +32,15 @@ def sales_fact(shop: Shop) -> DataFrame:
     users = shop["users"].select("user_id", "country", found.alias("has_user"))
     orders = (
         shop["shop_orders"]
+        # Months repeat, so they take far less room in the shuffle than exact times.
+        .select("order_id", "user_id", month_of("ordered_at").alias("order_month"), "status")
         .join(users, "user_id", "left")
-        .withColumns({"order_month": month_of("ordered_at"), "has_order": found})
+        .withColumn("order_lacks_user", F.col("has_user").isNull())
     )
     products = _product_categories(shop).withColumn("has_product", found)
     missing = {
-        "order": F.col("has_order").isNull(),
-        "user": F.col("has_user").isNull(),
+        "order": F.col("order_lacks_user").isNull(),
+        "user": F.col("order_lacks_user"),
         "product": F.col("has_product").isNull(),
         "category": F.col("category").isNull(),
     }

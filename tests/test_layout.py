@@ -5,11 +5,11 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from shopmill.operators import sampling
+from shopmill.operators import sales, sampling
 from shopmill.operators.clustering import LOOKUP_COLUMNS, layout_stats
 from shopmill.plans import changes, insights, layout, reports
 from shopmill.sources.store import Store, read_shop
-from tests.support import ask, make_shop, tuples, values
+from tests.support import ask, columns, make_shop, tuples, values
 
 
 def test_a_later_start_keeps_what_the_store_holds(spark, small_dir, out_dir):
@@ -79,6 +79,26 @@ def test_the_sales_fact_has_a_folder_per_month_and_a_rerun_doubles_nothing(
     assert folders == {f"order_month={month}" for month in months}
 
 
+def test_the_sales_fact_names_the_first_broken_link_of_bare_and_repeated_rows(spark):
+    shop = make_shop(
+        spark,
+        users=[{}],
+        categories=[{}],
+        products=columns(category_id=[1, None]),
+        shop_orders=columns(order_id=[1, 2, 2, None], user_id=[1, None, 9, 1]),
+        order_lines=columns(order_id=[None, 9, 2, 1, 1, 1], product_id=[1, 9, 9, None, 2, 1]),
+    )
+    assert tuples(sales.sales_fact(shop), "line_id", "broken_link") == [
+        (1, "order"),
+        (2, "order"),
+        (3, "user"),
+        (3, "user"),
+        (4, "product"),
+        (5, "category"),
+        (6, None),
+    ]
+
+
 def test_an_empty_report_keeps_its_columns_on_disk(spark, empty_dir, out_dir):
     reports.publish_report_pack(spark, empty_dir, out_dir)
     pack = read_shop(spark, out_dir)

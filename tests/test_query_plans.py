@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopmill.operators.joins import join_summary
 from shopmill.operators.orders import delete_cancelled_lines
-from shopmill.operators.sales import monthly_category_revenue
+from shopmill.operators.sales import monthly_category_revenue, sales_fact
 from shopmill.plans import insights, load_text, quality, reports, synthetic
 from shopmill.sources.store import read_shop
 from tests.support import columns, make_shop, settings, tuples
@@ -130,3 +130,12 @@ def test_an_order_that_is_summed_in_pieces_counts_once(spark):
         ("month_category", "Mugs", 200, 20, 1),
         ("month_category", None, 200, 20, 1),
     ]
+
+
+def test_orders_are_shuffled_with_their_month_instead_of_their_time(spark, small_dir, capsys):
+    with settings(spark, NO_BROADCAST):
+        plan = plan_of(sales_fact(read_shop(spark, small_dir)), capsys, "formatted")
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))
+    assert "order_month" in shuffled
+    assert "ordered_at" not in shuffled
+    assert "Broadcast" not in plan
