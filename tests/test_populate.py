@@ -8,8 +8,9 @@ from shopmill.change import ChangeRefused
 from shopmill.functions import words
 from shopmill.operators.statistics import row_counts
 from shopmill.operators.validation import validate
-from shopmill.plans import AS_OF, bulk_load, populate
+from shopmill.plans import AS_OF, populate
 from shopmill.schema import STORED
+from shopmill.sources import load_files
 from shopmill.sources.store import Store, open_store, read_shop
 from tests.support import tuples
 
@@ -58,14 +59,25 @@ def test_the_large_profile_replaces_what_was_there(spark, small_dir, out_dir):
 
 
 @pytest.mark.parametrize(("users", "tables", "commits"), [(0, 1, 2), (1, 6, 4)])
-def test_the_large_profile_does_not_search_its_text_for_table_names(
+def test_the_large_profile_reads_each_line_of_its_text_once(
     spark, out_dir, monkeypatch, users, tables, commits
 ):
-    monkeypatch.setattr(bulk_load, "_tables_with_lines", lambda _: pytest.fail("text was searched"))
+    lines_read, read = spark.sparkContext.accumulator(0), load_files.read_table_files
+
+    @F.udf("boolean")
+    def counted(_):
+        lines_read.add(1)
+        return True
+
+    def read_and_count(*arguments):
+        return read(*arguments).filter(counted("raw_text"))
+
+    monkeypatch.setattr(load_files, "read_table_files", read_and_count)
     store = Store(spark, out_dir)
     assert populate.populate(store, "large", users).report.total_rows == 50 + 22 * users
     assert tuples(store.current["load_ledger"], "outcome") == [("loaded",)] * tables
     assert store.version == commits
+    assert lines_read.value == 50 + 22 * users
 
 
 def test_an_unknown_profile_runs_the_small_one_with_a_warning(spark, small_dir, caplog):
